@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.scrambling import scramble_tables
@@ -48,8 +49,10 @@ def scrambled_dir(sample_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def empty_dir(spark, sample_dir, tmp_path_factory):
+    """No data yet, but the usual settings: without those, a statement is refused."""
+    settings = pq.read_table(f"{sample_dir}/job_parameters.parquet").to_pylist()
+    return write_tables(tmp_path_factory.mktemp("empty"), job_parameters=settings)
 
 
 @pytest.fixture

@@ -32,4 +32,5 @@ def escape_markup(text: ColumnOrName) -> Column:
 
 def percent_decode(text: ColumnOrName) -> Column:
     """Undo ``%XX`` escapes. A plus stays a plus, and text that is not validly escaped stays as it is."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(as_column(text).contains("%"), decoded), text)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from tillhouse.jobs.loads import STAGING, all_movement_headers, pending_rows
+from tillhouse.periods import Period, date_key
 from tillhouse.plans import balances as plans
 from tillhouse.plans.balances import Restatement
 from tillhouse.plans.movements import date_lines
@@ -31,9 +32,12 @@ def restate_balances(lake: Lake, as_of: date, rules: Restatement = Restatement()
 def roll_balances_forward(lake: Lake, as_of: date, *, signed_opening: bool = False) -> None:
     """Close last month. Rows with unreadable numbers are listed in ``exceptions/roll_forward``."""
     history, balances = lake.history(MOVEMENT_LINES), lake.balances()
-    done = {"closed_month": as_of.year * 100 + as_of.month, "rolled_history": history.version}
-    if balances.mark("rolled_version") == balances.version and all(balances.mark(k) == v for k, v in done.items()):
+    inputs = {"closed_month": date_key(Period.last_month(as_of).last), "closed_history": history.version}
+    unchanged = balances.mark("closed_version") == balances.version
+    if unchanged and all(balances.mark(name) == value for name, value in inputs.items()):
         return
-    lake.save("exceptions/roll_forward", plans.unreadable_in_roll(balances.read(), history.read(), as_of))
-    rolled = plans.roll_balances_forward(balances.read(), history.read(), as_of, signed_opening=signed_opening)
-    balances.overwrite(rolled, {**done, "rolled_version": balances.version + 1})
+    months = plans.join_since_period(balances.read(), history.read(), as_of, signed_opening=signed_opening)
+    closing = materialize(plans.opening_plus_movements(months), "closing")
+    lake.save("exceptions/roll_forward", plans.unreadable_in_roll(balances.read(), history.read(), closing))
+    closed = plans.close_balances(balances.read(), closing, as_of)
+    balances.overwrite(closed, {**inputs, "closed_version": balances.version + 1})

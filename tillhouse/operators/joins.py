@@ -27,7 +27,7 @@ def lookup(
     matches = [
         F.equal_null(key, alias) if null_safe else F.col(key) == F.col(alias) for key, alias in aliases.items()
     ]
-    matches.append(F.hash(keys[0]) % 1 == F.hash(aliases[keys[0]]) % 1)
+    matches.append(F.equal_null(F.hash(keys[0]) % 1, F.hash(aliases[keys[0]]) % 1))
     return facts.join(entries.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 

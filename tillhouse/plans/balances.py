@@ -96,16 +96,12 @@ def unreadable_in_restatement(dated_lines: DataFrame, as_of: date, rules: Restat
     return lines.where(unreadable).select("matnr", "werks", "mblnr", "mjahr", "zeile", "menge", "dmbtr")
 
 
-def roll_balances_forward(
-    balances: DataFrame, lines: DataFrame, as_of: date, *, signed_opening: bool = False
-) -> DataFrame:
-    """Advance each balance that has later movements to the end of last month. A second run changes nothing.
+def join_since_period(balances: DataFrame, lines: DataFrame, as_of: date, *, signed_opening: bool = False) -> DataFrame:
+    """Each key's balances of one period beside each later month's movements, up to last month.
 
-    A key's new figures are its greatest opening plus its movements, each movement counting once per balance row
-    that predates it. The opening value loses its sign unless ``signed_opening``. Both sides are totalled per month
-    before they meet, so a hot key joins no more rows than there are months.
+    Both sides are totalled per month before they meet, so a hot key joins no more rows than there are months. The
+    opening value loses its sign unless ``signed_opening``.
     """
-    month_end = Period.last_month(as_of).last
     opening_value = parse_amount("salk3", Minus.ANYWHERE if signed_opening else Minus.IGNORED)
     openings = balances.groupBy(*BALANCE_KEY, next_period_start("lfgja", "lfmon").alias("open_from")).agg(
         F.count("*").alias("balance_rows"),
@@ -114,30 +110,48 @@ def roll_balances_forward(
     )
     month = F.trunc("posting_date", "month").alias("month")
     monthly = net_movements(_keyed_like_balances(lines), [*BALANCE_KEY, month])
-    rolled = (
-        openings.join(monthly, BALANCE_KEY)
-        .where(F.col("month").between(F.col("open_from"), month_end))
-        .groupBy(*BALANCE_KEY)
-        .agg(
-            (F.max("opening_quantity") + F.sum(F.col("net_quantity") * F.col("balance_rows"))).alias("quantity"),
-            (F.max("opening_value") + F.sum(F.col("net_value") * F.col("balance_rows"))).alias("value"),
-        )
+    still_open = F.col("month").between(F.col("open_from"), Period.last_month(as_of).last)
+    return openings.join(monthly, BALANCE_KEY).where(still_open)
+
+
+def opening_plus_movements(months: DataFrame) -> DataFrame:
+    """Per key of :func:`join_since_period`: its greatest opening plus its movements, and the months they span.
+
+    A movement counts once for each balance row that predates it.
+    """
+    copies = F.col("balance_rows")
+    return months.groupBy(*BALANCE_KEY).agg(
+        (F.max("opening_quantity") + F.sum(F.col("net_quantity") * copies)).alias("quantity"),
+        (F.max("opening_value") + F.sum(F.col("net_value") * copies)).alias("value"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
     )
-    return update_from(balances, rolled, BALANCE_KEY, _as_balance(F.col("quantity"), F.col("value"), F.lit(month_end)))
 
 
-def unreadable_in_roll(balances: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
-    """The balances and lines that take part in the roll with a number that it has to count as 0."""
-    opened = balances.withColumn("open_from", next_period_start("lfgja", "lfmon"))
-    closed = _keyed_like_balances(lines).where(F.col("posting_date") <= Period.last_month(as_of).last)
-    bad_balances = opened.where(is_unreadable_quantity("lbkum") | is_unreadable_amount("salk3"))
-    last_moved = closed.groupBy(*BALANCE_KEY).agg(F.max("posting_date").alias("posting_date"))
-    first_open = opened.groupBy(*BALANCE_KEY).agg(F.min("open_from").alias("open_from"))
+def close_balances(balances: DataFrame, closing: DataFrame, as_of: date) -> DataFrame:
+    """Write the figures of :func:`opening_plus_movements` into the balances and stamp those with last month."""
+    fields = _as_balance(F.col("quantity"), F.col("value"), F.lit(Period.last_month(as_of).last))
+    return update_from(balances, closing, BALANCE_KEY, fields)
+
+
+def roll_balances_forward(
+    balances: DataFrame, lines: DataFrame, as_of: date, *, signed_opening: bool = False
+) -> DataFrame:
+    """Advance each balance that has later movements to the end of last month. A second run changes nothing."""
+    months = join_since_period(balances, lines, as_of, signed_opening=signed_opening)
+    return close_balances(balances, opening_plus_movements(months), as_of)
+
+
+def unreadable_in_roll(balances: DataFrame, lines: DataFrame, closing: DataFrame) -> DataFrame:
+    """The balances and lines that went into ``closing`` with a number that had to count as 0."""
+    bad_balances = balances.where(is_unreadable_quantity("lbkum") | is_unreadable_amount("salk3"))
     suspects = stack(
-        lookup(bad_balances, last_moved, BALANCE_KEY).withColumn("side", F.lit("balance")),
-        lookup(closed.where(has_unreadable_number()), first_open, BALANCE_KEY).withColumn("side", F.lit("movement")),
+        bad_balances.withColumn("side", F.lit("balance")),
+        _keyed_like_balances(lines.where(has_unreadable_number())).withColumn("side", F.lit("movement")),
     )
-    paired = suspects.where(F.col("posting_date") >= F.col("open_from"))
+    opened_in_time = next_period_start("lfgja", "lfmon") <= F.col("last_month")
+    moved_in_time = F.trunc("posting_date", "month").between(F.col("first_month"), F.col("last_month"))
+    paired = lookup(suspects, closing, BALANCE_KEY).where(opened_in_time | moved_in_time)
     return paired.select("side", *BALANCE_KEY, "lbkum", "salk3", "mblnr", "mjahr", "zeile", "menge", "dmbtr")
 
 

@@ -13,6 +13,7 @@ from tillhouse.functions.money import VAT_FACTOR
 from tillhouse.operators.filters import filter_present
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.till import INVOICE, complete_lines, filter_pos_lines, invoice_totals, is_discount, is_item
+from tillhouse.storage.workspace import materialize
 
 _INVOICE_NUMBER = [column for column in INVOICE if column != "warehouse"]
 _PLACES = 6
@@ -71,7 +72,8 @@ def allocate_discounts(pos_lines: DataFrame, rules: Allocation = Allocation(), v
 def unpriceable_lines(pos_lines: DataFrame) -> DataFrame:
     """Item lines that add nothing to a unit price, with the ``problem``: ``zero_quantity`` or ``zero_total``."""
     lines = _numbered_lines(pos_lines)
-    cancelled = _item_totals(lines).where(F.col("invoice_total") == 0)
+    # Storing the few such invoices shows Spark that it can broadcast them instead of shuffling every line.
+    cancelled = materialize(_item_totals(lines).where(F.col("invoice_total") == 0), "zero-totals")
     problem = F.when(F.col("invoice_quantity") == 0, "zero_quantity").when(F.isnotnull("invoice_total"), "zero_total")
     judged = lookup(lines.where(is_item()), cancelled, INVOICE, "left", null_safe=True).withColumn("problem", problem)
     return filter_present(judged, "problem").select(*pos_lines.columns, "problem")

@@ -67,7 +67,8 @@ def price_with_fallback(items: DataFrame, prices: DataFrame, *, single_fallback:
     prices = filter_present(prices, *ITEM)
     elsewhere = (rerank_coarser(prices) if single_fallback else prices).select(*ITEM, *PRICE).distinct()
     elsewhere = elsewhere.toDF(*ITEM, "other_campaign", "other_price").withColumn("lacking", F.lit(True))
-    own = lookup(items, prices.select(*STOCKED_ITEM, *PRICE), STOCKED_ITEM, "left")
+    # A null-safe join adds no filter of its own to the prices, so both uses of them share one shuffle.
+    own = lookup(items, prices.select(*STOCKED_ITEM, *PRICE), STOCKED_ITEM, "left", null_safe=True)
     own = own.withColumn("lacking", F.isnull("sales_campaign") | F.isnull("sales_price"))
     source = F.when(F.isnotnull("sales_price"), "own").when(F.isnotnull("other_price"), "fallback").otherwise("none")
     return lookup(own, elsewhere, [*ITEM, "lacking"], "left").select(

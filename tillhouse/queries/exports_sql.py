@@ -10,7 +10,7 @@ _BALANCE = ["matnr", "lfgja", "lfmon", "lbkum", "salk3"]
 
 def _lines(columns: list[str], separator: str) -> str:
     joined = f" || {separator} || ".join(f"coalesce({column}, '')" for column in columns)
-    return rf"unnest(regexp_split_to_array({joined}, '\r\n|\r|\n')) AS line_text"
+    return rf"unnest(regexp_split_to_array({joined} || chr(10), '\r\n|\r|\n')[:-2]) AS line_text"
 
 
 def _values(marker: str, name: str) -> str:

@@ -97,7 +97,10 @@ def read_delimited(spark: SparkSession, destination: str, heading: str | None =
 
 def read_outputs(spark: SparkSession, destination: str, heading: str | None = None) -> DataFrame:
     """As :func:`read_delimited` for named or numbered outputs, with each line's ``output_name``."""
-    text = spark.read.schema("value string, output string, shard int").text(published(destination))
+    if Folder(spark, published(destination)).names():
+        text = spark.read.schema("value string, output string").text(published(destination))
+    else:
+        text = spark.read.text(published(destination)).withColumn("output", F.lit(""))
     return _data_lines(text, heading).select(F.url_decode("output"), "value").toDF("output_name", "line_text")
 
 

@@ -22,7 +22,7 @@ def scan_attachments(spark: SparkSession, root: str, glob: str, piece_bytes: int
     A file larger than ``piece_bytes`` is streamed into several rows, numbered by ``piece``, so that no file has to
     fit in memory. The digest of the whole file stands in the row of its last piece.
     """
-    delivery, file_name = landed_file(spark, root)
+    delivery, file_name, _ = landed_file(spark, root)
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=ignoring_case(glob))
     files = reader.load(root).where(delivery.isNotNull() & ~file_name.contains("/"))
     identity = [delivery.alias("delivery"), file_name.alias("file_name"), F.col("length").alias("byte_length")]

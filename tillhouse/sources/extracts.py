@@ -30,8 +30,8 @@ _PADDING = rf"{_SPACE}(?:(?<![^\t]{_SPACE}){_SPACE}*+|(?<!{_SPACE}{_SPACE}){_SPA
 def lines_of_entities(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """The lines of the files whose name starts with one of the entities, in any case, with that ``entity``."""
     name = F.lower(F.substring_index("file_path", "/", -1))
-    entity = F.coalesce(*(F.when(name.startswith(entity.name), entity.name) for entity in entities))
-    return lines.withColumn("entity", entity).where(F.isnotnull("entity"))
+    prefixes = "|".join(entity.name for entity in entities)
+    return lines.withColumn("entity", F.regexp_extract(name, f"^({prefixes})", 1)).where(F.col("entity") != "")
 
 
 def judge_files(lines: DataFrame) -> DataFrame:
@@ -65,8 +65,15 @@ def read_extract(lines: DataFrame, verdicts: DataFrame, entity: Entity) -> DataF
     layouts = accepted.select(*FILE, "header_line", positions.alias("positions"))
     filled = lines.where((F.col("entity") == entity.name) & _is_filled(F.col("line_text")))
     data = lookup(filled, layouts, FILE).where(F.col("line_no") > F.col("header_line"))
-    values = (f"nullif(get(fields, positions[{index}]), '') AS {name}" for index, name in enumerate(entity.columns))
-    return data.withColumn("fields", _fields(F.col("line_text"))).selectExpr(*FILE, *values)
+
+    def in_entity_order(fields: Column) -> Column:
+        return F.transform("positions", lambda position: F.nullif(F.get(fields, position), F.lit("")))
+
+    # Wrapping the fields in a one-element array has the line split once rather than once per column. Picking all
+    # values in one loop keeps the generated code for 73 columns small enough for the JVM to compile.
+    values = F.explode(F.transform(F.array(_fields(F.col("line_text"))), in_entity_order))
+    columns = (f"get(picked, {index}) AS {name}" for index, name in enumerate(entity.columns))
+    return data.select(*FILE, values.alias("picked")).selectExpr(*FILE, *columns)
 
 
 def accepted_rows(lines: DataFrame, entity: Entity) -> DataFrame:

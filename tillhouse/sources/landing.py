@@ -7,6 +7,7 @@ land in numbered segments: ``name``, ``name.segment-1``, ``name.segment-2`` and
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,17 +23,17 @@ from tillhouse.storage.files import Folder
 from tillhouse.storage.task_files import consecutive_groups, create_file
 from tillhouse.storage.workspace import materialize
 
-_SEGMENT_SUFFIX = r"\.segment-([0-9]+)\z"
+_DELIVERY, _SEGMENT = "/delivery=", ".segment-"
 
 
 def lay_out_files(lines: DataFrame, root: str, lines_per_segment: int | None = 2_000_000) -> None:
     """Restore a landing folder from a table of lines. Segments let many tasks share the writing of one huge file."""
     folder = Folder(lines.sparkSession, root)
     folder.create()
-    path = F.concat(F.lit(folder / "delivery="), F.col("delivery").cast("string"), F.lit("/"), _safe("file_path"))
+    path = F.concat(F.lit(folder.path + _DELIVERY), F.col("delivery").cast("string"), F.lit("/"), _safe("file_path"))
     if lines_per_segment:
         segment = F.floor(F.col("line_no") / lines_per_segment)
-        path = F.concat_ws(".segment-", path, F.when(segment > 0, segment.cast("string")))
+        path = F.concat_ws(_SEGMENT, path, F.when(segment > 0, segment.cast("string")))
     placed = gather(lines.select(path.alias("path"), "line_no", "line_text"), "path")
     written = placed.sortWithinPartitions("path", "line_no").mapInArrow(_write_files, "path string")
     written.write.format("noop").mode("append").save()
@@ -54,20 +55,30 @@ def order_lines(raw_lines: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
     Large files are read in blocks by many tasks, so a line's place is its segment, its block and its position in the
     task. The last depends on how the scan was divided, which is why the result is stored before anything uses it.
     """
-    segment = default_if_null(F.regexp_extract("file_path", _SEGMENT_SUFFIX, 1).try_cast(WHOLE))
-    line_no = (segment * 10**15 + F.col("block_start")) * 2**33 + F.monotonically_increasing_id() % 2**33
-    whole_name = F.regexp_replace("file_path", _SEGMENT_SUFFIX, "")
-    lines = raw_lines.select(whole_name.alias("file_path"), "delivery", line_no.alias("line_no"), "line_text")
+    block = F.col("segment").cast(WHOLE) * 10**15 + F.col("block_start")
+    line_no = block * 2**33 + F.monotonically_increasing_id() % 2**33
+    lines = raw_lines.select("file_path", "delivery", line_no.alias("line_no"), "line_text")
     return materialize(lines_of_entities(lines, entities), "lines", partition_by=["entity"])
 
 
-def landed_file(spark: SparkSession, root: str) -> tuple[Column, Column]:
-    """The delivery and the path within it of the file that a row of a file source under ``root`` came from."""
-    depth = len([part for part in Folder(spark, root).path.split("/") if part])
-    pattern = rf"^(?:[^/]++/++){{{depth}}}delivery=(-?[0-9]+)/(.*)"
+class LandedFile(NamedTuple):
+    """Columns that say which landed file a row of a file source came from."""
+
+    delivery: Column
+    file_path: Column
+    segment: Column
+
+
+def landed_file(spark: SparkSession, root: str) -> LandedFile:
+    # These are evaluated for every line, hence plain text functions rather than patterns.
     uri = F.col("_metadata.file_path")
-    name_on_disk = percent_decode(F.regexp_extract(uri, pattern, 2))
-    return F.regexp_extract(uri, pattern, 1).try_cast("int"), percent_decode(name_on_disk)
+    above = F.substring_index(uri, _DELIVERY, Folder(spark, root).path.count(_DELIVERY) + 1)
+    below = F.substr(uri, F.length(above) + len(_DELIVERY) + 1)
+    delivery = F.substring_index(below, "/", 1)
+    in_uri = F.substring_index(F.substr(below, F.length(delivery) + 2), _SEGMENT, 1)
+    name = F.col("_metadata.file_name")
+    segment = F.when(name.contains(_SEGMENT), F.substring_index(name, _SEGMENT, -1).try_cast("bigint"))
+    return LandedFile(delivery.try_cast("int"), percent_decode(percent_decode(in_uri)), default_if_null(segment))
 
 
 def ignoring_case(glob: str) -> str:
@@ -81,10 +92,9 @@ def _search(entities: Sequence[Entity]) -> dict[str, str]:
 
 
 def _located(text: DataFrame, root: str) -> DataFrame:
-    delivery, file_path = landed_file(text.sparkSession, root)
-    return text.where(delivery.isNotNull()).select(
-        file_path.alias("file_path"),
-        delivery.alias("delivery"),
+    file = landed_file(text.sparkSession, root)
+    return text.where(file.delivery.isNotNull()).select(
+        *(column.alias(name) for name, column in file._asdict().items()),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
     )
@@ -93,7 +103,7 @@ def _located(text: DataFrame, root: str) -> DataFrame:
 def _safe(file_path: str) -> Column:
     """The path, encoded so that it can neither leave its folder nor be taken for a hidden file or a segment."""
     encoded = F.url_encode(file_path)
-    for escaped, plain in (("%2F", "/"), ("%26", "&"), ("+", " "), (".segment-", "%2Esegment-")):
+    for escaped, plain in (("%2F", "/"), ("%26", "&"), ("+", " "), (_SEGMENT, f"%2E{_SEGMENT[1:]}")):
         encoded = F.replace(encoded, F.lit(escaped), F.lit(plain))
     for opening, escaped in (("/", "%2F"), (r"\.", "%2E"), ("_", "%5F")):
         encoded = F.regexp_replace(encoded, f"(?<![^/]){opening}", escaped)

@@ -111,7 +111,7 @@ def stream_net_movements(lake: Lake, lines: DataFrame) -> DataFrame:
         F.lit(1).alias("change"),
     )
     neighbourhood = F.left("mblnr", F.length("mblnr") - _NEIGHBOUR_DIGITS)
-    counted = lake.table("counted_movements", arriving.schema, F.pmod(F.xxhash64(neighbourhood), F.lit(_BUCKETS**2)))
+    counted = lake.table("counted_movements", arriving.schema, F.pmod(F.xxhash64(neighbourhood), F.lit(_BUCKETS)))
     totals = lake.table("net_movements", _add_changes(counted.read()).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
