@@ -14,10 +14,16 @@ from tillhouse.queries import (
     inventory_sql,
     loads,
     loads_sql,
+    maintenance,
+    maintenance_sql,
     master_data,
     master_data_sql,
+    readings,
+    readings_sql,
     reports,
     reports_sql,
+    steps,
+    steps_sql,
     streams,
     streams_sql,
     trading,
@@ -33,6 +39,10 @@ CASES = [
     (intake.landing_to_history_job, intake_sql.HISTORY_ACCOUNT_SQL),
     (intake.failure_digest, intake_sql.FAILURE_DIGEST_SQL),
     (intake.scan_attachments, intake_sql.ATTACHMENTS_SQL),
+    (intake.scan_landing, intake_sql.LANDED_FILES_SQL),
+    (intake.read_extract, intake_sql.EXTRACTED_BILL_LINES_SQL),
+    (intake.append_by_name, intake_sql.STAGED_HEADERS_SQL),
+    (intake.load_with_quarantine, intake_sql.QUARANTINE_SQL),
     (loads.load_movement_headers, loads_sql.MOVEMENT_HEADERS_SQL),
     (loads.load_movements, loads_sql.MOVEMENTS_SQL),
     (loads.load_billing_headers, loads_sql.BILLING_HEADERS_SQL),
@@ -70,6 +80,7 @@ CASES = [
     (inventory.weeks_of_cover, inventory_sql.WEEKS_OF_COVER_SQL),
     (inventory.transfer_flows, inventory_sql.TRANSFER_FLOWS_SQL),
     (inventory.reversal_chains, inventory_sql.REVERSAL_CHAINS_SQL),
+    (inventory.stock_shrinkage, inventory_sql.STOCK_SHRINKAGE_SQL),
     (trading.sales_rollup, trading_sql.SALES_ROLLUP_SQL),
     (trading.style_margins, trading_sql.STYLE_MARGINS_SQL),
     (trading.top_styles_per_store, trading_sql.TOP_STYLES_SQL),
@@ -88,12 +99,16 @@ CASES = [
     (audits.bill_integrity_check, audits_sql.BILL_INTEGRITY_SQL),
     (audits.posting_reconciliation, audits_sql.POSTING_RECONCILIATION_SQL),
     (audits.valuation_reconciliation, audits_sql.VALUATION_RECONCILIATION_SQL),
+    (audits.range_load_losses, audits_sql.RANGE_LOAD_LOSSES_SQL),
+    (audits.bill_replacement_chains, audits_sql.BILL_REPLACEMENT_CHAINS_SQL),
+    (audits.movement_header_conflicts, audits_sql.HEADER_CONFLICTS_SQL),
     (exports.export_delimited, exports_sql.DELIMITED_LINES_SQL),
     (exports.export_named_files, exports_sql.NAMED_LINES_SQL),
     (exports.export_per_binding, exports_sql.BINDING_OUTPUTS_SQL),
     (exports.export_workbooks, exports_sql.WORKBOOK_ROWS_SQL),
     (exports.run_sql_with_parameters, exports_sql.LINE_SUMMARY_SQL),
     (exports.sweep_parameters, exports_sql.MONTH_TO_DATE_SQL),
+    (exports.run_sql, exports_sql.LINE_TYPES_SQL),
     (streams.stream_ingest_extracts, streams_sql.STAGING_ACCOUNT_SQL),
     (streams.stream_load_movements, streams_sql.DELIVERED_MOVEMENTS_SQL),
     (streams.stream_net_movements, streams_sql.CURRENT_NET_MOVEMENTS_SQL),
@@ -101,6 +116,61 @@ CASES = [
     (streams.stream_invoice_totals, streams_sql.ASSEMBLED_INVOICES_SQL),
     (streams.stream_effective_prices, master_data_sql.EFFECTIVE_PRICES_SQL),
     (streams.stream_billing_costs, streams_sql.WEEKLY_COSTS_SQL),
+    (streams.apply_batches, streams_sql.DELIVERED_BILLS_SQL),
+    (maintenance.ensure_table, maintenance_sql.TABLE_SIZES_SQL),
+    (maintenance.replace_by_key, maintenance_sql.BILLS_BY_NUMBER_SQL),
+    (maintenance.replace_by_key_distinct, maintenance_sql.BILL_LINES_BY_NUMBER_SQL),
+    (maintenance.replace_by_date_range, maintenance_sql.REPLAY_SAFE_BILLS_SQL),
+    (maintenance.update_from, maintenance_sql.DATED_LINES_SQL),
+    (maintenance.delete_where, maintenance_sql.STANDING_BILLS_SQL),
+    (maintenance.upsert, maintenance_sql.REVALUED_BALANCES_SQL),
+    (maintenance.date_bounds, maintenance_sql.DELIVERY_RANGES_SQL),
+    (maintenance.distinct_rows, maintenance_sql.DISTINCT_MOVEMENTS_SQL),
+    (maintenance.join_semi, maintenance_sql.SUPERSEDED_HEADERS_SQL),
+    (maintenance.join_anti, maintenance_sql.UNBALANCED_KEYS_SQL),
+    (maintenance.union_keys, maintenance_sql.ALL_KEYS_SQL),
+    (steps.filter_date_range, steps_sql.LAST_WEEKS_BILLS_SQL),
+    (steps.filter_date_key, steps_sql.LAST_WEEKS_TILL_LINES_SQL),
+    (steps.filter_pos_lines, steps_sql.COUNTED_TILL_LINES_SQL),
+    (steps.filter_movements, steps_sql.COUNTED_MOVEMENTS_SQL),
+    (steps.filter_in_scope, steps_sql.REPORTED_PRODUCTS_SQL),
+    (steps.filter_trading_hours, steps_sql.TRADING_READINGS_SQL),
+    (steps.filter_positive_stock, steps_sql.STOCKED_PERIODS_SQL),
+    (steps.filter_closed_period, steps_sql.BACK_DATED_LINES_SQL),
+    (steps.project_layout, steps_sql.COUNT_SHEET_SQL),
+    (steps.join_inner, steps_sql.INVOICED_COSTS_SQL),
+    (steps.join_left, steps_sql.CARRIED_BARCODES_SQL),
+    (steps.join_discount_lines, steps_sql.ITEMS_WITH_DISCOUNTS_SQL),
+    (steps.join_invoice_total, steps_sql.ITEMS_WITH_TOTALS_SQL),
+    (steps.join_store_contains, steps_sql.READINGS_BY_STORE_SQL),
+    (steps.join_store_exact, steps_sql.STORE_BALANCES_SQL),
+    (steps.join_normalised_keys, steps_sql.ITEMS_WITH_COSTS_SQL),
+    (steps.join_since_period, steps_sql.OPEN_MONTHS_SQL),
+    (steps.join_on_key_spine, steps_sql.OPENINGS_AND_MOVEMENTS_SQL),
+    (steps.price_with_fallback, steps_sql.FALLBACK_PRICES_SQL),
+    (steps.invoice_totals, steps_sql.INVOICE_TOTALS_SQL),
+    (steps.net_movements, steps_sql.NET_MOVEMENTS_SQL),
+    (steps.opening_plus_movements, steps_sql.CLOSING_FIGURES_SQL),
+    (steps.last_movement_date, steps_sql.LAST_MOVEMENTS_SQL),
+    (steps.daily_totals, steps_sql.DAILY_VISITORS_SQL),
+    (steps.latest_per_key, steps_sql.NEWEST_BARCODES_SQL),
+    (steps.best_by_priority, steps_sql.EVENTUAL_PRICES_SQL),
+    (steps.rerank_coarser, steps_sql.BEST_ITEM_PRICES_SQL),
+    (steps.union_sales_returns, steps_sql.SALES_AND_RETURNS_SQL),
+    (readings.strip_leading_zeros, readings_sql.MATERIAL_SPELLINGS_SQL),
+    (readings.clean_code, readings_sql.TILL_CODES_SQL),
+    (readings.parse_amount, readings_sql.AMOUNT_READINGS_SQL),
+    (readings.parse_quantity, readings_sql.QUANTITY_READINGS_SQL),
+    (readings.debit_credit_sign, readings_sql.DIRECTION_SIGNS_SQL),
+    (readings.default_if_null, readings_sql.TILL_QUANTITIES_SQL),
+    (readings.parse_dotted_date, readings_sql.POSTING_DATES_SQL),
+    (readings.parse_date_key, readings_sql.DATE_KEYS_SQL),
+    (readings.format_date, readings_sql.DATE_SPELLINGS_SQL),
+    (readings.date_parts, readings_sql.READING_HOURS_SQL),
+    (readings.next_period_start, readings_sql.BALANCE_PERIODS_SQL),
+    (readings.price_ex_vat, readings_sql.NET_PRICES_SQL),
+    (readings.gross_price, readings_sql.GROSS_PRICES_SQL),
+    (readings.unit_cost, readings_sql.UNIT_COSTS_SQL),
 ]
 for_every_query = pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
 

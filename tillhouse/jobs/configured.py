@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, field
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 from tillhouse.jobs import balances, intake, loads
 from tillhouse.jobs.reports import REPORTS
 from tillhouse.jobs.run_log import Run, step_outcomes
-from tillhouse.operators.statements import Statement
+from tillhouse.operators.statements import Statement, tables_named_in
 from tillhouse.plans.balances import Restatement
-from tillhouse.schemas import ENTITIES, ENTITY_BY_NAME, SOURCE_SCHEMAS
+from tillhouse.schemas import ENTITIES, ENTITY_BY_NAME
 from tillhouse.sinks.delimited import TAB, export_delimited, export_named, export_per_binding
 from tillhouse.sinks.workbooks import export_workbooks
 from tillhouse.sources import database
@@ -143,8 +142,7 @@ class _Actions:
 
     def _evaluate(self, sql: str) -> tuple[DataFrame, DataFrame | None]:
         """A statement's rows, and its bindings if it has list markers."""
-        words = set(re.findall(r"\w+", sql.lower()))
-        tables = {name: read() for name, read in self._readers().items() if name.lower() in words}
+        tables = tables_named_in(sql, self._readers())
         statement = Statement(sql, self.tables.job_parameters, self.as_of)
         if statement.list_markers:
             return statement.sweep_parameters(tables), statement.bindings()
@@ -153,7 +151,7 @@ class _Actions:
     def _readers(self) -> dict[str, Callable[[], DataFrame]]:
         """Everything that a statement can name, as it stands after the steps so far."""
         lake = self.lake
-        readers = {name: partial(self.tables.read, name) for name in SOURCE_SCHEMAS}
+        readers = self.tables.readers()
         readers |= {name: partial(report, lake, self.tables, self.as_of) for name, report in REPORTS.items()}
         readers["balances"] = lambda: lake.balances().read()
         for entity in ENTITIES:

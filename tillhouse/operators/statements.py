@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,12 @@ class UnknownMarkerError(LookupError):
     """A statement uses an ``@`` marker that has no value."""
 
 
+def tables_named_in(text: str, readers: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Open only the tables whose name occurs in the statement, so that the others need not even exist."""
+    words = set(re.findall(r"\w+", text.lower()))
+    return {name: read() for name, read in readers.items() if name.lower() in words}
+
+
 def run_sql(
     spark: SparkSession, text: str, tables: Mapping[str, DataFrame], arguments: Mapping[str, str] | None = None
 ) -> DataFrame:

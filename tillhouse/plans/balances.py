@@ -26,7 +26,7 @@ from tillhouse.operators.filters import filter_present
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.merge import update_from, upsert
 from tillhouse.periods import Period
-from tillhouse.plans.movements import has_unreadable_number, net_movements, posting_date
+from tillhouse.plans.movements import has_unreadable_number, last_movement_date, net_movements, posting_date
 from tillhouse.plans.stores import join_store_exact
 from tillhouse.schemas import MOVEMENT_LINES
 
@@ -71,7 +71,7 @@ def restate_balances(
     totals = net_movements(
         _keyed_like_balances(lines),
         BALANCE_KEY,
-        F.max("posting_date").alias("last_movement"),
+        last_movement_date(),
         quantity_minus=Minus.ANYWHERE if rules.accumulate else Minus.LEADING_IGNORED,
     )
     quantity, value = F.col("net_quantity"), F.col("net_value")

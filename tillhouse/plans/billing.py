@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.codes import strip_leading_zeros
+from tillhouse.functions.codes import clean_code, strip_leading_zeros
 from tillhouse.functions.columns import ratio
-from tillhouse.functions.dates import parse_dotted_date, week_start
+from tillhouse.functions.dates import parse_date_key, parse_dotted_date, week_start
 from tillhouse.functions.numbers import Minus, parse_amount, parse_quantity
 from tillhouse.operators.filters import filter_date_range, filter_present
 from tillhouse.operators.joins import join_anti, lookup
@@ -45,9 +45,14 @@ def billed_costs(lines: DataFrame, *carried: str) -> DataFrame:
     ).withColumn("week_start", week_start("pricing_date"))
 
 
+def invoiced_costs(invoices: DataFrame, costs: DataFrame) -> DataFrame:
+    """Each line's cost with each till invoice that its bill names, if billed and priced in the same week."""
+    return lookup(costs, invoices.distinct(), ["bill_number", "week_start"])
+
+
 def latest_costs(invoices: DataFrame, costs: DataFrame, first_ties: Sequence[Column] = ()) -> DataFrame:
-    """Per week, till invoice, item and warehouse: the latest cost among lines billed and priced in that week."""
-    pairs = lookup(costs, invoices.distinct(), ["bill_number", "week_start"])
+    """The latest of :func:`invoiced_costs` per week, till invoice, item and warehouse."""
+    pairs = invoiced_costs(invoices, costs)
     keys = ["week_start", *INVOICED_ITEM]
     latest = latest_per_key(pairs, keys, "pricing_date", [*first_ties, "bill_number", "unit_cost"])
     return latest.select(*keys, "bill_number", "pricing_date", "unit_cost")
@@ -59,6 +64,16 @@ def billing_costs(headers: DataFrame, lines: DataFrame, weeks: Period) -> DataFr
     return latest_costs(invoices, billed_costs(filter_date_range(lines, "prsdt", weeks)))
 
 
+def join_normalised_keys(till_rows: DataFrame, costs: DataFrame) -> DataFrame:
+    """Till rows with the cost billed in their own ``week_start``, if there is one.
+
+    The till's invoice number is turned into text and never the reverse, since a bill may name any text as its invoice.
+    """
+    week = week_start(parse_date_key("create_date"))
+    keyed = till_rows.withColumns({"invoice_ref": clean_code("invoice_number"), "week_start": week})
+    return lookup(keyed, costs, [*INVOICED_ITEM, "week_start"], "left").drop("invoice_ref")
+
+
 def style_margins(headers: DataFrame, lines: DataFrame, item_master: DataFrame) -> DataFrame:
     """Monthly quantity, revenue, cost and margin per style, net of returns, from bills that were not cancelled."""
     sign = F.when(F.col("shkzg") == "X", -1).otherwise(1)

@@ -33,33 +33,47 @@ class Allocation:
     weighted: bool = False
 
 
-def allocate_discounts(pos_lines: DataFrame, rules: Allocation = Allocation(), vat: Decimal = VAT_FACTOR) -> DataFrame:
-    """Quantity and net unit price without tax, per invoice, item, invoice total and discount.
-
-    By default every item line counts once for each discount line of its invoice and each total under its invoice
-    number. Those combinations are never built: equal ones are counted, and the item's sums are multiplied.
-    """
-    lines = _numbered_lines(pos_lines)
+def invoice_items(pos_lines: DataFrame, *, weighted: bool = False) -> DataFrame:
+    """Per invoice and item: its ``quantity``, and its ``unit_price`` before discount and with tax."""
     amount, quantity = F.col("local_amount"), F.col("invoice_quantity")
-    weighted_price, summed_price = F.try_divide(F.sum(amount), F.sum(quantity)), F.sum(F.try_divide(amount, quantity))
-    items = (
-        lines.where(is_item())
+    price = F.try_divide(F.sum(amount), F.sum(quantity)) if weighted else F.sum(F.try_divide(amount, quantity))
+    return (
+        _numbered_lines(pos_lines)
+        .where(is_item())
         .groupBy(*INVOICE, "item_number")
-        .agg(F.sum(quantity).alias("quantity"), (weighted_price if rules.weighted else summed_price).alias("price"))
+        .agg(F.sum(quantity).cast(MONEY).alias("quantity"), price.cast("double").alias("unit_price"))
     )
 
-    discounts = lines.where(is_discount()).select(*INVOICE, amount.alias("discount"))
-    if rules.sum_discounts:
+
+def join_discount_lines(items: DataFrame, pos_lines: DataFrame, *, summed: bool = False) -> DataFrame:
+    """Each item once per different ``discount`` on its invoice, if any, with the number of ``equal_discounts``."""
+    discounts = _numbered_lines(pos_lines).where(is_discount()).withColumnRenamed("local_amount", "discount")
+    if summed:
         discounts = discounts.groupBy(*INVOICE).agg(F.sum("discount").alias("discount"))
-    discounts = discounts.groupBy(*INVOICE, "discount").agg(F.count("*").alias("equal_discounts"))
+    counted = discounts.groupBy(*INVOICE, "discount").agg(F.count("*").alias("equal_discounts"))
+    return lookup(items, counted, INVOICE, "left")
+
+
+def join_invoice_total(items: DataFrame, pos_lines: DataFrame, *, per_warehouse: bool = False) -> DataFrame:
+    """Each item once per different ``invoice_total`` under its invoice number, with the number of ``equal_totals``."""
+    key = INVOICE if per_warehouse else _INVOICE_NUMBER
+    totals = _item_totals(_numbered_lines(pos_lines)).groupBy(*key, "invoice_total")
+    return lookup(items, totals.agg(F.count("*").alias("equal_totals")), key)
 
-    total_key = INVOICE if rules.total_per_warehouse else _INVOICE_NUMBER
-    totals = _item_totals(lines).groupBy(*total_key, "invoice_total").agg(F.count("*").alias("equal_totals"))
 
+def allocate_discounts(pos_lines: DataFrame, rules: Allocation = Allocation(), vat: Decimal = VAT_FACTOR) -> DataFrame:
+    """Quantity and net unit price without tax, per invoice, item, invoice total and discount.
+
+    By default every item line counts once for each discount line of its invoice and each total under its invoice
+    number. Those combinations are never built: equal ones are counted, and the item's sums are multiplied.
+    """
+    items = invoice_items(pos_lines, weighted=rules.weighted)
+    items = join_discount_lines(items, pos_lines, summed=rules.sum_discounts)
+    items = join_invoice_total(items, pos_lines, per_warehouse=rules.total_per_warehouse)
     copies = F.col("equal_totals") * default_if_null("equal_discounts", 1)
     share_paid = ratio(F.col("invoice_total") - default_if_null("discount"), "invoice_total")
-    net_price = F.col("price").cast("double") * (1 if rules.weighted else copies) * share_paid / float(vat)
-    return lookup(lookup(items, discounts, INVOICE, "left"), totals, total_key).select(
+    net_price = F.col("unit_price") * (1 if rules.weighted else copies) * share_paid / float(vat)
+    return items.select(
         *INVOICE,
         "item_number",
         "invoice_total",

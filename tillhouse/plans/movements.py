@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import strip_leading_zeros
-from tillhouse.functions.columns import WHOLE, ColumnOrName, greatest_first, total
+from tillhouse.functions.columns import WHOLE, ColumnOrName, greatest_first, ratio, total
 from tillhouse.functions.dates import NO_DATE, parse_dotted_date, week_start
 from tillhouse.functions.numbers import (
     Minus,
@@ -26,8 +26,10 @@ from tillhouse.operators.ranking import best_as_of, best_by_priority
 DOCUMENT = ["mblnr", "mjahr"]
 REPLACEMENT_KEY = ("matnr", "werks", "mblnr")
 
-# The ERP's movement types, and its flag on the lines it makes by itself: the receiving side of a transfer.
+# The ERP's movement types; sales include returns, and the groups include reversals.
 RECEIPT, TRANSFER = "101", "301"
+SALES, SCRAP, COUNTS = ("601", "602", "651", "652"), ("551", "552"), ("701", "702")
+# The flag on lines that the ERP makes by itself: the receiving side of a transfer.
 AUTOMATIC = "X"
 
 _HEADER_DATES = {"vfdat": "bldat", "hsdat": "budat"}
@@ -37,6 +39,11 @@ def posting_date() -> Column:
     return parse_dotted_date("hsdat")
 
 
+def last_movement_date() -> Column:
+    """The latest posting date of a group of lines."""
+    return F.max(posting_date()).alias("last_movement")
+
+
 def signed_quantity(minus: Minus = Minus.ANYWHERE) -> Column:
     return parse_quantity("menge", minus) * debit_credit_sign("shkzg")
 
@@ -162,6 +169,20 @@ def transfer_flows(lines: DataFrame) -> DataFrame:
     )
 
 
+def stock_shrinkage(lines: DataFrame) -> DataFrame:
+    """Per warehouse and month: the value scrapped and the value missing at counts, against the cost of goods sold."""
+    outflows = {"cost_of_sales": SALES, "scrapped": SCRAP, "missing": COUNTS}
+    valued = lines.where(F.col("bwart").isin(*SALES, *SCRAP, *COUNTS)).select(
+        F.col("werks").alias("warehouse"),
+        F.trunc(posting_date(), "month").alias("month_start"),
+        "bwart",
+        (signed_value() * -1).alias("outflow"),
+    )
+    sums = (total(F.when(valued.bwart.isin(*types), valued.outflow), WHOLE).alias(n) for n, types in outflows.items())
+    rate = F.when(F.col("cost_of_sales") > 0, ratio(F.col("scrapped") + F.col("missing"), "cost_of_sales"))
+    return valued.groupBy("warehouse", "month_start").agg(*sums).withColumn("shrinkage_rate", rate)
+
+
 def _header_priority() -> list[Column]:
     latest = [greatest_first(F.unix_date(parse_dotted_date(field))) for field in ("budat", "bldat")]
     return [*latest, F.col("budat"), F.col("bldat")]

@@ -13,13 +13,15 @@ from tillhouse.functions.columns import MONEY, default_if_null, total
 from tillhouse.functions.dates import parse_dotted_date
 from tillhouse.functions.numbers import parse_amount, parse_quantity
 from tillhouse.operators.filters import filter_date_range, filter_present
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import join_anti, lookup, stack
 from tillhouse.periods import Period
 from tillhouse.plans.balances import period_totals
 from tillhouse.plans.billing import INVOICED_ITEM, is_cancelled
-from tillhouse.plans.movements import signed_quantity, signed_value
+from tillhouse.plans.loads import LOAD_RULES
+from tillhouse.plans.movements import DOCUMENT, signed_quantity, signed_value
 from tillhouse.plans.stock import POSITION
 from tillhouse.plans.till import traded_lines
+from tillhouse.schemas import BILLING_HEADERS
 from tillhouse.storage.workspace import materialize_measuring
 
 
@@ -77,6 +79,45 @@ def bill_integrity_check(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return filter_present(bills.withColumn("finding", finding), "finding").drop("repeats_a_line")
 
 
+def range_load_losses(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """The bills that loading the batch would erase for good: all their rows lie in its range, and it lacks them."""
+    erased = LOAD_RULES[BILLING_HEADERS].replaced(history, batch)
+    remaining = LOAD_RULES[BILLING_HEADERS].merge(history, batch)
+    return (
+        join_anti(filter_present(erased, "vbeln"), remaining, ["vbeln"])
+        .groupBy("vbeln")
+        .agg(
+            F.max(parse_dotted_date("fkdat")).alias("billing_date"),
+            F.count("*").alias("header_rows"),
+            F.max(parse_amount("netwr")).alias("header_net"),
+        )
+    )
+
+
+def movement_header_conflicts(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Documents whose lines cannot be dated with confidence: ``no_header``, ``undated`` or ``dates_differ``."""
+    parts = stack(
+        lines.select(*DOCUMENT, F.lit(True).alias("is_line")),
+        headers.select(*DOCUMENT, F.lit(False).alias("is_line"), parse_dotted_date("budat").alias("day")),
+    )
+    documents = (
+        filter_present(parts, *DOCUMENT)
+        .groupBy(*DOCUMENT)
+        .agg(
+            F.count_if("is_line").alias("line_rows"),
+            F.count_if(~F.col("is_line")).alias("header_rows"),
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
+        )
+    )
+    finding = (
+        F.when(F.col("header_rows") == 0, "no_header")
+        .when(F.isnull("first_date"), "undated")
+        .when(F.col("first_date") < F.col("last_date"), "dates_differ")
+    )
+    return filter_present(documents.where("line_rows > 0").withColumn("finding", finding), "finding")
+
+
 def posting_reconciliation(movement_lines: DataFrame, postings: DataFrame) -> DataFrame:
     """Item, warehouse and day totals on which movements and postings differ, over the days that postings cover."""
     day = F.col("posting_date")

@@ -9,15 +9,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.codes import clean_code
 from tillhouse.functions.columns import default_if_null
-from tillhouse.functions.dates import SLASHED, format_date, parse_date_key, to_date_key, week_end, week_start
+from tillhouse.functions.dates import SLASHED, format_date, parse_date_key, to_date_key, week_end
 from tillhouse.functions.money import VAT_FACTOR, gross_price
 from tillhouse.operators.filters import filter_date_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.projections import project_layout
 from tillhouse.periods import Period
-from tillhouse.plans.billing import INVOICED_ITEM, billing_costs
+from tillhouse.plans.billing import billing_costs, join_normalised_keys
 from tillhouse.plans.catalogue import ARTICLE, BUSINESS_AREA, store_articles, store_catalogue
 from tillhouse.plans.discounts import Allocation, allocate_discounts
 from tillhouse.plans.prices import PRICE, STOCKED_ITEM, prices_at
@@ -67,10 +66,8 @@ def sales_report_backfill(inputs: SalesInputs, as_of: date, settings: SalesSetti
 
 
 def _sold(pos_lines: DataFrame, settings: SalesSettings) -> DataFrame:
-    day = parse_date_key("create_date")
-    return allocate_discounts(pos_lines, settings.allocation, settings.vat).withColumns(
-        {"day": day, "week_start": week_start(day), "invoice_ref": clean_code("invoice_number")}
-    )
+    allocated = allocate_discounts(pos_lines, settings.allocation, settings.vat)
+    return allocated.withColumn("day", parse_date_key("create_date"))
 
 
 def _report(sold_articles: DataFrame, inputs: SalesInputs, weeks: Period, settings: SalesSettings) -> DataFrame:
@@ -88,4 +85,4 @@ def _report(sold_articles: DataFrame, inputs: SalesInputs, weeks: Period, settin
         "tran_no": "invoice_number",
         "staff_code": F.lit(""),
     }
-    return project_layout(lookup(sold_articles, costs, [*INVOICED_ITEM, "week_start"], "left"), layout).distinct()
+    return project_layout(join_normalised_keys(sold_articles, costs), layout).distinct()

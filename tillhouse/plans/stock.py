@@ -53,13 +53,13 @@ class StockSettings:
         return self.moved_in or Period.reporting_month(as_of)
 
 
-def stock_positions(
+def openings_and_movements(
     lines: DataFrame, balances: DataFrame, stores: DataFrame, period: Period, exclude_prefix: str | None = None
 ) -> DataFrame:
-    """The distinct positive positions per item, warehouse and store, with their weighted average cost.
+    """Each opening beside each of the period's moved totals for its item and warehouse; either may be missing.
 
-    Every balance row is an opening, whatever its period, and meets every moved total of its item and warehouse.
-    Movements are totalled per raw material number, and a store that is listed twice doubles them.
+    Every balance row is an opening, whatever its period. Movements are totalled per raw material number and store,
+    so a store that is listed twice doubles them.
     """
     counted = filter_date_range(filter_movements(lines, exclude_prefix), "hsdat", period)
     totals = net_movements(
@@ -78,7 +78,14 @@ def stock_positions(
         parse_quantity("lbkum").alias("opening_quantity"),
         parse_amount("salk3").alias("opening_value"),
     )
-    combined = join_on_key_spine(openings, moved, POSITION).select(
+    return join_on_key_spine(openings, moved, POSITION)
+
+
+def stock_positions(
+    lines: DataFrame, balances: DataFrame, stores: DataFrame, period: Period, exclude_prefix: str | None = None
+) -> DataFrame:
+    """The distinct positive positions per item, warehouse and store, with their weighted average cost."""
+    combined = openings_and_movements(lines, balances, stores, period, exclude_prefix).select(
         *POSITION,
         (default_if_null("opening_quantity") + default_if_null("moved_quantity")).alias("on_hand_qty"),
         (default_if_null("opening_value") + default_if_null("moved_value")).alias("value"),

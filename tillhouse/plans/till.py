@@ -59,3 +59,8 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
         total(F.when(is_item(), amount)).alias("total"),
         total(F.when(is_discount(), amount)).alias("discount"),
     )
+
+
+def union_sales_returns(sales: DataFrame, returns: DataFrame, quantity: str = "invoice_quantity") -> DataFrame:
+    """The distinct rows of sales and returns that are kept apart. Returned quantities turn negative; prices do not."""
+    return sales.unionByName(returns.withColumn(quantity, -F.col(quantity))).distinct()

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
-from tillhouse.operators.filters import history_rows
-from tillhouse.plans import audits, footfall, reconciliation, stores
+from tillhouse.operators.filters import history_rows, staged_rows
+from tillhouse.plans import audits, footfall, lineage, reconciliation, stores
 from tillhouse.plans.loads import after_load, history_from_extracts, movements_after_load
 from tillhouse.queries import DEFAULT_AS_OF
 from tillhouse.sources.tables import SourceTables
@@ -72,6 +72,23 @@ def bill_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.bill_integrity_check(headers, after_load(tables.billing_lines, schemas.BILLING_LINES))
 
 
+def range_load_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the bills that the load by date range would erase without bringing them back."""
+    headers = SourceTables(spark, data_dir).billing_headers
+    return reconciliation.range_load_losses(history_rows(headers), staged_rows(headers))
+
+
+def bill_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bill that replaces a cancelled one, traced back to the first bill for its invoice."""
+    return lineage.bill_replacement_chains(SourceTables(spark, data_dir).billing_headers)
+
+
+def movement_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movement documents with no header, no posting date or several, whose lines may land in the wrong month."""
+    tables = SourceTables(spark, data_dir)
+    return reconciliation.movement_header_conflicts(tables.movement_headers, tables.movement_lines)
+
+
 def posting_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the loaded stock movements and the ERP's material postings differ, per item, warehouse and day."""
     tables = SourceTables(spark, data_dir)

@@ -160,6 +160,35 @@ SELECT vbeln, coalesce(h.headers, 0) AS header_rows, coalesce(l.lines, 0) AS lin
 FROM headers h FULL JOIN lines l USING (vbeln) WHERE vbeln IS NOT NULL AND finding IS NOT NULL
 """
 
+RANGE_LOAD_LOSSES_SQL = f"""
+SELECT vbeln, max({erp_date("fkdat")}) AS billing_date, count(*) AS header_rows, max({amount("netwr")}) AS header_net
+FROM billing_headers ANTI JOIN ({loads_sql.BILLING_HEADERS_SQL}) USING (vbeln) WHERE vbeln IS NOT NULL GROUP BY ALL
+"""
+
+BILL_REPLACEMENT_CHAINS_SQL = """
+WITH RECURSIVE links AS MATERIALIZED (
+    SELECT vbeln, min(sfakn) AS replaced FROM billing_headers WHERE vbeln IS NOT NULL AND sfakn IS NOT NULL GROUP BY ALL
+), walk AS (
+    SELECT vbeln, [vbeln] AS path, replaced FROM links
+    UNION ALL
+    SELECT w.vbeln, list_append(path, l.vbeln), l.replaced
+    FROM walk w JOIN links l ON l.vbeln = w.replaced WHERE NOT list_contains(path, l.vbeln)
+)
+SELECT vbeln, w.replaced AS original_bill, len(path)::INT AS replacements
+FROM links LEFT JOIN (FROM walk ANTI JOIN links ON links.vbeln = walk.replaced) w USING (vbeln)
+"""
+
+HEADER_CONFLICTS_SQL = f"""
+SELECT mblnr, mjahr, line_rows, count(delivery) AS header_rows, min({erp_date("budat")}) AS first_date,
+       max({erp_date("budat")}) AS last_date,
+       CASE WHEN header_rows = 0 THEN 'no_header' WHEN first_date IS NULL THEN 'undated'
+            ELSE 'dates_differ' END AS finding
+FROM (SELECT mblnr, mjahr, count(*) AS line_rows FROM movement_lines GROUP BY ALL)
+LEFT JOIN movement_headers USING (mblnr, mjahr)
+WHERE mblnr IS NOT NULL AND mjahr IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(DISTINCT {erp_date("budat")}) <> 1
+"""
+
 POSTING_RECONCILIATION_SQL = f"""
 WITH posted AS MATERIALIZED (
     SELECT {item()} AS item_number, bwkey AS warehouse, {erp_date("budat")} AS posting_date,

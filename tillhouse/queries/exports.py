@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import MONEY, total
 from tillhouse.functions.dates import parse_date_key
+from tillhouse.operators import statements
 from tillhouse.operators.joins import stack
 from tillhouse.operators.statements import Statement
 from tillhouse.plans.till import complete_lines, is_item, sales_only
@@ -22,6 +23,12 @@ from tillhouse.storage.lake import Lake
 
 BALANCE_COLUMNS = ["matnr", "lfgja", "lfmon", "lbkum", "salk3"]
 
+LINE_TYPES_STATEMENT = """
+SELECT invoice_type, is_return, count(*) AS line_count, CAST(sum(local_amount) AS DECIMAL(38, 2)) AS amount
+FROM pos_lines
+GROUP BY invoice_type, is_return
+"""
+
 LINE_SUMMARY_STATEMENT = """
 SELECT company, warehouse, is_return, count(*) AS line_count,
        CAST(coalesce(sum(invoice_quantity), 0) AS DECIMAL(38, 2)) AS quantity,
@@ -114,6 +121,12 @@ def export_workbooks(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return workbooks.read_workbooks(spark, destination, "balances", "warehouse", BALANCE_COLUMNS)
 
 
+def run_sql(spark: SparkSession, data_dir: str, statement: str = LINE_TYPES_STATEMENT) -> DataFrame:
+    """A user's Spark SQL over the source tables: by default, what the tills recorded under each line type."""
+    tables = statements.tables_named_in(statement, SourceTables(spark, data_dir).readers())
+    return statements.run_sql(spark, statement, tables)
+
+
 def run_sql_with_parameters(
     spark: SparkSession,
     data_dir: str,

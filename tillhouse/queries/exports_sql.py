@@ -51,6 +51,10 @@ WORKBOOK_ROWS_SQL = f"""
 SELECT bwkey AS warehouse, {", ".join(f"coalesce({column}, '') AS {column}" for column in _BALANCE)} FROM stock_balances
 """
 
+LINE_TYPES_SQL = """
+SELECT invoice_type, is_return, count(*) AS line_count, sum(local_amount) AS amount FROM pos_lines GROUP BY ALL
+"""
+
 LINE_SUMMARY_SQL = f"""
 SELECT company, warehouse, is_return, count(*) AS line_count, coalesce(sum(invoice_quantity), 0) AS quantity,
        coalesce(sum(local_amount), 0) AS amount

@@ -10,9 +10,8 @@ from tillhouse.jobs import intake
 from tillhouse.jobs.loads import load_deliveries
 from tillhouse.plans.alerts import html_digest
 from tillhouse.schemas import Entity
-from tillhouse.sources import attachments
-from tillhouse.sources.extracts import FAILED, FILE, judge_files, lines_of_entities
-from tillhouse.sources.landing import lay_out_files
+from tillhouse.sources import attachments, landing
+from tillhouse.sources.extracts import FAILED, FILE, accepted_rows, judge_files, lines_of_entities
 from tillhouse.sources.tables import SourceTables
 from tillhouse.storage.lake import Lake
 
@@ -20,7 +19,7 @@ from tillhouse.storage.lake import Lake
 def ingest_extracts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Restore the landing folder, stage its good files, quarantine the bad ones, and return the audit of each file."""
     lake = Lake(spark, lake_dir)
-    lay_out_files(SourceTables(spark, data_dir).extract_lines, lake.path("landing"))
+    landing.lay_out_files(SourceTables(spark, data_dir).extract_lines, lake.path("landing"))
     intake.load_with_quarantine(lake, intake.read_landing(lake, lake.path("landing")))
     return intake.file_audit(lake).read().drop("intake")
 
@@ -63,11 +62,38 @@ def failure_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_attachments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the bytes of each delivery's top-level text files, and return their names, sizes and digests."""
     lake = Lake(spark, lake_dir)
-    lay_out_files(SourceTables(spark, data_dir).extract_lines, lake.path("outbox"), lines_per_segment=None)
+    landing.lay_out_files(SourceTables(spark, data_dir).extract_lines, lake.path("outbox"), lines_per_segment=None)
     stored = lake.save("attachments", attachments.scan_attachments(spark, lake.path("outbox"), "*.txt"))
     return stored.where(F.isnotnull("sha256")).select("delivery", "file_name", "byte_length", "sha256")
 
 
+def scan_landing(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The files that an intake would pick up from the landing folder, with their lines and bytes."""
+    root = Lake(spark, lake_dir).path("landing")
+    landing.lay_out_files(SourceTables(spark, data_dir).extract_lines, root)
+    files = lines_of_entities(landing.scan_landing(spark, root)).groupBy(*FILE, "entity")
+    return files.agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line_text")).alias("text_bytes"))
+
+
+def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the accepted files of bill lines, read without staging them."""
+    return accepted_rows(SourceTables(spark, data_dir).extract_lines, schemas.BILLING_LINES)
+
+
+def append_by_name(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Header staging after the landed movement headers are appended, by column name, to those already staged."""
+    lake = Lake(spark, lake_dir, starting_from=SourceTables(spark, data_dir))
+    _stage(lake, data_dir, schemas.MOVEMENT_HEADERS)
+    return lake.staging(schemas.MOVEMENT_HEADERS).read()
+
+
+def load_with_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Stage all good files, and return the lines of the bad ones with the reason, for whoever has to repair them."""
+    lake = Lake(spark, lake_dir)
+    intake.load_with_quarantine(lake, lines_of_entities(SourceTables(spark, data_dir).extract_lines))
+    return intake.quarantine(lake).read()
+
+
 def _stage(lake: Lake, data_dir: str, entity: Entity) -> None:
     lines = lines_of_entities(SourceTables(lake.spark, data_dir).extract_lines, [entity])
     intake.load_with_quarantine(lake, lines, [entity])

@@ -83,6 +83,21 @@ SELECT file_path, delivery, entity, if(reason IS NULL, 'Success', 'Fail') AS sta
 """
 
 STAGED_MOVEMENTS_SQL = f"WITH {_FILES} FROM {_staged(schemas.MOVEMENT_LINES)}"
+EXTRACTED_BILL_LINES_SQL = f"WITH {_FILES} FROM {_staged(schemas.BILLING_LINES)}"
+STAGED_HEADERS_SQL = f"""
+WITH {_FILES} FROM movement_headers WHERE delivery <> 0 UNION ALL BY NAME FROM {_staged(schemas.MOVEMENT_HEADERS)}
+"""
+LANDED_FILES_SQL = f"""
+WITH {_FILES}
+SELECT file_path, delivery, entity, count(*) AS line_count, sum(strlen(line_text))::BIGINT AS text_bytes
+FROM landed GROUP BY ALL
+"""
+QUARANTINE_SQL = f"""
+WITH {_FILES}
+SELECT file_path, delivery, entity, reason, line_no::DECIMAL(38, 0) AS line_no, line_text
+FROM files JOIN extract_lines USING (file_path, delivery) WHERE reason IS NOT NULL
+"""
+
 POSTINGS_SQL = _history(schemas.POSTINGS)
 VALUATIONS_SQL = _history(schemas.VALUATIONS)
 MATERIALS_SQL = _history(schemas.MATERIALS)

@@ -49,6 +49,11 @@ def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.transfer_flows(_history(spark, data_dir))
 
 
+def stock_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value scrapped or missing at counts per warehouse and month, as a share of the cost of goods sold."""
+    return movements.stock_shrinkage(_history(spark, data_dir))
+
+
 def reversal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reversal, and each reversal of a reversal, traced back to the original movement line."""
     return lineage.reversal_chains(_history(spark, data_dir))

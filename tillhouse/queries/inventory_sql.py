@@ -131,6 +131,16 @@ FROM (FROM sides WHERE NOT receives) i FULL JOIN (FROM sides WHERE receives) r U
 GROUP BY ALL
 """
 
+STOCK_SHRINKAGE_SQL = f"""
+SELECT werks AS warehouse, date_trunc('month', {POSTING_DATE})::DATE AS month_start,
+       -sum(if(bwart IN ('601', '602', '651', '652'), {SIGNED_VALUE}, 0)) AS cost_of_sales,
+       -sum(if(bwart IN ('551', '552'), {SIGNED_VALUE}, 0)) AS scrapped,
+       -sum(if(bwart IN ('701', '702'), {SIGNED_VALUE}, 0)) AS missing,
+       if(cost_of_sales > 0, (scrapped + missing)::DOUBLE / cost_of_sales, NULL) AS shrinkage_rate
+FROM movement_lines WHERE delivery = 0 AND bwart IN ('601', '602', '651', '652', '551', '552', '701', '702')
+GROUP BY 1, 2
+"""
+
 REVERSAL_CHAINS_SQL = """
 WITH RECURSIVE lines AS (
     FROM movement_lines WHERE delivery = 0 AND mblnr IS NOT NULL AND mjahr IS NOT NULL AND zeile IS NOT NULL

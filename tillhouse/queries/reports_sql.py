@@ -115,8 +115,7 @@ FROM priced a JOIN articles c ON {same("c", "a", STOCKED_ITEM)}
 LEFT JOIN ({_HISTORY_COSTS}) b ON {_COST_OF_SALE} AND b.week_start = a.week_start
 """
 
-STOCK_POSITIONS_SQL = f"""
-WITH moved AS (
+MOVED_THIS_MONTH = f"""(
     SELECT matnr, {item()} AS item_number, werks AS warehouse, shop_no,
            sum({signed(zero_if_late_minus("menge", quantity("menge")))}) AS pieces,
            sum({signed(f"abs({amount('dmbtr')})")}) AS worth
@@ -124,7 +123,10 @@ WITH moved AS (
     WHERE delivery = 0 AND mblnr IS NOT NULL AND bwart <> '101'
       AND {POSTING_DATE} BETWEEN DATE '2024-03-01' AND DATE '2024-03-17'
     GROUP BY ALL
-), opening AS (
+)"""
+
+STOCK_POSITIONS_SQL = f"""
+WITH moved AS {MOVED_THIS_MONTH}, opening AS (
     SELECT {item()} AS item_number, bwkey AS warehouse, shop_no, {quantity("lbkum")} AS pieces,
            {amount("salk3")} AS worth
     FROM stock_balances JOIN stores ON active = 1 AND store_code = bwkey

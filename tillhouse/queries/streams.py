@@ -10,7 +10,7 @@ from tillhouse.jobs.intake import staging_account
 from tillhouse.operators.filters import staged_rows
 from tillhouse.plans.prices import price_versions
 from tillhouse.queries import DEFAULT_AS_OF
-from tillhouse.schemas import MOVEMENT_LINES
+from tillhouse.schemas import BILLING_HEADERS, MOVEMENT_LINES
 from tillhouse.sources.landing import lay_out_files
 from tillhouse.sources.tables import SourceTables
 from tillhouse.storage.lake import Lake
@@ -33,6 +33,14 @@ def stream_load_movements(spark: SparkSession, data_dir: str, lake_dir: str | No
     return lake.history(MOVEMENT_LINES).read()
 
 
+def apply_batches(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The history of bills after each arriving delivery has replaced its own range of billing dates."""
+    tables = SourceTables(spark, data_dir)
+    lake = Lake(spark, lake_dir, starting_from=tables)
+    intake.apply_batches(lake, BILLING_HEADERS, staged_rows(tables.stream("billing_headers", bytes_per_batch=None)))
+    return lake.history(BILLING_HEADERS).read()
+
+
 def stream_net_movements(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Net stock movement per item and warehouse, retracting lines that a later delivery replaces."""
     return totals.stream_net_movements(Lake(spark, lake_dir), SourceTables(spark, data_dir).stream("movement_lines"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from tillhouse.queries.intake_sql import FILE_AUDIT_SQL
 from tillhouse.queries.loads_sql import dated_lines
 from tillhouse.queries.reports_sql import weekly_costs
-from tillhouse.queries.terms_sql import COMPLETE_LINES, INVOICE, SIGNED_QUANTITY, SIGNED_VALUE, alike, item
+from tillhouse.queries.terms_sql import COMPLETE_LINES, INVOICE, SIGNED_QUANTITY, SIGNED_VALUE, alike, erp_date, item
 
 STAGING_ACCOUNT_SQL = f"""
 SELECT entity, delivery, count(*) - count(reason) AS accepted_files, count(reason) AS failed_files,
@@ -25,6 +25,16 @@ WHERE NOT EXISTS (
 )
 """
 
+DELIVERED_BILLS_SQL = f"""
+WITH ranges AS (
+    SELECT delivery, min({erp_date("fkdat")}) AS low, max({erp_date("fkdat")}) AS high
+    FROM billing_headers WHERE delivery <> 0 GROUP BY ALL
+)
+FROM billing_headers h WHERE NOT EXISTS (
+    FROM ranges r WHERE (h.delivery = 0 OR r.delivery > h.delivery) AND {erp_date("fkdat")} BETWEEN low AND high
+)
+"""
+
 CURRENT_NET_MOVEMENTS_SQL = f"""
 SELECT {item()} AS item_number, werks AS warehouse, count(*) AS line_count, sum({SIGNED_QUANTITY}) AS net_quantity,
        sum({SIGNED_VALUE}) AS net_value

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import SOURCE_SCHEMAS
@@ -25,9 +28,14 @@ class SourceTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, bytes_per_batch: int = 256 * 2**30) -> DataFrame:
-        """The table as a stream: files added to it later arrive in later batches."""
-        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name])
+    def readers(self) -> dict[str, Callable[[], DataFrame]]:
+        """A way to read each table by name, without touching any yet."""
+        return {name: partial(self.read, name) for name in SOURCE_SCHEMAS}
+
+    def stream(self, name: str, bytes_per_batch: int | None = 256 * 2**30) -> DataFrame:
+        """The table as a stream, in which files added later arrive later. Without a limit, a batch takes all files."""
+        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name]).options(**NO_FILE_AGE_LIMIT)
+        if bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         # A file stream refuses the path of a single file but accepts a pattern that matches only that path.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return reader.options(maxBytesPerTrigger=bytes_per_batch, **NO_FILE_AGE_LIMIT).parquet(pattern)
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
