@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 from tests.scrambling import scramble_tables
 from tests.support import write_tables
 from tillhouse.session import build_session
+from tillhouse.sources.database import Connection, execute
 from tillhouse.storage.lake import Lake
 
 
@@ -58,3 +60,18 @@ def empty_dir(spark, sample_dir, tmp_path_factory):
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def embedded_database(spark):
+    """Make in-memory databases, each set up by some statements."""
+    java = spark.sparkContext._jvm.java
+    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+
+    def create(*statements):
+        connection = Connection(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        for statement in statements:
+            execute(spark, connection, statement)
+        return connection
+
+    return create

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import SOURCE_SCHEMAS
+from tillhouse.storage.table import Table
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
@@ -34,6 +38,25 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping] = ()) -> DataF
     return spark.createDataFrame(arrow_table(name, rows), SOURCE_SCHEMAS[name])
 
 
+def table_of(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame of any layout."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), columns)
+
+
+def extract_lines(files: Mapping[str, Iterable[str]], delivery: int = 1) -> list[dict]:
+    return [
+        {"file_path": path, "delivery": delivery, "line_no": number, "line_text": text}
+        for path, lines in files.items()
+        for number, text in enumerate(lines, 1)
+    ]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after an action on ``rows``, as adaptive execution finally ran it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def write_tables(folder: Path, **rows_by_table: Iterable[Mapping]) -> str:
     """A folder of all source tables; those not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -82,3 +105,36 @@ def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-12, abs_tol=1.1e-6)
     return left == right
+
+
+class Stopped(Exception):
+    """Stands for a run being killed."""
+
+
+def run_with_a_stop_at_every_change(job: Callable[[], object]) -> int:
+    """Restart the job until it finishes, killing each run at its first new change to a table. Returns the stops.
+
+    Work that other threads have in hand at that moment is lost, with its files written but not yet in any table.
+    """
+    commit, lock, killed, seen = Table._commit, threading.Lock(), threading.Event(), set()
+
+    def commit_and_stop(table: Table, pieces: list, marks: dict | None) -> None:
+        change = (table.folder.path, bool(pieces), tuple(marks or ()))
+        with lock:
+            if not killed.is_set():
+                commit(table, pieces, marks)
+                if change in seen:
+                    return
+                seen.add(change)
+                killed.set()
+        raise Stopped
+
+    with mock.patch.object(Table, "_commit", commit_and_stop):
+        while True:
+            killed.clear()
+            try:
+                job()
+                return len(seen)
+            except (Stopped, StreamingQueryException):
+                if not killed.is_set():
+                    raise

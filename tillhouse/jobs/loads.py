@@ -19,7 +19,7 @@ from tillhouse.plans import movements
 from tillhouse.plans.loads import LOAD_RULES
 from tillhouse.schemas import HISTORY_DELIVERY, MOVEMENT_HEADERS, MOVEMENT_LINES, Entity
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.table import NOTHING, Table
+from tillhouse.storage.table import Table
 
 STAGING = "staging"
 
@@ -84,10 +84,15 @@ def merge_ledger(lake: Lake, entity: Entity) -> Table:
 
 
 def clean_staged_movements(lake: Lake) -> None:
-    """Date the staged lines from the staged headers, drop the unusable ones, and empty header staging."""
+    """Date the staged lines from the staged headers, drop the unusable ones, and empty header staging.
+
+    Lines that were cleaned or taken before are left alone, since writing them again would offer them as a new batch.
+    """
     lines, headers = lake.staging(MOVEMENT_LINES), lake.staging(MOVEMENT_HEADERS)
-    if lines.written_after(NOTHING):
-        lines.overwrite(movements.clean_staged_movements(lines.read(), headers.read()))
+    settled = max(lines.mark("cleaned"), lake.history(MOVEMENT_LINES).mark(STAGING), lake.balances().mark(STAGING))
+    if lines.written_after(settled):
+        cleaned = movements.clean_staged_movements(lines.read(after=settled), headers.read())
+        lines.overwrite(cleaned, {"cleaned": lines.version + 1}, after=settled)
     headers.clear()
 
 

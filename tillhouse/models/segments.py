@@ -45,8 +45,10 @@ def store_profiles(footfall: DataFrame, stores: DataFrame) -> DataFrame:
 
 def segment_stores(footfall: DataFrame, stores: DataFrame, segments: int = 4) -> DataFrame:
     """Each store's ``segment`` by k-means on its profile. The tightest of a few seeded starts is kept."""
-    profiles, count = materialize_measuring(store_profiles(footfall, stores), "profiles", F.count("*"))
-    if count == 0:
+    different = F.size(F.collect_set(F.xxhash64("profile")))
+    profiles, possible = materialize_measuring(store_profiles(footfall, stores), "profiles", different)
+    segments = min(segments, possible)
+    if segments < 2:
         return profiles.drop("profile").withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     starts = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.0, predictionCol="segment") for seed in _SEEDS]

@@ -60,7 +60,8 @@ def export_named(
     without a value go to the stem followed by ``extension``.
     """
     prefix = "" if _PLACEHOLDER_STEM in stem else stem
-    name = F.coalesce(F.concat(F.lit(prefix), _quoted(name_column).cast("string")), F.lit(stem + extension))
+    own_name = F.nullif(F.concat(F.lit(prefix), _quoted(name_column).cast("string")), F.lit(""))
+    name = F.coalesce(own_name, F.lit(stem + extension))
     columns = [column for column in rows.columns if keep_name or column != name_column]
     return _export_outputs(rows, destination, name, columns, separator, header, rows_per_file)
 

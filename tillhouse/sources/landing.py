@@ -24,6 +24,7 @@ from tillhouse.storage.task_files import consecutive_groups, create_file
 from tillhouse.storage.workspace import materialize
 
 _DELIVERY, _SEGMENT = "/delivery=", ".segment-"
+_UNNAMED_FOLDER = "%/"
 
 
 def lay_out_files(lines: DataFrame, root: str, lines_per_segment: int | None = 2_000_000) -> None:
@@ -78,7 +79,8 @@ def landed_file(spark: SparkSession, root: str) -> LandedFile:
     in_uri = F.substring_index(F.substr(below, F.length(delivery) + 2), _SEGMENT, 1)
     name = F.col("_metadata.file_name")
     segment = F.when(name.contains(_SEGMENT), F.substring_index(name, _SEGMENT, -1).try_cast("bigint"))
-    return LandedFile(delivery.try_cast("int"), percent_decode(percent_decode(in_uri)), default_if_null(segment))
+    on_disk = F.replace(percent_decode(in_uri), F.lit(_UNNAMED_FOLDER), F.lit("/"))
+    return LandedFile(delivery.try_cast("int"), percent_decode(on_disk), default_if_null(segment))
 
 
 def ignoring_case(glob: str) -> str:
@@ -105,7 +107,7 @@ def _safe(file_path: str) -> Column:
     encoded = F.url_encode(file_path)
     for escaped, plain in (("%2F", "/"), ("%26", "&"), ("+", " "), (_SEGMENT, f"%2E{_SEGMENT[1:]}")):
         encoded = F.replace(encoded, F.lit(escaped), F.lit(plain))
-    for opening, escaped in (("/", "%2F"), (r"\.", "%2E"), ("_", "%5F")):
+    for opening, escaped in (("/", _UNNAMED_FOLDER), (r"\.", "%2E"), ("_", "%5F")):
         encoded = F.regexp_replace(encoded, f"(?<![^/]){opening}", escaped)
     return encoded
 

@@ -100,9 +100,10 @@ class Table:
         else:
             self._commit(self._pieces + self._write(rows, self.version + 1), marks)
 
-    def overwrite(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
-        """Replace all rows. ``rows`` may be derived from the table itself."""
-        self._commit(self._write(rows, self.version + 1), marks)
+    def overwrite(self, rows: DataFrame, marks: Mapping[str, int] | None = None, after: int = NOTHING) -> None:
+        """Replace all rows, or those written after some version. ``rows`` may be derived from the table itself."""
+        older = [piece for piece in self._pieces if piece.version <= after]
+        self._commit(older + self._write(rows, self.version + 1), marks)
 
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame], touching: DataFrame, marks: Mapping[str, int] | None = None

@@ -7,13 +7,15 @@ a batch rewrites only the part that it touches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.table import Table
 
+Fold = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def drain(
     lake: Lake, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
@@ -23,18 +25,20 @@ def drain(
     writer.foreachBatch(apply).trigger(availableNow=True).start().awaitTermination()
 
 
-def fold_batch(
-    table: Table, arrived: DataFrame, batch_id: int, fold: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Replace the partitions that ``arrived`` falls in by ``fold(stored, arrived)``, unless that has been done.
-
-    Spark offers a batch again if a run stops before noting it as finished. The table's mark, which is stored
-    together with its rows, tells whether the batch got in.
-    """
-    if table.mark("batch") >= batch_id:
-        return
+def fold_rows(table: Table, arrived: DataFrame, fold: Fold, marks: Mapping[str, int] | None = None) -> None:
+    """Replace the partitions that ``arrived`` falls in by ``fold(stored, arrived)``."""
     arrived.persist()
     try:
-        table.rewrite(lambda stored: fold(stored, arrived), arrived, {"batch": batch_id})
+        table.rewrite(lambda stored: fold(stored, arrived), arrived, marks)
     finally:
         arrived.unpersist()
+
+
+def fold_batch(table: Table, arrived: DataFrame, batch_id: int, fold: Fold) -> None:
+    """:func:`fold_rows`, unless the table already contains this batch.
+
+    Spark offers a batch again if a run stops before noting it as finished. The table's mark, which is stored
+    together with its rows, tells whether the batch got in.
+    """
+    if table.mark("batch") < batch_id:
+        fold_rows(table, arrived, fold, {"batch": batch_id})

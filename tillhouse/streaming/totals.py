@@ -37,7 +37,8 @@ def stream_footfall_hourly(lake: Lake, readings: DataFrame, stores: DataFrame) -
     counts = hourly_visitors(readings, stores)
     table = lake.table("hourly_footfall", counts.schema, month_label(F.col("traffic_day")))
     upsert = partial(replace_by_key, keys=["location_code", "traffic_day", "hour_of_day"], null_safe=True)
-    drain(lake, "hourly_footfall", counts, partial(fold_batch, table, fold=upsert), mode="update")
+    # A repeated batch must not be skipped, because only computing it advances the state. Upserting twice is harmless.
+    drain(lake, "hourly_footfall", counts, lambda batch, _: fold_rows(table, batch, upsert), mode="update")
     return table.read()
 
 
