@@ -12,8 +12,10 @@ import pyarrow.parquet as pq
 
 from tillhouse.schemas import SOURCE_SCHEMAS
 
-DATES = ["1.3.2024", "29.02.2024", "31.02.2024", "00.00.0000", "12.03.2024 ", "12.03.2024\n", "1.1.1899", "１.1.2024", ""]
-NUMBERS = ["", " ", "-", ".", "1e3", "5-", "-5", "--5", "1-2", " 7 ", "2.5", "-2.5", ".5", "5.", "1.2.3", "+4", "7\n", "٣"]
+DATES = ["1.3.2024", "29.02.2024", "31.02.2024", "00.00.0000", "12.03.2024 ", "12.03.2024\n"]
+DATES += ["1.1.1899", "１.1.2024", ""]
+NUMBERS = ["", " ", "-", ".", "1e3", "5-", "-5", "--5", "1-2", " 7 ", "2.5", "-2.5", ".5", "5."]
+NUMBERS += ["1.2.3", "+4", "7\n", "٣"]
 CODES = ["", " 3101", "310", "3101 ", "%", "_101", "3113,3114", "31/01", "é&<x>", "3101\r\nx", "_x0041_"]
 DATE_KEYS = [0, -1, 20240230, 20240300, 18991231, 20240317, 20240311, 20240229, 2**31 - 1, -(2**31)]
 ODD_VALUES = {
@@ -22,7 +24,9 @@ ODD_VALUES = {
     **dict.fromkeys(["werks", "bwkey", "warehouse", "entitycode1", "shop_no", "store_code"], CODES),
     **dict.fromkeys(["create_date", "valid_from"], DATE_KEYS),
     **dict.fromkeys(["matnr", "item_number"], ["", "000", "0800000001", "800000001"]),
-    **dict.fromkeys(["invoice_quantity", "local_amount", "sales_price"], [Decimal(x) for x in ("0", "-1", "0.55", "2.5")]),
+    **dict.fromkeys(
+        ["invoice_quantity", "local_amount", "sales_price"], [Decimal(x) for x in ("0", "-1", "0.55", "2.5")]
+    ),
     **dict.fromkeys(["shkzg", "xauto", "fksto", "sales_campaign"], ["", "H", "h", "X", "x", "N", "Ａ", "\U0001f600"]),
     "lfmon": ["0", "13", "01", "1 ", "3"],
     "lfgja": ["1899", "24", "2025", "2021"],

@@ -31,7 +31,8 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
         is_decimal = pa.types.is_decimal(schema.field(column).type)
         return Decimal(str(value)) if is_decimal and value is not None else value
 
-    return pa.Table.from_pylist([{column: typed(column, value) for column, value in row.items()} for row in rows], schema)
+    typed_rows = [{column: typed(column, value) for column, value in row.items()} for row in rows]
+    return pa.Table.from_pylist(typed_rows, schema)
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[Mapping] = ()) -> DataFrame:
@@ -88,7 +89,7 @@ def as_tuples(table: pa.Table) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     """Same columns, types and rows. Doubles may differ by one unit in their sixth place. Returns the row count."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     ours, theirs = Counter(as_tuples(actual)), Counter(as_tuples(expected))
     surplus, missing = (sorted(rows.elements(), key=_exact_part) for rows in (ours - theirs, theirs - ours))
     assert len(surplus) == len(missing), f"surplus: {surplus[:3]}, missing: {missing[:3]}"

@@ -53,17 +53,25 @@ def test_busiest_items(spark, data_dir):
     found = {row[:2]: row[2:] for row in inventory.approx_busiest_items(spark, data_dir).collect()}
     assert {key for key, (lines, whole) in exact.items() if lines >= 0.02 * whole} <= found.keys()
     for key, (estimate, whole) in found.items():
-        assert whole == exact[key][1] and exact[key][0] >= 0.01 * whole and abs(estimate - exact[key][0]) <= 0.005 * whole
+        lines, all_lines = exact[key]
+        assert whole == all_lines and lines >= 0.01 * whole and abs(estimate - lines) <= 0.005 * whole
 
 
 def test_sketches_hold_their_bounds_with_far_more_items_than_counters(spark):
-    item = F.when(F.col("id") % 50 == 0, "busy").when(F.col("id") % 125 == 1, "quiet").otherwise(F.col("id").cast("string"))
+    item = F.when(F.col("id") % 50 == 0, "busy").when(F.col("id") % 125 == 1, "quiet").otherwise(F.hex("id"))
     lines = spark.range(500_000).select("id", item.alias("matnr"), F.lit("1").alias("werks"))
     (busiest,) = approx_busiest_items(lines).collect()
     assert busiest.item_number == "busy" and abs(busiest.estimated_lines - 10_000) <= 2_500
     till_lines = lines.selectExpr(
-        *("id AS invoice_number", "false AS is_return", "werks AS company", "werks AS warehouse", "matnr AS item_number"),
-        *("20240311 AS create_date", "31 AS invoice_type", "1 AS local_amount", "'' AS lot_number"),
+        "id AS invoice_number",
+        "false AS is_return",
+        "werks AS company",
+        "werks AS warehouse",
+        "matnr AS item_number",
+        "20240311 AS create_date",
+        "31 AS invoice_type",
+        "1 AS local_amount",
+        "'' AS lot_number",
     )
     assert approx_distinct_items(till_lines).first()[3:] == pytest.approx((486_002, 500_000), rel=0.05)
 

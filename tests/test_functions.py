@@ -52,7 +52,11 @@ def test_the_sign_of_an_outflow_keeps_all_38_digits(spark):
 
 @pytest.mark.parametrize(
     ("parse", "good", "bad"),
-    [(numbers.parse_amount, "5", "1e3"), (numbers.parse_quantity, "5", "1.2.3"), (dates.parse_dotted_date, "1.2.2024", "x")],
+    [
+        (numbers.parse_amount, "5", "1e3"),
+        (numbers.parse_quantity, "5", "1.2.3"),
+        (dates.parse_dotted_date, "1.2.2024", "x"),
+    ],
 )
 def test_strict_reading_refuses_bad_text_but_not_null(spark, parse, good, bad):
     strictly = parse("x", strict=True)
@@ -66,13 +70,17 @@ def test_dotted_dates(spark):
         "29.02.2024": date(2024, 2, 29),
         "1.3.1900": date(1900, 3, 1),
         "31.12.9999": date(9999, 12, 31),
-        **dict.fromkeys([None, "00.00.0000", "29.02.2023", "31.12.1899", "2024-03-12", "1.3.24", "1.3.2024\n", " 1.3.2024"]),
+        **dict.fromkeys(
+            [None, "00.00.0000", "29.02.2023", "31.12.1899", "2024-03-12", "1.3.24", "1.3.2024\n", " 1.3.2024"]
+        ),
     }
     assert evaluate(spark, "string", expected, dates.parse_dotted_date("x")) == expected
 
 
 def test_date_keys(spark):
-    expected = {20240229: date(2024, 2, 29), **dict.fromkeys([None, 0, -20240101, 20240230, 20241301, 18991231, 2**31 - 1])}
+    expected = {
+        20240229: date(2024, 2, 29), **dict.fromkeys([None, 0, -20240101, 20240230, 20241301, 18991231, 2**31 - 1])
+    }
     assert evaluate(spark, "int", expected, dates.parse_date_key("x")) == expected
 
 
@@ -122,8 +130,9 @@ def test_local_timestamps_ignore_the_session_zone(spark, configure):
     outside = [datetime(2024, 3, 9, 23, 59), datetime(2024, 3, 11)]
     configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
     rows = table_of(spark, "x timestamp_ntz", [(moment,) for moment in inside + outside])
-    kept = filter_date_range(rows, "x", Period.parse("2024-03-10", "2024-03-10")).select(dates.date_parts("x").alias("at"))
-    assert bag(kept, "at.weekday", "at.hour") == bag([("Sunday", 0), ("Sunday", 2), ("Sunday", 23)])
+    kept = filter_date_range(rows, "x", Period.parse("2024-03-10", "2024-03-10"))
+    parts = kept.select(dates.date_parts("x").alias("at"))
+    assert bag(parts, "at.weekday", "at.hour") == bag([("Sunday", 0), ("Sunday", 2), ("Sunday", 23)])
 
 
 def test_only_the_normal_price_loses_its_tax(spark):

@@ -44,7 +44,8 @@ def test_the_stock_chain_survives_a_stop_at_every_change(spark, started, tables,
     assert all(change.startswith("reports/") for change in changes(started) - finished)
 
     rows = assert_matches_sql(report, reports_sql.NIGHTLY_STOCK_SQL, sample_dir)
-    assert delimited.read_delimited(spark, started.path("exports/stock_on_hand"), "\t".join(report.columns)).count() == rows
+    exported = delimited.read_delimited(spark, started.path("exports/stock_on_hand"), "\t".join(report.columns))
+    assert exported.count() == rows
     assert_matches_sql(started.history(LINES).read().drop("delivery"), loads_sql.MOVEMENTS_SQL, sample_dir)
     assert_matches_sql(started.history(HEADERS).read().drop("delivery"), loads_sql.MOVEMENT_HEADERS_SQL, sample_dir)
     assert started.staging(LINES).read().isEmpty() and started.staging(HEADERS).read().isEmpty()
@@ -154,20 +155,29 @@ def test_a_configured_job_goes_on_after_failures_that_change_nothing(spark, star
         {"type": "statement", "sql": "SELECT string(raise_error(bwkey)) AS bwkey FROM sites", "into": "sites"},
         {"type": "statement", "sql": "SELECT @Unset AS bwkey", "into": "sites"},
         {"type": "perform"},
-        {"type": "export", "sql": "SELECT bwkey, bwkey || '.csv' AS `@FileName` FROM sites", "name": "S", "format": "csv"},
+        {
+            "type": "export",
+            "sql": "SELECT bwkey, bwkey || '.csv' AS `@FileName` FROM sites",
+            "name": "S",
+            "format": "csv",
+        },
         {"type": "export", "sql": "SELECT bwkey, $Company AS company FROM sites", "name": "swept"},
         {"type": "export", "sql": "SELECT * FROM sites", "name": "book", "format": "xlsx"},
     ]
     outcomes = run_job(started, tables, configured(steps), 1, DEFAULT_AS_OF).orderBy("step").collect()
-    assert [(row.status, row.result_rows) for row in outcomes] == [("S", 2), *[("F", None)] * 3, ("S", 2), ("S", 4), ("S", 2)]
+    assert [row.status for row in outcomes] == list("SFFFSSS")
+    assert [row.result_rows for row in outcomes] == [2, None, None, None, 2, 4, 2]
     assert all(bool(row.message) == (row.status == "F") for row in outcomes)
     assert bag(pending_alerts(started), "step") == bag([(1,), (2,), (3,)])
-    assert bag(delimited.read_outputs(spark, started.path("exports/S"))) == bag([("S3101.csv", "3101"), ("S3102.csv", "3102")])
+    named = delimited.read_outputs(spark, started.path("exports/S"))
+    assert bag(named) == bag([("S3101.csv", "3101"), ("S3102.csv", "3102")])
     assert ("swept_2", "3101\t200") in bag(delimited.read_outputs(spark, started.path("exports/swept")))
     assert workbooks.read_workbooks(spark, started.path("exports/book"), "book", "group", ["bwkey"]).count() == 2
 
 
-def test_a_configured_job_takes_files_to_balances_and_copies_between_databases(spark, lake, tables, tmp_path, embedded_database):
+def test_a_configured_job_takes_files_to_balances_and_copies_between_databases(
+    spark, lake, tables, tmp_path, embedded_database
+):
     landing = tmp_path / "landing" / "delivery=1"
     landing.mkdir(parents=True)
     (landing / "MKPF.txt").write_text("MBLNR\tMJAHR\tBUDAT\tBLDAT\n1\t2024\t5.1.2024\t5.1.2024\n")
@@ -180,7 +190,14 @@ def test_a_configured_job_takes_files_to_balances_and_copies_between_databases(s
         {"type": "load", "entity": "mseg"},
         {"type": "roll"},
         {"type": "attach", "landing": str(landing.parent), "glob": "*.txt"},
-        {"type": "copy", "source": "erp", "query": "SELECT y, x FROM a", "destination": "erp", "table": "b", "columns": 1},
+        {
+            "type": "copy",
+            "source": "erp",
+            "query": "SELECT y, x FROM a",
+            "destination": "erp",
+            "table": "b",
+            "columns": 1,
+        },
     ]
     outcomes = run_job(lake, tables, configured(steps, connections={"erp": {"url": remote.url}}), 1, DEFAULT_AS_OF)
     assert [(row.result_rows, row.message) for row in outcomes.orderBy("step").collect()] == [
@@ -205,5 +222,7 @@ def test_the_command_line_passes_the_date_and_reports_failure(spark, sample_dir,
 
     assert step_outcomes(lake).isEmpty()
     config = tmp_path / "steps.json"
-    config.write_text(json.dumps({"steps": [{"job": 3, "step": 1, "type": "statement", "sql": "SELECT * FROM nowhere"}]}))
+    config.write_text(
+        json.dumps({"steps": [{"job": 3, "step": 1, "type": "statement", "sql": "SELECT * FROM nowhere"}]})
+    )
     assert cli.main(["job", "3", "--config", str(config), *shared]) == 1

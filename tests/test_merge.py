@@ -77,10 +77,14 @@ def test_a_delete_keeps_rows_whose_condition_is_unknown(spark):
 
 
 def test_an_upsert_treats_matches_and_inserts_differently(spark):
-    target = table_of(spark, "key string, total int, note string", [("a", 1, "kept"), ("b", 2, "kept"), (None, 3, "kept")])
+    target = table_of(
+        spark, "key string, total int, note string", [("a", 1, "kept"), ("b", 2, "kept"), (None, 3, "kept")]
+    )
     source = table_of(spark, "key string, change int", [("a", 10), ("c", 20), (None, 30)])
     merged = merge.upsert(target, source, ["key"], {"total": F.col("total") + F.col("change")}, {"total": "change"})
-    assert bag(merged) == bag([("a", 11, "kept"), ("b", 2, "kept"), (None, 3, "kept"), ("c", 20, None), (None, 30, None)])
+    assert bag(merged) == bag(
+        [("a", 11, "kept"), ("b", 2, "kept"), (None, 3, "kept"), ("c", 20, None), (None, 30, None)]
+    )
 
 
 def test_conforming_by_name_and_by_position(spark):

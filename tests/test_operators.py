@@ -21,7 +21,8 @@ def chance():
 
 def test_containment_is_literal_for_codes_of_any_length(spark, chance):
     def texts(count, longest):
-        return [None, "", *("".join(chance.choices("1%_é", [9, 1, 1, 1], k=chance.randint(1, longest))) for _ in range(count))]
+        lengths = (chance.randint(1, longest) for _ in range(count))
+        return [None, "", *("".join(chance.choices("1%_é", [9, 1, 1, 1], k=length)) for length in lengths)]
 
     parts, wholes = texts(80, 9), texts(30, 14)
     facts, entries = table_of(spark, "part string", zip(parts)), table_of(spark, "whole string", zip(wholes))
@@ -41,11 +42,13 @@ def test_the_key_spine_equals_a_full_outer_join(spark, chance):
 def test_the_as_of_join_takes_the_best_version_that_has_started(spark, chance):
     versions = [(chance.choice("aaabc"), chance.randrange(20), chance.randrange(99)) for _ in range(40)]
     requests = [(chance.choice("abcd"), chance.randrange(-2, 22)) for _ in range(60)]
-    expected = {
-        (key, at, *min(((rank, since) for k, since, rank in versions if k == key and since <= at), default=(None, None)))
-        for key, at in requests
-    }
-    asked, known = table_of(spark, "key string, at int", requests), table_of(spark, "key string, since int, rank int", versions)
+
+    def best(key, at):
+        return min(((rank, since) for k, since, rank in versions if k == key and since <= at), default=(None, None))
+
+    expected = {(*request, *best(*request)) for request in requests}
+    asked = table_of(spark, "key string, at int", requests)
+    known = table_of(spark, "key string, since int, rank int", versions)
     found = best_as_of(asked, known, ["key"], "at", "since", ["rank", "since"])
     assert bag(found, "key", "at", "rank", "since") == bag(expected)
 
@@ -80,7 +83,9 @@ def test_chains_of_any_length_end_at_their_root_or_in_a_loop(spark, chance):
 
 def test_components_of_a_shuffled_path_a_star_and_a_ring(spark, chance):
     path = chance.sample(range(200), 200)
-    edges = [*zip(path, path[1:]), *((leaf, 299) for leaf in range(200, 299)), (301, 302), (302, 300), (300, 301), (9, 9)]
+    edges = [
+        *zip(path, path[1:]), *((leaf, 299) for leaf in range(200, 299)), (301, 302), (302, 300), (300, 301), (9, 9)
+    ]
     expected = [(node, root) for root, end in ((0, 200), (200, 300), (300, 303)) for node in range(root + 1, end)]
     assert bag(connected_components(table_of(spark, "a int, b int", edges))) == bag(expected)
 

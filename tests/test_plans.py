@@ -52,7 +52,10 @@ def test_range_and_containment_conditions_become_equi_joins(spark, sample_dir, c
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
-        ("weekly_sales", ["GreaterThanOrEqual(create_date,20240311)", "In(prsdt, [11.03.2024", "In(fkdat, [11.03.2024"]),
+        (
+            "weekly_sales",
+            ["GreaterThanOrEqual(create_date,20240311)", "In(prsdt, [11.03.2024", "In(fkdat, [11.03.2024"],
+        ),
         ("stock_on_hand", ["In(hsdat, [01.03.2024", "LessThanOrEqual(valid_from,20240320)", "EqualTo(delivery,0)"]),
         ("weekly_footfall", ["GreaterThanOrEqual(traffic_date,2024-03-11"]),
     ],
@@ -75,12 +78,17 @@ def test_the_stock_report_opens_one_month_of_stored_history(spark, sample_dir, l
 
 
 def test_winners_are_picked_before_the_shuffle_too(spark, sample_dir):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(master_data.effective_prices(spark, sample_dir)))
+    assert re.search(
+        r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(master_data.effective_prices(spark, sample_dir))
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, configure, how):
-    small = {f"spark.sql.adaptive.{name}InBytes": "20k" for name in ("skewJoin.skewedPartitionThreshold", "advisoryPartitionSize")}
+    small = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
     configure({**NO_BROADCAST, **small, "spark.sql.shuffle.partitions": "32"})
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     facts = spark.range(300_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))

@@ -49,7 +49,9 @@ def test_any_name_survives_and_a_large_output_is_shared_between_files(spark, tmp
 
 
 def test_an_empty_name_under_a_placeholder_stem_counts_as_none(spark, tmp_path):
-    delimited.export_named(table_of(spark, "x string, name string", [("1", ""), ("2", "007")]), tmp_path, "Temp", "name")
+    delimited.export_named(
+        table_of(spark, "x string, name string", [("1", ""), ("2", "007")]), tmp_path, "Temp", "name"
+    )
     assert bag(delimited.read_outputs(spark, tmp_path)) == bag([("Temp.txt", "1"), ("007", "2")])
 
 
@@ -57,7 +59,8 @@ def test_a_binding_without_rows_gets_only_a_header(spark, tmp_path):
     bindings = table_of(spark, "binding bigint, `$Site` string", [(1, "a"), (2, "b")])
     delimited.export_per_binding(bindings.where("binding = 1").withColumn("x", F.lit(5)), bindings, tmp_path, "lines")
     assert part_files(tmp_path) == ["x\n5\n", "x\n"]
-    assert sorted(path.name for path in Path(published(tmp_path)).glob("output=*")) == ["output=lines", "output=lines_2"]
+    outputs = sorted(path.name for path in Path(published(tmp_path)).glob("output=*"))
+    assert outputs == ["output=lines", "output=lines_2"]
 
 
 def test_workbook_cells_survive_whatever_they_hold(spark, tmp_path):

@@ -68,5 +68,5 @@ def test_attachments_are_kept_byte_for_byte_and_large_ones_in_pieces(spark, tmp_
     for name, content in wanted.items():
         pieces = [row for row in rows if row.file_name == name]
         assert b"".join(row.content for row in pieces) == content
-        assert [row.sha256 for row in pieces if row.sha256] == [pieces[-1].sha256] == [hashlib.sha256(content).hexdigest()]
+        assert [row.sha256 for row in pieces] == [None] * (len(pieces) - 1) + [hashlib.sha256(content).hexdigest()]
         assert {(row.delivery, row.byte_length) for row in pieces} == {(2, len(content))}

@@ -44,7 +44,9 @@ def test_a_statement_leaves_no_views_behind(spark, statement, tables):
 
 def test_a_sweep_gives_what_each_binding_would_give_alone(statement, tables):
     counting = statement("SELECT count(*), @To FROM sales WHERE site = $Site AND amount >= int($Least)")
-    combinations = [("1", "20", 1), ("1", "5", 2), ("2", "20", 0), ("2", "5", 0), ("o'clock", "20", 0), ("o'clock", "5", 1)]
+    combinations = [
+        ("1", "20", 1), ("1", "5", 2), ("2", "20", 0), ("2", "5", 0), ("o'clock", "20", 0), ("o'clock", "5", 1)
+    ]
     assert bag(counting.sweep_parameters(tables)) == bag((n, *row, "a") for n, row in enumerate(combinations, 1))
     with pytest.raises(ValueError, match="must be swept"):
         counting.bind_parameters(tables)

@@ -65,8 +65,11 @@ def test_an_absent_table_needs_a_schema(lake):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
-    assert new_workspace(cluster({CHECKPOINT_SETTING: "hdfs:///shared/"}), "x").startswith("hdfs:///shared/tillhouse/x-")
+    workspace = new_workspace(cluster({CHECKPOINT_SETTING: "hdfs:///shared/"}), "x")
+    assert workspace.startswith("hdfs:///shared/tillhouse/x-")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         new_workspace(cluster({}), "x")

@@ -28,7 +28,8 @@ MASTER = [
 
 def sold(item, quantity, amount, **changes):
     invoice = {"is_return": False, "company": "1", "warehouse": "1021", "create_date": 20210310, "invoice_number": 5}
-    return {**invoice, "invoice_type": 31, "item_number": item, "invoice_quantity": quantity, "local_amount": amount} | changes
+    line = {"invoice_type": 31, "item_number": item, "invoice_quantity": quantity, "local_amount": amount}
+    return invoice | line | changes
 
 
 def discount(amount):
@@ -36,7 +37,8 @@ def discount(amount):
 
 
 def price(warehouse, amount, campaign="N", valid_from=20210301):
-    return {**ITEM, "entitycode1": warehouse, "sales_price": amount, "sales_campaign": campaign, "valid_from": valid_from}
+    version = {"sales_price": amount, "sales_campaign": campaign, "valid_from": valid_from}
+    return {**ITEM, "entitycode1": warehouse, **version}
 
 
 def moved(direction, quantity, value, day, **changes):
@@ -82,13 +84,15 @@ def test_lines_that_cannot_be_priced_are_reported(spark):
 
 def sales_inputs(spark, prices):
     bill = {"vbeln": "B1", "matnr": "0007", "werks": "1021"}
+    bill_lines = [bill | {"prsdt": "9.3.2021", "wavwr": "1"}, bill | {"prsdt": "10.3.2021", "wavwr": "8.00"}]
+    till_lines = [sold("7", 2, 2200), sold("7", 1, 550, is_return=True, invoice_number=6), sold("8", 1, 9)]
     return SalesInputs(
-        frame(spark, "pos_lines", [sold("7", 2, 2200), sold("7", 1, 550, is_return=True, invoice_number=6), sold("8", 1, 9)]),
+        frame(spark, "pos_lines", till_lines),
         frame(spark, "item_master", MASTER),
         frame(spark, "price_list", prices),
         frame(spark, "stores", STORES),
         frame(spark, "billing_headers", [{"vbeln": "B1", "xblnr": "5", "fkdat": "10.03.2021"}]),
-        frame(spark, "billing_lines", [bill | {"prsdt": "9.3.2021", "wavwr": "1"}, bill | {"prsdt": "10.3.2021", "wavwr": "8.00"}]),
+        frame(spark, "billing_lines", bill_lines),
     )
 
 
@@ -139,7 +143,9 @@ def test_rolling_forward_adds_only_later_closed_months_and_only_once(spark, sign
     lines = [moved("S", "2", "200", "28.2"), moved("S", "7", "700", "31.1"), moved("S", "9", "900", "1.3")]
     rolled = frame(spark, "stock_balances", [balance("10", "1,000-"), balance("3", "30") | {"matnr": "7"}])
     for _ in range(2):
-        rolled = balances.roll_balances_forward(rolled, frame(spark, "movement_lines", lines), AS_OF, signed_opening=signed_opening)
+        rolled = balances.roll_balances_forward(
+            rolled, frame(spark, "movement_lines", lines), AS_OF, signed_opening=signed_opening
+        )
         assert bag(rolled, *FIGURES) == bag([("12", value, "2"), ("3", "30", "01")])
 
 
@@ -153,14 +159,18 @@ def test_rolling_forward_adds_only_later_closed_months_and_only_once(spark, sign
     ],
 )
 def test_restating_updates_known_keys_and_inserts_new_ones(spark, rules, expected):
-    lines = [*[moved("S", "2", "200", "10.2")] * 2, moved("S", "5", "500", "28.2"), moved("S", "8", "8", "1.2", xauto="X")]
+    lines = [
+        *[moved("S", "2", "200", "10.2")] * 2, moved("S", "5", "500", "28.2"), moved("S", "8", "8", "1.2", xauto="X")
+    ]
     batch = frame(spark, "movement_lines", [*lines, moved("H", "2", "200", "10.1", matnr="008")])
     restated = balances.restate_balances(frame(spark, "stock_balances", [balance("10", "1000")]), batch, AS_OF, rules)
     assert bag(restated, *FIGURES) == bag([expected, ("-2", "-200", "1")])
 
 
 def test_a_reused_document_number_erases_last_year_unless_the_year_is_in_the_key(spark):
-    history, batch = (frame(spark, "movement_lines", [moved("S", "1", "1", "1.1", mjahr=year)]) for year in ("2020", "2021"))
+    history, batch = (
+        frame(spark, "movement_lines", [moved("S", "1", "1", "1.1", mjahr=year)]) for year in ("2020", "2021")
+    )
     assert bag(LOAD_RULES[MOVEMENT_LINES].merge(history, batch), "mjahr") == bag([("2021",)])
     assert bag(REPLAY_SAFE_MOVEMENTS.merge(history, batch), "mjahr") == bag([("2020",), ("2021",)])
 

@@ -1,4 +1,4 @@
-"""Prices and costs. Everything is decimal, and halves round away from zero."""
+"""Prices and costs. Everything is decimal, and halves go away from zero."""
 
 from __future__ import annotations
 

@@ -75,8 +75,8 @@ def forecast_item_demand(pos_lines: DataFrame, week: Period) -> DataFrame:
     log demand follows from its averages over several earlier spans.
     """
     sales = sales_only(filter_date_key(pos_lines, "create_date", Period.until(week.last)))
-    sold = traded_lines(sales).where(F.col("invoice_quantity") > 0)
-    weekly = sold.groupBy("item_number", _weeks_before(week).alias("age")).agg(F.sum("invoice_quantity").alias("pieces"))
+    sold = traded_lines(sales).where(F.col("invoice_quantity") > 0).withColumn("age", _weeks_before(week))
+    weekly = sold.groupBy("item_number", "age").agg(F.sum("invoice_quantity").alias("pieces"))
     ages = range(_TRAINING_WEEKS + max(_LOOKBACK_WEEKS) + 1)
     items = weekly.groupBy("item_number").agg(
         F.array(*(total(F.when(F.col("age") == age, F.col("pieces"))) for age in ages)).alias("demand"),

@@ -10,14 +10,18 @@ from tillhouse.operators.joins import lookup
 from tillhouse.storage.workspace import materialize_measuring
 
 
-def shard_counts(rows: DataFrame, key: str, rows_per_shard: int, *measures: Column) -> tuple[DataFrame, int]:
+def shard_counts(
+    rows: DataFrame, key: str, most_rows: int, *measures: Column, fewest_rows: int | None = None
+) -> tuple[DataFrame, int]:
     """How many ``shards`` each key needs, with further measures of the key, and the number of all rows.
 
-    The result is stored, so that Spark knows its size and can tell whether to broadcast it.
+    With ``fewest_rows``, shards shrink as far as that size to give every shuffle partition an even share. The result
+    is stored, so that Spark knows its size and can tell whether to broadcast it.
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias("rows"), *measures)
     sizes, all_rows = materialize_measuring(sizes, "shards", total("rows", "bigint"))
-    return sizes.withColumn("shards", F.ceil(F.col("rows") / rows_per_shard)).drop("rows"), all_rows
+    shard_rows = min(most_rows, max(fewest_rows or most_rows, all_rows // _shuffle_partitions(rows)))
+    return sizes.withColumn("shards", F.ceil(F.col("rows") / shard_rows)).drop("rows"), all_rows
 
 
 def assign_shards(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
@@ -28,4 +32,8 @@ def assign_shards(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
 
 def gather(rows: DataFrame, *keys: str) -> DataFrame:
     """Bring equal keys together, using all shuffle partitions: writing many small files is slow in one task."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

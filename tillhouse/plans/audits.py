@@ -101,9 +101,9 @@ def master_data_gaps(
         "has_barcode": barcode_records(item_master).where(F.col("alias_number") != ""),
         "has_price": filter_present(price_versions(price_list, as_of), "sales_price"),
     }
-    mentions = stack(*(rows.select("item_number", F.lit(name).alias("kind")) for name, rows in (trade | master).items()))
+    mentions = [rows.select("item_number", F.lit(name).alias("kind")) for name, rows in (trade | master).items()]
     items = (
-        filter_present(mentions, "item_number")
+        filter_present(stack(*mentions), "item_number")
         .groupBy("item_number")
         .agg(
             *(F.count_if(F.col("kind") == name).alias(name) for name in trade),

@@ -47,7 +47,8 @@ def till_billing_reconciliation(pos_lines: DataFrame, headers: DataFrame, lines:
     compared = (
         stack(at_till, billed)
         .groupBy(*INVOICED_ITEM)
-        .agg(F.sum("till_quantity").cast(MONEY).alias("till_quantity"), F.sum("billed_quantity").alias("billed_quantity"))
+        .agg(*(F.sum(name).alias(name) for name in ("till_quantity", "billed_quantity")))
+        .withColumn("till_quantity", F.col("till_quantity").cast(MONEY))
     )
     return filter_present(compared.withColumn("finding", finding), "finding")
 
@@ -120,10 +121,9 @@ def movement_header_conflicts(headers: DataFrame, lines: DataFrame) -> DataFrame
 
 def posting_reconciliation(movement_lines: DataFrame, postings: DataFrame) -> DataFrame:
     """Item, warehouse and day totals on which movements and postings differ, over the days that postings cover."""
-    day = F.col("posting_date")
-    posted, (first, last) = materialize_measuring(
-        _signed_side(postings, "bwkey", "budat", "posted"), "postings", F.array(F.min(day), F.max(day)).cast("array<string>")
-    )
+    bounds = F.array(F.min("posting_date"), F.max("posting_date")).cast("array<string>")
+    posted = _signed_side(postings, "bwkey", "budat", "posted")
+    posted, (first, last) = materialize_measuring(posted, "postings", bounds)
     moved = filter_date_range(movement_lines, "hsdat", Period.parse(first, last)) if first else movement_lines.limit(0)
     measures = ["moved_quantity", "moved_value", "posted_quantity", "posted_value"]
     compared = (

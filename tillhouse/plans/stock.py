@@ -128,10 +128,10 @@ def weeks_of_cover(
     """How many weeks each position lasts at the rate of the last full ``weeks``, and its sell-through."""
     sunday = Period.last_week(as_of).last
     recent = filter_date_key(pos_lines, "create_date", Period(sunday - timedelta(days=7 * weeks - 1), sunday))
-    sales = at_active_stores(traded_lines(recent), stores).select(*POSITION, less_returns("invoice_quantity").alias("sold"))
+    sales = traded_lines(recent).select(*POSITION, less_returns("invoice_quantity").alias("sold"))
     selling = F.col("sold") > 0
     return (
-        stack(positions.select(*POSITION, "on_hand_qty"), sales)
+        stack(positions.select(*POSITION, "on_hand_qty"), at_active_stores(sales, stores))
         .groupBy(*POSITION)
         .agg(default_if_null(F.max("on_hand_qty")).alias("on_hand"), total("sold").alias("sold"))
         .withColumn("cover_weeks", F.when(selling, weeks * ratio("on_hand", "sold")))

@@ -150,7 +150,8 @@ WITH headers AS (
     SELECT vbeln, count(*) AS headers, max({amount("netwr")}) AS header_net
     FROM ({loads_sql.BILLING_HEADERS_SQL}) GROUP BY ALL
 ), lines AS (
-    SELECT vbeln, count(*) AS lines, sum({amount("netwr")}) AS lines_net, count(posnr) > count(DISTINCT posnr) AS repeats
+    SELECT vbeln, count(*) AS lines, sum({amount("netwr")}) AS lines_net,
+           count(posnr) > count(DISTINCT posnr) AS repeats
     FROM ({loads_sql.BILLING_LINES_SQL}) GROUP BY ALL
 )
 SELECT vbeln, coalesce(h.headers, 0) AS header_rows, coalesce(l.lines, 0) AS line_rows, header_net, lines_net,

@@ -21,7 +21,8 @@ landed AS (
     JOIN (VALUES {_ENTITY_FIELDS}) e(entity, known) ON starts_with(lower(string_split(file_path, '/')[-1]), entity)
 ), split AS MATERIALIZED (
     SELECT file_path, delivery, row_number() OVER (PARTITION BY file_path, delivery ORDER BY line_no) AS place,
-           [regexp_replace(field, '^{_SPACE}+|{_SPACE}+$', '', 'g') FOR field IN string_split(line_text, chr(9))] AS fields
+           [regexp_replace(field, '^{_SPACE}+|{_SPACE}+$', '', 'g')
+            FOR field IN string_split(line_text, chr(9))] AS fields
     FROM landed WHERE NOT regexp_full_match(line_text, '{_SPACE}*')
 ), measured AS (
     SELECT file_path, delivery, any_value(fields) FILTER (place = 1) AS header, count(*) - 1 AS data_rows,
@@ -139,7 +140,8 @@ WITH {_FILES}, digests AS (
     FROM files WHERE reason IS NOT NULL GROUP BY ALL
 )
 SELECT *, '<html><body><h3>Detail Notification</h3><table border="1">'
-          || '<tr><th>file_path</th><th>entity</th><th>reason</th></tr>' || table_rows || '</table></body></html>' AS body
+          || '<tr><th>file_path</th><th>entity</th><th>reason</th></tr>'
+          || table_rows || '</table></body></html>' AS body
 FROM digests
 """
 

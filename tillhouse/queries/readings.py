@@ -91,8 +91,9 @@ def price_ex_vat(spark: SparkSession, data_dir: str) -> DataFrame:
 def gross_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign and list price, as the sales report and the stock report show it."""
     prices = _occurring(SourceTables(spark, data_dir).price_list, "sales_campaign", "sales_price")
-    scales = {"in_sales_report": 0, "in_stock_report": 2}
-    return prices.withColumns({name: money.gross_price("sales_price", "sales_campaign", s) for name, s in scales.items()})
+    for name, scale in (("in_sales_report", 0), ("in_stock_report", 2)):
+        prices = prices.withColumn(name, money.gross_price("sales_price", "sales_campaign", scale))
+    return prices
 
 
 def unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:

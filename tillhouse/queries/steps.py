@@ -180,4 +180,5 @@ def rerank_coarser(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_
 def union_sales_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct item lines of sales and returns in one list, returned quantities being negative."""
     items = filter_pos_lines(spark, data_dir).where(till.is_item())
-    return till.union_sales_returns(till.sales_only(items).drop("is_return"), items.where("is_return").drop("is_return"))
+    sales, returns = till.sales_only(items).drop("is_return"), items.where("is_return").drop("is_return")
+    return till.union_sales_returns(sales, returns)

@@ -19,6 +19,7 @@ from tillhouse.storage.files import Folder
 
 TAB = "\t"
 ROWS_PER_FILE = 4_000_000
+_FEWEST_ROWS_WORTH_A_FILE = 50_000
 
 # A stem that contains this word is only a placeholder, and the rows' own names replace it.
 _PLACEHOLDER_STEM = "Temp"
@@ -117,7 +118,7 @@ def _export_outputs(
 ) -> int:
     output = F.url_encode(name).alias("output")
     lines = rows.select(output, _line(columns, separator).alias("line"), F.lit(True).alias("is_data"))
-    counts, written = shard_counts(lines, "output", rows_per_file)
+    counts, written = shard_counts(lines, "output", rows_per_file, fewest_rows=_FEWEST_ROWS_WORTH_A_FILE)
     lines = assign_shards(lines, counts, "output")
     if header:
         if expected is not None:

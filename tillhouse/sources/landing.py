@@ -27,7 +27,7 @@ _DELIVERY, _SEGMENT = "/delivery=", ".segment-"
 _UNNAMED_FOLDER = "%/"
 
 
-def lay_out_files(lines: DataFrame, root: str, lines_per_segment: int | None = 2_000_000) -> None:
+def lay_out_files(lines: DataFrame, root: str, lines_per_segment: int | None = 250_000) -> None:
     """Restore a landing folder from a table of lines. Segments let many tasks share the writing of one huge file."""
     folder = Folder(lines.sparkSession, root)
     folder.create()

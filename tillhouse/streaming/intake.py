@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.jobs.intake import load_with_quarantine
 from tillhouse.operators.filters import history_rows, staged_rows
-from tillhouse.operators.joins import join_semi
 from tillhouse.operators.merge import ByKey
 from tillhouse.plans.loads import LOAD_RULES
 from tillhouse.plans.movements import REPLACEMENT_KEY, date_lines_by_delivery
@@ -56,7 +54,8 @@ def load_movement_deliveries(lake: Lake, lines: DataFrame, headers: DataFrame) -
         dated = materialize(date_lines_by_delivery(batch, history_rows(headers), staged_rows(headers)), "delivered")
 
         def merge(rows: DataFrame) -> DataFrame:
-            return _MOVEMENT_RULE.merge_in_sequence(history_rows(rows), staged_rows(rows).unionByName(dated), "delivery")
+            delivered = staged_rows(rows).unionByName(dated)
+            return _MOVEMENT_RULE.merge_in_sequence(history_rows(rows), delivered, "delivery")
 
         history.rewrite(merge, _MOVEMENT_RULE.replaced(history.read(), dated))
 

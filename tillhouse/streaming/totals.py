@@ -21,7 +21,7 @@ from tillhouse.plans.stock import POSITION
 from tillhouse.plans.till import INVOICE, complete_lines, invoice_totals
 from tillhouse.schemas import MOVEMENT_LINES
 from tillhouse.storage.lake import Lake, month_label
-from tillhouse.streaming.batches import drain, fold_batch
+from tillhouse.streaming.batches import drain, fold_batch, fold_rows
 
 _BUCKETS = 16
 # Document numbers that differ only in this many last digits share a bucket, so new documents touch few buckets.
