@@ -9,7 +9,7 @@ from tests.support import assert_matches_sql, bag, extract_lines, frame, run_wit
 from tillhouse import cli, schemas
 from tillhouse.jobs import balances, intake, loads, nightly
 from tillhouse.jobs.configured import Configuration, run_job
-from tillhouse.jobs.run_log import pending_alerts, step_outcomes
+from tillhouse.jobs.run_log import alert_digests, pending_alerts, step_outcomes
 from tillhouse.plans.balances import ACCUMULATING
 from tillhouse.plans.loads import REPLAY_SAFE_MOVEMENTS
 from tillhouse.queries import DEFAULT_AS_OF, intake_sql, loads_sql, reports_sql
@@ -169,6 +169,7 @@ def test_a_configured_job_goes_on_after_failures_that_change_nothing(spark, star
     assert [row.result_rows for row in outcomes] == [2, None, None, None, 2, 4, 2]
     assert all(bool(row.message) == (row.status == "F") for row in outcomes)
     assert bag(pending_alerts(started), "step") == bag([(1,), (2,), (3,)])
+    assert bag(alert_digests(started), "job", "alerts") == bag([("1", 3)])
     named = delimited.read_outputs(spark, started.path("exports/S"))
     assert bag(named) == bag([("S3101.csv", "3101"), ("S3102.csv", "3102")])
     assert ("swept_2", "3101\t200") in bag(delimited.read_outputs(spark, started.path("exports/swept")))
@@ -183,6 +184,7 @@ def test_a_configured_job_takes_files_to_balances_and_copies_between_databases(
     (landing / "MKPF.txt").write_text("MBLNR\tMJAHR\tBUDAT\tBLDAT\n1\t2024\t5.1.2024\t5.1.2024\n")
     (landing / "MSEG.txt").write_text("MBLNR\tMJAHR\tMATNR\tWERKS\tMENGE\n1\t2024\t7\t1\t3\n2\t2024\t7\t1\t4\n")
     remote = embedded_database("CREATE TABLE a (x INT, y INT)", "INSERT INTO a VALUES (1, 2)", "CREATE TABLE b (z INT)")
+    copied = "SELECT y + int($Company), x FROM far"
     steps = [
         {"type": "ingest", "landing": str(landing.parent), "entities": ["mkpf", "mseg"]},
         {"type": "clean"},
@@ -190,21 +192,15 @@ def test_a_configured_job_takes_files_to_balances_and_copies_between_databases(
         {"type": "load", "entity": "mseg"},
         {"type": "roll"},
         {"type": "attach", "landing": str(landing.parent), "glob": "*.txt"},
-        {
-            "type": "copy",
-            "source": "erp",
-            "query": "SELECT y, x FROM a",
-            "destination": "erp",
-            "table": "b",
-            "columns": 1,
-        },
-    ]
-    outcomes = run_job(lake, tables, configured(steps, connections={"erp": {"url": remote.url}}), 1, DEFAULT_AS_OF)
-    assert [(row.result_rows, row.message) for row in outcomes.orderBy("step").collect()] == [
-        (count, None) for count in (3, 1, 1, 1, 1, 2, 1)
+        {"type": "call", "connection": "erp", "sql": "DELETE FROM b"},
+        {"type": "copy", "sql": copied, "connection": "erp", "table": "b", "columns": 1},
     ]
+    far = {"far": {"connection": "erp", "query": "SELECT * FROM a", "split_by": "X"}}
+    configuration = configured(steps, connections={"erp": {"url": remote.url}}, remote_tables=far)
+    outcomes = run_job(lake, tables, configuration, 1, DEFAULT_AS_OF).orderBy("step").collect()
+    assert [row.message or row.result_rows for row in outcomes] == [3, 1, 1, 1, 1, 2, 0, 2]
     assert bag(lake.balances().read(), "matnr", "lbkum", "lfmon") == bag([("7", "3", "1")])
-    assert bag(read_remote_table(spark, remote, "b")) == bag([(2,)])
+    assert bag(read_remote_table(spark, remote, "b")) == bag([(102,), (202,)])
 
 
 def test_a_job_needs_steps_with_distinct_numbers():

@@ -30,16 +30,17 @@ from tillhouse.storage.lake import Lake
 # A result column of this name, in any case, names the output that each row goes to.
 NAME_COLUMN = "@FILENAME"
 
-_STEP_TYPES = ("ingest", "load", "clean", "restate", "roll", "statement", "export", "copy", "attach")
+_STEP_TYPES = ("ingest", "load", "clean", "restate", "roll", "statement", "export", "copy", "call", "attach")
 _TEXT_FORMATS = ("txt", "csv")
 
 
 @dataclass(frozen=True)
 class Configuration:
-    """Steps, each with a ``job``, a ``step`` and a ``type``, and the named connections that they use."""
+    """Steps, each with a ``job``, a ``step`` and a ``type``, and the connections and remote tables that they name."""
 
     steps: list[Mapping[str, Any]]
-    connections: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
+    connections: Mapping[str, Mapping[str, Any]] = field(default_factory=dict, repr=False)
+    remote_tables: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Configuration:
@@ -123,19 +124,18 @@ class _Actions:
                 return export_workbooks(rows, destination, name, name_column)
             return export_workbooks(rows.drop(*bindings.columns[1:]), destination, name, "binding")
         if name_column:
-            rows = rows if bindings is None else rows.drop(*bindings.columns)
             naming = {"keep_name": keep_name, "extension": f".{format}"}
-            return export_named(rows, destination, name, name_column, **naming, **layout)
+            return export_named(_without(rows, bindings), destination, name, name_column, **naming, **layout)
         if bindings is not None:
             return export_per_binding(rows, bindings, destination, name, **layout)
         return export_delimited(rows, destination, **layout)
 
-    def copy(
-        self, source: str, query: str, destination: str, table: str, columns: int, split_by: str | None = None
-    ) -> int:
-        reading, writing = (database.Connection(**self.configuration.connections[c]) for c in (source, destination))
-        rows = database.read_query(self.lake.spark, reading, query, split_by)
-        return database.copy_query(rows, writing, table, columns)
+    def copy(self, sql: str, connection: str, table: str, columns: int) -> int:
+        rows, bindings = self._evaluate(sql)
+        return database.copy_query(_without(rows, bindings), self._connection(connection), table, columns)
+
+    def call(self, connection: str, sql: str) -> int:
+        return database.execute(self.lake.spark, self._connection(connection), sql)
 
     def attach(self, landing: str, glob: str) -> int:
         return self.lake.save("attachments", scan_attachments(self.lake.spark, landing, glob)).count()
@@ -159,4 +159,17 @@ class _Actions:
             readers[f"{entity.name}_staging"] = lambda e=entity: lake.staging(e).read()
         for name in Folder(lake.spark, lake.root).names("results"):
             readers[name] = lambda n=name: lake.table(f"results/{n}").read()
+        for name, settings in self.configuration.remote_tables.items():
+            readers[name] = partial(self._read_remote, **settings)
         return readers
+
+    def _read_remote(self, connection: str, query: str, split_by: str | None = None) -> DataFrame:
+        return database.read_query(self.lake.spark, self._connection(connection), query, split_by)
+
+    def _connection(self, name: str) -> database.Connection:
+        return database.Connection(**self.configuration.connections[name])
+
+
+def _without(rows: DataFrame, bindings: DataFrame | None) -> DataFrame:
+    """A statement's own columns."""
+    return rows if bindings is None else rows.drop(*bindings.columns)

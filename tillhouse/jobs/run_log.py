@@ -11,6 +11,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+from tillhouse.plans.alerts import html_digest
 from tillhouse.storage.files import Folder
 from tillhouse.storage.lake import Lake
 
@@ -60,6 +61,11 @@ def pending_alerts(lake: Lake) -> DataFrame:
     return _read(lake, _ALERTS).drop("status", "result_rows")
 
 
+def alert_digests(lake: Lake) -> DataFrame:
+    """One HTML notification per run with failed steps."""
+    return html_digest(pending_alerts(lake), ["job", "run"], ["step", "name", "message"])
+
+
 def _read(lake: Lake, table: str) -> DataFrame:
     paths = [lake.path(table)] if Folder(lake.spark, lake.root).has(table) else []
     return lake.spark.read.schema(_SCHEMA).json(paths)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
@@ -77,21 +79,19 @@ def rank_all(rows: DataFrame, order: Sequence[ColumnOrName], amount: ColumnOrNam
     # Range bounds are sampled, so the cut is stored to be the same for both of its readers.
     cut = rows.withColumn("_amount", as_column(amount)).repartitionByRange(*order)
     ranges = materialize(cut.withColumn("_range", F.spark_partition_id()), "ranges")
-    sizes = ranges.groupBy("_range").agg(F.count("*").alias("_rows"), F.sum("_amount").alias("_sum"))
-    # These windows see one row per range, so at most as many rows as there are shuffle partitions.
-    across = so_far([], "_range")
-    offsets = sizes.select(
-        "_range",
-        (F.sum("_rows").over(across) - F.col("_rows")).alias("_rows_before"),
-        (F.sum("_sum").over(across) - F.col("_sum")).alias("_sum_before"),
-        F.sum("_sum").over(Window.partitionBy()).alias("grand_total"),
-    )
+    totals = ranges.groupBy("_range").agg(F.count("*").alias("_rows"), F.sum("_amount").alias("_sum"))
+    # There is one row per range, so no more of them than shuffle partitions.
+    in_order = totals.toArrow().sort_by("_range")
+    *rows_before, _ = accumulate(in_order["_rows"].to_pylist(), initial=0)
+    *sums_before, grand_total = accumulate(in_order["_sum"].to_pylist(), initial=0)
+    before = pa.table([in_order["_range"], rows_before, sums_before], schema=in_order.schema)
+
     within = so_far(["_range"], *order)
-    return ranges.join(F.broadcast(offsets), "_range").select(
+    return ranges.join(rows.sparkSession.createDataFrame(before), "_range").select(
         *rows.columns,
-        (F.col("_rows_before") + F.count("*").over(within)).alias("place"),
-        (F.col("_sum_before") + F.sum("_amount").over(within)).alias("running_total"),
-        "grand_total",
+        (F.col("_rows") + F.count("*").over(within)).alias("place"),
+        (F.col("_sum") + F.sum("_amount").over(within)).alias("running_total"),
+        F.lit(grand_total).cast(totals.schema["_sum"].dataType).alias("grand_total"),
     )
 
 

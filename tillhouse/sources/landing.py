@@ -20,7 +20,7 @@ from tillhouse.schemas import ENTITIES, Entity
 from tillhouse.sources.extracts import lines_of_entities
 from tillhouse.sources.tables import NO_FILE_AGE_LIMIT
 from tillhouse.storage.files import Folder
-from tillhouse.storage.task_files import consecutive_groups, create_file
+from tillhouse.storage.task_files import consecutive_groups, create_file, file_exists
 from tillhouse.storage.workspace import materialize
 
 _DELIVERY, _SEGMENT = "/delivery=", ".segment-"
@@ -28,7 +28,10 @@ _UNNAMED_FOLDER = "%/"
 
 
 def lay_out_files(lines: DataFrame, root: str, lines_per_segment: int | None = 250_000) -> None:
-    """Restore a landing folder from a table of lines. Segments let many tasks share the writing of one huge file."""
+    """Restore a landing folder from a table of lines, leaving alone the files that are already there.
+
+    Segments let many tasks share the writing of one huge file.
+    """
     folder = Folder(lines.sparkSession, root)
     folder.create()
     path = F.concat(F.lit(folder.path + _DELIVERY), F.col("delivery").cast("string"), F.lit("/"), _safe("file_path"))
@@ -114,6 +117,8 @@ def _safe(file_path: str) -> Column:
 
 def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path, parts in consecutive_groups(batches, "path"):
+        if file_exists(path):
+            continue
         with create_file(path) as stream:
             for part in parts:
                 stream.write("\n".join([*part["line_text"].to_pylist(), ""]).encode())

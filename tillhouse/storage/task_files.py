@@ -34,6 +34,11 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     system.move(draft, target)
 
 
+def file_exists(path: str) -> bool:
+    system, target = _locate(path)
+    return system.get_file_info(target).is_file
+
+
 def open_file(path: str) -> pa.NativeFile:
     system, target = _locate(path)
     return system.open_input_file(target)
