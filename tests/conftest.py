@@ -15,7 +15,10 @@ from tillhouse.storage.lake import Lake
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.stage.maxConsecutiveAttempts": "100",
+        "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -1,5 +1,7 @@
 """Every entry point with an exact result gives the same rows as its statement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -172,21 +174,25 @@ CASES = [
     (readings.gross_price, readings_sql.GROSS_PRICES_SQL),
     (readings.unit_cost, readings_sql.UNIT_COSTS_SQL),
 ]
-for_every_query = pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
+TABLES = ["sample", *(pytest.param(name, marks=pytest.mark.thorough) for name in ("scrambled", "empty"))]
 
 
-@for_every_query
-def test_on_the_sample_tables(spark, sample_dir, query, sql):
-    assert assert_matches_sql(query(spark, sample_dir), sql, sample_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, scrambled_dir, empty_dir):
+    """The selected comparisons, run a few at a time because one query on such small tables leaves most cores idle."""
+    folders = {"sample": sample_dir, "scrambled": scrambled_dir, "empty": empty_dir}
 
+    def compare(query, sql, tables):
+        return assert_matches_sql(query(spark, folders[tables]), sql, folders[tables])
 
-@pytest.mark.thorough
-@for_every_query
-def test_on_scrambled_tables(spark, scrambled_dir, query, sql):
-    assert_matches_sql(query(spark, scrambled_dir), sql, scrambled_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["query"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.thorough
-@for_every_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("tables", TABLES)
+@pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
+def test_same_rows_as_the_sql(comparisons, query, sql, tables):
+    rows = comparisons[query, tables].result()
+    assert rows > 0 or tables != "sample"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import default_if_null
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.workspace import materialize_measuring
+from tillhouse.storage.workspace import materialize, materialize_measuring
 
 
 def recurring_pairs(memberships: DataFrame) -> DataFrame:
@@ -21,17 +21,15 @@ def recurring_pairs(memberships: DataFrame) -> DataFrame:
     """
     memberships = memberships.distinct()
     sizes = memberships.groupBy("set").agg(F.count("*").alias("size"), F.min("member").alias("first_member"))
-    sized = lookup(memberships, sizes, ["set"]).select(
-        "member",
-        F.format_string("%019d %s", "size", "set").alias("set"),
-        (F.col("member") == F.col("first_member")).alias("opens_set"),
-    )
+    opens_set = (F.col("member") == F.col("first_member")).alias("opens_set")
+    sized = lookup(memberships, sizes, ["set"]).select("member", "set", "size", opens_set)
     sized, all_sets = materialize_measuring(sized, "memberships", F.count_if("opens_set"))
-    members = sized.groupBy("member").agg(F.max("set").alias("largest"), F.count("*").alias("sets")).where("sets > 1")
-    searched = lookup(sized, members, ["member"]).where(F.col("set") != F.col("largest"))
+    largest = F.max(F.struct("size", "set")).alias("largest")
+    members = materialize(sized.groupBy("member").agg(largest, F.count("*").alias("sets")).where("sets > 1"), "members")
+    searched = lookup(sized.where("size > 1"), members, ["member"]).where("set <> largest.set").select("set", "member")
 
     candidates = (
-        lookup(searched.selectExpr("member AS a", "set"), searched.selectExpr("member AS b", "set"), ["set"])
+        lookup(searched.toDF("set", "a"), searched.toDF("set", "b"), ["set"])
         .where("a < b")
         .groupBy("a", "b")
         .agg(F.count("*").alias("found"))
@@ -41,7 +39,7 @@ def recurring_pairs(memberships: DataFrame) -> DataFrame:
     # Of the two sets left out, only the smaller can hold both members.
     probes = candidates.withColumns(
         {
-            "set": F.least("largest_a", "largest_b"),
+            "set": F.least("largest_a", "largest_b")["set"],
             "member": F.when(F.col("largest_a") < F.col("largest_b"), F.col("b")).otherwise(F.col("a")),
         }
     )

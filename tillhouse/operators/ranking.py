@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
@@ -44,30 +44,24 @@ def running_best(versions: DataFrame, keys: Sequence[str], since: str, order: Se
 
     ``order`` holds plain values, the smallest winning and null first.
     """
-    contenders = _contenders(versions, keys, since, order)
-    per_moment = contenders.groupBy(*keys, "moment").agg(F.min("_ranked").alias("_ranked"))
-    return per_moment.select(*keys, "moment", F.min("_ranked").over(so_far(keys, "moment"))["version"].alias("best"))
+    best = F.min("_ranked").over(so_far(keys, "moment"))["version"]
+    return _best_per_moment(versions, keys, since, order).select(*keys, "moment", best.alias("best"))
 
 
 def best_as_of(
     requests: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str, order: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """As-of join: for each distinct key and ``at`` of the requests, the best version with ``since <= at``.
+    """As-of join: each distinct request with the best version of its key that has ``since <= at``.
 
-    The version's columns are null where there is none, and null keys match each other. Further columns of a request
-    are carried along, and must follow from its key and ``at``.
+    The version's columns are null where there is none, and null keys match each other.
 
-    Both sides are reduced to one row per key and moment before they meet in a window, so requests are never paired
-    with all earlier versions and a hot key costs no more than its number of distinct moments.
+    The two sides meet in a window rather than a join, so a request is never paired with all earlier versions. As long
+    as a request's other columns follow from its key and ``at``, a hot key costs no more than its distinct moments.
     """
-    asked = requests.select(*keys, F.col(at).alias("moment"), _others(requests, keys).alias("_asked"))
-    per_moment = (
-        stack(_contenders(versions, keys, since, order), asked)
-        .groupBy(*keys, "moment")
-        .agg(F.min("_ranked").alias("_ranked"), F.max("_asked").alias("_asked"))
-    )
-    answered = per_moment.withColumn("_ranked", F.min("_ranked").over(so_far(keys, "moment")))
-    return answered.where(F.isnotnull("_asked")).select(*keys, "_asked.*", "_ranked.version.*")
+    asked = requests.distinct().withColumns({"moment": F.col(at), "_asked": F.lit(True)})
+    events = stack(_best_per_moment(versions, keys, since, order), asked)
+    answered = events.withColumn("_ranked", F.min("_ranked").over(so_far(keys, "moment", "_asked")))
+    return answered.where("_asked").select(*requests.columns, "_ranked.version.*")
 
 
 def rank_all(rows: DataFrame, order: Sequence[ColumnOrName], amount: ColumnOrName) -> DataFrame:
@@ -95,12 +89,8 @@ def rank_all(rows: DataFrame, order: Sequence[ColumnOrName], amount: ColumnOrNam
     )
 
 
-def _contenders(versions: DataFrame, keys: Sequence[str], since: str, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Each version packed behind its sort keys, so that the smallest struct holds the best version."""
+def _best_per_moment(versions: DataFrame, keys: Sequence[str], since: str, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Versions are packed behind their sort keys, so that the smallest struct holds the best one."""
     ranks = [as_column(value).alias(f"rank_{index}") for index, value in enumerate(order)]
-    ranked = F.struct(*ranks, _others(versions, keys).alias("version"))
-    return versions.select(*keys, F.col(since).alias("moment"), ranked.alias("_ranked"))
-
-
-def _others(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(column for column in rows.columns if column not in keys))
+    version = F.struct(*(column for column in versions.columns if column not in keys)).alias("version")
+    return versions.groupBy(*keys, F.col(since).alias("moment")).agg(F.min(F.struct(*ranks, version)).alias("_ranked"))

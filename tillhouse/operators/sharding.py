@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,22 +13,22 @@ from tillhouse.storage.workspace import materialize_measuring
 
 
 def shard_counts(
-    rows: DataFrame, key: str, most_rows: int, *measures: Column, fewest_rows: int | None = None
+    rows: DataFrame, keys: Sequence[str], most_rows: int, *measures: Column, fewest_rows: int | None = None
 ) -> tuple[DataFrame, int]:
     """How many ``shards`` each key needs, with further measures of the key, and the number of all rows.
 
     With ``fewest_rows``, shards shrink as far as that size to give every shuffle partition an even share. The result
     is stored, so that Spark knows its size and can tell whether to broadcast it.
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("rows"), *measures)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("rows"), *measures)
     sizes, all_rows = materialize_measuring(sizes, "shards", total("rows", "bigint"))
     shard_rows = min(most_rows, max(fewest_rows or most_rows, all_rows // _shuffle_partitions(rows)))
     return sizes.withColumn("shards", F.ceil(F.col("rows") / shard_rows)).drop("rows"), all_rows
 
 
-def assign_shards(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+def assign_shards(rows: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``shard``. It follows the input partition, which spreads identical rows too and holds when a task reruns."""
-    sized = lookup(rows.withColumn("shard", F.spark_partition_id()), counts, [key], "left")
+    sized = lookup(rows.withColumn("shard", F.spark_partition_id()), counts, keys, "left")
     return sized.withColumn("shard", F.col("shard") % F.col("shards")).drop("shards")
 
 

@@ -10,6 +10,7 @@ from tillhouse.operators.merge import ByDateRange, ByKey, Replacement
 from tillhouse.plans.movements import REPLACEMENT_KEY, date_lines
 from tillhouse.schemas import Entity
 from tillhouse.sources.extracts import accepted_rows
+from tillhouse.storage.workspace import materialize
 
 LOAD_RULES: dict[Entity, Replacement] = {
     schemas.MATERIALS: ByDateRange("ersda"),
@@ -38,5 +39,6 @@ def movements_after_load(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def history_from_extracts(extract_lines: DataFrame, entity: Entity) -> DataFrame:
     """The history that the entity's accepted files build up from nothing, delivery by delivery."""
-    rows = accepted_rows(extract_lines, entity).select(*entity.columns, "delivery")
+    # The merge reads its rows twice, and storing them is cheaper than splitting the lines again.
+    rows = materialize(accepted_rows(extract_lines, entity).select(*entity.columns, "delivery"), entity.name)
     return LOAD_RULES[entity].merge_in_sequence(rows.limit(0), rows, "delivery")

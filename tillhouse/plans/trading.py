@@ -12,7 +12,7 @@ from tillhouse.operators.overlap import recurring_pairs
 from tillhouse.operators.ranking import best_as_of, rank_all, top_per_key
 from tillhouse.plans.catalogue import with_style
 from tillhouse.plans.prices import STOCKED_ITEM
-from tillhouse.plans.till import INVOICE, complete_lines, invoice_totals, less_returns, sales_only, traded_lines
+from tillhouse.plans.till import complete_lines, invoice_totals, less_returns, sales_only, traded_lines
 from tillhouse.storage.workspace import materialize
 
 # An item is in class A, or else B, while the items ahead of it hold less than this percentage of all sales.
@@ -110,8 +110,9 @@ def match_returns_to_sales(pos_lines: DataFrame, within_days: int = 30) -> DataF
 def basket_pairs(pos_lines: DataFrame) -> DataFrame:
     """Items that were bought together at least twice, with support, confidence and lift."""
     lines = traded_lines(sales_only(pos_lines))
-    baskets = lines.select(F.col("item_number").alias("member"), F.to_json(F.struct(*INVOICE)).alias("set"))
-    pairs = recurring_pairs(baskets)
+    # With the company's length in it, no two invoices get the same name whatever their codes contain.
+    basket = F.concat_ws(" ", "invoice_number", "create_date", F.length("company"), "company", "warehouse")
+    pairs = recurring_pairs(lines.select(F.col("item_number").alias("member"), basket.alias("set")))
     return pairs.select(
         F.col("a").alias("item_a"),
         F.col("b").alias("item_b"),

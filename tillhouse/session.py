@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The ERP's all-text tables compress very well. Without this, Spark takes a large one for small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "8",
     "spark.ui.enabled": "false",
     # These two serve interactive and shared sessions, and slow down the building and compiling of every plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -118,8 +118,8 @@ def _export_outputs(
 ) -> int:
     output = F.url_encode(name).alias("output")
     lines = rows.select(output, _line(columns, separator).alias("line"), F.lit(True).alias("is_data"))
-    counts, written = shard_counts(lines, "output", rows_per_file, fewest_rows=_FEWEST_ROWS_WORTH_A_FILE)
-    lines = assign_shards(lines, counts, "output")
+    counts, written = shard_counts(lines, ["output"], rows_per_file, fewest_rows=_FEWEST_ROWS_WORTH_A_FILE)
+    lines = assign_shards(lines, counts, ["output"])
     if header:
         if expected is not None:
             without_rows = join_anti(expected.select(output), counts, ["output"])

@@ -47,9 +47,9 @@ def export_workbooks(
 
     longest = [F.greatest(F.max(F.length(value)), F.lit(len(name))) for name, value in zip(columns, values)]
     widths = F.array(*(F.least(length + 2, F.lit(_WIDEST_COLUMN)) for length in longest))
-    counts, written = shard_counts(cells, "book", sheet_rows - 1, widths.alias("widths"))
+    counts, written = shard_counts(cells, ["book"], sheet_rows - 1, widths.alias("widths"))
     rendered = (
-        gather(assign_shards(cells, counts, "book"), "book", "shard")
+        gather(assign_shards(cells, counts, ["book"]), "book", "shard")
         .sortWithinPartitions("book")
         .select("book", "widths", F.concat(F.lit("<row>"), *map(_cell, values), F.lit("</row>")).alias("xml"))
     )

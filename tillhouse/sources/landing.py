@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import percent_decode
 from tillhouse.functions.columns import WHOLE, default_if_null
-from tillhouse.operators.sharding import gather
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sharding import gather, shard_counts
 from tillhouse.schemas import ENTITIES, Entity
-from tillhouse.sources.extracts import lines_of_entities
+from tillhouse.sources.extracts import FILE, lines_of_entities
 from tillhouse.sources.tables import NO_FILE_AGE_LIMIT
 from tillhouse.storage.files import Folder
 from tillhouse.storage.task_files import consecutive_groups, create_file, file_exists
@@ -27,18 +28,16 @@ _DELIVERY, _SEGMENT = "/delivery=", ".segment-"
 _UNNAMED_FOLDER = "%/"
 
 
-def lay_out_files(lines: DataFrame, root: str, lines_per_segment: int | None = 250_000) -> None:
+def lay_out_files(lines: DataFrame, root: str, lines_per_segment: int | None = 200_000) -> None:
     """Restore a landing folder from a table of lines, leaving alone the files that are already there.
 
-    Segments let many tasks share the writing of one huge file.
+    A large file is cut into segments of consecutive lines, so that many tasks share the writing of it.
     """
     folder = Folder(lines.sparkSession, root)
     folder.create()
-    path = F.concat(F.lit(folder.path + _DELIVERY), F.col("delivery").cast("string"), F.lit("/"), _safe("file_path"))
-    if lines_per_segment:
-        segment = F.floor(F.col("line_no") / lines_per_segment)
-        path = F.concat_ws(_SEGMENT, path, F.when(segment > 0, segment.cast("string")))
-    placed = gather(lines.select(path.alias("path"), "line_no", "line_text"), "path")
+    name = F.concat(F.lit(folder.path + _DELIVERY), F.col("delivery").cast("string"), F.lit("/"), _safe("file_path"))
+    named = _in_segments(lines, name, lines_per_segment) if lines_per_segment else lines.withColumn("path", name)
+    placed = gather(named.select("path", "line_no", "line_text"), "path")
     written = placed.sortWithinPartitions("path", "line_no").mapInArrow(_write_files, "path string")
     written.write.format("noop").mode("append").save()
 
@@ -105,6 +104,16 @@ def _located(text: DataFrame, root: str) -> DataFrame:
     )
 
 
+def _in_segments(lines: DataFrame, name: Column, lines_per_segment: int) -> DataFrame:
+    """Add each line's ``path``. The cut depends on nothing but the file, so a restarted run makes the same one."""
+    line_no = F.col("line_no").cast("double")
+    extent = F.min(line_no).alias("first"), (F.max(line_no) - F.min(line_no) + 1).alias("span")
+    files, _ = shard_counts(lines, FILE, lines_per_segment, *extent)
+    segment = F.floor((line_no - F.col("first")) / F.col("span") * F.col("shards"))
+    path = F.concat_ws(_SEGMENT, "name", F.when(segment > 0, segment.cast("string")))
+    return lookup(lines, files.withColumn("name", name), FILE, "left").withColumn("path", path)
+
+
 def _safe(file_path: str) -> Column:
     """The path, encoded so that it can neither leave its folder nor be taken for a hidden file or a segment."""
     encoded = F.url_encode(file_path)
