@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from xml.etree import ElementTree
 from zipfile import ZipFile
@@ -68,6 +69,10 @@ def test_workbook_cells_survive_whatever_they_hold(spark, tmp_path):
     rows = [(group, text) for group in ("a/b c+", "", None) for text in texts]
     assert workbooks.export_workbooks(table_of(spark, "site string, x string", rows), tmp_path, "b", by="site") == 30
     assert bag(workbooks.read_workbooks(spark, tmp_path, "b", "site", ["x"])) == bag((g, x or "") for g, x in rows)
+    with ZipFile(Path(published(tmp_path)) / "b.xlsx") as archive:
+        cells = ElementTree.fromstring(archive.read("xl/worksheets/sheet1.xml")).findall(".//{*}c")
+    parsed = [re.sub("_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), "".join(c.itertext())) for c in cells]
+    assert sorted(parsed[1:]) == sorted(text or "" for text in texts)
 
 
 @pytest.mark.parametrize(("count", "partitions", "sheets"), [(9, 3, 1), (10, 1, 2), (40, 5, 5)])

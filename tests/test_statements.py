@@ -42,6 +42,12 @@ def test_a_statement_leaves_no_views_behind(spark, statement, tables):
     assert not spark.catalog.tableExists("sales")
 
 
+def test_a_statement_can_insert_into_a_catalog_table(spark, statement, tables, tmp_path):
+    statement(f"CREATE TABLE noted (amount INT, note STRING) USING parquet LOCATION '{tmp_path}'").bind_parameters({})
+    statement("insert into noted select amount, @To from sales where amount < 8").bind_parameters(tables)
+    assert bag(spark.table("noted")) == bag([(7, "a")])
+
+
 def test_a_sweep_gives_what_each_binding_would_give_alone(statement, tables):
     counting = statement("SELECT count(*), @To FROM sales WHERE site = $Site AND amount >= int($Least)")
     combinations = [

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, as_column
 
+_MARKUP = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
+
 
 def strip_leading_zeros(code: ColumnOrName) -> Column:
     """The till's item number for an ERP material number. All zeros give the empty string."""
@@ -25,11 +27,17 @@ def loosely_compared(code: ColumnOrName) -> Column:
 
 def escape_markup(text: ColumnOrName) -> Column:
     """Text made safe to stand between HTML or XML tags."""
-    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+    for character, entity in _MARKUP:
         text = F.replace(text, F.lit(character), F.lit(entity))
     return text
 
 
+def unescape_markup(text: ColumnOrName) -> Column:
+    for character, entity in reversed(_MARKUP):
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return text
+
+
 def percent_decode(text: ColumnOrName) -> Column:
     """Undo ``%XX`` escapes. A plus stays a plus, and text that is not validly escaped stays as it is."""
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def default_if_null(value: ColumnOrName, default: Column | int | bool = 0) -> Column:
     """``value``, or ``default`` where it is null."""
     return F.coalesce(value, F.lit(default))

@@ -63,7 +63,7 @@ def run_job(lake: Lake, tables: SourceTables, configuration: Configuration, job:
         # The run has recorded the failure and left an alert by the time it raises it.
         with suppress(Exception):
             run.step(step["step"], step["type"], partial(actions.perform, step))
-    outcomes = step_outcomes(lake).where(F.col("run") == run.id)
+    outcomes = step_outcomes(lake).where(F.col("run") == run.id).orderBy("step")
     return outcomes.select(F.lit(job).alias("job"), "step", "status", "result_rows", "message")
 
 

@@ -37,12 +37,14 @@ def tables_named_in(text: str, readers: Mapping[str, Callable[[], DataFrame]]) -
 def run_sql(
     spark: SparkSession, text: str, tables: Mapping[str, DataFrame], arguments: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Run a statement in which ``tables`` are visible under their names, without registering them in the session."""
+    """Run any statement. A query or an ``INSERT`` also sees ``tables``, which are not registered in the session."""
     if not tables:
         return spark.sql(text, args=dict(arguments or {}))
     names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     body = text.replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {names} SELECT * FROM (\n{body}\n)", args=dict(arguments or {}), **tables)
+    if not re.match(r"\s*INSERT\b", text, re.IGNORECASE):
+        body = f"SELECT * FROM (\n{body}\n)"
+    return spark.sql(f"WITH {names} {body}", args=dict(arguments or {}), **tables)
 
 
 class Statement:

@@ -11,7 +11,7 @@ from tillhouse.jobs.loads import load_deliveries
 from tillhouse.plans.alerts import html_digest
 from tillhouse.schemas import Entity
 from tillhouse.sources import attachments, landing
-from tillhouse.sources.extracts import FAILED, FILE, accepted_rows, judge_files, lines_of_entities
+from tillhouse.sources.extracts import FAILED, FILE, accepted_rows, judge_files, lines_of_entities, store_by_entity
 from tillhouse.sources.tables import SourceTables
 from tillhouse.storage.lake import Lake
 
@@ -49,7 +49,7 @@ def load_materials(spark: SparkSession, data_dir: str, lake_dir: str | None = No
 def landing_to_history_job(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Take all seven entities from their files into history, and account for each delivery's files and rows."""
     lake = Lake(spark, lake_dir)
-    intake.landing_to_history(lake, lines_of_entities(SourceTables(spark, data_dir).extract_lines))
+    intake.landing_to_history(lake, store_by_entity(SourceTables(spark, data_dir).extract_lines))
     return intake.history_account(lake)
 
 
@@ -90,7 +90,7 @@ def append_by_name(spark: SparkSession, data_dir: str, lake_dir: str | None = No
 def load_with_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stage all good files, and return the lines of the bad ones with the reason, for whoever has to repair them."""
     lake = Lake(spark, lake_dir)
-    intake.load_with_quarantine(lake, lines_of_entities(SourceTables(spark, data_dir).extract_lines))
+    intake.load_with_quarantine(lake, store_by_entity(SourceTables(spark, data_dir).extract_lines))
     return intake.quarantine(lake).read()
 
 

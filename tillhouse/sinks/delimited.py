@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, as_column
+from tillhouse.functions.columns import ColumnOrName, as_column, quoted
 from tillhouse.operators.joins import join_anti
 from tillhouse.operators.sharding import assign_shards, gather, shard_counts
 from tillhouse.sinks.publishing import published, publishing
@@ -61,7 +61,7 @@ def export_named(
     without a value go to the stem followed by ``extension``.
     """
     prefix = "" if _PLACEHOLDER_STEM in stem else stem
-    own_name = F.nullif(F.concat(F.lit(prefix), _quoted(name_column).cast("string")), F.lit(""))
+    own_name = F.nullif(F.concat(F.lit(prefix), quoted(name_column).cast("string")), F.lit(""))
     name = F.coalesce(own_name, F.lit(stem + extension))
     columns = [column for column in rows.columns if keep_name or column != name_column]
     return _export_outputs(rows, destination, name, columns, separator, header, rows_per_file)
@@ -133,12 +133,8 @@ def _export_outputs(
     return written
 
 
-def _quoted(column: str) -> Column:
-    return F.col("`" + column.replace("`", "``") + "`")
-
-
 def _line(columns: Sequence[str], separator: str) -> Column:
-    return F.concat_ws(separator, *(F.coalesce(_quoted(column).cast("string"), F.lit("")) for column in columns))
+    return F.concat_ws(separator, *(F.coalesce(quoted(column).cast("string"), F.lit("")) for column in columns))
 
 
 def _data_lines(text: DataFrame, heading: str | None) -> DataFrame:

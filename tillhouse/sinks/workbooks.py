@@ -1,38 +1,37 @@
 """Spreadsheet exports: one workbook per group, every cell as text.
 
-Spark renders the rows and fits the widths. The sheets of a large workbook are compressed by different tasks, and the
-task that writes the file only strings the finished sheets together.
+Spark renders the rows, and each task compresses its own rows where they are. Only those compressed chunks are
+shuffled, and the task that writes a workbook merely strings them together, one sheet at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import chain, islice
-from xml.sax.saxutils import escape
+from itertools import chain
 from zipfile import ZipFile
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.codes import escape_markup
-from tillhouse.operators.sharding import assign_shards, gather, shard_counts
+from tillhouse.functions.codes import escape_markup, unescape_markup
+from tillhouse.functions.columns import default_if_null, quoted, total
+from tillhouse.operators.sharding import gather
 from tillhouse.sinks import xlsx
 from tillhouse.sinks.publishing import published, publishing
 from tillhouse.storage.task_files import consecutive_groups, create_file, open_file
 
-# The format's limits: rows in a sheet, the header included, and the width of a column in characters.
-SHEET_ROWS = 1_048_576
-_WIDEST_COLUMN = 255
+_CHUNK_SCHEMA = "book string, rows bigint, lengths array<bigint>, data binary, checksum bigint, size bigint"
 
-_CHUNK_ROWS = 10_000
-_UNWRITABLE = [code for code in (*range(0x20), 0xFFFE, 0xFFFF) if chr(code) not in "\t\n"]
-_TEXT_START, _TEXT_END = 't="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
+# What the format writes as ``_xHHHH_``: characters that XML cannot carry, and an underscore that looks like an escape.
+_NEEDS_ESCAPE = r"[\x00-\x08\x0B-\x1F￾￿]|_(?=x[0-9A-Fa-f]{4})"
+_ESCAPE = "_x[0-9A-Fa-f]{4}_"
 
 
 def export_workbooks(
-    rows: DataFrame, destination: str, stem: str, by: str | None = None, sheet_rows: int = SHEET_ROWS
+    rows: DataFrame, destination: str, stem: str, by: str | None = None, sheet_rows: int = xlsx.SHEET_ROWS
 ) -> int:
     """Publish ``<stem>-<value>.xlsx`` for each value of ``by``, and return the number of rows.
 
@@ -40,76 +39,73 @@ def export_workbooks(
     continue on further sheets, each with the header.
     """
     columns = [column for column in rows.columns if column != by]
-    texts = [rows[f"`{column}`"].cast("string") for column in columns]
-    group = F.url_encode(rows[f"`{by}`"].cast("string")) if by else F.lit(None)
-    cells = rows.select(F.concat_ws("-", F.lit(stem), group), *texts).toDF("book", *map(str, range(len(columns))))
-    values = [cells[index + 1] for index in range(len(columns))]
-
-    longest = [F.greatest(F.max(F.length(value)), F.lit(len(name))) for name, value in zip(columns, values)]
-    widths = F.array(*(F.least(length + 2, F.lit(_WIDEST_COLUMN)) for length in longest))
-    counts, written = shard_counts(cells, ["book"], sheet_rows - 1, widths.alias("widths"))
-    rendered = (
-        gather(assign_shards(cells, counts, ["book"]), "book", "shard")
-        .sortWithinPartitions("book")
-        .select("book", "widths", F.concat(F.lit("<row>"), *map(_cell, values), F.lit("</row>")).alias("xml"))
-    )
-    header = "".join(f'<c s="{xlsx.HEADER_STYLE}" {_TEXT_START}{escape(name)}{_TEXT_END}' for name in columns)
-    sheets = rendered.mapInArrow(
-        partial(_pack_sheets, f"<row>{header}</row>", sheet_rows - 1),
-        "book string, data binary, checksum bigint, size bigint",
+    texts = [quoted(column).cast("string") for column in columns]
+    group = F.url_encode(quoted(by).cast("string")) if by else F.lit(None)
+    in_books = rows.withColumn("_book", F.concat_ws("-", F.lit(stem), group)).sortWithinPartitions("_book")
+    rendered = in_books.select(
+        F.col("_book").alias("book"),
+        F.concat(F.lit(xlsx.ROW_START), *map(_cell, texts), F.lit(xlsx.ROW_END)).alias("xml"),
+        *(default_if_null(F.length(text)).alias(f"length_{index}") for index, text in enumerate(texts)),
     )
+    chunks = rendered.mapInArrow(partial(_compress_rows, sheet_rows - 1), _CHUNK_SCHEMA)
     with publishing(rows.sparkSession, destination) as folder:
-        books = gather(sheets, "book").sortWithinPartitions("book")
-        books.mapInArrow(partial(_write_books, folder), "book string").write.format("noop").mode("append").save()
-    return written
+        books = gather(chunks, "book").sortWithinPartitions("book")
+        written = books.mapInArrow(partial(_write_books, folder, columns, sheet_rows), "rows bigint")
+        return written.agg(total("rows", "bigint")).first()[0]
 
 
 def read_workbooks(spark: SparkSession, destination: str, stem: str, by: str, columns: Sequence[str]) -> DataFrame:
-    """The data rows of published workbooks, each with its workbook's value as ``by``. Sheets are read in parallel."""
+    """The data rows of what :func:`export_workbooks` published, each with its workbook's value as ``by``."""
     files = spark.read.format("binaryFile").load(published(destination), pathGlobFilter="*.xlsx").select("path")
     sheets = gather(files.mapInArrow(_list_sheets, "path string, sheet string"), "path", "sheet")
-    rows = sheets.mapInArrow(_read_sheets, "path string, cells array<string>")
+    blocks = gather(sheets.mapInArrow(_unpack_sheets, "path string, block bigint, xml string"), "path", "block")
+
     suffix = F.regexp_replace(F.substr(F.substring_index("path", "/", -1), F.lit(len(stem) + 1)), r"\.xlsx\z", "")
     group = F.when(suffix != "", F.url_decode(F.substr(suffix, F.lit(2))))
-    return rows.select(group.alias(by), *(F.col("cells")[index].alias(name) for index, name in enumerate(columns)))
+    rows = blocks.select(group.alias("group"), "xml").withColumn("xml", F.explode(F.split("xml", xlsx.ROW_END)))
+    texts = F.regexp_extract_all("xml", F.lit(f"{xlsx.EMPTY_CELL}|{xlsx.CELL_START}([^<]*)"))
+    data = rows.where(F.col("xml").startswith(xlsx.ROW_START)).select("group", texts.alias("texts"))
+    return data.select("group", *(_text(data.texts[index]) for index in range(len(columns)))).toDF(by, *columns)
 
 
-def _cell(value: Column) -> Column:
-    """A cell's XML. Characters that XML cannot carry take the format's ``_xHHHH_`` escape."""
-    text = F.regexp_replace(escape_markup(value), "_(?=x[0-9A-Fa-f]{4})", "_x005F_")
-    codes = F.split(F.lit(" ".join(f"{code:04X}" for code in _UNWRITABLE)), " ")
-    escaped = F.aggregate(
-        codes,
-        text,
-        lambda done, code: F.replace(done, F.decode(F.unhex(code), "UTF-16BE"), F.format_string("_x%s_", code)),
-    )
-    unwritable = "[" + "".join(rf"\u{code:04X}" for code in _UNWRITABLE) + "]"
-    content = F.when(value.rlike(unwritable), escaped).otherwise(text)
-    cell = F.concat(F.lit(f'<c s="{xlsx.CELL_STYLE}" {_TEXT_START}'), content, F.lit(_TEXT_END))
-    return F.coalesce(cell, F.lit(f'<c s="{xlsx.CELL_STYLE}"/>'))
+def _cell(text: Column) -> Column:
+    def escape(character: Column) -> Column:
+        return F.format_string("_x%04X_", F.ascii(character))
+
+    content = _replace_each(escape_markup(text), _NEEDS_ESCAPE, escape)
+    return F.coalesce(F.concat(F.lit(xlsx.CELL_START), content, F.lit(xlsx.CELL_END)), F.lit(xlsx.EMPTY_CELL))
+
+
+def _text(content: Column) -> Column:
+    def unescape(escape: Column) -> Column:
+        return F.decode(F.unhex(F.substring(escape, 3, 4)), "UTF-16BE")
+
+    return unescape_markup(_replace_each(content, _ESCAPE, unescape))
 
 
-def _chunks(items: Iterable) -> Iterator[list]:
-    items = iter(items)
-    while chunk := list(islice(items, _CHUNK_ROWS)):
-        yield chunk
+def _replace_each(text: Column, pattern: str, replacement: Callable[[Column], Column]) -> Column:
+    """``regexp_replace`` with a replacement that is computed from the match."""
+    matches = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), replacement)
+    pieces = F.zip_with(F.split(text, pattern), matches, lambda before, match: F.concat_ws("", before, match))
+    return F.when(text.rlike(pattern), F.array_join(pieces, "")).otherwise(text)
 
 
-def _pack_sheets(header: str, rows_per_sheet: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compress_rows(most_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for book, parts in consecutive_groups(batches, "book"):
-        first_part = next(parts)
-        widths = first_part["widths"][0].as_py()
-        rows = chain.from_iterable(part["xml"].to_pylist() for part in chain([first_part], parts))
-        for first_row in rows:
-            sheet = chain([header, first_row], islice(rows, rows_per_sheet - 1))
-            yield pa.RecordBatch.from_pylist([{"book": book, **xlsx.pack_sheet(widths, map("".join, _chunks(sheet)))}])
+        for rows in (part.slice(start, most_rows) for part in parts for start in range(0, len(part), most_rows)):
+            lengths = [pc.max(column).as_py() for column in rows.columns[2:]]
+            chunk = xlsx.compress("".join(rows["xml"].to_pylist()))
+            yield pa.RecordBatch.from_pylist([{"book": book, "rows": len(rows), "lengths": lengths, **chunk}])
 
 
-def _write_books(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_books(
+    folder: str, columns: list[str], sheet_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for book, parts in consecutive_groups(batches, "book"):
+        chunks = chain.from_iterable(part.to_pylist() for part in parts)
         with create_file(f"{folder}/{book}.xlsx") as stream:
-            xlsx.write_workbook(stream, chain.from_iterable(part.to_pylist() for part in parts))
-        yield pa.record_batch({"book": [book]})
+            written = xlsx.write_workbook(stream, columns, chunks, sheet_rows)
+        yield pa.record_batch({"rows": [written]})
 
 
 def _list_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,8 +115,8 @@ def _list_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"path": [path] * len(sheets), "sheet": sheets})
 
 
-def _read_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for sheet in chain.from_iterable(batch.to_pylist() for batch in batches):
         with open_file(sheet["path"]) as stream, ZipFile(stream) as archive, archive.open(sheet["sheet"]) as xml:
-            for rows in _chunks(islice(xlsx.read_sheet(xml), 1, None)):
-                yield pa.record_batch({"path": [sheet["path"]] * len(rows), "cells": rows})
+            for number, block in enumerate(xlsx.blocks_of_rows(xml)):
+                yield pa.record_batch({"path": [sheet["path"]], "block": [number], "xml": [block]})

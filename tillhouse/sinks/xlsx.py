@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
-from xml.etree.ElementTree import iterparse
+from xml.sax.saxutils import escape
 from zipfile import ZIP_DEFLATED, ZipFile, ZipInfo
 
+# The format's limits: rows in a sheet, the header included, and the width of a column in characters.
+SHEET_ROWS, _WIDEST_COLUMN = 1_048_576, 255
+
 SHEET_FOLDER = "xl/worksheets/"
-CELL_STYLE, HEADER_STYLE = 1, 2
+ROW_START, ROW_END = "<row>", "</row>"
+CELL_START, _HEADER_START = (f'<c s="{style}" t="inlineStr"><is><t xml:space="preserve">' for style in (1, 2))
+CELL_END, EMPTY_CELL = "</t></is></c>", '<c s="1"/>'
 
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -32,39 +36,64 @@ _STYLES = (
 )
 
 
-def pack_sheet(widths: Iterable[int], row_chunks: Iterable[str]) -> dict[str, bytes | int]:
-    """Compress one sheet from its rows' XML: the ``data``, and the ``checksum`` and ``size`` that a zip entry needs."""
-    columns = "".join(f'<col min="{n}" max="{n}" width="{w}" customWidth="1"/>' for n, w in enumerate(widths, 1))
-    opening = f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><cols>{columns}</cols><sheetData>'
-    compressor, data, checksum, size = zlib.compressobj(3, wbits=-zlib.MAX_WBITS), bytearray(), 0, 0
-    for chunks in ([opening], row_chunks, ["</sheetData></worksheet>"]):
-        for chunk in map(str.encode, chunks):
-            data += compressor.compress(chunk)
-            checksum, size = zlib.crc32(chunk, checksum), size + len(chunk)
-    return {"data": bytes(data + compressor.flush()), "checksum": checksum, "size": size}
+def compress(xml: str, *, last: bool = False) -> dict:
+    """A chunk of a sheet. Chunks that were compressed apart form one valid stream when put end to end."""
+    text, compressor = xml.encode(), zlib.compressobj(3, wbits=-zlib.MAX_WBITS)
+    data = compressor.compress(text) + compressor.flush(zlib.Z_FINISH if last else zlib.Z_SYNC_FLUSH)
+    return {"data": data, "checksum": zlib.crc32(text), "size": len(text)}
 
 
-def write_workbook(stream: BinaryIO, packed_sheets: Iterable[dict]) -> None:
-    """Put sheets from :func:`pack_sheet` into one file, one at a time and without compressing them again."""
+def write_workbook(stream: BinaryIO, columns: list[str], chunks: Iterable[dict], sheet_rows: int) -> int:
+    """Write chunks, which also carry their number of ``rows`` and longest ``lengths``. Returns the number of rows."""
+    written = 0
     with ZipFile(stream, "w", ZIP_DEFLATED) as archive:
-        for number, sheet in enumerate(packed_sheets, 1):
-            entry = ZipInfo(f"{SHEET_FOLDER}sheet{number}.xml")
-            entry.compress_type, entry.compress_size = ZIP_DEFLATED, len(sheet["data"])
-            entry.CRC, entry.file_size, entry.header_offset = sheet["checksum"], sheet["size"], archive.fp.tell()
-            archive.fp.write(entry.FileHeader() + sheet["data"])
-            archive.filelist.append(entry)
-            archive.start_dir = archive.fp.tell()
+        for number, body in enumerate(_sheets(chunks, sheet_rows - 1), 1):
+            closing = compress("</sheetData></worksheet>", last=True)
+            _add_compressed(archive, f"{SHEET_FOLDER}sheet{number}.xml", [_opening(columns, body), *body, closing])
+            written += sum(chunk["rows"] for chunk in body)
         for name, text in _fixed_parts(range(1, len(archive.filelist) + 1)).items():
             archive.writestr(name, _DECLARATION + text)
+    return written
+
+
+def blocks_of_rows(sheet: BinaryIO) -> Iterator[str]:
+    """A sheet's XML in pieces of about a megabyte that end where a row ends."""
+    rest = b""
+    while more := sheet.read(2**20):
+        rows, row_end, rest = (rest + more).rpartition(ROW_END.encode())
+        yield (rows + row_end).decode()
+
+
+def _sheets(chunks: Iterable[dict], most_rows: int) -> Iterator[list[dict]]:
+    sheet, rows = [], 0
+    for chunk in chunks:
+        if rows + chunk["rows"] > most_rows:
+            yield sheet
+            sheet, rows = [], 0
+        sheet.append(chunk)
+        rows += chunk["rows"]
+    yield sheet
+
+
+def _opening(columns: list[str], body: list[dict]) -> dict:
+    longest = map(max, map(len, columns), *(chunk["lengths"] for chunk in body))
+    widths = (min(length + 2, _WIDEST_COLUMN) for length in longest)
+    layout = "".join(f'<col min="{n}" max="{n}" width="{w}" customWidth="1"/>' for n, w in enumerate(widths, 1))
+    header = ROW_START + "".join(_HEADER_START + escape(name) + CELL_END for name in columns) + ROW_END
+    return compress(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><cols>{layout}</cols><sheetData>{header}')
 
 
-def read_sheet(sheet: BinaryIO) -> Iterator[list[str]]:
-    """The text of each row's cells, the header first."""
-    for _, element in iterparse(sheet):
-        if element.tag == f"{{{_MAIN}}}row":
-            texts = ("".join(cell.itertext()) for cell in element)
-            yield [re.sub("_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), text) for text in texts]
-            element.clear()
+def _add_compressed(archive: ZipFile, name: str, chunks: list[dict]) -> None:
+    entry, data = ZipInfo(name), b"".join(chunk["data"] for chunk in chunks)
+    entry.compress_type, entry.compress_size, entry.header_offset = ZIP_DEFLATED, len(data), archive.fp.tell()
+    entry.CRC, entry.file_size = 0, sum(chunk["size"] for chunk in chunks)
+    for chunk in chunks:
+        # CRC-32 is linear, so a chunk's length and own checksum are enough to extend the checksum before it.
+        zeros = bytes(chunk["size"])
+        entry.CRC = zlib.crc32(zeros, entry.CRC) ^ zlib.crc32(zeros) ^ chunk["checksum"]
+    archive.fp.write(entry.FileHeader() + data)
+    archive.filelist.append(entry)
+    archive.start_dir = archive.fp.tell()
 
 
 def _fixed_parts(numbers: range) -> dict[str, str]:

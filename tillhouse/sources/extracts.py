@@ -34,6 +34,11 @@ def lines_of_entities(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -
     return lines.withColumn("entity", F.regexp_extract(name, f"^({prefixes})", 1)).where(F.col("entity") != "")
 
 
+def store_by_entity(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """:func:`lines_of_entities`, stored so that each entity's reader scans only its own lines."""
+    return materialize(lines_of_entities(lines, entities), "lines", partition_by=["entity"])
+
+
 def judge_files(lines: DataFrame) -> DataFrame:
     """One verdict per file of :func:`lines_of_entities`: ``status``, ``reason``, ``data_rows`` and its header.
 

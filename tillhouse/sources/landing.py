@@ -18,11 +18,10 @@ from tillhouse.functions.columns import WHOLE, default_if_null
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sharding import gather, shard_counts
 from tillhouse.schemas import ENTITIES, Entity
-from tillhouse.sources.extracts import FILE, lines_of_entities
+from tillhouse.sources.extracts import FILE, store_by_entity
 from tillhouse.sources.tables import NO_FILE_AGE_LIMIT
 from tillhouse.storage.files import Folder
 from tillhouse.storage.task_files import consecutive_groups, create_file, file_exists
-from tillhouse.storage.workspace import materialize
 
 _DELIVERY, _SEGMENT = "/delivery=", ".segment-"
 _UNNAMED_FOLDER = "%/"
@@ -61,7 +60,7 @@ def order_lines(raw_lines: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
     block = F.col("segment").cast(WHOLE) * 10**15 + F.col("block_start")
     line_no = block * 2**33 + F.monotonically_increasing_id() % 2**33
     lines = raw_lines.select("file_path", "delivery", line_no.alias("line_no"), "line_text")
-    return materialize(lines_of_entities(lines, entities), "lines", partition_by=["entity"])
+    return store_by_entity(lines, entities)
 
 
 class LandedFile(NamedTuple):

@@ -74,6 +74,9 @@ class Table:
             return version == NOTHING
         return any(piece.version > version for piece in self._pieces)
 
+    def partitions_written_after(self, version: int) -> set[str]:
+        return {piece.partition for piece in self._pieces if piece.version > version}
+
     def read(self, partitions: Collection[str] | None = None, after: int = NOTHING) -> DataFrame:
         """The current rows, or only those in some partitions or written after some version."""
         if self._opening is not None and after == NOTHING:
@@ -83,8 +86,10 @@ class Table:
             for piece in self._pieces
             if piece.version > after and (partitions is None or piece.partition in partitions)
         ]
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return rows if folders else rows.limit(0)
+        if not folders:
+            # The limit tells the optimizer that there are no rows, so that it drops joins against them.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def ensure(self) -> None:
         """Create the table if it is absent."""

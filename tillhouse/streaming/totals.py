@@ -89,9 +89,11 @@ def stream_billing_costs(lake: Lake, headers: DataFrame, lines: DataFrame) -> Da
     costs = lake.table("billing_costs", costs_of(parts.read()).schema, F.col("week_start"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(parts, batch, batch_id, lambda stored, arrived: stored.unionByName(arrived))
-        revised_weeks = parts.read(after=costs.mark("parts"))
-        costs.rewrite(lambda _: costs_of(revised_weeks), revised_weeks, {"parts": parts.version})
+        if parts.mark("batch") < batch_id:
+            parts.append(batch, {"batch": batch_id})
+        taken = costs.mark("parts")
+        revised = costs_of(parts.read(parts.partitions_written_after(taken)))
+        costs.rewrite(lambda _: revised, parts.read(after=taken), {"parts": parts.version})
 
     drain(lake, "billing_costs", arriving, apply)
     return costs.read()
