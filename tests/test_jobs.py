@@ -105,6 +105,20 @@ def test_rows_staged_between_a_stop_and_the_restart_are_merged_once(spark, lake)
     assert bag(lake.history(HEADERS).read(), "bktxt") == bag([("first",), ("second",)])
 
 
+def test_rows_staged_while_a_load_runs_are_not_emptied_with_it(spark, lake):
+    lake.staging(HEADERS).append(frame(spark, "movement_headers", [{"bktxt": "merged", "delivery": 1}]))
+    loads.merge_staging(lake, HEADERS)
+    lake.staging(HEADERS).append(frame(spark, "movement_headers", [{"bktxt": "waiting", "delivery": 2}]))
+    loads.empty_staging(lake, HEADERS)
+    assert bag(lake.staging(HEADERS).read(), "bktxt") == bag([("waiting",)])
+
+
+def test_creating_staging_after_its_opening_rows_were_merged_does_not_offer_them_again(started):
+    loads.merge_staging(started, HEADERS)
+    started.staging(HEADERS).ensure()
+    assert loads.pending_rows(started.staging(HEADERS), started.history(HEADERS)) is None
+
+
 def test_a_batch_that_is_staged_again_leaves_the_replay_safe_history_unchanged(started, sample_dir):
     batch = started.staging(LINES).read()
     loads.merge_movements(started, REPLAY_SAFE_MOVEMENTS)

@@ -50,7 +50,12 @@ def drain_staging(lake: Lake, entity: Entity) -> None:
         merge_movements(lake)
     else:
         merge_staging(lake, entity)
-    lake.staging(entity).clear()
+    empty_staging(lake, entity)
+
+
+def empty_staging(lake: Lake, entity: Entity, *other_consumers: Table) -> None:
+    """Drop the staged rows that history and any other consumers have all taken. Rows staged since then stay."""
+    lake.staging(entity).clear(up_to=min(table.mark(STAGING) for table in (lake.history(entity), *other_consumers)))
 
 
 def all_movement_headers(lake: Lake) -> DataFrame:
@@ -74,7 +79,7 @@ def load_deliveries(lake: Lake, entity: Entity, *, keep_ledger: bool = False) ->
             _record(merge_ledger(lake, entity), history.version + 1, rule.trace(replaced, batches, "delivery"))
         merge = partial(rule.merge_in_sequence, batches=batches, sequence="delivery")
         history.rewrite(merge, replaced, {STAGING: staging.version})
-    staging.clear()
+    empty_staging(lake, entity)
 
 
 def merge_ledger(lake: Lake, entity: Entity) -> Table:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse.jobs.balances import restate_balances, roll_balances_forward
-from tillhouse.jobs.loads import drain_staging, merge_movements
+from tillhouse.jobs.loads import drain_staging, empty_staging, merge_movements
 from tillhouse.jobs.reports import publish_report, stock_on_hand, weekly_sales
 from tillhouse.jobs.run_log import Run
 from tillhouse.schemas import BILLING_HEADERS, BILLING_LINES, MOVEMENT_HEADERS, MOVEMENT_LINES
@@ -24,7 +24,7 @@ def nightly_stock(lake: Lake, tables: SourceTables, as_of: date) -> DataFrame:
     run.step(10, "load movement headers", lambda: drain_staging(lake, MOVEMENT_HEADERS))
     run.step(20, "load movement lines", lambda: merge_movements(lake))
     run.step(30, "restate balances", lambda: restate_balances(lake, as_of))
-    run.step(40, "empty line staging", lambda: lake.staging(MOVEMENT_LINES).clear())
+    run.step(40, "empty line staging", lambda: empty_staging(lake, MOVEMENT_LINES, lake.balances()))
     run.step(50, "roll balances forward", lambda: roll_balances_forward(lake, as_of))
     return run.step(60, "report", lambda: publish_report(lake, "stock_on_hand", stock_on_hand(lake, tables, as_of)))
 

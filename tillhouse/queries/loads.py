@@ -42,7 +42,7 @@ def load_movements_replay_safe(spark: SparkSession, data_dir: str, lake_dir: str
     """As :func:`load_movements`, but a replay adds nothing and a reused document number spares last year's lines."""
     lake = _lake(spark, data_dir, lake_dir)
     loads.merge_movements(lake, REPLAY_SAFE_MOVEMENTS)
-    lake.staging(MOVEMENT_LINES).clear()
+    loads.empty_staging(lake, MOVEMENT_LINES)
     return lake.history(MOVEMENT_LINES).read().drop("delivery")
 
 

@@ -94,7 +94,7 @@ class Table:
     def ensure(self) -> None:
         """Create the table if it is absent."""
         if self._opening is not None:
-            self.overwrite(self._opening)
+            self._commit(self._write(self._opening, 0), None)
         elif self.version == 0:
             self._commit([], None)
 
@@ -124,10 +124,12 @@ class Table:
         untouched = [piece for piece in self._pieces if piece.partition not in touched]
         self._commit(untouched + self._write(change(self.read(touched)), self.version + 1), marks)
 
-    def clear(self) -> None:
-        """Empty the table, keeping its marks."""
-        if self.written_after(NOTHING):
-            self._commit([], None)
+    def clear(self, up_to: int | None = None) -> None:
+        """Drop all rows, or those written up to some version. The marks stay."""
+        up_to = self.version if up_to is None else up_to
+        kept = [piece for piece in self._pieces if piece.version > up_to]
+        if kept != self._pieces or (self._opening is not None and up_to != NOTHING):
+            self._commit(kept, None)
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version no longer needs, for a retention policy to remove."""
