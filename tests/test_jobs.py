@@ -217,6 +217,20 @@ def test_a_configured_job_takes_files_to_balances_and_copies_between_databases(
     assert bag(read_remote_table(spark, remote, "b")) == bag([(102,), (202,)])
 
 
+def test_a_report_reads_a_remote_table_in_place_of_its_source_table(lake, tables, embedded_database):
+    remote = embedded_database(
+        "CREATE TABLE shops (store_code VARCHAR(9), shop_no VARCHAR(9), active INT)",
+        "INSERT INTO shops VALUES ('3101', 'REMOTE', 1)",
+    )
+    configuration = configured(
+        [{"type": "statement", "sql": "SELECT DISTINCT location_code FROM weekly_footfall", "into": "seen"}],
+        connections={"tills": {"url": remote.url}},
+        remote_tables={"stores": {"connection": "tills", "query": "SELECT * FROM shops"}},
+    )
+    run_job(lake, tables, configuration, 1, DEFAULT_AS_OF)
+    assert bag(lake.table("results/seen").read()) == bag([("REMOTE",)])
+
+
 def test_a_job_needs_steps_with_distinct_numbers():
     with pytest.raises(LookupError):
         configured([{"type": "roll"}]).steps_of(2)

@@ -18,7 +18,7 @@ from tillhouse.jobs.reports import REPORTS
 from tillhouse.jobs.run_log import Run, step_outcomes
 from tillhouse.operators.statements import Statement, tables_named_in
 from tillhouse.plans.balances import Restatement
-from tillhouse.schemas import ENTITIES, ENTITY_BY_NAME
+from tillhouse.schemas import ENTITIES, ENTITY_BY_NAME, MOVEMENT_LINES
 from tillhouse.sinks.delimited import TAB, export_delimited, export_named, export_per_binding
 from tillhouse.sinks.workbooks import export_workbooks
 from tillhouse.sources import database
@@ -55,10 +55,23 @@ class Configuration:
             raise ValueError(f"Job {job} uses a step number twice")
         return steps
 
+    def connection(self, name: str) -> database.Connection:
+        return database.Connection(**self.connections[name])
+
+    def add_remote_tables(self, tables: SourceTables) -> SourceTables:
+        """A remote table with the name of a source table takes its place, in the reports too."""
+
+        def read(connection: str, query: str, split_by: str | None = None) -> DataFrame:
+            return database.read_query(tables.spark, self.connection(connection), query, split_by)
+
+        remote = {name: partial(read, **settings) for name, settings in self.remote_tables.items()}
+        return SourceTables(tables.spark, tables.folder, tables.elsewhere | remote)
+
 
 def run_job(lake: Lake, tables: SourceTables, configuration: Configuration, job: int, as_of: date) -> DataFrame:
     """Run a job's steps in ascending order and return their outcomes. A failed step does not stop later ones."""
-    actions, run = _Actions(lake, tables, configuration, as_of), Run(lake, str(job))
+    actions = _Actions(lake, configuration.add_remote_tables(tables), configuration, as_of)
+    run = Run(lake, str(job))
     for step in configuration.steps_of(job):
         # The run has recorded the failure and left an alert by the time it raises it.
         with suppress(Exception):
@@ -93,7 +106,7 @@ class _Actions:
 
     def clean(self) -> int:
         loads.clean_staged_movements(self.lake)
-        return self._readers()["mseg_staging"]().count()
+        return self.lake.staging(MOVEMENT_LINES).read().count()
 
     def restate(self, **rules: bool) -> int:
         balances.restate_balances(self.lake, self.as_of, Restatement(**rules))
@@ -132,10 +145,10 @@ class _Actions:
 
     def copy(self, sql: str, connection: str, table: str, columns: int) -> int:
         rows, bindings = self._evaluate(sql)
-        return database.copy_query(_without(rows, bindings), self._connection(connection), table, columns)
+        return database.copy_query(_without(rows, bindings), self.configuration.connection(connection), table, columns)
 
     def call(self, connection: str, sql: str) -> int:
-        return database.execute(self.lake.spark, self._connection(connection), sql)
+        return database.execute(self.lake.spark, self.configuration.connection(connection), sql)
 
     def attach(self, landing: str, glob: str) -> int:
         return self.lake.save("attachments", scan_attachments(self.lake.spark, landing, glob)).count()
@@ -159,16 +172,8 @@ class _Actions:
             readers[f"{entity.name}_staging"] = lambda e=entity: lake.staging(e).read()
         for name in Folder(lake.spark, lake.root).names("results"):
             readers[name] = lambda n=name: lake.table(f"results/{n}").read()
-        for name, settings in self.configuration.remote_tables.items():
-            readers[name] = partial(self._read_remote, **settings)
         return readers
 
-    def _read_remote(self, connection: str, query: str, split_by: str | None = None) -> DataFrame:
-        return database.read_query(self.lake.spark, self._connection(connection), query, split_by)
-
-    def _connection(self, name: str) -> database.Connection:
-        return database.Connection(**self.configuration.connections[name])
-
 
 def _without(rows: DataFrame, bindings: DataFrame | None) -> DataFrame:
     """A statement's own columns."""

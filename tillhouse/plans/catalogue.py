@@ -55,12 +55,16 @@ def with_style(rows: DataFrame, item_master: DataFrame) -> DataFrame:
     return lookup(rows, filter_present(current_styles(item_master), "style_code").select(*ITEM, "style_code"), ITEM)
 
 
-def store_articles(
-    prices: DataFrame, item_master: DataFrame, stores: DataFrame, business_area: str = BUSINESS_AREA
+def carried_prices(prices: DataFrame, item_master: DataFrame) -> DataFrame:
+    """The prices in force whose warehouse carries the item."""
+    return prices.join(locations(item_master), STOCKED_ITEM, "left_semi")
+
+
+def as_store_articles(
+    rows: DataFrame, item_master: DataFrame, stores: DataFrame, business_area: str = BUSINESS_AREA
 ) -> DataFrame:
-    """The price rows whose warehouse carries the product, described, once per store as ``location``."""
-    carried = prices.join(locations(item_master), STOCKED_ITEM, "left_semi")
-    described = lookup(carried, current_products(item_master, business_area), ITEM)
+    """The rows whose item is a reported product, described, once per store of their warehouse as ``location``."""
+    described = lookup(rows, current_products(item_master, business_area), ITEM)
     in_stores = join_store_contains(described, stores).withColumn("location", clean_code("store_name"))
     return in_stores.drop("store_code", "store_name")
 
@@ -69,5 +73,6 @@ def store_catalogue(
     item_master: DataFrame, price_list: DataFrame, stores: DataFrame, cutoff: date, business_area: str = BUSINESS_AREA
 ) -> DataFrame:
     """The articles of each active store with the prices in force at ``cutoff``."""
-    articles = store_articles(price_as_of(price_list, cutoff), item_master, stores, business_area)
+    carried = carried_prices(price_as_of(price_list, cutoff), item_master)
+    articles = as_store_articles(carried, item_master, stores, business_area)
     return articles.select(*STOCKED_ITEM, "location", *ARTICLE, *PRICE)

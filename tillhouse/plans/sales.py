@@ -17,9 +17,9 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.projections import project_layout
 from tillhouse.periods import Period
 from tillhouse.plans.billing import billing_costs, join_normalised_keys
-from tillhouse.plans.catalogue import ARTICLE, BUSINESS_AREA, store_articles, store_catalogue
+from tillhouse.plans.catalogue import ARTICLE, BUSINESS_AREA, as_store_articles, carried_prices
 from tillhouse.plans.discounts import Allocation, allocate_discounts
-from tillhouse.plans.prices import PRICE, STOCKED_ITEM, prices_at
+from tillhouse.plans.prices import PRICE, STOCKED_ITEM, price_as_of, prices_at
 from tillhouse.plans.till import less_returns, traded_lines
 
 _REPORTED = "decimal(36,0)"
@@ -49,8 +49,9 @@ def sales_report(inputs: SalesInputs, as_of: date, settings: SalesSettings = Sal
     """Last week's report, priced as of its Sunday. Lines without a product, location, price or store are left out."""
     week = Period.last_week(as_of)
     sold = _sold(filter_date_key(inputs.pos_lines, "create_date", week), settings)
-    articles = store_catalogue(inputs.item_master, inputs.price_list, inputs.stores, week.last, settings.business_area)
-    return _report(lookup(sold, articles, STOCKED_ITEM), inputs, week, settings).drop("week_start")
+    prices = carried_prices(price_as_of(inputs.price_list, week.last), inputs.item_master)
+    priced = lookup(sold, prices.select(*STOCKED_ITEM, *PRICE), STOCKED_ITEM)
+    return _report(priced, inputs, week, settings).drop("week_start")
 
 
 def sales_report_backfill(inputs: SalesInputs, as_of: date, settings: SalesSettings = SalesSettings()) -> DataFrame:
@@ -59,10 +60,10 @@ def sales_report_backfill(inputs: SalesInputs, as_of: date, settings: SalesSetti
     lines = filter_date_key(inputs.pos_lines, "create_date", weeks)
     sunday = to_date_key(week_end("day")).alias("sunday")
     prices = prices_at(traded_lines(lines).select(*STOCKED_ITEM, sunday), inputs.price_list, "sunday")
-    priced = prices.where(F.isnotnull("valid_from")).select(*STOCKED_ITEM, "sunday", *PRICE)
-    articles = store_articles(priced, inputs.item_master, inputs.stores, settings.business_area)
-    matched = lookup(_sold(lines, settings).select("*", sunday), articles, [*STOCKED_ITEM, "sunday"])
-    return _report(matched, inputs, weeks, settings)
+    prices = carried_prices(prices.where(F.isnotnull("valid_from")), inputs.item_master)
+    key = [*STOCKED_ITEM, "sunday"]
+    priced = lookup(_sold(lines, settings).select("*", sunday), prices.select(*key, *PRICE), key)
+    return _report(priced, inputs, weeks, settings)
 
 
 def _sold(pos_lines: DataFrame, settings: SalesSettings) -> DataFrame:
@@ -70,8 +71,10 @@ def _sold(pos_lines: DataFrame, settings: SalesSettings) -> DataFrame:
     return allocated.withColumn("day", parse_date_key("create_date"))
 
 
-def _report(sold_articles: DataFrame, inputs: SalesInputs, weeks: Period, settings: SalesSettings) -> DataFrame:
-    costs = billing_costs(inputs.billing_headers, inputs.billing_lines, weeks)
+def _report(priced: DataFrame, inputs: SalesInputs, weeks: Period, settings: SalesSettings) -> DataFrame:
+    """Descriptions are joined last, so only what was sold is described and the earlier shuffles stay narrow."""
+    costed = join_normalised_keys(priced, billing_costs(inputs.billing_headers, inputs.billing_lines, weeks))
+    articles = as_store_articles(costed, inputs.item_master, inputs.stores, settings.business_area)
     layout = {
         "week_start": "week_start",
         "country": F.lit(settings.country),
@@ -85,4 +88,4 @@ def _report(sold_articles: DataFrame, inputs: SalesInputs, weeks: Period, settin
         "tran_no": "invoice_number",
         "staff_code": F.lit(""),
     }
-    return project_layout(join_normalised_keys(sold_articles, costs), layout).distinct()
+    return project_layout(articles, layout).distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +14,17 @@ NO_FILE_AGE_LIMIT = {"maxFileAge": "36500d"}
 
 
 class SourceTables:
-    """The tables in ``folder``, read with their declared schemas: ``SourceTables(spark, folder).pos_lines``."""
+    """The tables in ``folder``, read with their declared schemas: ``SourceTables(spark, folder).pos_lines``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``elsewhere`` has readers for further tables, or for those that live somewhere else, such as in a database.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, elsewhere: Mapping[str, Callable[[], DataFrame]] | None = None
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.elsewhere = dict(elsewhere or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SOURCE_SCHEMAS:
@@ -26,11 +32,13 @@ class SourceTables:
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
+        if name in self.elsewhere:
+            return self.elsewhere[name]()
         return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def readers(self) -> dict[str, Callable[[], DataFrame]]:
         """A way to read each table by name, without touching any yet."""
-        return {name: partial(self.read, name) for name in SOURCE_SCHEMAS}
+        return {name: partial(self.read, name) for name in (*SOURCE_SCHEMAS, *self.elsewhere)}
 
     def stream(self, name: str, bytes_per_batch: int | None = 256 * 2**30) -> DataFrame:
         """The table as a stream, in which files added later arrive later. Without a limit, a batch takes all files."""
