@@ -143,6 +143,7 @@ def test_only_the_normal_price_loses_its_tax(spark):
 
 def test_unit_cost_is_exact_at_the_half(spark):
     cases = [(1300, 12, 108), (5, 2, 3), (-5, 2, -3), (5, -2, -3), (4_999_996, 10**7, 0), (7, 0, None), (0, 3, 0)]
+    cases.append((int(LONGEST), 700, (int(LONGEST) + 350) // 700))
     rows = table_of(spark, "value decimal(38,0), pieces decimal(38,0)", [case[:2] for case in cases])
     assert bag(rows.withColumn("cost", money.unit_cost("value", "pieces"))) == bag(cases)
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, as_column
+from tillhouse.functions.columns import WHOLE, ColumnOrName, as_column
 
 # Till amounts and list prices include 10% tax; campaign N is the normal price.
 VAT_FACTOR = Decimal("1.1")
@@ -15,6 +15,7 @@ NORMAL_CAMPAIGN = "N"
 
 
 def price_ex_vat(price: ColumnOrName, scale: int, vat: Decimal = VAT_FACTOR) -> Column:
+    """The price before tax, to ``scale`` places."""
     return (as_column(price) / F.lit(vat)).cast(f"decimal(36,{scale})")
 
 
@@ -25,13 +26,18 @@ def gross_price(price: ColumnOrName, campaign: ColumnOrName, scale: int, vat: De
 
 
 def unit_cost(value: ColumnOrName, quantity: ColumnOrName) -> Column:
-    """Value per piece as a whole number, null without pieces.
+    """A whole value over a whole number of pieces, as a whole number; null without pieces.
 
     The remainder decides the rounding, because wide decimals divide to six places and rounding those again would
     turn 0.4999996 into 1.
     """
-    value, quantity = as_column(value), as_column(quantity)
+    value, quantity = as_column(value).cast(WHOLE), as_column(quantity).cast(WHOLE)
     remainder = F.try_mod(value, quantity)
     away_from_zero = (F.signum(value) * F.signum(quantity)).cast("int")
     rounding = F.when(F.abs(remainder) >= F.abs(quantity) - F.abs(remainder), away_from_zero).otherwise(0)
-    return (F.try_divide(value - remainder, quantity) + rounding).cast("decimal(36,0)")
+    divisible = value - remainder
+    # Those six places leave room for 32 digits. A longer quotient is taken in millions, and loses its point.
+    millions = F.try_divide(divisible, F.try_multiply(quantity, F.lit(10**6)))
+    long_quotient = F.replace(millions.cast("string"), F.lit("."))
+    quotient = F.coalesce(F.try_divide(divisible, quantity).cast(WHOLE), long_quotient.cast(WHOLE))
+    return (quotient + rounding).cast("decimal(36,0)")

@@ -30,7 +30,10 @@ def restate_balances(lake: Lake, as_of: date, rules: Restatement = Restatement()
 
 
 def roll_balances_forward(lake: Lake, as_of: date, *, signed_opening: bool = False) -> None:
-    """Close last month. Rows with unreadable numbers are listed in ``exceptions/roll_forward``."""
+    """Close last month. Rows with unreadable numbers are listed in ``exceptions/roll_forward``.
+
+    If neither table has changed since that month was closed, nothing is done and the list stays as it is.
+    """
     history, balances = lake.history(MOVEMENT_LINES), lake.balances()
     inputs = {"closed_month": date_key(Period.last_month(as_of).last), "closed_history": history.version}
     unchanged = balances.mark("closed_version") == balances.version

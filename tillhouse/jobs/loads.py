@@ -59,6 +59,7 @@ def empty_staging(lake: Lake, entity: Entity, *other_consumers: Table) -> None:
 
 
 def all_movement_headers(lake: Lake) -> DataFrame:
+    """History and staged headers together, so that lines can be dated whether or not headers were loaded first."""
     return stack(lake.history(MOVEMENT_HEADERS).read(), lake.staging(MOVEMENT_HEADERS).read())
 
 

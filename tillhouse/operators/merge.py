@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, default_if_null
+from tillhouse.functions.columns import ColumnOrName, as_column, default_if_null
 from tillhouse.functions.dates import parse_dotted_date
 from tillhouse.operators.joins import join_anti, lookup, stack
 from tillhouse.operators.projections import project_layout
@@ -146,8 +146,8 @@ def update_from(
 
     ``source`` must hold at most one row per key; the number of rows then stays the same.
     """
-    values = project_layout(source, {**dict(zip(keys, keys)), **assignments})
-    matched = lookup(target, values.select(*keys, F.struct(*assignments).alias("_new")), keys, "left")
+    values = F.struct(*(as_column(value).alias(name) for name, value in assignments.items()))
+    matched = lookup(target, source.select(*keys, values.alias("_new")), keys, "left")
     new = F.col("_new")
     updates = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in assignments}
     return matched.withColumns(updates).drop("_new")
@@ -172,5 +172,5 @@ def upsert(
     """
     matched = lookup(target, source.withColumn("_matched", F.lit(True)), keys, "left")
     updates = {name: F.when(F.col("_matched"), value).otherwise(F.col(name)) for name, value in on_match.items()}
-    inserted = project_layout(join_anti(source, target, keys), {**dict(zip(keys, keys)), **on_insert})
+    inserted = project_layout(join_anti(source, target, keys), {key: key for key in keys} | dict(on_insert))
     return stack(matched.withColumns(updates).select(*target.columns), inserted)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import escape_markup
 
+# The heading of every digest.
 HEADING = "Detail Notification"
 
 

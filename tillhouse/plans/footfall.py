@@ -11,11 +11,11 @@ from tillhouse.functions.columns import ratio, total
 from tillhouse.functions.dates import format_date, parse_date_key
 from tillhouse.operators.filters import filter_date_range, filter_present
 from tillhouse.operators.joins import stack
-from tillhouse.operators.projections import project_layout
 from tillhouse.periods import Period
 from tillhouse.plans.stores import at_active_stores, join_store_contains
 from tillhouse.plans.till import complete_lines, invoice_totals, sales_only
 
+# Readings before this hour are not counted as visitors.
 OPENING_HOUR = 8
 
 
@@ -40,9 +40,12 @@ def footfall_report(
 ) -> DataFrame:
     """Visitors per store and day during last week's trading hours."""
     readings = filter_trading_hours(filter_date_range(footfall, "traffic_date", Period.last_week(as_of)), opening_hour)
-    per_store = join_store_contains(daily_totals(readings), stores).groupBy("day", "store_name")
-    layout = {"country": F.lit(country), "date": format_date("day"), "location_code": "store_name"}
-    return project_layout(per_store.agg(F.sum("visitors").alias("incoming")), {**layout, "incoming": "incoming"})
+    return (
+        join_store_contains(daily_totals(readings), stores)
+        .groupBy(format_date("day").alias("date"), F.col("store_name").alias("location_code"))
+        .agg(F.sum("visitors").alias("incoming"))
+        .select(F.lit(country).alias("country"), "*")
+    )
 
 
 def hourly_visitors(footfall: DataFrame, stores: DataFrame) -> DataFrame:

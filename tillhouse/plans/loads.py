@@ -12,6 +12,7 @@ from tillhouse.schemas import Entity
 from tillhouse.sources.extracts import accepted_rows
 from tillhouse.storage.workspace import materialize
 
+# The business key, or the date field, by which each entity is replaced.
 LOAD_RULES: dict[Entity, Replacement] = {
     schemas.MATERIALS: ByDateRange("ersda"),
     schemas.MOVEMENT_HEADERS: ByKey(("mblnr", "mjahr", "budat", "bldat")),

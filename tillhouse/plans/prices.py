@@ -39,6 +39,7 @@ def price_versions(price_list: DataFrame, cutoff: date | None = None) -> DataFra
 
 
 def winning_prices(versions: DataFrame) -> DataFrame:
+    """The best of the given versions per company, item and warehouse."""
     return best_by_priority(versions, STOCKED_ITEM, price_priority())
 
 

@@ -39,6 +39,8 @@ class SalesInputs:
 
 @dataclass(frozen=True)
 class SalesSettings:
+    """What differs between countries and brands. The defaults give the established report."""
+
     country: str = "Vietnam"
     vat: Decimal = VAT_FACTOR
     business_area: str = BUSINESS_AREA

@@ -101,10 +101,9 @@ def match_returns_to_sales(pos_lines: DataFrame, within_days: int = 30) -> DataF
     matches = best_as_of(asked, sales, STOCKED_ITEM, "return_date", "sale_date", newest_first)
     matches = matches.withColumn("days_between", F.datediff("return_date", "sale_date"))
     recent = matches.where(F.col("days_between") <= within_days)
-    return lookup(returns, recent, [*STOCKED_ITEM, "return_date"], "left").select(
-        *("company", "warehouse", "return_date", "return_number", "item_number", "quantity"),
-        *("sale_date", "sale_number", "days_between"),
-    )
+    returned_item = ["company", "warehouse", "return_date", "return_number", "item_number"]
+    matched = lookup(returns, recent, [*STOCKED_ITEM, "return_date"], "left")
+    return matched.select(*returned_item, "quantity", "sale_date", "sale_number", "days_between")
 
 
 def basket_pairs(pos_lines: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ class LandedFile(NamedTuple):
 
 
 def landed_file(spark: SparkSession, root: str) -> LandedFile:
-    # These are evaluated for every line, hence plain text functions rather than patterns.
+    """Take a scanned file's path apart. This runs for every line, hence plain text functions and no patterns."""
     uri = F.col("_metadata.file_path")
     above = F.substring_index(uri, _DELIVERY, Folder(spark, root).path.count(_DELIVERY) + 1)
     below = F.substr(uri, F.length(above) + len(_DELIVERY) + 1)

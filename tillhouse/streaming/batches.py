@@ -1,18 +1,19 @@
 """Draining a stream into stored tables so that every micro-batch counts exactly once.
 
-The jobs here promise to take corrections however late they come, so none of them can use a watermark, and a state
-store keyed by invoice or document would grow for ever. They keep their state in partitioned tables instead, of which
-a batch rewrites only the part that it touches.
+Corrections count however late they come, so no job can use a watermark, and a state store keyed by invoice or
+document would grow for ever. Such state is kept in partitioned tables instead, of which a batch rewrites only the
+part that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import NOTHING, Table
 
 Fold = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -25,13 +26,21 @@ def drain(
     writer.foreachBatch(apply).trigger(availableNow=True).start().awaitTermination()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Compute a micro-batch once for all its uses in the block."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def fold_rows(table: Table, arrived: DataFrame, fold: Fold, marks: Mapping[str, int] | None = None) -> None:
     """Replace the partitions that ``arrived`` falls in by ``fold(stored, arrived)``."""
-    arrived.persist()
-    try:
+    # An empty table has no partitions to look for, so its first batch, usually the largest, is read just once.
+    with cached(arrived) if table.written_after(NOTHING) and not arrived.is_cached else nullcontext():
         table.rewrite(lambda stored: fold(stored, arrived), arrived, marks)
-    finally:
-        arrived.unpersist()
 
 
 def fold_batch(table: Table, arrived: DataFrame, batch_id: int, fold: Fold) -> None:

@@ -21,9 +21,11 @@ from tillhouse.plans.stock import POSITION
 from tillhouse.plans.till import INVOICE, complete_lines, invoice_totals
 from tillhouse.schemas import MOVEMENT_LINES
 from tillhouse.storage.lake import Lake, month_label
-from tillhouse.streaming.batches import drain, fold_batch, fold_rows
+from tillhouse.streaming.batches import cached, drain, fold_batch, fold_rows
 
-_BUCKETS = 16
+# Tables without a date are divided by hash. With more buckets a small batch rewrites less, but a table must keep the
+# number that it started with.
+BUCKETS = 16
 # Document numbers that differ only in this many last digits share a bucket, so new documents touch few buckets.
 _NEIGHBOUR_DIGITS = 5
 
@@ -58,9 +60,9 @@ def stream_invoice_totals(lake: Lake, pos_lines: DataFrame) -> DataFrame:
     )
 
 
-def stream_effective_prices(lake: Lake, versions: DataFrame) -> DataFrame:
+def stream_effective_prices(lake: Lake, versions: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """The winners among a stream of price versions. A late version displaces the stored one only if it ranks better."""
-    table = lake.table("effective_prices", versions.schema, F.pmod(F.xxhash64("item_number"), F.lit(_BUCKETS)))
+    table = lake.table("effective_prices", versions.schema, F.pmod(F.xxhash64("item_number"), F.lit(buckets)))
 
     def contest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return winning_prices(stored.unionByName(arrived))
@@ -99,7 +101,7 @@ def stream_billing_costs(lake: Lake, headers: DataFrame, lines: DataFrame) -> Da
     return costs.read()
 
 
-def stream_net_movements(lake: Lake, lines: DataFrame) -> DataFrame:
+def stream_net_movements(lake: Lake, lines: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Net movement per item and warehouse, counting only the latest delivery of each document's lines.
 
     One table holds the lines that count. Rewriting it flags each line with the ``change`` it has just undergone, +1
@@ -114,11 +116,12 @@ def stream_net_movements(lake: Lake, lines: DataFrame) -> DataFrame:
         F.lit(1).alias("change"),
     )
     neighbourhood = F.left("mblnr", F.length("mblnr") - _NEIGHBOUR_DIGITS)
-    counted = lake.table("counted_movements", arriving.schema, F.pmod(F.xxhash64(neighbourhood), F.lit(_BUCKETS)))
+    counted = lake.table("counted_movements", arriving.schema, F.pmod(F.xxhash64(neighbourhood), F.lit(buckets)))
     totals = lake.table("net_movements", _add_changes(counted.read()).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(counted, batch, batch_id, _count_latest_deliveries)
+        with cached(batch):
+            fold_batch(counted, batch, batch_id, _count_latest_deliveries)
         if counted.written_after(totals.mark("counted")):
             changes = counted.read(after=totals.mark("counted"))
             totals.overwrite(_add_changes(changes, totals.read()), {"counted": counted.version})
