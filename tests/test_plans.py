@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.support import bag, plan_of
 from tillhouse import schemas
 from tillhouse.jobs.reports import REPORTS
 from tillhouse.operators.joins import lookup
@@ -14,12 +14,14 @@ from tillhouse.sources.tables import SourceTables
 from tillhouse.storage.lake import Lake
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "10000"}
+# Every file also looks a billion times its size, so that a broadcast could only be an unchecked one.
+HUGE_TABLES = {**NO_BROADCAST, "spark.sql.sources.fileCompressionFactor": "1e9"}
 UNSCALABLE = re.compile("Cartesian|NestedLoop|BroadcastExchange|SinglePartition|Python|InArrow|InPandas")
 
 
 @pytest.fixture
 def report(spark, sample_dir, lake, configure):
-    configure(NO_BROADCAST)
+    configure(HUGE_TABLES)
     tables = SourceTables(spark, sample_dir)
     return lambda name: REPORTS[name](Lake(spark, lake.root, tables), tables, DEFAULT_AS_OF)
 
@@ -45,7 +47,7 @@ def test_reports_need_no_broadcast_loop_single_task_or_python(report, name):
     ],
 )
 def test_range_and_containment_conditions_become_equi_joins(spark, sample_dir, configure, query):
-    configure(NO_BROADCAST)
+    configure(HUGE_TABLES)
     assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python", plan_of(query(spark, sample_dir)))
 
 
@@ -97,3 +99,22 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, configure, how)
     result = joined.groupBy("key").agg(F.max(F.hash(*joined.columns)).alias("top")).agg(F.min("top"))
     result.collect()
     assert "skew=true" in plan_of(result)
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_copies_are_salted_over_many_tasks_without_changing_the_result(spark, configure, how, null_safe):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    key = F.expr("CASE id % 5 WHEN 0 THEN 1 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END").alias("key")
+    facts = spark.range(200_000, numPartitions=16).select(key)
+    entries = spark.range(100_000).select(F.nullif("id", F.lit(0)).alias("key"), (F.col("id") % 7).alias("payload"))
+    plain, salted = (lookup(facts, entries, ["key"], how, null_safe=null_safe, salted=on) for on in (False, True))
+
+    def digest(rows):
+        return bag(rows.groupBy(F.hash(*rows.columns) % 50).count())
+
+    def busiest_task(rows):
+        return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+
+    assert salted.columns == plain.columns and digest(salted) == digest(plain)
+    assert busiest_task(plain) > 40_000 and busiest_task(salted) < 0.6 * busiest_task(plain)

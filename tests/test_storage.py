@@ -18,7 +18,7 @@ def test_a_rewrite_leaves_the_files_of_other_partitions_alone(spark, lake):
     monthly(lake).append(table_of(spark, LAYOUT, [("jan", 1), ("feb", 2), ("mar", 3), (None, 4)]))
     january = monthly(lake).read(["jan"]).inputFiles()
     touched = table_of(spark, "month string", [("feb",), ("mar",), (None,)])
-    monthly(lake).rewrite(lambda rows: rows.where("pieces <> 3").replace("feb", "jan"), touched)
+    monthly(lake).rewrite(lambda rows: rows.where("pieces <> 3").replace("feb", "jan"), lambda _: touched)
     assert bag(monthly(lake).read()) == bag([("jan", 1), ("jan", 2), (None, 4)])
     assert set(january) < set(monthly(lake).read(["jan"]).inputFiles())
 

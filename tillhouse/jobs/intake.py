@@ -72,7 +72,7 @@ class Intake:
             taken = F.coalesce(*(F.when(F.col("entity") == entity, table.mark(entity)) for entity in marks))
             due = self._verdicts.where((F.col("status") == FAILED) & (F.col("intake") > taken))
             lines = self._lines.where(F.col("entity").isin(*marks))
-            table.append(lookup(lines, due.select(*FILE, "reason"), FILE), marks)
+            table.append(lookup(lines, due.select(*FILE, "reason"), FILE, salted=True), marks)
 
 
 def load_with_quarantine(lake: Lake, lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> None:

@@ -39,9 +39,9 @@ def merge_staging(
     if batch is None:
         history.ensure()
         return
-    replaced = rule.replaced(history.read(), batch)
-    batch = (prepare(batch) if prepare else batch).withColumn("delivery", F.lit(HISTORY_DELIVERY))
-    history.rewrite(lambda rows: rule.merge(rows, batch), replaced, {STAGING: staging.version})
+    incoming = (prepare(batch) if prepare else batch).withColumn("delivery", F.lit(HISTORY_DELIVERY))
+    merge, replaced = partial(rule.merge, batch=incoming), partial(rule.replaced, batch=batch)
+    history.rewrite(merge, replaced, {STAGING: staging.version})
 
 
 def drain_staging(lake: Lake, entity: Entity) -> None:
@@ -75,9 +75,9 @@ def load_deliveries(lake: Lake, entity: Entity, *, keep_ledger: bool = False) ->
     if batches is None:
         history.ensure()
     else:
-        replaced = rule.replaced(history.read(), batches, by=["delivery"])
+        replaced = partial(rule.replaced, batch=batches, by=["delivery"])
         if keep_ledger:
-            _record(merge_ledger(lake, entity), history.version + 1, rule.trace(replaced, batches, "delivery"))
+            _record(merge_ledger(lake, entity), history.version + 1, rule.trace(history.read(), batches, "delivery"))
         merge = partial(rule.merge_in_sequence, batches=batches, sequence="delivery")
         history.rewrite(merge, replaced, {STAGING: staging.version})
     empty_staging(lake, entity)
@@ -109,4 +109,4 @@ def _record(ledger: Table, history_version: int, trace: DataFrame) -> None:
         F.count_if(F.col("event") == "added_by").alias("added_rows"),
         F.count_if(F.col("event") == "removed_by").alias("removed_rows"),
     )
-    ledger.rewrite(lambda _: entries, ledger.read().where(F.col("history_version") == history_version))
+    ledger.rewrite(lambda _: entries, lambda rows: rows.where(F.col("history_version") == history_version))

@@ -1,7 +1,4 @@
-"""Joins that tolerate hot keys.
-
-Nothing here forces a broadcast: Spark broadcasts a side whose size is below its threshold and shuffles otherwise.
-"""
+"""Joins that tolerate hot keys. Spark broadcasts a side that is below its threshold, and shuffles otherwise."""
 
 from __future__ import annotations
 
@@ -11,18 +8,33 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import is_small, salt_hot_keys
+
 _FRAGMENT_LENGTH = 6
 
 
 def lookup(
-    facts: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner", *, null_safe: bool = False
+    facts: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+    salted: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which a hot key of ``facts`` is split over many tasks.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing later relies
     on the join's partitioning. That fails in the commonest case, where ``entries`` was just grouped by the keys. One
     more join key, equal on all rows, gives the join shuffles of its own and so makes it splittable.
+
+    Pass ``salted`` for facts that have not been aggregated and so may be mostly copies. Unless a side is small, their
+    keys are then sampled at once, and the hot ones are salted.
     """
+    if salted and is_small(entries):
+        entries = F.broadcast(entries)
+    elif salted and (sides := salt_hot_keys(facts, entries, keys)):
+        return lookup(*sides, [*keys, "_salt"], how, null_safe=null_safe).drop("_salt")
     aliases = {key: f"_entry_{key}" for key in keys}
     matches = [
         F.equal_null(key, alias) if null_safe else F.col(key) == F.col(alias) for key, alias in aliases.items()
@@ -31,19 +43,19 @@ def lookup(
     return facts.join(entries.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def join_semi(rows: DataFrame, others: DataFrame, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
-    """The rows whose key occurs in ``others``; several matches never multiply a row."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi", null_safe=null_safe)
+def join_semi(rows: DataFrame, others: DataFrame, keys: Sequence[str], **options: bool) -> DataFrame:
+    """The rows whose key occurs in ``others``, each once. The options are those of :func:`lookup`."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi", **options)
 
 
-def join_anti(rows: DataFrame, others: DataFrame, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
-    """The rows whose key does not occur in ``others``."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti", null_safe=null_safe)
+def join_anti(rows: DataFrame, others: DataFrame, keys: Sequence[str], **options: bool) -> DataFrame:
+    """The rows whose key does not occur in ``others``. The options are those of :func:`lookup`."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti", **options)
 
 
 def join_on_key_spine(facts: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every key of either side with its rows from both: a full outer join made of joins that can be split."""
-    return stack(lookup(facts, entries, keys, "left"), join_anti(entries, facts, keys))
+    return stack(lookup(facts, entries, keys, "left", salted=True), join_anti(entries, facts, keys))
 
 
 def join_contains(facts: DataFrame, entries: DataFrame, part: str, whole: str, how: str = "inner") -> DataFrame:
@@ -57,7 +69,7 @@ def join_contains(facts: DataFrame, entries: DataFrame, part: str, whole: str, h
     fragments = F.transform(starts, lambda start: F.transform(lengths, lambda length: F.substr(whole, start, length)))
     indexed = entries.withColumn("_fragment", F.explode(F.array_distinct(F.flatten(fragments))))
     matches = (F.substring(part, 1, _FRAGMENT_LENGTH) == F.col("_fragment")) & F.contains(whole, part)
-    return facts.join(indexed, matches, how).drop("_fragment")
+    return facts.join(F.broadcast(indexed) if is_small(entries) else indexed, matches, how).drop("_fragment")
 
 
 def stack(*parts: DataFrame) -> DataFrame:

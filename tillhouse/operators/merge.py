@@ -55,7 +55,7 @@ class Replacement(ABC):
         if not self.null_safe:
             successors = successors.dropna(subset=self.slot)
         rows = stack(target, self._incoming(batches).withColumn("added_by", F.col(sequence)))
-        traced = lookup(self.slotted(rows), successors, [*self.slot, "added_by"], "left", null_safe=True)
+        traced = lookup(self.slotted(rows), successors, [*self.slot, "added_by"], "left", null_safe=True, salted=True)
         return traced.select(*target.columns, "added_by", "removed_by")
 
     def merge_in_sequence(self, target: DataFrame, batches: DataFrame, sequence: str) -> DataFrame:
@@ -66,8 +66,8 @@ class Replacement(ABC):
         return batch.distinct() if self.distinct else batch
 
     def _against_claims(self, target: DataFrame, batch: DataFrame, by: Sequence[str], how: str) -> DataFrame:
-        matched = lookup(self.slotted(target), self.claims(batch, by), self.slot, how, null_safe=self.null_safe)
-        return matched.drop("_day")
+        claims = self.claims(batch, by)
+        return lookup(self.slotted(target), claims, self.slot, how, null_safe=self.null_safe, salted=True).drop("_day")
 
 
 @dataclass(frozen=True)
@@ -135,7 +135,9 @@ def replace_by_date_range(target: DataFrame, batch: DataFrame, field: str, *, nu
     With ``null_safe``, undated rows that the batch brings again are replaced too, so that a replay adds nothing.
     """
     if null_safe:
-        target = join_anti(target, batch.where(parse_dotted_date(field).isNull()), target.columns, null_safe=True)
+        undated = parse_dotted_date(field).isNull()
+        not_resent = join_anti(target.where(undated), batch.where(undated), target.columns, null_safe=True, salted=True)
+        target = target.where(~undated).unionByName(not_resent)
     return ByDateRange(field).merge(target, batch)
 
 
@@ -147,7 +149,7 @@ def update_from(
     ``source`` must hold at most one row per key; the number of rows then stays the same.
     """
     values = F.struct(*(as_column(value).alias(name) for name, value in assignments.items()))
-    matched = lookup(target, source.select(*keys, values.alias("_new")), keys, "left")
+    matched = lookup(target, source.select(*keys, values.alias("_new")), keys, "left", salted=True)
     new = F.col("_new")
     updates = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in assignments}
     return matched.withColumns(updates).drop("_new")
@@ -170,7 +172,7 @@ def upsert(
     ``on_match`` may use the columns of both sides, so they must share no names but the keys. ``source`` must hold at
     most one row per key.
     """
-    matched = lookup(target, source.withColumn("_matched", F.lit(True)), keys, "left")
+    matched = lookup(target, source.withColumn("_matched", F.lit(True)), keys, "left", salted=True)
     updates = {name: F.when(F.col("_matched"), value).otherwise(F.col(name)) for name, value in on_match.items()}
     inserted = project_layout(join_anti(source, target, keys), {key: key for key in keys} | dict(on_insert))
     return stack(matched.withColumns(updates).select(*target.columns), inserted)

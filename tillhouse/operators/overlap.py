@@ -26,7 +26,8 @@ def recurring_pairs(memberships: DataFrame) -> DataFrame:
     sized, all_sets = materialize_measuring(sized, "memberships", F.count_if("opens_set"))
     largest = F.max(F.struct("size", "set")).alias("largest")
     members = materialize(sized.groupBy("member").agg(largest, F.count("*").alias("sets")).where("sets > 1"), "members")
-    searched = lookup(sized.where("size > 1"), members, ["member"]).where("set <> largest.set").select("set", "member")
+    recurring = lookup(sized.where("size > 1"), members, ["member"], salted=True)
+    searched = recurring.where("set <> largest.set").select("set", "member")
 
     candidates = (
         lookup(searched.toDF("set", "a"), searched.toDF("set", "b"), ["set"])

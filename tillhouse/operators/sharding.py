@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import total
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import shuffle_partitions
 from tillhouse.storage.workspace import materialize_measuring
 
 
@@ -18,24 +19,20 @@ def shard_counts(
     """How many ``shards`` each key needs, with further measures of the key, and the number of all rows.
 
     With ``fewest_rows``, shards shrink as far as that size to give every shuffle partition an even share. The result
-    is stored, so that Spark knows its size and can tell whether to broadcast it.
+    is stored, so that its size is known when it comes to be joined.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("rows"), *measures)
     sizes, all_rows = materialize_measuring(sizes, "shards", total("rows", "bigint"))
-    shard_rows = min(most_rows, max(fewest_rows or most_rows, all_rows // _shuffle_partitions(rows)))
+    shard_rows = min(most_rows, max(fewest_rows or most_rows, all_rows // shuffle_partitions(rows)))
     return sizes.withColumn("shards", F.ceil(F.col("rows") / shard_rows)).drop("rows"), all_rows
 
 
 def assign_shards(rows: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``shard``. It follows the input partition, which spreads identical rows too and holds when a task reruns."""
-    sized = lookup(rows.withColumn("shard", F.spark_partition_id()), counts, keys, "left")
+    sized = lookup(rows.withColumn("shard", F.spark_partition_id()), counts, keys, "left", salted=True)
     return sized.withColumn("shard", F.col("shard") % F.col("shards")).drop("shards")
 
 
 def gather(rows: DataFrame, *keys: str) -> DataFrame:
     """Bring equal keys together, using all shuffle partitions: writing many small files is slow in one task."""
-    return rows.repartition(_shuffle_partitions(rows), *keys)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(shuffle_partitions(rows), *keys)

@@ -47,7 +47,7 @@ def billed_costs(lines: DataFrame, *carried: str) -> DataFrame:
 
 def invoiced_costs(invoices: DataFrame, costs: DataFrame) -> DataFrame:
     """Each line's cost with each till invoice that its bill names, if billed and priced in the same week."""
-    return lookup(costs, invoices.distinct(), ["bill_number", "week_start"])
+    return lookup(costs, invoices.distinct(), ["bill_number", "week_start"], salted=True)
 
 
 def latest_costs(invoices: DataFrame, costs: DataFrame, first_ties: Sequence[Column] = ()) -> DataFrame:
@@ -78,7 +78,7 @@ def style_margins(headers: DataFrame, lines: DataFrame, item_master: DataFrame)
     """Monthly quantity, revenue, cost and margin per style, net of returns, from bills that were not cancelled."""
     sign = F.when(F.col("shkzg") == "X", -1).otherwise(1)
     measures = {"quantity": parse_quantity("fkimg"), "revenue": parse_amount("netwr"), "cost": parse_amount("wavwr")}
-    standing = join_anti(lines, headers.where(is_cancelled()), ["vbeln"])
+    standing = join_anti(lines, headers.where(is_cancelled()), ["vbeln"], salted=True)
     dated = filter_present(standing.withColumn("day", parse_dotted_date("prsdt")), "day")
     by_item = dated.groupBy(
         strip_leading_zeros("matnr").alias("item_number"), F.trunc("day", "month").alias("month_start")

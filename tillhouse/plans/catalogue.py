@@ -52,7 +52,8 @@ def current_products(item_master: DataFrame, business_area: str = BUSINESS_AREA)
 
 def with_style(rows: DataFrame, item_master: DataFrame) -> DataFrame:
     """The rows whose company and item have a style, with that ``style_code``."""
-    return lookup(rows, filter_present(current_styles(item_master), "style_code").select(*ITEM, "style_code"), ITEM)
+    styles = filter_present(current_styles(item_master), "style_code").select(*ITEM, "style_code")
+    return lookup(rows, styles, ITEM, salted=True)
 
 
 def carried_prices(prices: DataFrame, item_master: DataFrame) -> DataFrame:

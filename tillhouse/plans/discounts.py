@@ -89,8 +89,8 @@ def unpriceable_lines(pos_lines: DataFrame) -> DataFrame:
     # Storing the few such invoices shows Spark that it can broadcast them instead of shuffling every line.
     cancelled = materialize(_item_totals(lines).where(F.col("invoice_total") == 0), "zero-totals")
     problem = F.when(F.col("invoice_quantity") == 0, "zero_quantity").when(F.isnotnull("invoice_total"), "zero_total")
-    judged = lookup(lines.where(is_item()), cancelled, INVOICE, "left", null_safe=True).withColumn("problem", problem)
-    return filter_present(judged, "problem").select(*pos_lines.columns, "problem")
+    judged = lookup(lines.where(is_item()), cancelled, INVOICE, "left", null_safe=True, salted=True)
+    return filter_present(judged.withColumn("problem", problem), "problem").select(*pos_lines.columns, "problem")
 
 
 def allocate_discounts_corrected(pos_lines: DataFrame, vat: Decimal = VAT_FACTOR) -> DataFrame:

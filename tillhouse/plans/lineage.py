@@ -76,7 +76,7 @@ def barcode_item_groups(item_master: DataFrame) -> DataFrame:
     """
     records = filter_present(barcode_records(item_master), "item_number").where(F.col("alias_number") != "")
     holders = records.groupBy("alias_number").agg(F.min("item_number").alias("first_item"))
-    edges = lookup(records, holders, ["alias_number"]).selectExpr("item_number AS a", "first_item AS b")
+    edges = lookup(records, holders, ["alias_number"], salted=True).selectExpr("item_number AS a", "first_item AS b")
     roots = connected_components(edges).toDF("item_number", "root")
 
     # Each barcode is counted with its smallest item, and so exactly once in its group.

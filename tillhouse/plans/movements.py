@@ -22,6 +22,7 @@ from tillhouse.operators.filters import filter_present
 from tillhouse.operators.joins import join_semi, lookup
 from tillhouse.operators.merge import delete_where, update_from
 from tillhouse.operators.ranking import best_as_of, best_by_priority
+from tillhouse.storage.workspace import materialize
 
 DOCUMENT = ["mblnr", "mjahr"]
 REPLACEMENT_KEY = ("matnr", "werks", "mblnr")
@@ -83,7 +84,7 @@ def net_movements(
 
 def date_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Give each line the two dates of its document's latest header. A line without a header keeps its own."""
-    wanted = join_semi(headers.select(*DOCUMENT, "budat", "bldat"), lines, DOCUMENT)
+    wanted = join_semi(headers.select(*DOCUMENT, "budat", "bldat"), lines, DOCUMENT, salted=True)
     return update_from(lines, best_by_priority(wanted, DOCUMENT, _header_priority()), DOCUMENT, _HEADER_DATES)
 
 
@@ -92,7 +93,7 @@ def date_lines_by_delivery(lines: DataFrame, history_headers: DataFrame, staged_
     headers = history_headers.withColumn("delivery", F.lit(-(2**31))).unionByName(staged_headers)
     headers = headers.select(*DOCUMENT, "budat", "bldat", F.col("delivery").alias("known_from"))
     asked = filter_present(lines, *DOCUMENT).select(*DOCUMENT, "delivery")
-    wanted = join_semi(headers, asked, DOCUMENT)
+    wanted = join_semi(headers, asked, DOCUMENT, salted=True)
     latest = best_as_of(asked, wanted, DOCUMENT, "delivery", "known_from", _header_priority())
     return update_from(lines, filter_present(latest, "known_from"), [*DOCUMENT, "delivery"], _HEADER_DATES)
 
@@ -128,18 +129,22 @@ def superseded_movements(history: DataFrame, batch: DataFrame) -> DataFrame:
     ``same`` or ``changed``: the line came again.
     """
     content = ["mjahr", "zeile", "bwart", "shkzg", "menge", "dmbtr"]
-    erased = join_semi(history.select(*REPLACEMENT_KEY, *content), batch, REPLACEMENT_KEY)
+    erased = join_semi(history.select(*REPLACEMENT_KEY, *content), batch, REPLACEMENT_KEY, salted=True)
+    # Copies of a line share its fate, so each different line is judged once.
+    erased, line = materialize(erased, "erased"), erased.columns
+    judged = erased.distinct()
     for flag, columns in (("has_year", content[:1]), ("has_line", content[:2]), ("has_content", content)):
         keys = [*REPLACEMENT_KEY, *columns]
         sent = batch.select(*keys).distinct().withColumn(flag, F.lit(True))
-        erased = lookup(erased, sent, keys, "left", null_safe=True)
+        judged = lookup(judged, sent, keys, "left", null_safe=True)
     fate = (
         F.when(F.isnull("has_year"), "other_year")
         .when(F.isnull("has_line"), "dropped")
         .when(F.col("has_content"), "same")
         .otherwise("changed")
     )
-    return erased.select(*DOCUMENT, "zeile", "matnr", "werks", "menge", "dmbtr", fate.alias("fate"))
+    fates = lookup(erased, judged.select(*line, fate.alias("fate")), line, null_safe=True, salted=True)
+    return fates.select(*DOCUMENT, "zeile", "matnr", "werks", "menge", "dmbtr", "fate")
 
 
 def transfer_flows(lines: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def till_billing_reconciliation(pos_lines: DataFrame, headers: DataFrame, lines:
         default_if_null("invoice_quantity").alias("till_quantity"),
     )
     bills = filter_present(headers, "vbeln", "xblnr").where(~is_cancelled()).select("vbeln", "xblnr").distinct()
-    billed = lookup(filter_present(lines, "matnr", "werks"), bills, ["vbeln"]).select(
+    billed = lookup(filter_present(lines, "matnr", "werks"), bills, ["vbeln"], salted=True).select(
         F.col("xblnr").alias("invoice_ref"),
         strip_leading_zeros("matnr").alias("item_number"),
         F.col("werks").alias("warehouse"),

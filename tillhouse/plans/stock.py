@@ -66,7 +66,7 @@ def openings_and_movements(
         filter_present(counted, "matnr"), ["matnr", "werks"], quantity_minus=Minus.LEADING, value_minus=Minus.IGNORED
     )
     listings = active_stores(stores).groupBy(F.col("store_code").alias("werks"), "store_name").count()
-    moved = lookup(totals, listings, ["werks"]).select(
+    moved = lookup(totals, listings, ["werks"], salted=True).select(
         strip_leading_zeros("matnr").alias("item_number"),
         F.col("werks").alias("warehouse"),
         (F.col("net_quantity") * F.col("count")).alias("moved_quantity"),

@@ -18,7 +18,7 @@ def active_stores(stores: DataFrame) -> DataFrame:
 
 def join_store_exact(facts: DataFrame, stores: DataFrame, code: str = "warehouse") -> DataFrame:
     """Each fact once per active store row whose code equals its own, with that ``store_name``."""
-    return lookup(facts, active_stores(stores).withColumnRenamed("store_code", code), [code])
+    return lookup(facts, active_stores(stores).withColumnRenamed("store_code", code), [code], salted=True)
 
 
 def join_store_contains(facts: DataFrame, stores: DataFrame, code: str = "warehouse", how: str = "inner") -> DataFrame:
@@ -32,7 +32,7 @@ def join_store_contains(facts: DataFrame, stores: DataFrame, code: str = "wareho
 
 def at_active_stores(facts: DataFrame, stores: DataFrame, code: str = "warehouse") -> DataFrame:
     """The facts whose code equals that of some active store, each once."""
-    return join_semi(facts, active_stores(stores).withColumnRenamed("store_code", code), [code])
+    return join_semi(facts, active_stores(stores).withColumnRenamed("store_code", code), [code], salted=True)
 
 
 def match_store_codes(codes_by_source: Mapping[str, DataFrame], stores: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def read_extract(lines: DataFrame, verdicts: DataFrame, entity: Entity) -> DataF
     accepted = verdicts.where((F.col("entity") == entity.name) & (F.col("status") == ACCEPTED))
     layouts = accepted.select(*FILE, "header_line", positions.alias("positions"))
     filled = lines.where((F.col("entity") == entity.name) & _is_filled(F.col("line_text")))
-    data = lookup(filled, layouts, FILE).where(F.col("line_no") > F.col("header_line"))
+    data = lookup(filled, layouts, FILE, salted=True).where(F.col("line_no") > F.col("header_line"))
 
     def in_entity_order(fields: Column) -> Column:
         return F.transform("positions", lambda position: F.nullif(F.get(fields, position), F.lit("")))

@@ -110,7 +110,7 @@ def _in_segments(lines: DataFrame, name: Column, lines_per_segment: int) -> Data
     files, _ = shard_counts(lines, FILE, lines_per_segment, *extent)
     segment = F.floor((line_no - F.col("first")) / F.col("span") * F.col("shards"))
     path = F.concat_ws(_SEGMENT, "name", F.when(segment > 0, segment.cast("string")))
-    return lookup(lines, files.withColumn("name", name), FILE, "left").withColumn("path", path)
+    return lookup(lines, files.withColumn("name", name), FILE, "left", salted=True).withColumn("path", path)
 
 
 def _safe(file_path: str) -> Column:

@@ -20,10 +20,13 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.projections import conform_by_name
 from tillhouse.storage.files import Folder
 
+Transform = Callable[[DataFrame], DataFrame]
+
 NOTHING = -1
 
 _PARTITION = "part"
 _VERSIONS = "versions"
+_WRITE_SALTS = 8
 
 
 class _Piece(NamedTuple):
@@ -110,17 +113,15 @@ class Table:
         older = [piece for piece in self._pieces if piece.version <= after]
         self._commit(older + self._write(rows, self.version + 1), marks)
 
-    def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], touching: DataFrame, marks: Mapping[str, int] | None = None
-    ) -> None:
-        """Replace the partitions that the rows of ``touching`` fall in by ``change`` of their rows.
+    def rewrite(self, change: Transform, touching: Transform, marks: Mapping[str, int] | None = None) -> None:
+        """Replace some partitions by ``change`` of their rows; rows that it gives for others are added to those.
 
-        Rows that ``change`` gives for other partitions are added to those.
+        The partitions are those of the rows that ``touching`` returns when it is given the whole table.
         """
         if self._partition is None or not self._pieces:
             self.overwrite(change(self.read()), marks)
             return
-        touched = {row[0] for row in touching.select(self._partition).distinct().collect()}
+        touched = {row[0] for row in touching(self.read()).select(self._partition).distinct().collect()}
         untouched = [piece for piece in self._pieces if piece.partition not in touched]
         self._commit(untouched + self._write(change(self.read(touched)), self.version + 1), marks)
 
@@ -142,8 +143,10 @@ class Table:
         if self._partition is None:
             rows.write.parquet(self.folder / name)
             return [_Piece(name, None, version)]
-        # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-        divided = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        # Rebalancing gives each partition few files, yet spreads a large one over many tasks. It goes by compressed
+        # size, so the salt is there for a partition full of copies.
+        salted = rows.withColumns({_PARTITION: self._partition, "_salt": F.spark_partition_id() % _WRITE_SALTS})
+        divided = salted.hint("rebalance", _PARTITION, "_salt").drop("_salt")
         divided.write.parquet(self.folder / name, partitionBy=_PARTITION)
         return [_Piece(f"{name}/{part}", part.partition("=")[2], version) for part in self.folder.names(name)]
 

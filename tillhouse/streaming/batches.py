@@ -40,7 +40,7 @@ def fold_rows(table: Table, arrived: DataFrame, fold: Fold, marks: Mapping[str,
     """Replace the partitions that ``arrived`` falls in by ``fold(stored, arrived)``."""
     # An empty table has no partitions to look for, so its first batch, usually the largest, is read just once.
     with cached(arrived) if table.written_after(NOTHING) and not arrived.is_cached else nullcontext():
-        table.rewrite(lambda stored: fold(stored, arrived), arrived, marks)
+        table.rewrite(lambda stored: fold(stored, arrived), lambda _: arrived, marks)
 
 
 def fold_batch(table: Table, arrived: DataFrame, batch_id: int, fold: Fold) -> None:

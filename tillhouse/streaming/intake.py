@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -36,7 +37,7 @@ def apply_batches(lake: Lake, entity: Entity, deliveries: DataFrame) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
         history = lake.history(entity)
         if history.mark("batch") < batch_id:
-            replaced = rule.replaced(history.read(), batch, by=["delivery"])
+            replaced = partial(rule.replaced, batch=batch, by=["delivery"])
             history.rewrite(lambda rows: rule.merge_in_sequence(rows, batch, "delivery"), replaced, {"batch": batch_id})
 
     drain(lake, f"history/{entity.name}", deliveries, apply)
@@ -57,6 +58,6 @@ def load_movement_deliveries(lake: Lake, lines: DataFrame, headers: DataFrame) -
             delivered = staged_rows(rows).unionByName(dated)
             return _MOVEMENT_RULE.merge_in_sequence(history_rows(rows), delivered, "delivery")
 
-        history.rewrite(merge, _MOVEMENT_RULE.replaced(history.read(), dated))
+        history.rewrite(merge, partial(_MOVEMENT_RULE.replaced, batch=dated))
 
     drain(lake, "movement_deliveries", lines, apply)

@@ -92,10 +92,10 @@ def stream_billing_costs(lake: Lake, headers: DataFrame, lines: DataFrame) -> Da
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if parts.mark("batch") < batch_id:
-            parts.append(batch, {"batch": batch_id})
+            parts.append(batch.distinct(), {"batch": batch_id})
         taken = costs.mark("parts")
         revised = costs_of(parts.read(parts.partitions_written_after(taken)))
-        costs.rewrite(lambda _: revised, parts.read(after=taken), {"parts": parts.version})
+        costs.rewrite(lambda _: revised, lambda _: parts.read(after=taken), {"parts": parts.version})
 
     drain(lake, "billing_costs", arriving, apply)
     return costs.read()
