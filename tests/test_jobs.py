@@ -250,3 +250,17 @@ def test_the_command_line_passes_the_date_and_reports_failure(spark, sample_dir,
         json.dumps({"steps": [{"job": 3, "step": 1, "type": "statement", "sql": "SELECT * FROM nowhere"}]})
     )
     assert cli.main(["job", "3", "--config", str(config), *shared]) == 1
+
+
+def test_the_command_line_stages_each_landed_file_once(spark, lake, tmp_path):
+    for delivery in (1, 2):
+        folder = tmp_path / "landing" / f"delivery={delivery}"
+        folder.mkdir(parents=True)
+        (folder / "VBRK.txt").write_bytes(b"VBELN\r\n7\r\n")
+        assert cli.main(["ingest", "--landing", str(folder.parent), "--lake", lake.root]) == 0
+    assert bag(lake.staging(schemas.BILLING_HEADERS).read(), "vbeln", "delivery") == bag([("7", 1), ("7", 2)])
+
+
+def test_the_command_line_lists_every_query_with_its_purpose(capsys):
+    assert cli.main(["list"]) == 0
+    assert "weekly_sales_report: Publish last week's sales" in capsys.readouterr().out

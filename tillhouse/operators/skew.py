@@ -38,7 +38,7 @@ def salt_hot_keys(facts: DataFrame, entries: DataFrame, keys: Sequence[str]) ->
     every salt. The sample only chooses which keys to spread, so the join's result never depends on it.
     """
     threshold = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if any(_estimated_bytes(side) <= threshold for side in (facts, entries)):
+    if facts.isStreaming or any(_estimated_bytes(side) <= threshold for side in (facts, entries)):
         return None
     hot = _hot_keys(facts, keys)
     if not hot:
