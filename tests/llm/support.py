@@ -1,6 +1,9 @@
 """Small corpora for the tests. All texts here are made up."""
 
 import random
+import re
+
+import numpy as np
 
 DOCUMENTS = "doc_id bigint, text string"
 
@@ -28,3 +31,15 @@ def documents(spark, texts):
 
 def by_id(frame, key="doc_id"):
     return {row[key]: row for row in frame.collect()}
+
+
+def least_reachable(ids, linked):
+    """For a matrix of links, the least id that is not null in each row's component."""
+    least = np.array([np.inf if given is None else given for given in ids])
+    while (least != (lowered := np.minimum(least, np.where(linked, least, np.inf).min(axis=1)))).any():
+        least = lowered
+    return [None if np.isinf(value) else int(value) for value in least]
+
+
+def words_of(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())

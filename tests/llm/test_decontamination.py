@@ -1,6 +1,5 @@
 import hashlib
 import random
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, words_of
 from tillhouse.llm import queries
 from tillhouse.llm.decontamination import _WindowSet, find_contamination, remove_documents, remove_spans
 from tillhouse.llm.texts import Words
@@ -16,10 +15,6 @@ from tillhouse.llm.texts import Words
 ITEMS = "item_id bigint, text string"
 
 
-def words_of(text):
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-
-
 def windows_of(items):
     windows = {}
     for item_id, text in items:

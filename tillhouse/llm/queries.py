@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.byte_bpe import ByteBpe
 from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.jaccard_join import JaccardJoin
 from tillhouse.llm.length_histogram import length_histogram
+from tillhouse.llm.neighbour_descent import NeighbourDescent
+from tillhouse.llm.page_differencing import extract_main_text
 from tillhouse.llm.pretokens import vocabulary_path
+from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.secret_scans import BASE_RULES, scan_secrets
 from tillhouse.llm.token_files import read_token_files, write_token_files
-from tillhouse.storage.workspace import new_workspace
+from tillhouse.llm.toxicity import DEFAULT_THRESHOLD, ToxicityModel, calibrate, judge
+from tillhouse.storage.workspace import materialize, new_workspace
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 FILE_TOKENIZER = "byte_bpe_50k.json"
@@ -50,6 +55,18 @@ def range_coded_tokens(
     return read_token_files(spark, folder, with_ids=False)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every string of 200 bytes that occurs twice in the corpus is removed."""
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_ledger_scan(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """The credentials in each document. Pass the same ``ledger_dir`` again to scan only what is new."""
 
@@ -68,6 +85,12 @@ def secret_ledger_scan(spark: SparkSession, data_dir: str, ledger_dir: str | Non
     )
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to those of its label with a cosine of 0.98 or more, and whether it leads its component."""
+    linked = NeighbourDescent().link(read_table(spark, data_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept", "audited_recall")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of benchmark items, and of which items."""
     documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -81,6 +104,32 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth of the ids are held out, so that the scores can be judged.
+
+    ``predicted`` cuts the score at 0.5, and ``rejected`` at the ``threshold`` of the document's language.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~held_out)
+    scored = ToxicityModel.fit(documents, labels).score(documents)
+    scores = materialize(scored.select("doc_id", "lang", "score"), "scores")
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int")
+    return judge(scores, calibrate(scores, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected"
+    )
+
+
+def shingle_similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 or more over five-word shingles."""
+    return JaccardJoin().classify(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the site's template around it."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars", "neighbour", "n_shared_lines")
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each length in tokens that occurs, with its quantile and the tokens that a context of that length keeps."""
     return length_histogram(multilingual_bpe(tokenizer_dir).count(read_table(spark, data_dir, "documents")))

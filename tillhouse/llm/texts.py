@@ -9,6 +9,7 @@ import pyarrow as pa
 
 from tillhouse.llm.arrays import GOLDEN, mix, offsets_of, owners_of, spread
 
+_HASHED_AT_ONCE = 2**13
 _SPACE = ord(" ")
 # Lowers A-Z, keeps digits, a-z and everything outside ASCII, and turns all other bytes into spaces.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
@@ -51,10 +52,11 @@ class Texts:
         """A 64-bit hash of all bytes of each stretch, none of which may be empty."""
         hashes = self._hash_octets(starts, ends)
         longer = np.flatnonzero(ends - starts > 8)
-        further = (ends[longer] - starts[longer] - 1) >> 3
-        places = np.repeat(starts[longer], further) + 8 * spread(1, further)
-        rest = self._hash_octets(places, np.repeat(ends[longer], further))
-        hashes[longer] += np.add.reduceat(rest, offsets_of(further)[:-1])
+        for some in np.array_split(longer, len(longer) // _HASHED_AT_ONCE + 1):
+            further = (ends[some] - starts[some] - 1) >> 3
+            places = np.repeat(starts[some], further) + 8 * spread(1, further)
+            rest = self._hash_octets(places, np.repeat(ends[some], further))
+            hashes[some] += np.add.reduceat(rest, offsets_of(further)[:-1])
         return hashes
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
