@@ -3,15 +3,18 @@
 import random
 from collections import Counter
 from itertools import accumulate, combinations
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, table_of
+from tillhouse.operators import overlap
 from tillhouse.operators.graphs import connected_components, follow_chains
 from tillhouse.operators.joins import join_contains, join_on_key_spine
 from tillhouse.operators.overlap import recurring_pairs
 from tillhouse.operators.ranking import best_as_of, rank_all
+from tillhouse.operators.sharding import gather
 
 
 @pytest.fixture
@@ -104,3 +107,11 @@ def test_a_set_of_everything_is_never_paired_out(spark):
     couples = members.withColumn("set", F.expr("string(member div 2)"))
     pairs = recurring_pairs(couples.unionByName(members.withColumn("set", F.lit("everything"))))
     assert bag(pairs.groupBy(F.col("b") - F.col("a"), "together").count()) == bag([(1, 2, 100_000)])
+
+
+def test_two_large_sets_are_paired_block_by_block_in_many_tasks(spark):
+    memberships = spark.range(1200).selectExpr("id div 2 AS member", "id % 2 AS set")
+    with mock.patch.object(overlap, "gather", wraps=gather) as dealing:
+        assert bag(recurring_pairs(memberships, block_members=50).groupBy("together").count()) == bag([(2, 179_700)])
+    dealt = gather(*dealing.call_args.args).groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in dealt) < sum(row["count"] for row in dealt) / 4

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import default_if_null
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sharding import gather
 from tillhouse.storage.workspace import materialize, materialize_measuring
 
+_TILE = ["set", "block_a", "block_b"]
 
-def recurring_pairs(memberships: DataFrame) -> DataFrame:
+
+def recurring_pairs(memberships: DataFrame, block_members: int = 1000) -> DataFrame:
     """From ``member``, ``set`` rows: the members ``a < b`` that are ``together`` in two or more sets.
 
     ``sets_a`` and ``sets_b`` count the sets of each, and ``all_sets`` those of the whole input.
@@ -18,6 +21,7 @@ def recurring_pairs(memberships: DataFrame) -> DataFrame:
     Pairing everything within a set would be quadratic in a huge one. But two members that share two sets also share
     one that is the largest set of neither, so each member leaves its largest set out of the search. A huge set thus
     proposes only members that recur in a still larger one. One lookup per candidate then restores the set left out.
+    A large set that is searched all the same is cut into blocks, and each pair of blocks is joined by itself.
     """
     memberships = memberships.distinct()
     sizes = memberships.groupBy("set").agg(F.count("*").alias("size"), F.min("member").alias("first_member"))
@@ -27,10 +31,17 @@ def recurring_pairs(memberships: DataFrame) -> DataFrame:
     largest = F.max(F.struct("size", "set")).alias("largest")
     members = materialize(sized.groupBy("member").agg(largest, F.count("*").alias("sets")).where("sets > 1"), "members")
     recurring = lookup(sized.where("size > 1"), members, ["member"], salted=True)
-    searched = recurring.where("set <> largest.set").select("set", "member")
+    searched = recurring.where("set <> largest.set")
+
+    def in_blocks(side: str, other_side: str) -> DataFrame:
+        blocks = F.ceil(F.col("size") / block_members)
+        own, every = F.pmod(F.xxhash64("member"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+        return searched.select("set", "member", own, every).toDF("set", side, f"block_{side}", f"block_{other_side}")
 
     candidates = (
-        lookup(searched.toDF("set", "a"), searched.toDF("set", "b"), ["set"])
+        # Few rows become many here, so the partitions are fixed: adaptive execution would merge them by input size.
+        gather(in_blocks("a", "b"), *_TILE)
+        .join(gather(in_blocks("b", "a"), *_TILE).hint("merge"), _TILE)
         .where("a < b")
         .groupBy("a", "b")
         .agg(F.count("*").alias("found"))

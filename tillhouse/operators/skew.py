@@ -6,16 +6,18 @@ of all rows can look small, so joins of raw rows find their hot keys by counting
 
 from __future__ import annotations
 
+import math
+import re
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_, or_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SAMPLED_SHARE = 0.01
 _HOT_ROWS = 10_000
-_MOST_HOT_KEYS = 20
+# A key is spread until each of its salts has about this fraction of an even shuffle partition.
+_SHARES_PER_PARTITION = 8
 _SMALL_TABLE_BYTES = 2**20
 
 
@@ -35,26 +37,45 @@ def salt_hot_keys(facts: DataFrame, entries: DataFrame, keys: Sequence[str]) ->
     """Both sides with a further join key ``_salt``, or None if no key needs it.
 
     A hot key's facts are spread by input partition, which holds when a task reruns, and its entries are copied to
-    every salt. The sample only chooses which keys to spread, so the join's result never depends on it.
+    each of its salts. The sample only chooses which keys to spread, so the join's result never depends on it. Only
+    facts that come straight from a scan are sampled: others would have to be computed twice.
     """
     threshold = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
     if facts.isStreaming or any(_estimated_bytes(side) <= threshold for side in (facts, entries)):
         return None
-    hot = _hot_keys(facts, keys)
+    types = [facts.schema[key].dataType for key in keys]
+    # Texts that a collation takes for equal hash differently.
+    if not _is_scan(facts) or any("collate" in data_type.simpleString() for data_type in types):
+        return None
+    key_hash = F.xxhash64(*(F.col(key).try_cast(data_type) for key, data_type in zip(keys, types)))
+    hot = _hot_keys(facts, key_hash)
     if not hot:
         return None
-    is_hot = reduce(or_, (reduce(and_, (F.col(key).eqNullSafe(row[key]) for key in keys)) for row in hot))
-    salts = F.when(is_hot, shuffle_partitions(facts)).otherwise(1)
+    salts = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
     return (
         facts.withColumn("_salt", F.spark_partition_id() % salts),
         entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[Row]:
-    sampled = facts.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = sampled.where(F.col("_rows") >= _HOT_ROWS * _SAMPLED_SHARE)
-    return hot.orderBy(F.desc("_rows")).take(_MOST_HOT_KEYS)
+def _hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, list[int]]:
+    """The hashes of the keys with more than one share of the rows, by their number of salts, a power of two.
+
+    There cannot be more such keys than shares, which bounds the list without leaving any out.
+    """
+    shares = _SHARES_PER_PARTITION * shuffle_partitions(facts)
+    sampled = facts.select(key_hash.alias("key")).sample(_SAMPLED_SHARE, seed=0).rollup("key").count()
+    frequent = sampled.where(F.col("count") >= _HOT_ROWS * _SAMPLED_SHARE)
+    counts = dict(frequent.orderBy(F.desc("count")).take(shares + 1))
+    all_rows, hot = counts.pop(None, 0), defaultdict(list)
+    for key, rows in counts.items():
+        if rows * shares > all_rows:
+            hot[2 ** math.ceil(math.log2(rows * shares / all_rows))].append(key)
+    return hot
+
+
+def _is_scan(rows: DataFrame) -> bool:
+    return not re.search(r"^[ :+-]*(Join|Aggregate|Window|\w*Python|MapIn)", _plan(rows).toString(), re.MULTILINE)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
