@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import threading
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
@@ -14,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,6 +59,25 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_actions(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Every DataFrame that is collected or written as Parquet in the block, which shows the plans inside a job."""
+    seen: list[DataFrame] = []
+    frame_class = type(spark.range(0))
+    collect, write = frame_class.collect, DataFrameWriter.parquet
+
+    def collecting(rows):
+        seen.append(rows)
+        return collect(rows)
+
+    def writing(writer, *arguments, **options):
+        seen.append(writer._df)
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(frame_class, "collect", collecting), mock.patch.object(DataFrameWriter, "parquet", writing):
+        yield seen
+
+
 def write_tables(folder: Path, **rows_by_table: Iterable[Mapping]) -> str:
     """A folder of all source tables; those not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, plan_of
+from tests.support import bag, plan_of, recorded_actions
 from tillhouse import schemas
 from tillhouse.jobs.reports import REPORTS
 from tillhouse.operators.joins import lookup
@@ -26,9 +26,32 @@ def report(spark, sample_dir, lake, configure):
     return lambda name: REPORTS[name](Lake(spark, lake.root, tables), tables, DEFAULT_AS_OF)
 
 
+@pytest.fixture
+def plans(spark, report):
+    """The plans that run while a report is built, followed by the report's own."""
+
+    def build(name):
+        with recorded_actions(spark) as actions:
+            actions.append(report(name))
+        return list(map(plan_of, actions))
+
+    return build
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_need_no_broadcast_loop_single_task_or_python(report, name):
-    assert not UNSCALABLE.search(plan_of(report(name)))
+def test_reports_need_no_broadcast_loop_single_task_or_python(plans, name):
+    assert not UNSCALABLE.search("".join(plans(name)))
+
+
+def test_the_sales_report_scans_the_till_lines_once(plans):
+    assert "".join(plans("weekly_sales")).count("pos_lines.parquet") == 1
+
+
+def test_the_stock_report_runs_no_join_while_it_is_built_and_totals_movements_once(plans, report):
+    assert "Join" not in "".join(plans("stock_on_hand")[:-1])
+    stock = report("stock_on_hand")
+    stock.collect()
+    assert plan_of(stock).partition("== Initial Plan ==")[0].count("movement_lines.parquet") == 1
 
 
 @pytest.mark.parametrize(
@@ -62,8 +85,8 @@ def test_range_and_containment_conditions_become_equi_joins(spark, sample_dir, c
         ("weekly_footfall", ["GreaterThanOrEqual(traffic_date,2024-03-11"]),
     ],
 )
-def test_date_filters_reach_the_scan_even_on_text(report, name, pushed):
-    plan = plan_of(report(name))
+def test_date_filters_reach_the_scan_even_on_text(plans, name, pushed):
+    plan = "".join(plans(name))
     assert [condition for condition in pushed if condition not in plan] == []
 
 
@@ -118,3 +141,11 @@ def test_copies_are_salted_over_many_tasks_without_changing_the_result(spark, co
 
     assert salted.columns == plain.columns and digest(salted) == digest(plain)
     assert busiest_task(plain) > 40_000 and busiest_task(salted) < 0.6 * busiest_task(plain)
+
+
+def test_each_of_fifty_hot_keys_is_spread(spark, configure):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"})
+    facts = spark.range(1_000_000, numPartitions=16).select((F.col("id") % 50).cast("int").alias("key"))
+    joined = lookup(facts, spark.range(500_000).toDF("key"), ["key"], salted=True)
+    spread = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task"), F.count("*"))
+    assert [tasks >= 4 and rows == 20_000 for _, tasks, rows in spread.collect()] == [True] * 50

@@ -35,30 +35,17 @@ class Allocation:
 
 def invoice_items(pos_lines: DataFrame, *, weighted: bool = False) -> DataFrame:
     """Per invoice and item: its ``quantity``, and its ``unit_price`` before discount and with tax."""
-    amount, quantity = F.col("local_amount"), F.col("invoice_quantity")
-    price = F.try_divide(F.sum(amount), F.sum(quantity)) if weighted else F.sum(F.try_divide(amount, quantity))
-    return (
-        _numbered_lines(pos_lines)
-        .where(is_item())
-        .groupBy(*INVOICE, "item_number")
-        .agg(F.sum(quantity).cast(MONEY).alias("quantity"), price.cast("double").alias("unit_price"))
-    )
+    return _items(_line_sums(pos_lines), weighted)
 
 
 def join_discount_lines(items: DataFrame, pos_lines: DataFrame, *, summed: bool = False) -> DataFrame:
     """Each item once per different ``discount`` on its invoice, if any, with the number of ``equal_discounts``."""
-    discounts = _numbered_lines(pos_lines).where(is_discount()).withColumnRenamed("local_amount", "discount")
-    if summed:
-        discounts = discounts.groupBy(*INVOICE).agg(F.sum("discount").alias("discount"))
-    counted = discounts.groupBy(*INVOICE, "discount").agg(F.count("*").alias("equal_discounts"))
-    return lookup(items, counted, INVOICE, "left")
+    return _with_discounts(items, _line_sums(pos_lines), summed)
 
 
 def join_invoice_total(items: DataFrame, pos_lines: DataFrame, *, per_warehouse: bool = False) -> DataFrame:
     """Each item once per different ``invoice_total`` under its invoice number, with the number of ``equal_totals``."""
-    key = INVOICE if per_warehouse else _INVOICE_NUMBER
-    totals = _item_totals(_numbered_lines(pos_lines)).groupBy(*key, "invoice_total")
-    return lookup(items, totals.agg(F.count("*").alias("equal_totals")), key)
+    return _with_totals(items, _line_sums(pos_lines), per_warehouse)
 
 
 def allocate_discounts(pos_lines: DataFrame, rules: Allocation = Allocation(), vat: Decimal = VAT_FACTOR) -> DataFrame:
@@ -67,9 +54,9 @@ def allocate_discounts(pos_lines: DataFrame, rules: Allocation = Allocation(), v
     By default every item line counts once for each discount line of its invoice and each total under its invoice
     number. Those combinations are never built: equal ones are counted, and the item's sums are multiplied.
     """
-    items = invoice_items(pos_lines, weighted=rules.weighted)
-    items = join_discount_lines(items, pos_lines, summed=rules.sum_discounts)
-    items = join_invoice_total(items, pos_lines, per_warehouse=rules.total_per_warehouse)
+    sums = materialize(_line_sums(pos_lines), "line-sums")
+    items = _with_discounts(_items(sums, rules.weighted), sums, rules.sum_discounts)
+    items = _with_totals(items, sums, rules.total_per_warehouse)
     copies = F.col("equal_totals") * default_if_null("equal_discounts", 1)
     share_paid = ratio(F.col("invoice_total") - default_if_null("discount"), "invoice_total")
     net_price = F.col("unit_price") * (1 if rules.weighted else copies) * share_paid / float(vat)
@@ -114,5 +101,41 @@ def _numbered_lines(pos_lines: DataFrame) -> DataFrame:
     return filter_present(filter_pos_lines(pos_lines), *_INVOICE_NUMBER)
 
 
+def _line_sums(pos_lines: DataFrame) -> DataFrame:
+    """All that allocation needs of the lines, from one scan: a row per invoice and item or different ``discount``."""
+    amount, quantity = F.col("local_amount"), F.col("invoice_quantity")
+    item, discount = F.when(is_item(), F.col("item_number")), F.when(is_discount(), amount)
+    return (
+        _numbered_lines(pos_lines)
+        .groupBy(*INVOICE, "invoice_type", item.alias("item_number"), discount.alias("discount"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum(quantity).alias("quantity"),
+            F.sum(amount).alias("local_amount"),
+            F.sum(F.try_divide(amount, quantity)).cast("double").alias("unit_prices"),
+        )
+    )
+
+
+def _items(sums: DataFrame, weighted: bool) -> DataFrame:
+    price = F.try_divide("local_amount", "quantity").cast("double") if weighted else F.col("unit_prices")
+    return sums.where(is_item()).select(*INVOICE, "item_number", F.col("quantity").cast(MONEY), price.alias("unit_price"))
+
+
+def _with_discounts(items: DataFrame, sums: DataFrame, summed: bool) -> DataFrame:
+    discounts = sums.where(is_discount())
+    if summed:
+        one_line = F.lit(1).cast("bigint").alias("lines")
+        discounts = discounts.groupBy(*INVOICE).agg(F.sum("local_amount").alias("discount"), one_line)
+    counted = discounts.select(*INVOICE, "discount", F.col("lines").alias("equal_discounts"))
+    return lookup(items, counted, INVOICE, "left")
+
+
+def _with_totals(items: DataFrame, sums: DataFrame, per_warehouse: bool) -> DataFrame:
+    key = INVOICE if per_warehouse else _INVOICE_NUMBER
+    totals = _item_totals(sums).groupBy(*key, "invoice_total")
+    return lookup(items, totals.agg(F.count("*").alias("equal_totals")), key)
+
+
 def _item_totals(lines: DataFrame) -> DataFrame:
-    return invoice_totals(lines.where(is_item())).select(*INVOICE, F.col("total").alias("invoice_total"))
+    return lines.where(is_item()).groupBy(*INVOICE).agg(total("local_amount").alias("invoice_total"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import default_if_null
 from tillhouse.functions.dates import SLASHED, format_date, parse_date_key, to_date_key, week_end
 from tillhouse.functions.money import VAT_FACTOR, gross_price
-from tillhouse.operators.filters import filter_date_key
+from tillhouse.operators.filters import filter_date_key, filter_present
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.projections import project_layout
 from tillhouse.periods import Period
@@ -70,7 +70,8 @@ def sales_report_backfill(inputs: SalesInputs, as_of: date, settings: SalesSetti
 
 def _sold(pos_lines: DataFrame, settings: SalesSettings) -> DataFrame:
     allocated = allocate_discounts(pos_lines, settings.allocation, settings.vat)
-    return allocated.withColumn("day", parse_date_key("create_date"))
+    # A range of date keys across a month's end also holds numbers that are no date.
+    return filter_present(allocated.withColumn("day", parse_date_key("create_date")), "day")
 
 
 def _report(priced: DataFrame, inputs: SalesInputs, weeks: Period, settings: SalesSettings) -> DataFrame:

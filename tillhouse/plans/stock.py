@@ -61,31 +61,15 @@ def openings_and_movements(
     Every balance row is an opening, whatever its period. Movements are totalled per raw material number and store,
     so a store that is listed twice doubles them.
     """
-    counted = filter_date_range(filter_movements(lines, exclude_prefix), "hsdat", period)
-    totals = net_movements(
-        filter_present(counted, "matnr"), ["matnr", "werks"], quantity_minus=Minus.LEADING, value_minus=Minus.IGNORED
-    )
-    listings = active_stores(stores).groupBy(F.col("store_code").alias("werks"), "store_name").count()
-    moved = lookup(totals, listings, ["werks"], salted=True).select(
-        strip_leading_zeros("matnr").alias("item_number"),
-        F.col("werks").alias("warehouse"),
-        (F.col("net_quantity") * F.col("count")).alias("moved_quantity"),
-        (F.col("net_value") * F.col("count")).alias("moved_value"),
-    )
-    openings = filter_present(balances, "matnr", "bwkey").select(
-        strip_leading_zeros("matnr").alias("item_number"),
-        F.col("bwkey").alias("warehouse"),
-        parse_quantity("lbkum").alias("opening_quantity"),
-        parse_amount("salk3").alias("opening_value"),
-    )
-    return join_on_key_spine(openings, moved, POSITION)
+    return join_on_key_spine(_openings(balances), _moved(lines, stores, period, exclude_prefix), POSITION)
 
 
 def stock_positions(
     lines: DataFrame, balances: DataFrame, stores: DataFrame, period: Period, exclude_prefix: str | None = None
 ) -> DataFrame:
     """The distinct positive positions per item, warehouse and store, with their weighted average cost."""
-    combined = openings_and_movements(lines, balances, stores, period, exclude_prefix).select(
+    openings, moved = _openings(balances).distinct(), _moved(lines, stores, period, exclude_prefix)
+    combined = join_on_key_spine(openings, moved, POSITION).select(
         *POSITION,
         (default_if_null("opening_quantity") + default_if_null("moved_quantity")).alias("on_hand_qty"),
         (default_if_null("opening_value") + default_if_null("moved_value")).alias("value"),
@@ -137,3 +121,28 @@ def weeks_of_cover(
         .withColumn("cover_weeks", F.when(selling, weeks * ratio("on_hand", "sold")))
         .withColumn("sell_through", F.when(selling, ratio("sold", F.col("sold") + F.col("on_hand"))))
     )
+
+
+def _moved(lines: DataFrame, stores: DataFrame, period: Period, exclude_prefix: str | None) -> DataFrame:
+    counted = filter_date_range(filter_movements(lines, exclude_prefix), "hsdat", period)
+    totals = net_movements(
+        filter_present(counted, "matnr"), ["matnr", "werks"], quantity_minus=Minus.LEADING, value_minus=Minus.IGNORED
+    )
+    listings = active_stores(stores).groupBy(F.col("store_code").alias("werks"), "store_name").count()
+    moved = lookup(totals, listings, ["werks"]).select(
+        strip_leading_zeros("matnr").alias("item_number"),
+        F.col("werks").alias("warehouse"),
+        (F.col("net_quantity") * F.col("count")).alias("moved_quantity"),
+        (F.col("net_value") * F.col("count")).alias("moved_value"),
+    )
+    # One of the two joins that use these rows implies this filter. With it in both, they share one computation.
+    return filter_present(moved, *POSITION)
+
+
+def _openings(balances: DataFrame) -> DataFrame:
+    return filter_present(balances, "matnr", "bwkey").select(
+        strip_leading_zeros("matnr").alias("item_number"),
+        F.col("bwkey").alias("warehouse"),
+        parse_quantity("lbkum").alias("opening_quantity"),
+        parse_amount("salk3").alias("opening_value"),
+    )
