@@ -103,6 +103,13 @@ def test_forecasts_do_not_see_the_week_that_they_predict(spark, sample_dir):
     assert predictions(blind) == pytest.approx(predictions(trading.forecast_item_demand(spark, sample_dir)))
 
 
+def test_the_oldest_week_counts_in_the_demand_forecast(spark, sample_dir):
+    lines = SourceTables(spark, sample_dir).pos_lines
+    boom = lines.withColumn("invoice_quantity", F.expr("invoice_quantity * if(create_date < 20231106, 1000, 1)"))
+    usual, changed = (forecast_item_demand(rows, WEEK).agg(F.sum("predicted")).first()[0] for rows in (lines, boom))
+    assert changed != pytest.approx(usual, rel=1e-3)
+
+
 @pytest.mark.parametrize("days", [[20240305], [20240227, 20240305]])
 def test_demand_with_next_to_no_history_stays_as_it_was(spark, days):
     line = {"is_return": False, "company": "1", "warehouse": "1", "invoice_number": 1, "invoice_type": 31}

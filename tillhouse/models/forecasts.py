@@ -19,8 +19,8 @@ _LEVEL_DECAY, _PACE_DECAY = 0.95, 0.5
 # A store's weekday pattern starts from the chain's, as if this many of its visitors had followed that.
 _PRIOR_VISITORS = 1_000
 
-_LOOKBACK_WEEKS = (1, 2, 4, 8, 12)
-_TRAINING_WEEKS = 4
+# The spans before a week over which its item's demand is averaged, besides the item's whole history.
+_LOOKBACK_WEEKS = (1, 2, 4, 8)
 
 
 def forecast_footfall(footfall: DataFrame, stores: DataFrame, week: Period) -> DataFrame:
@@ -72,33 +72,32 @@ def forecast_item_demand(pos_lines: DataFrame, week: Period) -> DataFrame:
     """Each known item's pieces sold in the week: ``actual``, ``baseline`` (the week before) and ``predicted``.
 
     Most items sell too little to be modelled alone, so one ridge regression over all of them learns how a week's
-    log demand follows from its averages over several earlier spans.
+    log demand follows from its averages over some recent spans and over the item's whole history. Every trading week
+    after an item's first is an example. With a single week of history there is none, and that week is the forecast.
     """
     sales = sales_only(filter_date_key(pos_lines, "create_date", Period.until(week.last)))
     sold = traded_lines(sales).where(F.col("invoice_quantity") > 0).withColumn("age", _weeks_before(week))
     weekly = sold.groupBy("item_number", "age").agg(F.sum("invoice_quantity").alias("pieces"))
-    ages = range(_TRAINING_WEEKS + max(_LOOKBACK_WEEKS) + 1)
+    weekly, trading_weeks = materialize_measuring(weekly, "demand", F.collect_set("age"))
+    age = F.col("age")
     items = weekly.groupBy("item_number").agg(
-        F.array(*(total(F.when(F.col("age") == age, F.col("pieces"))) for age in ages)).alias("demand"),
-        F.max("age").alias("weeks_known"),
+        total(F.when(age == 0, F.col("pieces"))).alias("actual"),
+        total(F.when(age == 1, F.col("pieces"))).alias("baseline"),
+        F.sort_array(F.collect_list(F.when(age > 0, F.struct(age, F.log1p("pieces").alias("log"))))).alias("history"),
+        F.max(age).alias("weeks_known"),
     )
-    items = items.where("weeks_known > 0").withColumn("logs", F.transform("demand", lambda pieces: F.log1p(pieces)))
-    items, learnable = materialize_measuring(items, "demand", F.count_if(F.col("weeks_known") > 1))
+    items = items.where("weeks_known > 0")
 
-    predicted = F.col("demand")[1].cast("double")
-    if learnable:
+    predicted = F.col("baseline").cast("double")
+    if targets := sorted(set(trading_weeks) - {0})[:-1]:
         target = F.col("target")
-        examples = items.withColumn("target", F.explode(F.sequence(F.lit(1), F.lit(_TRAINING_WEEKS))))
-        examples = examples.where(target < F.col("weeks_known")).select(
-            F.col("logs")[target].alias("label"), array_to_vector(F.array(*_demand_features(target))).alias("features")
-        )
+        examples = items.withColumn("target", F.explode(F.lit(targets))).where(target < F.col("weeks_known"))
+        features = array_to_vector(F.array(*_demand_features(target)))
+        examples = examples.select(_log_demand(target, target).alias("label"), features.alias("features"))
         model = LinearRegression(solver="normal", regParam=0.01).fit(examples)
         terms = (float(weight) * feature for weight, feature in zip(model.coefficients, _demand_features(F.lit(0))))
         predicted = F.expm1(F.greatest(sum(terms, F.lit(model.intercept)), F.lit(0.0)))
-    demand = F.col("demand")
-    return items.select(
-        "item_number", demand[0].alias("actual"), demand[1].alias("baseline"), predicted.alias("predicted")
-    )
+    return items.select("item_number", "actual", "baseline", predicted.alias("predicted"))
 
 
 def _weeks_before(week: Period) -> Column:
@@ -109,8 +108,11 @@ def _weeks_before(week: Period) -> Column:
 def _demand_features(target: Column) -> list[Column]:
     """Mean log demand over each lookback before the target week, not counting weeks before the item's first sale."""
     known = F.col("weeks_known") - target
-    return [
-        F.aggregate(F.slice("logs", target + 2, weeks), F.lit(0.0), lambda sum_so_far, value: sum_so_far + value)
-        / F.least(known, F.lit(weeks))
-        for weeks in _LOOKBACK_WEEKS
-    ] + [1 / known]
+    spans = [*(F.least(known, F.lit(weeks)) for weeks in _LOOKBACK_WEEKS), known]
+    return [*(_log_demand(target + 1, target + weeks) / weeks for weeks in spans), 1 / known]
+
+
+def _log_demand(youngest: Column, oldest: Column) -> Column:
+    """The sum of an item's weekly log demand over a span of ages."""
+    in_span = F.filter("history", lambda week: week["age"].between(youngest, oldest))
+    return F.aggregate(in_span, F.lit(0.0), lambda sum_so_far, week: sum_so_far + week["log"])
