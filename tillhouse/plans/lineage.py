@@ -34,7 +34,7 @@ def reversal_chains(lines: DataFrame) -> DataFrame:
 
 
 def bill_replacement_chains(headers: DataFrame) -> DataFrame:
-    """Each bill that replaces another, with the first bill of its chain; null if the chain runs into a loop."""
+    """Each bill that names one it replaces, with the first number in its chain; null if that runs into a loop."""
     named = filter_present(headers, "vbeln", "sfakn")
     links = named.groupBy(F.col("vbeln").alias("node")).agg(F.min("sfakn").alias("parent"))
     return follow_chains(links).selectExpr("node AS vbeln", "root AS original_bill", "int(depth) AS replacements")

@@ -79,7 +79,7 @@ def range_load_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bill_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bill that replaces a cancelled one, traced back to the first bill for its invoice."""
+    """Each bill that names one it replaces, traced back to the first number named, whether or not that bill exists."""
     return lineage.bill_replacement_chains(SourceTables(spark, data_dir).billing_headers)
 
 
