@@ -187,7 +187,7 @@ def test_a_configured_job_goes_on_after_failures_that_change_nothing(spark, star
     named = delimited.read_outputs(spark, started.path("exports/S"))
     assert bag(named) == bag([("S3101.csv", "3101"), ("S3102.csv", "3102")])
     assert ("swept_2", "3101\t200") in bag(delimited.read_outputs(spark, started.path("exports/swept")))
-    assert workbooks.read_workbooks(spark, started.path("exports/book"), "book", "group", ["bwkey"]).count() == 2
+    assert workbooks.read_workbooks(spark, started.path("exports/book"), "group", ["bwkey"]).count() == 2
 
 
 def test_a_configured_job_takes_files_to_balances_and_copies_between_databases(
@@ -231,6 +231,38 @@ def test_a_report_reads_a_remote_table_in_place_of_its_source_table(lake, tables
     assert bag(lake.table("results/seen").read()) == bag([("REMOTE",)])
 
 
+def test_markers_are_filled_in_statements_for_another_database(spark, lake, tables, embedded_database):
+    remote = embedded_database("CREATE TABLE firms (code VARCHAR(9))", "INSERT INTO firms VALUES ('other')")
+    configuration = configured(
+        [
+            {"type": "call", "connection": "erp", "sql": "INSERT INTO firms VALUES ($Company)"},
+            {"type": "statement", "sql": "SELECT * FROM listed", "into": "seen"},
+        ],
+        connections={"erp": {"url": remote.url}},
+        remote_tables={"listed": {"connection": "erp", "query": "SELECT * FROM firms WHERE code = $Company"}},
+    )
+    assert bag(run_job(lake, tables, configuration, 1, DEFAULT_AS_OF), "result_rows") == bag([(2,), (2,)])
+    assert bag(lake.table("results/seen").read()) == bag([("100",), ("200",)])
+
+
+def test_merge_steps_maintain_a_users_table(lake, tables):
+    def step(method, rows, key="k"):
+        return {"type": "merge", "into": "own", "method": method, "keys": [key], "sql": f"SELECT * FROM VALUES {rows}"}
+
+    steps = [
+        step("replace_by_key", "(1, 'a', '1.1.2024'), (2, 'b', '2.1.2024'), (3, 'c', '9.1.2024') t(k, v, day)"),
+        step("update", "(1, 'y'), (1, 'x'), (7, 'absent') t(k, v)"),
+        step("upsert", "(3, 'z'), (4, 'new'), (6, 'gone') t(k, v)"),
+        step("replace_by_date_range", "(5, '2.1.2024') t(k, day)", "day"),
+        step("delete", "(6) t(k)"),
+        step("truncate", "(1) t(k)"),
+    ]
+    outcomes = run_job(lake, tables, configured(steps), 1, DEFAULT_AS_OF).orderBy("step").collect()
+    assert [row.result_rows for row in outcomes] == [3, 3, 5, 5, 4, None]
+    expected = [(1, "x", "1.1.2024"), (3, "z", "9.1.2024"), (4, "new", None), (5, None, "2.1.2024")]
+    assert bag(lake.table("results/own").read()) == bag(expected)
+
+
 def test_a_job_needs_steps_with_distinct_numbers():
     with pytest.raises(LookupError):
         configured([{"type": "roll"}]).steps_of(2)

@@ -60,7 +60,7 @@ def test_merging_all_deliveries_at_once_equals_merging_them_one_by_one(spark, ru
     for delivery in sorted({delivery for _, delivery in batches}):
         batch = [row for row in batches if row[1] == delivery]
         kept = [row for row in expected if not replaces(rule, row[0], [day for day, _ in batch])]
-        expected = kept + (list(set(batch)) if rule.distinct else batch)
+        expected = kept + (list(set(batch)) if isinstance(rule, merge.ByKey) and rule.distinct else batch)
     frames = (table_of(spark, "day string, delivery int", side) for side in (target, batches))
     assert bag(rule.merge_in_sequence(*frames, "delivery")) == bag(expected)
 

@@ -10,6 +10,8 @@ from tillhouse.queries import (
     audits_sql,
     exports,
     exports_sql,
+    flows,
+    flows_sql,
     intake,
     intake_sql,
     inventory,
@@ -173,6 +175,9 @@ CASES = [
     (readings.price_ex_vat, readings_sql.NET_PRICES_SQL),
     (readings.gross_price, readings_sql.GROSS_PRICES_SQL),
     (readings.unit_cost, readings_sql.UNIT_COSTS_SQL),
+    (flows.stage_configured_extract, intake_sql.EXTRACTED_VALUATIONS_SQL),
+    (flows.export_count_sheets, flows_sql.COUNT_SHEETS_SQL),
+    (flows.maintain_bill_register, flows_sql.BILL_REGISTER_SQL),
 ]
 TABLES = ["sample", *(pytest.param(name, marks=pytest.mark.thorough) for name in ("scrambled", "empty"))]
 

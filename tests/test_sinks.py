@@ -13,7 +13,7 @@ from tillhouse.sinks.publishing import published
 
 
 def part_files(destination):
-    return [path.read_bytes().decode() for path in sorted(Path(published(destination)).rglob("part-*"))]
+    return [path.read_bytes().decode() for path in sorted(Path(published(destination)).rglob("part-*.txt"))]
 
 
 def test_values_are_written_as_they_are(spark, tmp_path):
@@ -49,6 +49,22 @@ def test_any_name_survives_and_a_large_output_is_shared_between_files(spark, tmp
     assert part_files(tmp_path).count("x\n" + "copy\n" * 300) == 3
 
 
+def test_names_too_long_for_a_file_system_stay_exact_and_apart(spark, tmp_path):
+    rows = table_of(spark, "name string, x string", [("ệ" * 300 + end, end) for end in "ab"] + [("ệ" * 13, "c")])
+    delimited.export_named(rows, tmp_path / "text", "Temp", "name")
+    workbooks.export_workbooks(rows, tmp_path / "books", "b", by="name")
+    assert bag(delimited.read_outputs(spark, tmp_path / "text")) == bag(rows)
+    assert bag(workbooks.read_workbooks(spark, tmp_path / "books", "name", ["x"])) == bag(rows)
+
+
+def test_swept_workbooks_are_numbered_and_exist_even_without_rows(spark, tmp_path):
+    bindings = table_of(spark, "binding bigint, `$Site` string", [(1, "a"), (2, "b")])
+    rows = bindings.where("binding = 2").withColumn("x", F.lit(5))
+    assert workbooks.export_workbooks_per_binding(rows, bindings, tmp_path, "count") == 1
+    assert sorted(path.name for path in Path(published(tmp_path)).glob("*.xlsx")) == ["count.xlsx", "count_2.xlsx"]
+    assert bag(workbooks.read_workbooks(spark, tmp_path, "name", ["x"])) == bag([("count_2", "5")])
+
+
 def test_an_empty_name_under_a_placeholder_stem_counts_as_none(spark, tmp_path):
     delimited.export_named(
         table_of(spark, "x string, name string", [("1", ""), ("2", "007")]), tmp_path, "Temp", "name"
@@ -68,7 +84,7 @@ def test_workbook_cells_survive_whatever_they_hold(spark, tmp_path):
     texts = ["007", " 1,234.50- ", "<a>&amp;\"'", "é😀", "\x00\x1f\r\n\t￿", "_x0041_", "_x0041\x01", "=1+1", "", None]
     rows = [(group, text) for group in ("a/b c+", "", None) for text in texts]
     assert workbooks.export_workbooks(table_of(spark, "site string, x string", rows), tmp_path, "b", by="site") == 30
-    assert bag(workbooks.read_workbooks(spark, tmp_path, "b", "site", ["x"])) == bag((g, x or "") for g, x in rows)
+    assert bag(workbooks.read_workbooks(spark, tmp_path, "site", ["x"])) == bag((g, x or "") for g, x in rows)
     with ZipFile(Path(published(tmp_path)) / "b.xlsx") as archive:
         cells = ElementTree.fromstring(archive.read("xl/worksheets/sheet1.xml")).findall(".//{*}c")
     parsed = [re.sub("_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), "".join(c.itertext())) for c in cells]
@@ -92,7 +108,7 @@ def test_rows_beyond_a_sheet_continue_on_further_sheets(spark, tmp_path, count,
         assert styles.find("{*}fonts")[int(look.get("fontId"))].find("{*}b") is not None
         assert styles.find("{*}fills")[int(look.get("fillId"))].find(".//{*}fgColor").get("rgb") == "FF90EE90"
         assert sheet.find(".//{*}col").get("width") == "14"
-    assert bag(workbooks.read_workbooks(spark, tmp_path, "book", "group", ["id"]), "id") == bag(rows)
+    assert bag(workbooks.read_workbooks(spark, tmp_path, "group", ["id"]), "id") == bag(rows)
 
 
 def test_a_digest_is_ordered_by_the_unescaped_values(spark):

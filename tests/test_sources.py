@@ -1,12 +1,19 @@
 """Extracts, the landing folder and attachments. The damaged files here are made up for the tests."""
 
 import hashlib
+import json
+import os
+from unittest import mock
+
+import pytest
 
 from tests.support import bag, extract_lines, frame
+from tillhouse.jobs import intake
 from tillhouse.schemas import POSTINGS
 from tillhouse.sources.attachments import scan_attachments
 from tillhouse.sources.extracts import accepted_rows, judge_files, lines_of_entities
-from tillhouse.sources.landing import lay_out_files, order_lines, scan_landing
+from tillhouse.sources.landing import RECORD, lay_out_files, list_landing, read_lines
+from tillhouse.streaming.intake import ingest_new_files
 
 
 def test_columns_are_matched_by_each_files_own_header(spark):
@@ -38,35 +45,85 @@ def test_a_file_fails_for_the_first_reason_that_applies(spark):
     assert bag(verdicts, "file_path", "reason", "data_rows") == bag(expected)
 
 
-def test_a_file_keeps_its_order_across_segments_and_blocks(spark, configure, tmp_path):
-    texts = ["", "MATNR\tBWKEY", *(f"{number}\tw\r" for number in range(1200))]
+def land(root, files):
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+
+
+@pytest.fixture(params=[intake.take_landed_files, ingest_new_files])
+def deliver(request, lake, tmp_path):
+    """Land files and take them in, as a batch job or as a stream."""
+
+    def take(files):
+        land(tmp_path / "landing", files)
+        request.param(lake, str(tmp_path / "landing"), [POSTINGS])
+
+    return take
+
+
+@pytest.mark.parametrize("piece_bytes", [7, 300])
+def test_a_file_keeps_its_order_across_parts_and_pieces(spark, tmp_path, piece_bytes):
+    texts = ["", "MATNR\tBWKEY", *(f"{number}\t{'é' * (number % 9)}\r" for number in range(400))]
+    lines = extract_lines({"r&d/bsim 1.txt": texts})
+    lines[-1]["line_no"] = 1000
     root = str(tmp_path / "delivery=9" / "landing zone")
-    lay_out_files(frame(spark, "extract_lines", extract_lines({"r&d/bsim 1.txt": texts})), root, lines_per_segment=100)
-    configure({"spark.sql.files.maxPartitionBytes": "300"})
-    lines = order_lines(scan_landing(spark, root))
-    assert len(list(tmp_path.rglob("bsim 1.txt*"))) == 13
+    lay_out_files(frame(spark, "extract_lines", lines), root, lines_per_part=100)
+    lines = lines_of_entities(read_lines(list_landing(spark, root, piece_bytes)))
+    assert len(list(tmp_path.rglob("file-*/[0-9]"))) == 5
     assert [row.line_text for row in lines.orderBy("line_no").collect()] == texts
-    assert bag(judge_files(lines), "file_path", "delivery", "data_rows") == bag([("r&d/bsim 1.txt", 1, 1200)])
+    assert bag(judge_files(lines), "file_path", "delivery", "data_rows") == bag([("r&d/bsim 1.txt", 1, 400)])
 
 
-def test_a_path_in_the_data_cannot_leave_the_landing_folder(spark, tmp_path):
-    files = dict.fromkeys(["../../bsim.txt", "/bsim.txt", "a//./bsim.txt", "x/delivery=5/bsim%2F+.txt"], ["MATNR"])
+def test_any_path_in_the_data_is_kept_exactly_and_cannot_leave_the_landing_folder(spark, tmp_path):
+    names = ["../../bsim.txt", "/bsim.txt", "..", "", ".txt", "x/delivery=5/bsim%2F+.txt", "b._COPYING_", "ệ" * 300]
     root = tmp_path / "landing"
-    lay_out_files(frame(spark, "extract_lines", extract_lines(files)), str(root))
+    lay_out_files(frame(spark, "extract_lines", extract_lines(dict.fromkeys(names, ["MATNR"]))), str(root))
     assert all((root / "delivery=1") in path.parents for path in tmp_path.rglob("*") if path.is_file())
-    assert bag(order_lines(scan_landing(spark, str(root))), "file_path", "delivery") == bag((name, 1) for name in files)
-
-
-def test_attachments_are_kept_byte_for_byte_and_large_ones_in_pieces(spark, tmp_path):
-    wanted = {"small.TXT": b"\xef\xbb\xbfa\r\n\x00", "exactly ten.txt": b"0123456789", "large ü.txt": bytes(range(25))}
-    for name, content in {**wanted, "other.csv": b"no", "deeper/file.txt": b"no"}.items():
-        path = tmp_path / "delivery=2" / name
-        path.parent.mkdir(exist_ok=True)
-        path.write_bytes(content)
-    rows = scan_attachments(spark, str(tmp_path), "*.txt", piece_bytes=10).orderBy("piece").collect()
-    assert len(rows) == 5
-    for name, content in wanted.items():
-        pieces = [row for row in rows if row.file_name == name]
-        assert b"".join(row.content for row in pieces) == content
-        assert [row.sha256 for row in pieces] == [None] * (len(pieces) - 1) + [hashlib.sha256(content).hexdigest()]
-        assert {(row.delivery, row.byte_length) for row in pieces} == {(2, len(content))}
+    assert bag(list_landing(spark, str(root)), "file_path", "delivery") == bag((name, 1) for name in names)
+
+
+def test_every_landed_file_is_audited_whatever_its_name(lake, deliver):
+    files = {
+        "bsim_empty": (b"", "no_header"),
+        "_north/.hidden/bsim": (b"MATNR\n1", None),
+        "bsim.txt._COPYING_": (b"MATNR\n2\n", None),
+        "bsim_x.segment-north.txt": (b"MATNR\tBWKEY\n3\tn\n", None),
+        "bsim_x.segment-south.txt": (b"BWKEY\tMATNR\ns\t4\n", None),
+        "bsim_one_mark": ("\ufeffMATNR\n5\n".encode(), None),
+        "bsim_two_marks": ("\ufeff\ufeffMATNR\n6\n".encode(), "unknown_column"),
+    }
+    deliver({f"delivery=1/{name}": content for name, (content, _) in files.items()})
+    audit = intake.file_audit(lake).read()
+    assert bag(audit, "file_path", "reason") == bag((name, reason) for name, (_, reason) in files.items())
+    assert bag(lake.staging(POSTINGS).read(), "matnr") == bag("12345")
+
+
+def test_a_file_waits_for_its_last_part_and_is_read_only_once(lake, deliver):
+    record = json.dumps({"file_path": "bsim.txt", "parts": 2}).encode()
+    deliver({f"delivery=1/big/{RECORD}": record, "delivery=1/big/0": b"MATNR\n1\n"})
+    assert intake.file_audit(lake).read().isEmpty()
+    deliver({"delivery=1/big/1": b"2\n3\n"})
+    with mock.patch.object(intake, "read_lines", wraps=read_lines) as reading:
+        deliver({})
+    assert all(call.args[0].isEmpty() for call in reading.call_args_list)
+    assert bag(lake.staging(POSTINGS).read(), "matnr") == bag("123")
+
+
+def test_a_file_outside_any_delivery_is_new_each_time_it_is_written(lake, deliver, tmp_path):
+    land(tmp_path / "landing", {"north/bsim.txt": b"MATNR\n1\n"})
+    os.utime(tmp_path / "landing/north/bsim.txt", (1_700_000_000, 1_700_000_000))
+    deliver({})
+    deliver({"north/bsim.txt": b"MATNR\n2\n"})
+    assert [row.matnr for row in lake.staging(POSTINGS).read().orderBy("delivery").collect()] == ["1", "2"]
+
+
+def test_attachments_of_every_size_have_one_row_and_their_pieces(spark, tmp_path):
+    wanted = {"small.TXT": b"\xef\xbb\xbfa\r\n\x00", ".txt": b"0123456789", "large ü.txt": bytes(range(25)), "_.txt": b""}
+    land(tmp_path / "delivery=2", {**wanted, "other.csv": b"no", "deeper/file.txt": b"no"})
+    found = scan_attachments(spark, str(tmp_path), "*.txt", piece_bytes=10)
+    expected = [(name, 2, len(content), hashlib.sha256(content).hexdigest()) for name, content in wanted.items()]
+    assert bag(found.files) == bag(expected)
+    pieces = found.pieces.orderBy("piece").collect()
+    assert {name: b"".join(row.content for row in pieces if row.file_name == name) for name in wanted} == wanted
+    assert len(pieces) == 6

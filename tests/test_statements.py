@@ -66,3 +66,38 @@ def test_a_sweep_on_equalities_is_one_scan_and_a_hash_join(statement, tables):
 def test_a_list_marker_without_values_gives_no_bindings(statement, tables):
     empty = statement("SELECT count(*) FROM sales WHERE site = $Site AND site <> $Nothing")
     assert empty.bindings().isEmpty() and empty.sweep_parameters(tables).isEmpty()
+
+
+def test_a_statement_restores_a_view_that_it_hides(spark, statement, tables):
+    spark.range(1).createTempView("sales")
+    assert statement("SELECT * FROM sales").bind_parameters(tables).count() == 4
+    assert spark.table("sales").count() == 1 and spark.catalog.dropTempView("sales")
+
+
+def test_any_statement_that_writes_runs_once_per_binding(spark, statement, tables):
+    for text in (
+        "CREATE TABLE kept USING parquet AS SELECT amount, @To AS note FROM sales WHERE amount = 7",
+        "WITH large AS (SELECT * FROM sales WHERE amount > 20) INSERT INTO kept SELECT amount, 'with' FROM large",
+        "-- without a site\nINSERT INTO kept SELECT amount, 'comment' FROM sales WHERE site IS NULL",
+    ):
+        statement(text).bind_parameters(tables)
+    for marker in ("$Least", "$Nothing"):
+        text = f"INSERT INTO kept SELECT count(*), {marker} FROM sales WHERE amount > int({marker})"
+        assert statement(text).sweep_parameters(tables).isEmpty()
+    assert bag(spark.table("kept")) == bag([(7, "a"), (30, "with"), (9, "comment"), (1, "20"), (4, "5")])
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "SELECT sum(CASE WHEN amount > int($Least) THEN amount END) FROM sales",
+        "SELECT site, amount FROM sales WHERE amount <= int($Least)",
+        "SELECT amount, rank() OVER (ORDER BY abs(amount - int($Least))) FROM sales ORDER BY amount LIMIT 3",
+    ],
+)
+def test_a_sweep_that_is_no_join_on_keys_equals_one_run_per_binding(statement, tables, text):
+    alone = [statement(text.replace("$Least", f"'{value}'")).bind_parameters(tables) for value in ("20", "5")]
+    swept = statement(text).sweep_parameters(tables)
+    assert bag(swept) == bag((*key, *row) for key, rows in zip([(1, "20"), (2, "5")], alone) for row in rows.collect())
+    assert "NestedLoop" not in plan_of(swept)
+    assert statement(text.replace("$Least", "$Nothing")).sweep_parameters(tables).isEmpty()

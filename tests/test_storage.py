@@ -18,7 +18,7 @@ def test_a_rewrite_leaves_the_files_of_other_partitions_alone(spark, lake):
     monthly(lake).append(table_of(spark, LAYOUT, [("jan", 1), ("feb", 2), ("mar", 3), (None, 4)]))
     january = monthly(lake).read(["jan"]).inputFiles()
     touched = table_of(spark, "month string", [("feb",), ("mar",), (None,)])
-    monthly(lake).rewrite(lambda rows: rows.where("pieces <> 3").replace("feb", "jan"), lambda _: touched)
+    monthly(lake).rewrite(lambda rows: rows.where("pieces <> 3").replace("feb", "jan"), lambda: touched)
     assert bag(monthly(lake).read()) == bag([("jan", 1), ("jan", 2), (None, 4)])
     assert set(january) < set(monthly(lake).read(["jan"]).inputFiles())
 
@@ -50,6 +50,17 @@ def test_an_emptied_table_stays_empty_and_names_its_leftovers_without_deleting_t
     assert Path(leftover.removeprefix("file:")).is_dir()
 
 
+def test_compaction_merges_small_writes_and_leaves_a_large_one_alone(spark, lake):
+    log = lake.table("log", "id bigint")
+    log.append(spark.range(100_000))
+    large = set(log.read().inputFiles())
+    for number in range(8):
+        log.append(spark.range(-number - 1, -number, numPartitions=1))
+        log.compact(lambda rows: rows.coalesce(1))
+    assert large < set(log.read().inputFiles()) and len(log.read().inputFiles()) <= len(large) + 2
+    assert log.read().distinct().count() == log.read().count() == 100_008
+
+
 def test_a_second_writer_is_refused(spark, lake):
     first, second = monthly(lake), monthly(lake)
     first.append(table_of(spark, LAYOUT, [("jan", 1)]))

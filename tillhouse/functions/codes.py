@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import ColumnOrName, as_column
 
 _MARKUP = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
+_LONGEST_STORED_NAME = 120
 
 
 def strip_leading_zeros(code: ColumnOrName) -> Column:
@@ -38,7 +39,8 @@ def unescape_markup(text: ColumnOrName) -> Column:
     return text
 
 
-def percent_decode(text: ColumnOrName) -> Column:
-    """Undo ``%XX`` escapes. A plus stays a plus, and text that is not validly escaped stays as it is."""
-    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.when(as_column(text).contains("%"), decoded), text)
+def stored_name(text: ColumnOrName) -> Column:
+    """A short file name that no other text gets: the text percent-encoded, and if that is long, cut and hashed."""
+    encoded, digest = F.url_encode(text), F.sha2(text, 256)
+    shortened = F.concat_ws("~", F.substring(encoded, 1, _LONGEST_STORED_NAME - 65), digest)
+    return F.when(F.length(encoded) > _LONGEST_STORED_NAME, shortened).otherwise(encoded)

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from tillhouse.jobs.loads import STAGING, all_movement_headers, pending_rows
+from tillhouse.jobs.loads import STAGING, date_staged_lines, pending_rows
 from tillhouse.periods import Period, date_key
 from tillhouse.plans import balances as plans
 from tillhouse.plans.balances import Restatement
-from tillhouse.plans.movements import date_lines
 from tillhouse.schemas import MOVEMENT_LINES
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.workspace import materialize
@@ -23,7 +22,7 @@ def restate_balances(lake: Lake, as_of: date, rules: Restatement = Restatement()
     batch = pending_rows(staging, balances)
     if batch is None:
         return
-    dated = date_lines(batch, all_movement_headers(lake))
+    dated = date_staged_lines(lake, batch)
     lines = materialize(plans.filter_closed_period(dated, as_of, include_month_end=True), "back-dated")
     lake.save("exceptions/restatement", plans.unreadable_in_restatement(lines, as_of, rules))
     balances.overwrite(plans.restate_balances(balances.read(), lines, as_of, rules), {STAGING: staging.version})
@@ -32,6 +31,8 @@ def restate_balances(lake: Lake, as_of: date, rules: Restatement = Restatement()
 def roll_balances_forward(lake: Lake, as_of: date, *, signed_opening: bool = False) -> None:
     """Close last month. Rows with unreadable numbers are listed in ``exceptions/roll_forward``.
 
+    Only the months that some balance lacks are opened, once.
+
     If neither table has changed since that month was closed, nothing is done and the list stays as it is.
     """
     history, balances = lake.history(MOVEMENT_LINES), lake.balances()
@@ -39,8 +40,10 @@ def roll_balances_forward(lake: Lake, as_of: date, *, signed_opening: bool = Fal
     unchanged = balances.mark("closed_version") == balances.version
     if unchanged and all(balances.mark(name) == value for name, value in inputs.items()):
         return
-    months = plans.join_since_period(balances.read(), history.read(), as_of, signed_opening=signed_opening)
+    lines = history.read(plans.open_period(balances.read(), as_of).months())
+    monthly = materialize(plans.monthly_movements(lines), "monthly")
+    months = plans.join_open_months(balances.read(), monthly, as_of, signed_opening=signed_opening)
     closing = materialize(plans.opening_plus_movements(months), "closing")
-    lake.save("exceptions/roll_forward", plans.unreadable_in_roll(balances.read(), history.read(), closing))
+    lake.save("exceptions/roll_forward", plans.unreadable_in_roll(balances.read(), monthly, closing))
     closed = plans.close_balances(balances.read(), closing, as_of)
     balances.overwrite(closed, {**inputs, "closed_version": balances.version + 1})

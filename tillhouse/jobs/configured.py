@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import date
@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from tillhouse.jobs import balances, intake, loads
 from tillhouse.jobs.reports import REPORTS
 from tillhouse.jobs.run_log import Run, step_outcomes
-from tillhouse.operators.statements import Statement, tables_named_in
+from tillhouse.operators.joins import stack
+from tillhouse.operators.merge import merge_by_method
+from tillhouse.operators.statements import Statement, markers_in, tables_named_in
 from tillhouse.plans.balances import Restatement
-from tillhouse.schemas import ENTITIES, ENTITY_BY_NAME, MOVEMENT_LINES
+from tillhouse.schemas import ENTITIES, ENTITY_BY_NAME, MOVEMENT_LINES, Entity
 from tillhouse.sinks.delimited import TAB, export_delimited, export_named, export_per_binding
-from tillhouse.sinks.workbooks import export_workbooks
+from tillhouse.sinks.workbooks import export_workbooks, export_workbooks_per_binding
 from tillhouse.sources import database
-from tillhouse.sources.attachments import scan_attachments
 from tillhouse.sources.tables import SourceTables
 from tillhouse.storage.files import Folder
 from tillhouse.storage.lake import Lake
@@ -30,17 +31,18 @@ from tillhouse.storage.lake import Lake
 # A result column of this name, in any case, names the output that each row goes to.
 NAME_COLUMN = "@FILENAME"
 
-_STEP_TYPES = ("ingest", "load", "clean", "restate", "roll", "statement", "export", "copy", "call", "attach")
+_STEP_TYPES = ("ingest", "load", "clean", "restate", "roll", "statement", "merge", "export", "copy", "call", "attach")
 _TEXT_FORMATS = ("txt", "csv")
 
 
 @dataclass(frozen=True)
 class Configuration:
-    """Steps, each with a ``job``, a ``step`` and a ``type``, and the connections and remote tables that they name."""
+    """Steps, each with a ``job``, a ``step`` and a ``type``, and the databases and extracts that they name."""
 
     steps: list[Mapping[str, Any]]
     connections: Mapping[str, Mapping[str, Any]] = field(default_factory=dict, repr=False)
     remote_tables: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
+    extracts: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Configuration:
@@ -58,11 +60,29 @@ class Configuration:
     def connection(self, name: str) -> database.Connection:
         return database.Connection(**self.connections[name])
 
-    def add_remote_tables(self, tables: SourceTables) -> SourceTables:
+    def entities(self) -> dict[str, Entity]:
+        """The configured extracts, which have the first claim on a file, and the ERP's entities."""
+        own = {
+            name: Entity(name, " ".join(settings["fields"]).lower(), prefix=settings["prefix"])
+            for name, settings in self.extracts.items()
+        }
+        return own | ENTITY_BY_NAME
+
+    def remote_statements(self, connection: str, sql: str, tables: SourceTables, as_of: date) -> list[str]:
+        """A statement for another database, once for each binding of its markers."""
+        if not markers_in(sql):
+            return [sql]
+        literal = partial(database.text_literal, tables.spark, self.connection(connection))
+        return Statement(sql, tables.job_parameters, as_of).texts(literal)
+
+    def add_remote_tables(self, tables: SourceTables, as_of: date) -> SourceTables:
         """A remote table with the name of a source table takes its place, in the reports too."""
 
         def read(connection: str, query: str, split_by: str | None = None) -> DataFrame:
-            return database.read_query(tables.spark, self.connection(connection), query, split_by)
+            source, queries = self.connection(connection), self.remote_statements(connection, query, tables, as_of)
+            if not queries:
+                raise LookupError("A marker in the query of a remote table has no values")
+            return stack(*(database.read_query(tables.spark, source, bound, split_by) for bound in queries))
 
         remote = {name: partial(read, **settings) for name, settings in self.remote_tables.items()}
         return SourceTables(tables.spark, tables.folder, tables.elsewhere | remote)
@@ -70,7 +90,7 @@ class Configuration:
 
 def run_job(lake: Lake, tables: SourceTables, configuration: Configuration, job: int, as_of: date) -> DataFrame:
     """Run a job's steps in ascending order and return their outcomes. A failed step does not stop later ones."""
-    actions = _Actions(lake, configuration.add_remote_tables(tables), configuration, as_of)
+    actions = _Actions(lake, configuration.add_remote_tables(tables, as_of), configuration, as_of)
     run = Run(lake, str(job))
     for step in configuration.steps_of(job):
         # The run has recorded the failure and left an alert by the time it raises it.
@@ -96,8 +116,9 @@ class _Actions:
         return getattr(self, step["type"])(**settings)
 
     def ingest(self, landing: str, entities: list[str] | None = None) -> int:
-        chosen = [ENTITY_BY_NAME[name] for name in entities] if entities else ENTITIES
-        intake.load_with_quarantine(self.lake, intake.read_landing(self.lake, landing, chosen), chosen)
+        known = self.configuration.entities()
+        chosen = [known[name] for name in entities or known]
+        intake.take_landed_files(self.lake, landing, chosen)
         return sum(self.lake.staging(entity).read().count() for entity in chosen)
 
     def load(self, entity: str) -> int:
@@ -120,6 +141,14 @@ class _Actions:
         rows, _ = self._evaluate(sql)
         return (self.lake.save(f"results/{into}", rows) if into else rows).count()
 
+    def merge(self, sql: str, into: str, method: str, keys: Sequence[str]) -> int:
+        rows = _without(*self._evaluate(sql))
+        table = self.lake.table(f"results/{into}", rows.schema)
+        if table.version:
+            table = self.lake.table(f"results/{into}")
+        table.overwrite(merge_by_method(table.read(), rows, method, keys))
+        return table.read().count()
+
     def export(
         self,
         sql: str,
@@ -128,14 +157,16 @@ class _Actions:
         separator: str = TAB,
         header: bool = False,
         keep_name: bool = False,
+        destination: str | None = None,
     ) -> int:
         rows, bindings = self._evaluate(sql)
-        destination, layout = self.lake.path(f"exports/{name}"), {"separator": separator, "header": header}
+        destination = destination or self.lake.path(f"exports/{name}")
+        layout = {"separator": separator, "header": header}
         name_column = next((column for column in rows.columns if column.upper() == NAME_COLUMN), None)
         if format.lower() not in _TEXT_FORMATS:
             if bindings is None:
                 return export_workbooks(rows, destination, name, name_column)
-            return export_workbooks(rows.drop(*bindings.columns[1:]), destination, name, "binding")
+            return export_workbooks_per_binding(rows, bindings, destination, name)
         if name_column:
             naming = {"keep_name": keep_name, "extension": f".{format}"}
             return export_named(_without(rows, bindings), destination, name, name_column, **naming, **layout)
@@ -147,11 +178,12 @@ class _Actions:
         rows, bindings = self._evaluate(sql)
         return database.copy_query(_without(rows, bindings), self.configuration.connection(connection), table, columns)
 
-    def call(self, connection: str, sql: str) -> int:
-        return database.execute(self.lake.spark, self.configuration.connection(connection), sql)
+    def call(self, connection: str, sql: str, markers: bool = True) -> int:
+        texts = self.configuration.remote_statements(connection, sql, self.tables, self.as_of) if markers else [sql]
+        return sum(database.execute(self.lake.spark, self.configuration.connection(connection), text) for text in texts)
 
     def attach(self, landing: str, glob: str) -> int:
-        return self.lake.save("attachments", scan_attachments(self.lake.spark, landing, glob)).count()
+        return intake.store_attachments(self.lake, landing, glob).count()
 
     def _evaluate(self, sql: str) -> tuple[DataFrame, DataFrame | None]:
         """A statement's rows, and its bindings if it has list markers."""
@@ -169,6 +201,7 @@ class _Actions:
         readers["balances"] = lambda: lake.balances().read()
         for entity in ENTITIES:
             readers[f"{entity.name}_history"] = lambda e=entity: lake.history(e).read().select(*e.columns)
+        for entity in self.configuration.entities().values():
             readers[f"{entity.name}_staging"] = lambda e=entity: lake.staging(e).read()
         for name in Folder(lake.spark, lake.root).names("results"):
             readers[name] = lambda n=name: lake.table(f"results/{n}").read()

@@ -10,16 +10,27 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import total
 from tillhouse.jobs.loads import load_deliveries, merge_ledger
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import join_semi, lookup, stack
 from tillhouse.operators.ranking import so_far
 from tillhouse.plans.movements import date_lines_by_delivery
 from tillhouse.schemas import ENTITIES, MOVEMENT_HEADERS, MOVEMENT_LINES, Entity
 from tillhouse.session import run_together
-from tillhouse.sources.extracts import ACCEPTED, FAILED, FILE, judge_files, read_extract
-from tillhouse.sources.landing import order_lines, scan_landing
+from tillhouse.sources.attachments import scan_attachments
+from tillhouse.sources.extracts import (
+    ACCEPTED,
+    FAILED,
+    FILE,
+    judge_files,
+    lines_of_entities,
+    read_extract,
+    store_by_entity,
+)
+from tillhouse.sources.landing import list_landing, read_lines
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.table import NOTHING, Table
-from tillhouse.storage.workspace import materialize_measuring
+from tillhouse.storage.workspace import materialize, materialize_measuring
+
+_AUDITED = [*FILE, "entity"]
 
 
 def file_audit(lake: Lake) -> Table:
@@ -41,13 +52,13 @@ class Intake:
     intake it has taken. Offering the same files again, after a stop at any point, therefore adds just what is missing.
     """
 
-    def __init__(self, lake: Lake, lines: DataFrame):
+    def __init__(self, lake: Lake, lines: DataFrame, entities: Sequence[Entity] = ENTITIES):
         self._lake, self._lines = lake, lines
         audit = file_audit(lake)
         number = audit.version + 1
-        judged = judge_files(lines).join(audit.read().select(*FILE, "intake"), FILE, "left").fillna({"intake": number})
+        judged = judge_files(lines, entities).join(audit.read().select(*_AUDITED, "intake"), _AUDITED, "left")
         kinds = F.collect_set(F.struct("intake", "entity", "status"))
-        self._verdicts, seen = materialize_measuring(judged, "verdicts", kinds)
+        self._verdicts, seen = materialize_measuring(judged.fillna({"intake": number}), "verdicts", kinds)
         self._latest = {(entity, status): intake for intake, entity, status in sorted(seen)}
         if number in self._latest.values():
             audit.append(self._verdicts.where(F.col("intake") == number).select(*audit.schema.names))
@@ -77,13 +88,38 @@ class Intake:
 
 def load_with_quarantine(lake: Lake, lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> None:
     """Stage the accepted files among lines that carry their ``entity``. A bad file fails alone."""
-    intake = Intake(lake, lines)
+    intake = Intake(lake, lines, entities)
     run_together(lake.spark, [intake.set_failures_aside, *(partial(intake.stage, entity) for entity in entities)])
 
 
-def read_landing(lake: Lake, root: str, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """The lines of a landing folder, ready for an intake."""
-    return order_lines(scan_landing(lake.spark, root, entities), entities)
+def take_landed_files(
+    lake: Lake, root: str, entities: Sequence[Entity] = ENTITIES, arrived: DataFrame | None = None
+) -> None:
+    """Stage or quarantine the files of a landing folder. Those that are done with are not opened again.
+
+    With ``arrived``, only files at its ``location`` are taken, and those that an earlier run left half done.
+    """
+    listed = lines_of_entities(list_landing(lake.spark, root), entities)
+    set_aside = quarantine(lake)
+
+    def last_taken(entity: Entity) -> Column:
+        staged = F.when(F.col("status") == ACCEPTED, lake.staging(entity).mark("intake"))
+        return F.when(F.col("entity") == entity.name, staged.otherwise(set_aside.mark(entity.name)))
+
+    files = listed.join(file_audit(lake).read(), _AUDITED, "left")
+    due = files.where(F.isnull("intake") | (F.col("intake") > F.coalesce(*map(last_taken, entities))))
+    if arrived is not None:
+        due = materialize(due, "listing")
+        seen = join_semi(due.select(*FILE, F.inline("pieces")), arrived, ["location"])
+        due = join_semi(due, stack(seen, due.where(F.isnotnull("intake"))), FILE)
+    load_with_quarantine(lake, store_by_entity(read_lines(due), entities), entities)
+
+
+def store_attachments(lake: Lake, root: str, glob: str) -> DataFrame:
+    """Keep the matching files' bytes in ``attachment_pieces``, and return ``attachments``, with a row for each file."""
+    found = scan_attachments(lake.spark, root, glob)
+    lake.save("attachment_pieces", found.pieces)
+    return lake.save("attachments", found.files)
 
 
 def landing_to_history(lake: Lake, lines: DataFrame) -> None:

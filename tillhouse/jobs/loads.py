@@ -1,25 +1,26 @@
 """Merging staging into history.
 
 History marks the staging version that it has merged, in the same step as its rows change. Staging is emptied only
-afterwards, so a run that stops anywhere neither loses a batch nor merges one twice. Only the months that lose rows
-are rewritten.
+afterwards, so a run that stops anywhere neither loses a batch nor merges one twice. Only the months that the batch
+can affect are opened, and only those that lose rows are rewritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.filters import within_bounds_of
 from tillhouse.operators.joins import stack
-from tillhouse.operators.merge import Replacement
+from tillhouse.operators.merge import ByDateRange, Replacement
 from tillhouse.plans import movements
 from tillhouse.plans.loads import LOAD_RULES
 from tillhouse.schemas import HISTORY_DELIVERY, MOVEMENT_HEADERS, MOVEMENT_LINES, Entity
-from tillhouse.storage.lake import Lake
-from tillhouse.storage.table import Table
+from tillhouse.storage.lake import Lake, month_fields
+from tillhouse.storage.table import NOTHING, Table
 
 STAGING = "staging"
 
@@ -30,6 +31,25 @@ def pending_rows(staging: Table, consumer: Table) -> DataFrame | None:
     return staging.read(after=taken).drop("file_path") if staging.written_after(taken) else None
 
 
+def replaced_rows(
+    history: Table, entity: Entity, rule: Replacement, batch: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """The history rows that a batch removes, searched for only where they can lie.
+
+    That is in the months of its range, or of its keys. A movement's key has no date, so there it is in the files that
+    hold document numbers like the batch's.
+    """
+    if isinstance(rule, ByDateRange):
+        spans = [(f"{one.first_date:%Y-%m}", f"{one.last_date:%Y-%m}") for one in rule.ranges(batch, by)]
+        months = history.partitions_written_after(NOTHING)
+        searched = history.read({month for month in months for first, last in spans if first <= month <= last})
+    elif set(month_fields(entity)) <= set(rule.keys):
+        searched = history.read(history.partitions_of(batch))
+    else:
+        searched = within_bounds_of(history.read(), batch, "mblnr" if "mblnr" in rule.keys else rule.keys[0])
+    return rule.replaced(searched, batch, by)
+
+
 def merge_staging(
     lake: Lake, entity: Entity, rule: Replacement | None = None, prepare: Callable[[DataFrame], DataFrame] | None = None
 ) -> None:
@@ -40,7 +60,7 @@ def merge_staging(
         history.ensure()
         return
     incoming = (prepare(batch) if prepare else batch).withColumn("delivery", F.lit(HISTORY_DELIVERY))
-    merge, replaced = partial(rule.merge, batch=incoming), partial(rule.replaced, batch=batch)
+    merge, replaced = partial(rule.merge, batch=incoming), partial(replaced_rows, history, entity, rule, batch)
     history.rewrite(merge, replaced, {STAGING: staging.version})
 
 
@@ -58,14 +78,15 @@ def empty_staging(lake: Lake, entity: Entity, *other_consumers: Table) -> None:
     lake.staging(entity).clear(up_to=min(table.mark(STAGING) for table in (lake.history(entity), *other_consumers)))
 
 
-def all_movement_headers(lake: Lake) -> DataFrame:
-    """History and staged headers together, so that lines can be dated whether or not headers were loaded first."""
-    return stack(lake.history(MOVEMENT_HEADERS).read(), lake.staging(MOVEMENT_HEADERS).read())
+def date_staged_lines(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Date lines from history and staged headers together, so that it does not matter which are loaded first."""
+    headers = stack(lake.history(MOVEMENT_HEADERS).read(), lake.staging(MOVEMENT_HEADERS).read())
+    return movements.date_lines(lines, within_bounds_of(headers, lines, "mblnr"))
 
 
 def merge_movements(lake: Lake, rule: Replacement | None = None) -> None:
     """Date the staged movement lines and merge them. Staging is left for the restatement of balances."""
-    merge_staging(lake, MOVEMENT_LINES, rule, lambda lines: movements.date_lines(lines, all_movement_headers(lake)))
+    merge_staging(lake, MOVEMENT_LINES, rule, partial(date_staged_lines, lake))
 
 
 def load_deliveries(lake: Lake, entity: Entity, *, keep_ledger: bool = False) -> None:
@@ -75,9 +96,9 @@ def load_deliveries(lake: Lake, entity: Entity, *, keep_ledger: bool = False) ->
     if batches is None:
         history.ensure()
     else:
-        replaced = partial(rule.replaced, batch=batches, by=["delivery"])
+        replaced = partial(replaced_rows, history, entity, rule, batches, ["delivery"])
         if keep_ledger:
-            _record(merge_ledger(lake, entity), history.version + 1, rule.trace(history.read(), batches, "delivery"))
+            _record(merge_ledger(lake, entity), history.version + 1, rule.trace(replaced(), batches, "delivery"))
         merge = partial(rule.merge_in_sequence, batches=batches, sequence="delivery")
         history.rewrite(merge, replaced, {STAGING: staging.version})
     empty_staging(lake, entity)
@@ -109,4 +130,4 @@ def _record(ledger: Table, history_version: int, trace: DataFrame) -> None:
         F.count_if(F.col("event") == "added_by").alias("added_rows"),
         F.count_if(F.col("event") == "removed_by").alias("removed_rows"),
     )
-    ledger.rewrite(lambda _: entries, lambda rows: rows.where(F.col("history_version") == history_version))
+    ledger.rewrite(lambda _: entries, lambda: ledger.read([str(history_version)]))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,16 @@ def filter_in_scope(rows: DataFrame, column: str, value: str | int) -> DataFrame
     return rows.where(F.col(column) == value)
 
 
+def within_bounds_of(rows: DataFrame, batch: DataFrame, number: str) -> DataFrame:
+    """The rows whose document ``number`` may be among the batch's, judged by bounds that Parquet can skip files with.
+
+    The ERP counts documents in ranges that their first two digits name. Each of these, at most 111, gets own bounds.
+    """
+    ranges = batch.groupBy(F.regexp_extract(number, "^[0-9]{0,2}", 0)).agg(F.min(number), F.max(number)).collect()
+    tests = (F.isnull(number) if low is None else F.col(number).between(low, high) for _, low, high in ranges)
+    return rows.where(reduce(or_, tests, F.lit(False)))
+
+
 def filter_date_range(rows: DataFrame, column: str, period: Period) -> DataFrame:
     """Rows whose ERP date text, date or timestamp falls on a day of the period.
 

@@ -5,70 +5,40 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, as_column, default_if_null
 from tillhouse.functions.dates import parse_dotted_date
-from tillhouse.operators.joins import join_anti, lookup, stack
-from tillhouse.operators.projections import project_layout
+from tillhouse.operators.joins import join_anti, join_semi, lookup, stack
+from tillhouse.operators.projections import conform_by_name, project_layout
 
 
 class Replacement(ABC):
-    """A rule by which a batch *claims* slots of a table: the rows in those slots go, and the batch's rows come in."""
+    """A rule by which a batch replaces part of a table: some of the table's rows go, and the batch's come in."""
 
-    null_safe: bool = False
-    distinct: bool = False
-
-    @property
     @abstractmethod
-    def slot(self) -> list[str]:
-        """The columns that name a slot."""
-
-    @abstractmethod
-    def claims(self, batch: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The distinct slots that the batch claims, for each value of ``by`` separately."""
-
-    def slotted(self, rows: DataFrame) -> DataFrame:
-        """The rows with their slot columns."""
-        return rows
-
     def replaced(self, target: DataFrame, batch: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The rows of ``target`` that the batch removes."""
-        return self._against_claims(target, batch, by, "left_semi")
+        """The rows of ``target`` that the batch removes, each value of ``by`` being a batch of its own."""
 
+    @abstractmethod
     def merge(self, target: DataFrame, batch: DataFrame) -> DataFrame:
         """The table after one batch."""
-        return self._against_claims(target, batch, (), "left_anti").unionByName(self._incoming(batch))
 
+    @abstractmethod
     def trace(self, target: DataFrame, batches: DataFrame, sequence: str) -> DataFrame:
         """Every row that the table holds at any time while batches are merged in order of ``sequence``.
 
-        ``added_by`` is null for the rows of ``target``, and ``removed_by`` is null for the rows that remain. A row
-        is removed by the next claim on its slot, so any number of batches takes one join.
+        ``added_by`` is null for the rows of ``target``, and ``removed_by`` is null for the rows that remain.
         """
-        previous_claim = F.lag(sequence).over(Window.partitionBy(*self.slot).orderBy(sequence))
-        successors = self.claims(batches, [sequence]).select(
-            *self.slot, previous_claim.alias("added_by"), F.col(sequence).alias("removed_by")
-        )
-        if not self.null_safe:
-            successors = successors.dropna(subset=self.slot)
-        rows = stack(target, self._incoming(batches).withColumn("added_by", F.col(sequence)))
-        traced = lookup(self.slotted(rows), successors, [*self.slot, "added_by"], "left", null_safe=True, salted=True)
-        return traced.select(*target.columns, "added_by", "removed_by")
 
     def merge_in_sequence(self, target: DataFrame, batches: DataFrame, sequence: str) -> DataFrame:
         """The table after several batches, as if they had been merged one by one."""
         return self.trace(target, batches, sequence).where(F.isnull("removed_by")).drop("added_by", "removed_by")
 
-    def _incoming(self, batch: DataFrame) -> DataFrame:
-        return batch.distinct() if self.distinct else batch
-
-    def _against_claims(self, target: DataFrame, batch: DataFrame, by: Sequence[str], how: str) -> DataFrame:
-        claims = self.claims(batch, by)
-        return lookup(self.slotted(target), claims, self.slot, how, null_safe=self.null_safe, salted=True).drop("_day")
-
 
 @dataclass(frozen=True)
 class ByKey(Replacement):
@@ -82,29 +52,59 @@ class ByKey(Replacement):
     distinct: bool = False
     null_safe: bool = False
 
-    @property
-    def slot(self) -> list[str]:
-        return list(self.keys)
+    def replaced(self, target: DataFrame, batch: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        return join_semi(target, batch, self.keys, null_safe=self.null_safe, salted=True)
 
-    def claims(self, batch: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        return batch.select(*self.keys, *by).distinct()
+    def merge(self, target: DataFrame, batch: DataFrame) -> DataFrame:
+        kept = join_anti(target, batch, self.keys, null_safe=self.null_safe, salted=True)
+        return kept.unionByName(self._incoming(batch))
+
+    def trace(self, target: DataFrame, batches: DataFrame, sequence: str) -> DataFrame:
+        """A row is removed by the next batch that has its key, so any number of batches takes one join."""
+        previous = F.lag(sequence).over(Window.partitionBy(*self.keys).orderBy(sequence))
+        claims = batches.select(*self.keys, sequence).distinct()
+        successors = claims.select(*self.keys, previous.alias("added_by"), F.col(sequence).alias("removed_by"))
+        if not self.null_safe:
+            successors = successors.dropna(subset=list(self.keys))
+        rows = stack(target, self._incoming(batches).withColumn("added_by", F.col(sequence)))
+        traced = lookup(rows, successors, [*self.keys, "added_by"], "left", null_safe=True, salted=True)
+        return traced.select(*target.columns, "added_by", "removed_by")
+
+    def _incoming(self, batch: DataFrame) -> DataFrame:
+        return batch.distinct() if self.distinct else batch
 
 
 @dataclass(frozen=True)
 class ByDateRange(Replacement):
-    """A batch replaces every day from its first to its last ERP date, even days it lacks. Undated rows stay."""
+    """A batch replaces every day from its first to its last ERP date, even days it lacks. Undated rows stay.
+
+    The two dates of each batch are fetched first. The rest is a filter, however long the range, and no shuffle.
+    """
 
     field: str
 
-    @property
-    def slot(self) -> list[str]:
-        return ["_day"]
+    def ranges(self, batch: DataFrame, by: Sequence[str] = ()) -> list[Row]:
+        """The :func:`date_bounds` of each batch that has dates, in order of ``by``."""
+        return sorted(date_bounds(batch, parse_dotted_date(self.field), by).dropna().collect())
+
+    def replaced(self, target: DataFrame, batch: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        return target.where(self._in_any(self.ranges(batch, by)))
+
+    def merge(self, target: DataFrame, batch: DataFrame) -> DataFrame:
+        return delete_where(target, self._in_any(self.ranges(batch))).unionByName(batch)
 
-    def slotted(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_day", parse_dotted_date(self.field))
+    def trace(self, target: DataFrame, batches: DataFrame, sequence: str) -> DataFrame:
+        rows = stack(target, batches.withColumn("added_by", F.col(sequence)))
+        removals = (
+            F.when(F.col("_day").between(first, last) & default_if_null(F.col("added_by") < number, True), number)
+            for number, first, last in self.ranges(batches, [sequence])
+        )
+        removed_by = F.coalesce(*removals, F.lit(None).cast(batches.schema[sequence].dataType))
+        return rows.withColumn("_day", parse_dotted_date(self.field)).withColumn("removed_by", removed_by).drop("_day")
 
-    def claims(self, batch: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        return days_spanned(self.slotted(batch), "_day", by)
+    def _in_any(self, ranges: Sequence[Row]) -> Column:
+        tests = (parse_dotted_date(self.field).between(one.first_date, one.last_date) for one in ranges)
+        return reduce(or_, tests, F.lit(False))
 
 
 def date_bounds(rows: DataFrame, day: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
@@ -112,11 +112,6 @@ def date_bounds(rows: DataFrame, day: ColumnOrName, by: Sequence[str] = ()) -> D
     return rows.groupBy(*by).agg(F.min(day).alias("first_date"), F.max(day).alias("last_date"))
 
 
-def days_spanned(rows: DataFrame, day: str, by: Sequence[str] = ()) -> DataFrame:
-    """Every day from the first to the last of the rows, which turns a range condition into an equi-join."""
-    return date_bounds(rows, day, by).select(*by, F.explode(F.sequence("first_date", "last_date")).alias(day))
-
-
 def replace_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
     """Remove the rows whose key is in the batch, then add the whole batch, repeats included."""
     return ByKey(tuple(keys), null_safe=null_safe).merge(target, batch)
@@ -176,3 +171,28 @@ def upsert(
     updates = {name: F.when(F.col("_matched"), value).otherwise(F.col(name)) for name, value in on_match.items()}
     inserted = project_layout(join_anti(source, target, keys), {key: key for key in keys} | dict(on_insert))
     return stack(matched.withColumns(updates).select(*target.columns), inserted)
+
+
+def merge_by_method(target: DataFrame, rows: DataFrame, method: str, keys: Sequence[str]) -> DataFrame:
+    """Apply the operator that a configuration names, matching columns by name.
+
+    ``update`` and ``upsert`` set the columns that ``rows`` have; of several rows with one key, the least counts.
+    """
+    batch = conform_by_name(rows, target.schema)
+    values = [column for column in rows.columns if column not in keys]
+    assignments = {column: F.col("_values")[column] for column in values}
+
+    def one_per_key() -> DataFrame:
+        return batch.groupBy(*keys).agg(F.min(F.struct(*values)).alias("_values"))
+
+    methods = {
+        "replace_by_key": lambda: replace_by_key(target, batch, keys),
+        "replace_by_key_distinct": lambda: replace_by_key_distinct(target, batch, keys),
+        "replace_by_date_range": lambda: replace_by_date_range(target, batch, *keys),
+        "update": lambda: update_from(target, one_per_key(), keys, assignments),
+        "upsert": lambda: upsert(target, one_per_key(), keys, assignments, assignments),
+        "delete": lambda: join_anti(target, batch, keys, salted=True),
+    }
+    if method not in methods:
+        raise ValueError(f"A merge's method must be one of {', '.join(methods)}")
+    return methods[method]()

@@ -1,16 +1,21 @@
-"""Users' own Spark SQL, with markers that are filled from the parameter table.
+"""Users' own SQL, with markers that are filled from the parameter table.
 
-``@Name`` stands for one value and ``$Name`` for each of its values in turn. Values are bound as data and never become
-statement text, so quotes in them are harmless.
+``@Name`` stands for one value and ``$Name`` for each of its values in turn. In Spark SQL, values are bound as data and
+never become statement text, so quotes in them are harmless.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, suppress
 from datetime import date
+from functools import reduce
+from itertools import product
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +27,8 @@ _MARKER = re.compile(
     r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|(?<!\w)(?P<marker>[@$][A-Za-z_]\w*)""",
     re.DOTALL,
 )
+# Temporary views belong to the whole session, so statements take turns with them.
+_VIEWS_IN_USE = threading.Lock()
 
 
 class UnknownMarkerError(LookupError):
@@ -37,28 +44,28 @@ def tables_named_in(text: str, readers: Mapping[str, Callable[[], DataFrame]]) -
 def run_sql(
     spark: SparkSession, text: str, tables: Mapping[str, DataFrame], arguments: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Run any statement. A query or an ``INSERT`` also sees ``tables``, which are not registered in the session."""
-    if not tables:
+    """Run any statement as it stands. It sees ``tables`` as temporary views, which are gone again afterwards."""
+    with _VIEWS_IN_USE, ExitStack() as restore:
+        for name, rows in tables.items():
+            try:
+                rows.createTempView(name)
+                restore.callback(spark.catalog.dropTempView, name)
+            except AnalysisException:
+                restore.callback(spark.table(name).createOrReplaceTempView, name)
+                rows.createOrReplaceTempView(name)
         return spark.sql(text, args=dict(arguments or {}))
-    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    body = text.replace("{", "{{").replace("}", "}}")
-    if not re.match(r"\s*INSERT\b", text, re.IGNORECASE):
-        body = f"SELECT * FROM (\n{body}\n)"
-    return spark.sql(f"WITH {names} {body}", args=dict(arguments or {}), **tables)
 
 
 class Statement:
     """A statement with its markers' values. An ``@`` marker without a value is refused here, before anything runs."""
 
     def __init__(self, text: str, parameters: DataFrame, as_of: date):
-        self._spark, self._as_of = parameters.sparkSession, as_of
-        markers = list(dict.fromkeys(filter(None, _MARKER.findall(text))))
-        values = _values_of(markers, parameters)
-        if unknown := [marker for marker in markers if marker.startswith("@") and not values[marker]]:
+        self._spark, self._as_of, self._text = parameters.sparkSession, as_of, text.strip().rstrip(";")
+        values = _values_of(markers_in(text), parameters)
+        if unknown := [marker for marker, found in values.items() if marker.startswith("@") and not found]:
             raise UnknownMarkerError(f"No value is configured for {', '.join(unknown)}")
-        self._arguments = {name[1:]: self._resolve(found[0]) for name, found in values.items() if name[0] == "@"}
-        self._lists = {name: found for name, found in values.items() if name[0] == "$"}
-        self._text = _MARKER.sub(_placeholder, text.strip().rstrip(";"))
+        self._singles = {marker: found[0] for marker, found in values.items() if marker.startswith("@")}
+        self._lists = {marker: found for marker, found in values.items() if marker.startswith("$")}
 
     @property
     def list_markers(self) -> list[str]:
@@ -68,7 +75,7 @@ class Statement:
         """Run the statement once, with each ``@`` marker standing for its smallest value."""
         if self._lists:
             raise ValueError(f"{', '.join(self._lists)} take several values, so the statement must be swept")
-        return run_sql(self._spark, self._text, tables, self._arguments)
+        return self._run(self._text, tables, {})
 
     def bindings(self) -> DataFrame:
         """One row per combination of the ``$`` markers' values, in columns named like the markers.
@@ -80,12 +87,45 @@ class Statement:
     def sweep_parameters(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The statement's rows for every binding, behind the columns of :meth:`bindings`.
 
-        The statement becomes a lateral subquery, which Spark turns into joins: tables are scanned once for all
-        bindings rather than once for each.
+        Where Spark can turn the statement, as a lateral subquery, into joins on keys, tables are scanned once for all
+        bindings. Any other query, and every statement that writes, is run once for each binding, in their order.
         """
         shown = ", ".join(f"_bindings.`{name}`" for name in ("binding", *self._lists))
-        text = f"SELECT {shown}, _result.* FROM _bindings JOIN LATERAL (\n{self._text}\n) AS _result"
-        return run_sql(self._spark, text, {**tables, "_bindings": self._numbered_bindings()}, self._arguments)
+        lateral = f"SELECT {shown}, _result.* FROM _bindings JOIN LATERAL (\n{self._text}\n) AS _result"
+        with suppress(AnalysisException):
+            joined = self._run(lateral, {**tables, "_bindings": self._numbered_bindings()}, {})
+            if not re.search("NestedLoop|Cartesian", joined._jdf.queryExecution().sparkPlan().toString()):
+                return joined
+        results = [
+            _labelled(self._run(self._text, tables, binding), number, binding)
+            for number, binding in enumerate(self._each_binding(), 1)
+        ]
+        return reduce(lambda upper, lower: upper.union(lower), results) if results else self._no_rows(tables)
+
+    def texts(self, literal: Callable[[str], str]) -> list[str]:
+        """For another database: the statement once per binding, with each value written out by ``literal``."""
+        bound = (self._singles | binding for binding in self._each_binding())
+        return [_fill(self._text, {key: literal(self._resolve(value)) for key, value in one.items()}) for one in bound]
+
+    def _run(self, text: str, tables: Mapping[str, DataFrame], binding: Mapping[str, str]) -> DataFrame:
+        """The ``$`` markers that ``binding`` leaves open are read from the table of bindings."""
+        values = {**self._singles, **binding}
+        names = {marker: f"{'one' if marker.startswith('@') else 'each'}_{marker[1:]}" for marker in values}
+        columns = {marker: f"_bindings.`value{marker}`" for marker in self._lists}
+        filled = _fill(text, columns | {marker: f":{name}" for marker, name in names.items()})
+        return run_sql(self._spark, filled, tables, {names[key]: self._resolve(value) for key, value in values.items()})
+
+    def _no_rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """Without bindings nothing runs, but a query still shows its columns."""
+        blank = dict.fromkeys(self._lists, "")
+        try:
+            schema = _labelled(self._run(f"SELECT * FROM (\n{self._text}\n)", tables, blank), 0, blank).schema
+        except AnalysisException:
+            schema = self.bindings().schema
+        return self._spark.createDataFrame([], schema)
+
+    def _each_binding(self) -> Iterator[dict[str, str]]:
+        return (dict(zip(self._lists, values)) for values in product(*self._lists.values()))
 
     def _numbered_bindings(self) -> DataFrame:
         """A binding's number, written with one digit per marker, says which value each marker takes."""
@@ -101,6 +141,11 @@ class Statement:
         return self._as_of.isoformat() if value.upper() == TODAY else value
 
 
+def markers_in(text: str) -> list[str]:
+    """The distinct markers of a statement, in the order in which they first occur."""
+    return list(dict.fromkeys(filter(None, _MARKER.findall(text))))
+
+
 def _values_of(markers: list[str], parameters: DataFrame) -> dict[str, list[str]]:
     """Each marker's values in ascending order. These are hand-kept settings, so they are few."""
     wanted = parameters.where(F.col("param_field").isin(markers)).select("param_field", "param_value")
@@ -108,8 +153,10 @@ def _values_of(markers: list[str], parameters: DataFrame) -> dict[str, list[str]
     return {marker: sorted(value for field, value in settings if field == marker) for marker in markers}
 
 
-def _placeholder(match: re.Match) -> str:
-    marker = match["marker"]
-    if marker is None:
-        return match[0]
-    return f":{marker[1:]}" if marker.startswith("@") else f"_bindings.`value{marker}`"
+def _fill(text: str, replacements: Mapping[str, str]) -> str:
+    return _MARKER.sub(lambda match: replacements.get(match["marker"], match[0]), text)
+
+
+def _labelled(rows: DataFrame, number: int, binding: Mapping[str, str]) -> DataFrame:
+    values = (F.lit(value).alias(marker) for marker, value in binding.items())
+    return rows.select(F.lit(number).cast("bigint").alias("binding"), *values, "*")

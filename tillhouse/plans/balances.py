@@ -102,14 +102,30 @@ def join_since_period(balances: DataFrame, lines: DataFrame, as_of: date, *, sig
     Both sides are totalled per month before they meet, so a hot key joins no more rows than there are months. The
     opening value loses its sign unless ``signed_opening``.
     """
+    monthly = net_movements(_keyed_like_balances(lines), [*BALANCE_KEY, _posting_month()])
+    return join_open_months(balances, monthly, as_of, signed_opening=signed_opening)
+
+
+def open_period(balances: DataFrame, as_of: date) -> Period:
+    """From the first day that some balance does not contain to the end of last month."""
+    first = balances.agg(F.min(next_period_start("lfgja", "lfmon"))).toDF("day").where(F.col("day") < as_of).first()
+    return Period(first.day if first else as_of, Period.last_month(as_of).last)
+
+
+def monthly_movements(lines: DataFrame) -> DataFrame:
+    """Net movements per key and month. A line with an unreadable number keeps a row of its own, as ``suspect``."""
+    suspect = F.when(has_unreadable_number(), F.struct("mblnr", "mjahr", "zeile", "menge", "dmbtr")).alias("suspect")
+    return net_movements(_keyed_like_balances(lines), [*BALANCE_KEY, _posting_month(), suspect])
+
+
+def join_open_months(balances: DataFrame, monthly: DataFrame, as_of: date, *, signed_opening: bool) -> DataFrame:
+    """:func:`join_since_period` for movements that are totalled already."""
     opening_value = parse_amount("salk3", Minus.ANYWHERE if signed_opening else Minus.IGNORED)
     openings = balances.groupBy(*BALANCE_KEY, next_period_start("lfgja", "lfmon").alias("open_from")).agg(
         F.count("*").alias("balance_rows"),
         F.max(parse_quantity("lbkum")).alias("opening_quantity"),
         F.max(opening_value).alias("opening_value"),
     )
-    month = F.trunc("posting_date", "month").alias("month")
-    monthly = net_movements(_keyed_like_balances(lines), [*BALANCE_KEY, month])
     still_open = F.col("month").between(F.col("open_from"), Period.last_month(as_of).last)
     return openings.join(monthly, BALANCE_KEY).where(still_open)
 
@@ -142,15 +158,17 @@ def roll_balances_forward(
     return close_balances(balances, opening_plus_movements(months), as_of)
 
 
-def unreadable_in_roll(balances: DataFrame, lines: DataFrame, closing: DataFrame) -> DataFrame:
-    """The balances and lines that went into ``closing`` with a number that had to count as 0."""
+def unreadable_in_roll(balances: DataFrame, monthly: DataFrame, closing: DataFrame) -> DataFrame:
+    """The balances, and the lines of :func:`monthly_movements`, that went into ``closing`` with a number read as 0."""
+    bad_lines = monthly.where(F.isnotnull("suspect"))
+    each_copy = F.inline(F.array_repeat("suspect", F.col("line_count").cast("int")))
     bad_balances = balances.where(is_unreadable_quantity("lbkum") | is_unreadable_amount("salk3"))
     suspects = stack(
         bad_balances.withColumn("side", F.lit("balance")),
-        _keyed_like_balances(lines.where(has_unreadable_number())).withColumn("side", F.lit("movement")),
+        bad_lines.select(*BALANCE_KEY, "month", each_copy).withColumn("side", F.lit("movement")),
     )
     opened_in_time = next_period_start("lfgja", "lfmon") <= F.col("last_month")
-    moved_in_time = F.trunc("posting_date", "month").between(F.col("first_month"), F.col("last_month"))
+    moved_in_time = F.col("month").between(F.col("first_month"), F.col("last_month"))
     paired = lookup(suspects, closing, BALANCE_KEY).where(opened_in_time | moved_in_time)
     return paired.select("side", *BALANCE_KEY, "lbkum", "salk3", "mblnr", "mjahr", "zeile", "menge", "dmbtr")
 
@@ -185,6 +203,10 @@ def period_totals(balances: DataFrame) -> DataFrame:
     )
 
 
+def _posting_month() -> Column:
+    return F.trunc("posting_date", "month").alias("month")
+
+
 def _keyed_like_balances(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"bwkey": F.col("werks"), "posting_date": posting_date()})
 

@@ -118,7 +118,7 @@ def export_workbooks(spark: SparkSession, data_dir: str, lake_dir: str | None =
     destination = Lake(spark, lake_dir).path("exports/balances")
     rows = SourceTables(spark, data_dir).stock_balances.select("bwkey", *BALANCE_COLUMNS)
     workbooks.export_workbooks(rows, destination, "balances", by="bwkey")
-    return workbooks.read_workbooks(spark, destination, "balances", "warehouse", BALANCE_COLUMNS)
+    return workbooks.read_workbooks(spark, destination, "warehouse", BALANCE_COLUMNS)
 
 
 def run_sql(spark: SparkSession, data_dir: str, statement: str = LINE_TYPES_STATEMENT) -> DataFrame:

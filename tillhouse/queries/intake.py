@@ -10,7 +10,7 @@ from tillhouse.jobs import intake
 from tillhouse.jobs.loads import load_deliveries
 from tillhouse.plans.alerts import html_digest
 from tillhouse.schemas import Entity
-from tillhouse.sources import attachments, landing
+from tillhouse.sources import extracts, landing
 from tillhouse.sources.extracts import FAILED, FILE, accepted_rows, judge_files, lines_of_entities, store_by_entity
 from tillhouse.sources.tables import SourceTables
 from tillhouse.storage.lake import Lake
@@ -20,7 +20,7 @@ def ingest_extracts(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     """Restore the landing folder, stage its good files, quarantine the bad ones, and return the audit of each file."""
     lake = Lake(spark, lake_dir)
     landing.lay_out_files(SourceTables(spark, data_dir).extract_lines, lake.path("landing"))
-    intake.load_with_quarantine(lake, intake.read_landing(lake, lake.path("landing")))
+    intake.take_landed_files(lake, lake.path("landing"))
     return intake.file_audit(lake).read().drop("intake")
 
 
@@ -62,17 +62,19 @@ def failure_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_attachments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the bytes of each delivery's top-level text files, and return their names, sizes and digests."""
     lake = Lake(spark, lake_dir)
-    landing.lay_out_files(SourceTables(spark, data_dir).extract_lines, lake.path("outbox"), lines_per_segment=None)
-    stored = lake.save("attachments", attachments.scan_attachments(spark, lake.path("outbox"), "*.txt"))
-    return stored.where(F.isnotnull("sha256")).select("delivery", "file_name", "byte_length", "sha256")
+    landing.lay_out_files(SourceTables(spark, data_dir).extract_lines, lake.path("outbox"))
+    stored = intake.store_attachments(lake, lake.path("outbox"), "*.txt")
+    return stored.select("delivery", "file_name", "byte_length", "sha256")
 
 
 def scan_landing(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The files that an intake would pick up from the landing folder, with their lines and bytes."""
     root = Lake(spark, lake_dir).path("landing")
     landing.lay_out_files(SourceTables(spark, data_dir).extract_lines, root)
-    files = lines_of_entities(landing.scan_landing(spark, root)).groupBy(*FILE, "entity")
-    return files.agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line_text")).alias("text_bytes"))
+    listed = lines_of_entities(landing.list_landing(spark, root))
+    files = lines_of_entities(landing.read_lines(listed)).groupBy(*FILE, "entity")
+    text = F.when(F.col("line_no") == 0, extracts.without_mark(F.col("line_text"))).otherwise(F.col("line_text"))
+    return files.agg(F.count("line_text").alias("line_count"), F.sum(F.octet_length(text)).alias("text_bytes"))
 
 
 def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,7 @@ SELECT file_path, delivery, entity, if(reason IS NULL, 'Success', 'Fail') AS sta
 
 STAGED_MOVEMENTS_SQL = f"WITH {_FILES} FROM {_staged(schemas.MOVEMENT_LINES)}"
 EXTRACTED_BILL_LINES_SQL = f"WITH {_FILES} FROM {_staged(schemas.BILLING_LINES)}"
+EXTRACTED_VALUATIONS_SQL = f"WITH {_FILES} FROM {_staged(schemas.VALUATIONS)}"
 STAGED_HEADERS_SQL = f"""
 WITH {_FILES} FROM movement_headers WHERE delivery <> 0 UNION ALL BY NAME FROM {_staged(schemas.MOVEMENT_HEADERS)}
 """

@@ -79,7 +79,7 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_semi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movement headers in history that the staged ones supersede."""
     history, batch = _history_and_batch(SourceTables(spark, data_dir).movement_headers)
-    return joins.join_semi(history, batch, LOAD_RULES[MOVEMENT_HEADERS].slot)
+    return joins.join_semi(history, batch, LOAD_RULES[MOVEMENT_HEADERS].keys)
 
 
 def join_anti(spark: SparkSession, data_dir: str) -> DataFrame:

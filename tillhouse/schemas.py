@@ -9,11 +9,15 @@ from pyspark.sql import types as T
 
 @dataclass(frozen=True)
 class Entity:
-    """One kind of ERP record. The ERP sends every field as text, dates and money included."""
+    """One kind of ERP record. The ERP sends every field as text, dates and money included.
+
+    The names of its files start with ``prefix``, by default the entity's own name.
+    """
 
     name: str
     field_names: str
     dated_by: str | None = None
+    prefix: str | None = None
 
     @property
     def headings(self) -> list[str]:

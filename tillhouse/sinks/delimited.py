@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.codes import stored_name
 from tillhouse.functions.columns import ColumnOrName, as_column, quoted
-from tillhouse.operators.joins import join_anti
+from tillhouse.operators.joins import join_anti, lookup
 from tillhouse.operators.sharding import assign_shards, gather, shard_counts
-from tillhouse.sinks.publishing import published, publishing
+from tillhouse.sinks.publishing import NAMES, published, publishing
 from tillhouse.storage.files import Folder
 
 TAB = "\t"
@@ -103,7 +104,9 @@ def read_outputs(spark: SparkSession, destination: str, heading: str | None = No
         text = spark.read.schema("value string, output string").text(published(destination))
     else:
         text = spark.read.text(published(destination)).withColumn("output", F.lit(""))
-    return _data_lines(text, heading).select(F.url_decode("output"), "value").toDF("output_name", "line_text")
+    names = spark.read.schema("output string, output_name string").parquet(f"{published(destination)}/{NAMES}")
+    named = lookup(_data_lines(text, heading), names, ["output"], "left", salted=True)
+    return named.select("output_name", F.col("value").alias("line_text"))
 
 
 def _export_outputs(
@@ -116,13 +119,15 @@ def _export_outputs(
     rows_per_file: int,
     expected: DataFrame | None = None,
 ) -> int:
-    output = F.url_encode(name).alias("output")
-    lines = rows.select(output, _line(columns, separator).alias("line"), F.lit(True).alias("is_data"))
-    counts, written = shard_counts(lines, ["output"], rows_per_file, fewest_rows=_FEWEST_ROWS_WORTH_A_FILE)
-    lines = assign_shards(lines, counts, ["output"])
+    naming = name.alias("output_name"), stored_name(name).alias("output")
+    counts, written = shard_counts(
+        rows.select(*naming), ["output", "output_name"], rows_per_file, fewest_rows=_FEWEST_ROWS_WORTH_A_FILE
+    )
+    lines = rows.select(naming[1], _line(columns, separator).alias("line"), F.lit(True).alias("is_data"))
+    lines = assign_shards(lines, counts.drop("output_name"), ["output"])
     if header:
         if expected is not None:
-            without_rows = join_anti(expected.select(output), counts, ["output"])
+            without_rows = join_anti(expected.select(*naming), counts, ["output"])
             counts = counts.unionByName(without_rows.withColumn("shards", F.lit(1)))
         shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
         heading = F.lit(separator.join(columns)).alias("line")
@@ -130,6 +135,7 @@ def _export_outputs(
     ordered = gather(lines, "output", "shard").sortWithinPartitions("output", "shard", "is_data").drop("is_data")
     with publishing(rows.sparkSession, destination) as folder:
         ordered.write.option("maxRecordsPerFile", 0).partitionBy("output", "shard").text(folder)
+        counts.drop("shards").write.parquet(f"{folder}/{NAMES}")
     return written
 
 

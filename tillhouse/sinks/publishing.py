@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 from tillhouse.storage.files import Folder
 
+# Beside named outputs lies this Parquet table of their exact names, since those in the file system are kept short.
+NAMES = "_names/table"
+
 _CURRENT = "current"
 _EARLIER = "earlier"
 

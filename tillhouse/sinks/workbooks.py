@@ -13,17 +13,19 @@ from zipfile import ZipFile
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.codes import escape_markup, unescape_markup
-from tillhouse.functions.columns import default_if_null, quoted, total
+from tillhouse.functions.codes import escape_markup, stored_name, unescape_markup
+from tillhouse.functions.columns import quoted, total
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.sharding import gather
 from tillhouse.sinks import xlsx
-from tillhouse.sinks.publishing import published, publishing
+from tillhouse.sinks.delimited import numbered_name
+from tillhouse.sinks.publishing import NAMES, published, publishing
 from tillhouse.storage.task_files import consecutive_groups, create_file, open_file
 
-_CHUNK_SCHEMA = "book string, rows bigint, lengths array<bigint>, data binary, checksum bigint, size bigint"
+_CHUNK_SCHEMA = "book string, name string, rows long, lengths array<long>, data binary, checksum long, size long"
 
 # What the format writes as ``_xHHHH_``: characters that XML cannot carry, and an underscore that looks like an escape.
 _NEEDS_ESCAPE = r"[\x00-\x08\x0B-\x1F￾￿]|_(?=x[0-9A-Fa-f]{4})"
@@ -38,36 +40,60 @@ def export_workbooks(
     Rows without a value, or all rows if there is no ``by``, go to ``<stem>.xlsx``. Rows that do not fit on one sheet
     continue on further sheets, each with the header.
     """
+    value = (quoted(by) if by else F.lit(None)).cast("string")
     columns = [column for column in rows.columns if column != by]
-    texts = [quoted(column).cast("string") for column in columns]
-    group = F.url_encode(quoted(by).cast("string")) if by else F.lit(None)
-    in_books = rows.withColumn("_book", F.concat_ws("-", F.lit(stem), group)).sortWithinPartitions("_book")
-    rendered = in_books.select(
-        F.col("_book").alias("book"),
-        F.concat(F.lit(xlsx.ROW_START), *map(_cell, texts), F.lit(xlsx.ROW_END)).alias("xml"),
-        *(default_if_null(F.length(text)).alias(f"length_{index}") for index, text in enumerate(texts)),
-    )
-    chunks = rendered.mapInArrow(partial(_compress_rows, sheet_rows - 1), _CHUNK_SCHEMA)
-    with publishing(rows.sparkSession, destination) as folder:
-        books = gather(chunks, "book").sortWithinPartitions("book")
-        written = books.mapInArrow(partial(_write_books, folder, columns, sheet_rows), "rows bigint")
-        return written.agg(total("rows", "bigint")).first()[0]
+    return _export_books(rows, destination, F.concat_ws("-", F.lit(stem), stored_name(value)), value, columns, sheet_rows)
+
+
+def export_workbooks_per_binding(rows: DataFrame, bindings: DataFrame, destination: str, stem: str) -> int:
+    """Publish a parameter sweep as ``<stem>.xlsx``, ``<stem>_2.xlsx`` and so on, and return the number of rows.
+
+    A binding without rows gets a workbook with just the header.
+    """
+    book = numbered_name(stem, "binding")
+    columns = [column for column in rows.columns if column not in bindings.columns]
+    return _export_books(rows, destination, book, book, columns, xlsx.SHEET_ROWS, bindings)
 
 
-def read_workbooks(spark: SparkSession, destination: str, stem: str, by: str, columns: Sequence[str]) -> DataFrame:
-    """The data rows of what :func:`export_workbooks` published, each with its workbook's value as ``by``."""
+def read_workbooks(spark: SparkSession, destination: str, by: str, columns: Sequence[str]) -> DataFrame:
+    """The data rows of published workbooks, each with its workbook's exact value or numbered name as ``by``."""
     files = spark.read.format("binaryFile").load(published(destination), pathGlobFilter="*.xlsx").select("path")
     sheets = gather(files.mapInArrow(_list_sheets, "path string, sheet string"), "path", "sheet")
     blocks = gather(sheets.mapInArrow(_unpack_sheets, "path string, block bigint, xml string"), "path", "block")
 
-    suffix = F.regexp_replace(F.substr(F.substring_index("path", "/", -1), F.lit(len(stem) + 1)), r"\.xlsx\z", "")
-    group = F.when(suffix != "", F.url_decode(F.substr(suffix, F.lit(2))))
-    rows = blocks.select(group.alias("group"), "xml").withColumn("xml", F.explode(F.split("xml", xlsx.ROW_END)))
+    names = spark.read.schema("file string, name string").parquet(f"{published(destination)}/{NAMES}")
+    named = lookup(blocks.withColumn("file", F.substring_index("path", "/", -1)), names, ["file"], "left")
+    rows = named.select(F.col("name").alias("group"), F.explode(F.split("xml", xlsx.ROW_END)).alias("xml"))
     texts = F.regexp_extract_all("xml", F.lit(f"{xlsx.EMPTY_CELL}|{xlsx.CELL_START}([^<]*)"))
     data = rows.where(F.col("xml").startswith(xlsx.ROW_START)).select("group", texts.alias("texts"))
     return data.select("group", *(_text(data.texts[index]) for index in range(len(columns)))).toDF(by, *columns)
 
 
+def _export_books(
+    rows: DataFrame,
+    destination: str,
+    book: Column,
+    name: Column,
+    columns: list[str],
+    sheet_rows: int,
+    expected: DataFrame | None = None,
+) -> int:
+    naming, texts = (book.alias("book"), name.alias("name")), [quoted(column).cast("string") for column in columns]
+    rendered = rows.select(
+        *naming,
+        F.concat(F.lit(xlsx.ROW_START), *map(_cell, texts), F.lit(xlsx.ROW_END)).alias("xml"),
+        *(F.length(text).alias(f"length_{index}") for index, text in enumerate(texts)),
+    )
+    if expected is not None:
+        rendered = stack(rendered, expected.select(*naming))
+    chunks = rendered.sortWithinPartitions("book").mapInArrow(partial(_compress_rows, sheet_rows - 1), _CHUNK_SCHEMA)
+    books, written = gather(chunks, "book").sortWithinPartitions("book"), Observation()
+    with publishing(rows.sparkSession, destination) as folder:
+        names = books.mapInArrow(partial(_write_books, folder, columns, sheet_rows), "file string, name string, rows long")
+        names.observe(written, total("rows", "bigint").alias("rows")).write.parquet(f"{folder}/{NAMES}")
+    return written.get["rows"]
+
+
 def _cell(text: Column) -> Column:
     def escape(character: Column) -> Column:
         return F.format_string("_x%04X_", F.ascii(character))
@@ -93,19 +119,20 @@ def _replace_each(text: Column, pattern: str, replacement: Callable[[Column], Co
 def _compress_rows(most_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for book, parts in consecutive_groups(batches, "book"):
         for rows in (part.slice(start, most_rows) for part in parts for start in range(0, len(part), most_rows)):
-            lengths = [pc.max(column).as_py() for column in rows.columns[2:]]
-            chunk = xlsx.compress("".join(rows["xml"].to_pylist()))
-            yield pa.RecordBatch.from_pylist([{"book": book, "rows": len(rows), "lengths": lengths, **chunk}])
+            lengths, xml = [pc.max(column).as_py() or 0 for column in rows.columns[3:]], rows["xml"].drop_null()
+            chunk = {"rows": len(xml), "lengths": lengths, **xlsx.compress("".join(xml.to_pylist()))}
+            yield pa.RecordBatch.from_pylist([{"book": book, "name": rows["name"][0], **chunk}])
 
 
 def _write_books(
     folder: str, columns: list[str], sheet_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for book, parts in consecutive_groups(batches, "book"):
-        chunks = chain.from_iterable(part.to_pylist() for part in parts)
+        first = next(parts)
+        chunks = chain.from_iterable(part.to_pylist() for part in chain([first], parts))
         with create_file(f"{folder}/{book}.xlsx") as stream:
             written = xlsx.write_workbook(stream, columns, chunks, sheet_rows)
-        yield pa.record_batch({"rows": [written]})
+        yield pa.record_batch({"file": [f"{book}.xlsx"], "name": first["name"][:1], "rows": [written]})
 
 
 def _list_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

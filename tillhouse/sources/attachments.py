@@ -1,46 +1,57 @@
-"""Collecting landed files, byte for byte, as rows."""
+"""Collecting landed files byte for byte. Files of every size are read in pieces, so none has to fit in memory."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.landing import ignoring_case, landed_file
+from tillhouse.operators.sharding import gather
+from tillhouse.sources.extracts import FILE
+from tillhouse.sources.landing import PIECE_BYTES, deal_pieces, list_landing
 from tillhouse.storage.task_files import open_file
+from tillhouse.storage.workspace import materialize
 
-ATTACHMENT_SCHEMA = "delivery int, file_name string, byte_length bigint, piece bigint, content binary, sha256 string"
 
+class Attachments(NamedTuple):
+    """One row per file with its ``byte_length`` and ``sha256``, and one per numbered ``piece`` of its ``content``."""
 
-def scan_attachments(spark: SparkSession, root: str, glob: str, piece_bytes: int = 32 * 2**20) -> DataFrame:
-    """The files that lie directly in a delivery's folder and match ``glob`` in any case.
+    files: DataFrame
+    pieces: DataFrame
 
-    A file larger than ``piece_bytes`` is streamed into several rows, numbered by ``piece``, so that no file has to
-    fit in memory. The digest of the whole file stands in the row of its last piece.
-    """
-    delivery, file_name, _ = landed_file(spark, root)
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=ignoring_case(glob))
-    files = reader.load(root).where(delivery.isNotNull() & ~file_name.contains("/"))
-    identity = [delivery.alias("delivery"), file_name.alias("file_name"), F.col("length").alias("byte_length")]
-    whole = files.where(F.col("length") <= piece_bytes).select(
-        *identity, F.lit(0).cast("bigint").alias("piece"), "content", F.sha2("content", 256).alias("sha256")
+
+def scan_attachments(spark: SparkSession, root: str, glob: str, piece_bytes: int = PIECE_BYTES) -> Attachments:
+    """The files outside subfolders whose names match ``glob``, with its ``*`` and ``?``, in any case."""
+    pattern = "".join({"*": "[^/]*", "?": "[^/]"}.get(letter, rf"\x{{{ord(letter):x}}}") for letter in glob)
+    matching = list_landing(spark, root, piece_bytes).where(F.col("file_path").rlike(rf"(?iu)\A{pattern}\z"))
+    listed, identity = materialize(matching, "attachments"), "file_name string, delivery int"
+    return Attachments(
+        gather(listed, *FILE).mapInArrow(_digest_files, f"{identity}, byte_length bigint, sha256 string"),
+        deal_pieces(listed).mapInArrow(_read_pieces, f"{identity}, piece int, content binary"),
     )
-    large = files.where(F.col("length") > piece_bytes).select(*identity, "path")
-    return whole.unionByName(large.mapInArrow(partial(_read_in_pieces, piece_bytes), ATTACHMENT_SCHEMA))
-
-
-def _read_in_pieces(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for file in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
-        last_piece = (file["byte_length"][0].as_py() - 1) // piece_bytes
-        digest = hashlib.sha256()
-        with open_file(file["path"][0].as_py()) as stream:
-            for piece in range(last_piece + 1):
-                content = stream.read(piece_bytes)
-                digest.update(content)
-                sha256 = pa.array([digest.hexdigest() if piece == last_piece else None], pa.string())
-                identity = {name: file[name] for name in ("delivery", "file_name", "byte_length")}
-                yield pa.record_batch({**identity, "piece": [piece], "content": [content], "sha256": sha256})
+
+
+def _digest_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(pieces: list[Mapping]) -> str:
+        so_far = hashlib.sha256()
+        for piece in pieces:
+            so_far.update(_content(piece))
+        return so_far.hexdigest()
+
+    for batch in batches:
+        yield batch.drop_columns("pieces").append_column("sha256", list(map(digest, batch["pieces"].to_pylist())))
+
+
+def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for index, piece in enumerate(batch.to_pylist()):
+            yield batch.slice(index, 1).select([*FILE, "piece"]).append_column("content", [_content(piece)])
+
+
+def _content(piece: Mapping) -> bytes:
+    with open_file(piece["location"]) as stream:
+        return stream.read_at(piece["length"], piece["start"])

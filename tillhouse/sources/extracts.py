@@ -28,10 +28,10 @@ _PADDING = rf"{_SPACE}(?:(?<![^\t]{_SPACE}){_SPACE}*+|(?<!{_SPACE}{_SPACE}){_SPA
 
 
 def lines_of_entities(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """The lines of the files whose name starts with one of the entities, in any case, with that ``entity``."""
+    """The rows of the files whose name starts with an entity's prefix, in any case, with the first such ``entity``."""
     name = F.lower(F.substring_index("file_path", "/", -1))
-    prefixes = "|".join(entity.name for entity in entities)
-    return lines.withColumn("entity", F.regexp_extract(name, f"^({prefixes})", 1)).where(F.col("entity") != "")
+    matches = (F.when(name.startswith((entity.prefix or entity.name).lower()), entity.name) for entity in entities)
+    return lines.withColumn("entity", F.coalesce(*matches)).where(F.isnotnull("entity"))
 
 
 def store_by_entity(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -39,14 +39,14 @@ def store_by_entity(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
     return materialize(lines_of_entities(lines, entities), "lines", partition_by=["entity"])
 
 
-def judge_files(lines: DataFrame) -> DataFrame:
+def judge_files(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """One verdict per file of :func:`lines_of_entities`: ``status``, ``reason``, ``data_rows`` and its header.
 
     The header is the first line that is not blank. A file fails for the first of these reasons: ``no_header``,
     ``repeated_column``, ``unknown_column``, ``long_row`` (more fields than the header) and ``long_value``.
     """
     header = F.col("header")
-    known = F.coalesce(*(F.when(F.col("entity") == entity.name, _headings(entity)) for entity in ENTITIES))
+    known = F.coalesce(*(F.when(F.col("entity") == entity.name, _headings(entity)) for entity in entities))
     reason = (
         F.when(header.isNull(), "no_header")
         .when(F.size(F.array_distinct(header)) < F.size(header), "repeated_column")
@@ -77,14 +77,19 @@ def read_extract(lines: DataFrame, verdicts: DataFrame, entity: Entity) -> DataF
     # Wrapping the fields in a one-element array has the line split once rather than once per column. Picking all
     # values in one loop keeps the generated code for 73 columns small enough for the JVM to compile.
     values = F.explode(F.transform(F.array(_fields(F.col("line_text"))), in_entity_order))
-    columns = (f"get(picked, {index}) AS {name}" for index, name in enumerate(entity.columns))
+    columns = (f"get(picked, {index}) AS `{name}`" for index, name in enumerate(entity.columns))
     return data.select(*FILE, values.alias("picked")).selectExpr(*FILE, *columns)
 
 
 def accepted_rows(lines: DataFrame, entity: Entity) -> DataFrame:
     """Judge the entity's files among raw ``lines`` and read the accepted ones."""
     lines = lines_of_entities(lines, [entity])
-    return read_extract(lines, materialize(judge_files(lines), "verdicts"), entity)
+    return read_extract(lines, materialize(judge_files(lines, [entity]), "verdicts"), entity)
+
+
+def without_mark(text: Column) -> Column:
+    """A file's first line without the byte-order mark that may open it."""
+    return F.regexp_replace(text, f"^{_BYTE_ORDER_MARK}", "")
 
 
 def _measure_files(lines: DataFrame) -> DataFrame:
@@ -94,7 +99,7 @@ def _measure_files(lines: DataFrame) -> DataFrame:
     is_long = (F.octet_length(text) > LONGEST_VALUE) & F.exists(_fields(text), lambda v: F.length(v) > LONGEST_VALUE)
     # A line of nothing but a byte-order mark is blank only if it opens the file, which is not known yet. Such lines
     # are measured apart, and the one that turns out to be first is then left out.
-    bare_mark = text.startswith(_BYTE_ORDER_MARK) & ~_is_filled(_without_mark(text))
+    bare_mark = text.startswith(_BYTE_ORDER_MARK) & ~_is_filled(without_mark(text))
     parts = (
         lines.withColumn("filled", _is_filled(text))
         .groupBy(*FILE, "entity", F.when(bare_mark, F.col("line_no")).alias("bare_mark"))
@@ -115,7 +120,7 @@ def _measure_files(lines: DataFrame) -> DataFrame:
         F.max("has_long_value").alias("has_long_value"),
     )
     top_line, top_text = F.col("top.line_no"), F.col("top.line_text")
-    header_text = F.when(top_line == F.col("first_line"), _without_mark(top_text)).otherwise(top_text)
+    header_text = F.when(top_line == F.col("first_line"), without_mark(top_text)).otherwise(top_text)
     return files.withColumns({"header_line": top_line, "header": _fields(header_text)})
 
 
@@ -127,9 +132,5 @@ def _is_filled(text: Column) -> Column:
     return text.rlike(r"\P{IsWhite_Space}")
 
 
-def _without_mark(text: Column) -> Column:
-    return F.regexp_replace(text, f"^{_BYTE_ORDER_MARK}", "")
-
-
 def _fields(text: Column) -> Column:
     return F.split(F.regexp_replace(text, _PADDING, ""), "\t")

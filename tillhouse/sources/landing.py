@@ -1,126 +1,102 @@
-"""The landing folder, in which each delivery's files lie under ``delivery=<number>/``, in any subfolders.
+"""The landing folder. Files may lie in any subfolders, and must be moved into place whole.
 
-Two conventions apply to names. Characters that are awkward in a path may be percent-encoded, and a huge file may
-land in numbered segments: ``name``, ``name.segment-1``, ``name.segment-2`` and so on.
+A file under ``delivery=<number>/`` belongs to that delivery. Any other file is a delivery of its own, numbered by the
+second in which it was last written, so that sending it again makes it a new file.
+
+A folder that holds a :data:`RECORD` is one file in numbered parts. The record has its exact path and its number of
+parts, and the file counts as landed once they are all there. No meaning is read into any file's own name.
+
+Spark's file sources pass over empty files and some names, and drop a byte-order mark. Every landed file has to be
+accounted for, so tasks list and read the folder themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+import io
+import json
+import posixpath
+import re
+from collections.abc import Iterator, Mapping
+from functools import partial
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileInfo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.functions.codes import percent_decode
-from tillhouse.functions.columns import WHOLE, default_if_null
-from tillhouse.operators.joins import lookup
+from tillhouse.functions.codes import stored_name
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.sharding import gather, shard_counts
-from tillhouse.schemas import ENTITIES, Entity
-from tillhouse.sources.extracts import FILE, store_by_entity
+from tillhouse.sources.extracts import FILE
 from tillhouse.sources.tables import NO_FILE_AGE_LIMIT
 from tillhouse.storage.files import Folder
-from tillhouse.storage.task_files import consecutive_groups, create_file, file_exists
-
-_DELIVERY, _SEGMENT = "/delivery=", ".segment-"
-_UNNAMED_FOLDER = "%/"
-
-
-def lay_out_files(lines: DataFrame, root: str, lines_per_segment: int | None = 200_000) -> None:
-    """Restore a landing folder from a table of lines, leaving alone the files that are already there.
-
-    A large file is cut into segments of consecutive lines, so that many tasks share the writing of it.
-    """
-    folder = Folder(lines.sparkSession, root)
-    folder.create()
-    name = F.concat(F.lit(folder.path + _DELIVERY), F.col("delivery").cast("string"), F.lit("/"), _safe("file_path"))
-    named = _in_segments(lines, name, lines_per_segment) if lines_per_segment else lines.withColumn("path", name)
-    placed = gather(named.select("path", "line_no", "line_text"), "path")
-    written = placed.sortWithinPartitions("path", "line_no").mapInArrow(_write_files, "path string")
-    written.write.format("noop").mode("append").save()
-
+from tillhouse.storage.task_files import consecutive_groups, create_file, file_exists, list_entries, open_file
 
-def scan_landing(spark: SparkSession, root: str, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """The raw lines of the entities' files, found by name prefix in all subfolders."""
-    return _located(spark.read.options(**_search(entities)).text(root), root)
+RECORD = "file-in-parts.json"
+PIECE_BYTES = 32 * 2**20
 
+_PIECES = pa.list_(pa.struct({"location": pa.string(), "start": pa.int64(), "length": pa.int64()}))
+_LISTING = pa.schema({"file_path": pa.string(), "delivery": pa.int32(), "byte_length": pa.int64(), "pieces": _PIECES})
+_IN_DELIVERY = re.compile(r"delivery=(-?[0-9]+)/(.*)", re.DOTALL)
+_START_OF_2020 = 1_577_836_800
 
-def stream_landing(spark: SparkSession, root: str, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """As :func:`scan_landing`, as a stream. A file must have landed whole, all its segments included, when it runs."""
-    return _located(spark.readStream.options(**_search(entities), **NO_FILE_AGE_LIMIT).text(root), root)
 
+def lay_out_files(lines: DataFrame, root: str, lines_per_part: int = 200_000) -> None:
+    """Restore a landing folder from a table of lines, leaving alone what is already there.
 
-def order_lines(raw_lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """Give freshly scanned lines their ``entity`` and a ``line_no`` that rises, with gaps, through each file.
-
-    Large files are read in blocks by many tasks, so a line's place is its segment, its block and its position in the
-    task. The last depends on how the scan was divided, which is why the result is stored before anything uses it.
+    Every file is written in parts of consecutive lines, so that many tasks share the writing of a large one. The cut
+    depends on nothing but the file, so a restarted run makes the same one.
     """
-    block = F.col("segment").cast(WHOLE) * 10**15 + F.col("block_start")
-    line_no = block * 2**33 + F.monotonically_increasing_id() % 2**33
-    lines = raw_lines.select("file_path", "delivery", line_no.alias("line_no"), "line_text")
-    return store_by_entity(lines, entities)
-
-
-class LandedFile(NamedTuple):
-    """Columns that say which landed file a row of a file source came from."""
-
-    delivery: Column
-    file_path: Column
-    segment: Column
+    landing = Folder(lines.sparkSession, root)
+    landing.create()
+    folder = F.format_string("%s/delivery=%d/file-%s", F.lit(landing.path), "delivery", stored_name("file_path"))
+    line_no = F.col("line_no").cast("double")
+    extent = F.min(line_no).alias("first"), (F.max(line_no) - F.min(line_no) + 1).alias("span")
+    files = shard_counts(lines, FILE, lines_per_part, *extent)[0].withColumn("folder", folder)
+
+    last = F.col("shards") - 1
+    part = F.least(F.floor((line_no - F.col("first")) / F.col("span") * F.col("shards")), last)
+    placed = lookup(lines, files, FILE, "left", salted=True).select(_in_folder(part), "line_no", "line_text")
+    # Gaps in the line numbers may leave a part without lines, and it has to exist all the same.
+    parts = files.withColumn("part", F.explode(F.sequence(F.lit(0), last))).select(_in_folder(F.col("part")))
+    record = F.to_json(F.struct("file_path", F.col("shards").alias("parts"))).alias("line_text")
+    contents = stack(placed, parts, files.select(_in_folder(F.lit(RECORD)), record))
+    written = gather(contents, "path").sortWithinPartitions("path", "line_no").mapInArrow(_write_files, "path string")
+    written.write.format("noop").mode("append").save()
 
 
-def landed_file(spark: SparkSession, root: str) -> LandedFile:
-    """Take a scanned file's path apart. This runs for every line, hence plain text functions and no patterns."""
-    uri = F.col("_metadata.file_path")
-    above = F.substring_index(uri, _DELIVERY, Folder(spark, root).path.count(_DELIVERY) + 1)
-    below = F.substr(uri, F.length(above) + len(_DELIVERY) + 1)
-    delivery = F.substring_index(below, "/", 1)
-    in_uri = F.substring_index(F.substr(below, F.length(delivery) + 2), _SEGMENT, 1)
-    name = F.col("_metadata.file_name")
-    segment = F.when(name.contains(_SEGMENT), F.substring_index(name, _SEGMENT, -1).try_cast("bigint"))
-    on_disk = F.replace(percent_decode(in_uri), F.lit(_UNNAMED_FOLDER), F.lit("/"))
-    return LandedFile(delivery.try_cast("int"), percent_decode(on_disk), default_if_null(segment))
+def list_landing(spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Every landed file's ``file_path``, ``delivery`` and ``byte_length``, and the ``pieces`` to read it in."""
+    root = Folder(spark, root).path
+    folders = ["", *(name for name, entry in list_entries(root, "", recursive=False).items() if not entry.is_file)]
+    searched = spark.createDataFrame(pa.table({"folder": folders}))
+    return searched.mapInArrow(partial(_list_files, root, piece_bytes), from_arrow_schema(_LISTING))
 
 
-def ignoring_case(glob: str) -> str:
-    """A file name pattern whose letters match in either case."""
-    return "".join(f"[{letter.lower()}{letter.upper()}]" if letter.isalpha() else letter for letter in glob)
+def stream_landing(spark: SparkSession, root: str) -> DataFrame:
+    """The ``location`` of each file or part as it arrives, as far as Spark's file source sees it."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).options(recursiveFileLookup=True, **NO_FILE_AGE_LIMIT)
+    return reader.load(root).select(F.col("path").alias("location"))
 
 
-def _search(entities: Sequence[Entity]) -> dict[str, str]:
-    prefixes = ",".join(ignoring_case(entity.name) for entity in entities)
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"{{{prefixes}}}*", "lineSep": "\n"}
+def deal_pieces(files: DataFrame) -> DataFrame:
+    """One row for each numbered ``piece`` of the listed files, spread over all tasks."""
+    pieces = files.select(*FILE, F.posexplode("pieces").alias("piece", "extent"))
+    return gather(pieces.select(*FILE, "piece", "extent.*"), *FILE, "piece")
 
 
-def _located(text: DataFrame, root: str) -> DataFrame:
-    file = landed_file(text.sparkSession, root)
-    return text.where(file.delivery.isNotNull()).select(
-        *(column.alias(name) for name, column in file._asdict().items()),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
-    )
+def read_lines(files: DataFrame) -> DataFrame:
+    """The lines of listed files, with a ``line_no`` that rises, with gaps. An empty file gives one null line."""
+    return deal_pieces(files).mapInArrow(_read_lines, "file_path string, delivery int, line_no bigint, line_text string")
 
 
-def _in_segments(lines: DataFrame, name: Column, lines_per_segment: int) -> DataFrame:
-    """Add each line's ``path``. The cut depends on nothing but the file, so a restarted run makes the same one."""
-    line_no = F.col("line_no").cast("double")
-    extent = F.min(line_no).alias("first"), (F.max(line_no) - F.min(line_no) + 1).alias("span")
-    files, _ = shard_counts(lines, FILE, lines_per_segment, *extent)
-    segment = F.floor((line_no - F.col("first")) / F.col("span") * F.col("shards"))
-    path = F.concat_ws(_SEGMENT, "name", F.when(segment > 0, segment.cast("string")))
-    return lookup(lines, files.withColumn("name", name), FILE, "left", salted=True).withColumn("path", path)
-
-
-def _safe(file_path: str) -> Column:
-    """The path, encoded so that it can neither leave its folder nor be taken for a hidden file or a segment."""
-    encoded = F.url_encode(file_path)
-    for escaped, plain in (("%2F", "/"), ("%26", "&"), ("+", " "), (_SEGMENT, f"%2E{_SEGMENT[1:]}")):
-        encoded = F.replace(encoded, F.lit(escaped), F.lit(plain))
-    for opening, escaped in (("/", _UNNAMED_FOLDER), (r"\.", "%2E"), ("_", "%5F")):
-        encoded = F.regexp_replace(encoded, f"(?<![^/]){opening}", escaped)
-    return encoded
+def _in_folder(name: Column) -> Column:
+    return F.concat_ws("/", "folder", name).alias("path")
 
 
 def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,5 +105,60 @@ def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         with create_file(path) as stream:
             for part in parts:
-                stream.write("\n".join([*part["line_text"].to_pylist(), ""]).encode())
+                stream.write("\n".join([*part["line_text"].drop_null().to_pylist(), ""]).encode())
         yield pa.record_batch({"path": [path]})
+
+
+def _list_files(root: str, piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folder in chain.from_iterable(batch["folder"].to_pylist() for batch in batches):
+        entries = list_entries(root, folder, recursive=bool(folder))
+        listed = []
+        for file_path, delivery, parts in _landed_files(root, entries):
+            # Even an empty file has one piece.
+            pieces = [
+                {"location": f"{root}/{part}", "start": start, "length": min(piece_bytes, entries[part].size - start)}
+                for part in parts
+                for start in range(0, entries[part].size or int(part == parts[0]), piece_bytes)
+            ]
+            size = sum(piece["length"] for piece in pieces)
+            listed.append({"file_path": file_path, "delivery": delivery, "byte_length": size, "pieces": pieces})
+        yield pa.RecordBatch.from_pylist(listed, _LISTING)
+
+
+def _landed_files(root: str, entries: Mapping[str, FileInfo]) -> Iterator[tuple[str, int, list[str]]]:
+    """The path, delivery and parts of each file that is complete."""
+    for name, entry in entries.items():
+        if not entry.is_file:
+            continue
+        delivered = _IN_DELIVERY.fullmatch(name)
+        if delivered and -(2**31) <= int(delivered[1]) < 2**31:
+            delivery, file_path = int(delivered[1]), delivered[2]
+        else:
+            delivery, file_path = max(int(entry.mtime.timestamp()) - _START_OF_2020, 1), name
+        folder, own_name = posixpath.split(name)
+        if folder and own_name == RECORD:
+            with open_file(f"{root}/{name}") as stream:
+                record = json.loads(stream.read())
+            parts = [f"{folder}/{number}" for number in range(record["parts"])]
+            if all(part in entries for part in parts):
+                yield record["file_path"], delivery, parts
+        elif not (own_name.isdigit() and f"{folder}/{RECORD}" in entries):
+            yield file_path, delivery, [name]
+
+
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A piece has the lines that begin in it."""
+    for piece in chain.from_iterable(batch.to_struct_array() for batch in batches):
+        location, start, length, number = (piece[name].as_py() for name in ("location", "start", "length", "piece"))
+        with io.BufferedReader(open_file(location)) as stream:
+            if start:
+                stream.seek(start - 1)
+                stream.readline(length + 1)
+            content = stream.read(start + length - stream.tell())
+            if content and not content.endswith(b"\n"):
+                content += stream.readline()
+        if content or not length:
+            text = content.decode(errors="replace").removesuffix("\n")
+            lines = pc.split_pattern(text, "\n").values if content else pa.nulls(1, pa.string())
+            file = {name: pa.repeat(piece[name], len(lines)) for name in FILE}
+            yield pa.record_batch(file | {"line_no": (number << 32) + np.arange(len(lines)), "line_text": lines})

@@ -33,6 +33,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._to_path(self / subfolder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._system.getContentSummary(self._to_path(self / name)).getLength()
+
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is not taken yet."""
         if self.has(new) or not self._system.rename(self._to_path(self / old), self._to_path(self / new)):

@@ -79,5 +79,10 @@ def month_label(day: Column) -> Column:
     return F.substring(day.cast("string"), 1, 7)
 
 
+def month_fields(entity: Entity) -> list[str]:
+    """The fields that decide which month of the history a row lies in."""
+    return [entity.dated_by] if entity.dated_by else ["lfgja", "lfmon"]
+
+
 def _month_of(entity: Entity) -> Column:
-    return month_label(parse_dotted_date(entity.dated_by) if entity.dated_by else period_start("lfgja", "lfmon"))
+    return month_label((parse_dotted_date if entity.dated_by else period_start)(*month_fields(entity)))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.projections import conform_by_name
+from tillhouse.operators.skew import shuffle_partitions
 from tillhouse.storage.files import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -26,7 +27,6 @@ NOTHING = -1
 
 _PARTITION = "part"
 _VERSIONS = "versions"
-_WRITE_SALTS = 8
 
 
 class _Piece(NamedTuple):
@@ -80,6 +80,9 @@ class Table:
     def partitions_written_after(self, version: int) -> set[str]:
         return {piece.partition for piece in self._pieces if piece.version > version}
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        return {row[0] for row in rows.select(self._partition).distinct().collect()}
+
     def read(self, partitions: Collection[str] | None = None, after: int = NOTHING) -> DataFrame:
         """The current rows, or only those in some partitions or written after some version."""
         if self._opening is not None and after == NOTHING:
@@ -113,18 +116,31 @@ class Table:
         older = [piece for piece in self._pieces if piece.version <= after]
         self._commit(older + self._write(rows, self.version + 1), marks)
 
-    def rewrite(self, change: Transform, touching: Transform, marks: Mapping[str, int] | None = None) -> None:
+    def rewrite(
+        self, change: Transform, touching: Callable[[], DataFrame], marks: Mapping[str, int] | None = None
+    ) -> None:
         """Replace some partitions by ``change`` of their rows; rows that it gives for others are added to those.
 
-        The partitions are those of the rows that ``touching`` returns when it is given the whole table.
+        The partitions are those of the rows that ``touching`` returns.
         """
         if self._partition is None or not self._pieces:
             self.overwrite(change(self.read()), marks)
             return
-        touched = {row[0] for row in touching(self.read()).select(self._partition).distinct().collect()}
+        touched = self.partitions_of(touching())
         untouched = [piece for piece in self._pieces if piece.partition not in touched]
         self._commit(untouched + self._write(change(self.read(touched)), self.version + 1), marks)
 
+    def compact(self, combine: Transform) -> None:
+        """Replace the latest writes by ``combine`` of their rows, from the first that the later ones outweigh.
+
+        Every write that stays is larger than all later ones together. So there are few of them, and a row is
+        rewritten only when the data around it has doubled.
+        """
+        sizes = [self.folder.size(piece.folder) for piece in self._pieces]
+        outweighed = (piece for place, piece in enumerate(self._pieces) if sizes[place] <= sum(sizes[place + 1 :]))
+        if first := next(outweighed, None):
+            self.overwrite(combine(self.read(after=first.version - 1)), after=first.version - 1)
+
     def clear(self, up_to: int | None = None) -> None:
         """Drop all rows, or those written up to some version. The marks stay."""
         up_to = self.version if up_to is None else up_to
@@ -145,7 +161,8 @@ class Table:
             return [_Piece(name, None, version)]
         # Rebalancing gives each partition few files, yet spreads a large one over many tasks. It goes by compressed
         # size, so the salt is there for a partition full of copies.
-        salted = rows.withColumns({_PARTITION: self._partition, "_salt": F.spark_partition_id() % _WRITE_SALTS})
+        salt = F.spark_partition_id() % shuffle_partitions(rows)
+        salted = rows.withColumns({_PARTITION: self._partition, "_salt": salt})
         divided = salted.hint("rebalance", _PARTITION, "_salt").drop("_salt")
         divided.write.parquet(self.folder / name, partitionBy=_PARTITION)
         return [_Piece(f"{name}/{part}", part.partition("=")[2], version) for part in self.folder.names(name)]

@@ -13,7 +13,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark import cloudpickle
 
 import tillhouse
@@ -39,6 +39,13 @@ def file_exists(path: str) -> bool:
     return system.get_file_info(target).is_file
 
 
+def list_entries(root: str, folder: str, *, recursive: bool) -> dict[str, FileInfo]:
+    """All files and folders in a subfolder of ``root``, whatever their names, by their paths below ``root``."""
+    system, target = _locate(root)
+    entries = system.get_file_info(FileSelector(posixpath.join(target, folder).rstrip("/"), recursive=recursive))
+    return {entry.path.removeprefix(f"{target}/"): entry for entry in entries}
+
+
 def open_file(path: str) -> pa.NativeFile:
     system, target = _locate(path)
     return system.open_input_file(target)

@@ -1,8 +1,8 @@
 """Draining a stream into stored tables so that every micro-batch counts exactly once.
 
 Corrections count however late they come, so no job can use a watermark, and a state store keyed by invoice or
-document would grow for ever. Such state is kept in partitioned tables instead, of which a batch rewrites only the
-part that it touches.
+document would grow for ever. Such state is kept in tables instead. A batch rewrites only the days that it
+touches, or, where rows have no date, appends its changes.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import DataFrame
 
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.table import NOTHING, Table
+from tillhouse.storage.table import NOTHING, Table, Transform
 
 Fold = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -40,7 +40,7 @@ def fold_rows(table: Table, arrived: DataFrame, fold: Fold, marks: Mapping[str,
     """Replace the partitions that ``arrived`` falls in by ``fold(stored, arrived)``."""
     # An empty table has no partitions to look for, so its first batch, usually the largest, is read just once.
     with cached(arrived) if table.written_after(NOTHING) and not arrived.is_cached else nullcontext():
-        table.rewrite(lambda stored: fold(stored, arrived), lambda _: arrived, marks)
+        table.rewrite(lambda stored: fold(stored, arrived), lambda: arrived, marks)
 
 
 def fold_batch(table: Table, arrived: DataFrame, batch_id: int, fold: Fold) -> None:
@@ -51,3 +51,10 @@ def fold_batch(table: Table, arrived: DataFrame, batch_id: int, fold: Fold) -> N
     """
     if table.mark("batch") < batch_id:
         fold_rows(table, arrived, fold, {"batch": batch_id})
+
+
+def log_batch(table: Table, changes: DataFrame, batch_id: int, combine: Transform) -> None:
+    """Append a batch's changes once. The table's state is ``combine`` of all its rows, which also compacts them."""
+    if table.mark("batch") < batch_id:
+        table.append(changes, {"batch": batch_id})
+    table.compact(combine)

@@ -7,13 +7,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs.intake import load_with_quarantine
-from tillhouse.operators.filters import history_rows, staged_rows
+from tillhouse.jobs.intake import take_landed_files
+from tillhouse.jobs.loads import replaced_rows
+from tillhouse.operators.filters import history_rows, staged_rows, within_bounds_of
 from tillhouse.operators.merge import ByKey
 from tillhouse.plans.loads import LOAD_RULES
 from tillhouse.plans.movements import REPLACEMENT_KEY, date_lines_by_delivery
 from tillhouse.schemas import ENTITIES, MOVEMENT_LINES, Entity
-from tillhouse.sources.landing import order_lines, stream_landing
+from tillhouse.sources.landing import stream_landing
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.workspace import materialize
 from tillhouse.streaming.batches import drain
@@ -22,12 +23,16 @@ _MOVEMENT_RULE = ByKey(REPLACEMENT_KEY, distinct=True, null_safe=True)
 
 
 def ingest_new_files(lake: Lake, root: str, entities: Sequence[Entity] = ENTITIES) -> None:
-    """Stage each file that has landed since the last run, without reading the older ones again."""
+    """Stage each file that has landed since the last run, without reading the older ones again.
 
-    def apply(raw_lines: DataFrame, _: int) -> None:
-        load_with_quarantine(lake, order_lines(raw_lines, entities), entities)
+    Spark's stream does not announce empty files or hidden names, so a last look at the folder takes those.
+    """
+
+    def apply(arrived: DataFrame, _: int) -> None:
+        take_landed_files(lake, root, entities, arrived)
 
-    drain(lake, "landing", stream_landing(lake.spark, root, entities), apply)
+    drain(lake, "landing", stream_landing(lake.spark, root), apply)
+    take_landed_files(lake, root, entities)
 
 
 def apply_batches(lake: Lake, entity: Entity, deliveries: DataFrame) -> None:
@@ -37,7 +42,7 @@ def apply_batches(lake: Lake, entity: Entity, deliveries: DataFrame) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
         history = lake.history(entity)
         if history.mark("batch") < batch_id:
-            replaced = partial(rule.replaced, batch=batch, by=["delivery"])
+            replaced = partial(replaced_rows, history, entity, rule, batch, ["delivery"])
             history.rewrite(lambda rows: rule.merge_in_sequence(rows, batch, "delivery"), replaced, {"batch": batch_id})
 
     drain(lake, f"history/{entity.name}", deliveries, apply)
@@ -52,12 +57,13 @@ def load_movement_deliveries(lake: Lake, lines: DataFrame, headers: DataFrame) -
 
     def apply(batch: DataFrame, _: int) -> None:
         history = lake.history(MOVEMENT_LINES)
-        dated = materialize(date_lines_by_delivery(batch, history_rows(headers), staged_rows(headers)), "delivered")
+        near = within_bounds_of(headers, batch, "mblnr")
+        dated = materialize(date_lines_by_delivery(batch, history_rows(near), staged_rows(near)), "delivered")
 
         def merge(rows: DataFrame) -> DataFrame:
             delivered = staged_rows(rows).unionByName(dated)
             return _MOVEMENT_RULE.merge_in_sequence(history_rows(rows), delivered, "delivery")
 
-        history.rewrite(merge, partial(_MOVEMENT_RULE.replaced, batch=dated))
+        history.rewrite(merge, partial(replaced_rows, history, MOVEMENT_LINES, _MOVEMENT_RULE, dated))
 
     drain(lake, "movement_deliveries", lines, apply)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.codes import strip_leading_zeros
 from tillhouse.functions.columns import ratio
 from tillhouse.functions.dates import parse_date_key, week_start
-from tillhouse.operators.filters import filter_present
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.filters import filter_present, within_bounds_of
+from tillhouse.operators.joins import join_semi, lookup, stack
 from tillhouse.operators.merge import replace_by_key
 from tillhouse.plans.billing import billed_costs, billed_invoices, latest_costs
 from tillhouse.plans.footfall import hourly_visitors
@@ -21,13 +21,8 @@ from tillhouse.plans.stock import POSITION
 from tillhouse.plans.till import INVOICE, complete_lines, invoice_totals
 from tillhouse.schemas import MOVEMENT_LINES
 from tillhouse.storage.lake import Lake, month_label
-from tillhouse.streaming.batches import cached, drain, fold_batch, fold_rows
-
-# Tables without a date are divided by hash. With more buckets a small batch rewrites less, but a table must keep the
-# number that it started with.
-BUCKETS = 16
-# Document numbers that differ only in this many last digits share a bucket, so new documents touch few buckets.
-_NEIGHBOUR_DIGITS = 5
+from tillhouse.storage.workspace import materialize
+from tillhouse.streaming.batches import drain, fold_batch, fold_rows, log_batch
 
 
 def stream_footfall_hourly(lake: Lake, readings: DataFrame, stores: DataFrame) -> DataFrame:
@@ -60,15 +55,18 @@ def stream_invoice_totals(lake: Lake, pos_lines: DataFrame) -> DataFrame:
     )
 
 
-def stream_effective_prices(lake: Lake, versions: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """The winners among a stream of price versions. A late version displaces the stored one only if it ranks better."""
-    table = lake.table("effective_prices", versions.schema, F.pmod(F.xxhash64("item_number"), F.lit(buckets)))
+def stream_effective_prices(lake: Lake, versions: DataFrame) -> DataFrame:
+    """The winners among a stream of price versions. A late version displaces the stored one only if it ranks better.
 
-    def contest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return winning_prices(stored.unionByName(arrived))
+    A batch appends its own winners. They contest the earlier ones when the table is read or compacted.
+    """
+    table = lake.table("effective_prices", versions.schema)
 
-    drain(lake, "effective_prices", versions, partial(fold_batch, table, fold=contest))
-    return table.read()
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        log_batch(table, winning_prices(batch), batch_id, winning_prices)
+
+    drain(lake, "effective_prices", versions, apply)
+    return winning_prices(table.read())
 
 
 def stream_billing_costs(lake: Lake, headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -95,17 +93,17 @@ def stream_billing_costs(lake: Lake, headers: DataFrame, lines: DataFrame) -> Da
             parts.append(batch.distinct(), {"batch": batch_id})
         taken = costs.mark("parts")
         revised = costs_of(parts.read(parts.partitions_written_after(taken)))
-        costs.rewrite(lambda _: revised, lambda _: parts.read(after=taken), {"parts": parts.version})
+        costs.rewrite(lambda _: revised, lambda: parts.read(after=taken), {"parts": parts.version})
 
     drain(lake, "billing_costs", arriving, apply)
     return costs.read()
 
 
-def stream_net_movements(lake: Lake, lines: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def stream_net_movements(lake: Lake, lines: DataFrame) -> DataFrame:
     """Net movement per item and warehouse, counting only the latest delivery of each document's lines.
 
-    One table holds the lines that count. Rewriting it flags each line with the ``change`` it has just undergone, +1
-    for counted and -1 for retracted, and the totals then add up those changes alone.
+    A batch appends to one table the lines whose standing it changes, +1 for counted and -1 for retracted, and to
+    another what that does to the totals. Both tables are read, and compacted, by adding up.
     """
     arriving = filter_present(lines, *REPLACEMENT_KEY).select(
         *REPLACEMENT_KEY,
@@ -115,36 +113,43 @@ def stream_net_movements(lake: Lake, lines: DataFrame, buckets: int = BUCKETS) -
         signed_value().alias("net_value"),
         F.lit(1).alias("change"),
     )
-    neighbourhood = F.left("mblnr", F.length("mblnr") - _NEIGHBOUR_DIGITS)
-    counted = lake.table("counted_movements", arriving.schema, F.pmod(F.xxhash64(neighbourhood), F.lit(buckets)))
-    totals = lake.table("net_movements", _add_changes(counted.read()).schema)
+    counted = lake.table("counted_movements", arriving.schema)
+    totals = lake.table("net_movements", _effect_on_totals(counted.read()).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            fold_batch(counted, batch, batch_id, _count_latest_deliveries)
-        if counted.written_after(totals.mark("counted")):
-            changes = counted.read(after=totals.mark("counted"))
-            totals.overwrite(_add_changes(changes, totals.read()), {"counted": counted.version})
+        earlier = join_semi(within_bounds_of(counted.read(), batch, "mblnr"), batch, REPLACEMENT_KEY)
+        changes = materialize(_changes(earlier, batch), "changes")
+        # The totals come first: until the lines are stored too, a repeated batch finds the same changes.
+        log_batch(totals, _effect_on_totals(changes), batch_id, _add_totals)
+        log_batch(counted, changes, batch_id, _add_changes)
 
     drain(lake, "net_movements", arriving, apply)
-    return totals.read()
+    return _add_totals(totals.read())
 
 
-def _count_latest_deliveries(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    line = [column for column in arrived.columns if column != "change"]
-    lines = stack(stored.where("change >= 0").withColumn("before", F.lit(1)), arrived.withColumn("before", F.lit(0)))
+def _changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    line = arrived.drop("change").columns
+    lines = stack(earlier, arrived.withColumn("change", F.lit(0)))
     latest = lines.groupBy(*REPLACEMENT_KEY).agg(F.max("delivery").alias("latest"))
-    judged = lookup(lines.groupBy(*line).agg(F.max("before").alias("before")), latest, REPLACEMENT_KEY)
+    judged = lookup(lines.groupBy(*line).agg(F.sum("change").alias("before")), latest, REPLACEMENT_KEY)
     now = (F.col("delivery") == F.col("latest")).cast("int")
-    return judged.where(now + F.col("before") > 0).select(*line, (now - F.col("before")).alias("change"))
+    return judged.select(*line, (now - F.col("before")).alias("change")).where("change <> 0")
 
 
-def _add_changes(lines: DataFrame, *earlier_totals: DataFrame) -> DataFrame:
-    changes = lines.where("change <> 0").select(
+def _add_changes(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*lines.drop("change").columns).agg(F.sum("change").alias("change")).where("change <> 0")
+
+
+def _effect_on_totals(lines: DataFrame) -> DataFrame:
+    changes = lines.select(
         strip_leading_zeros("matnr").alias("item_number"),
         F.col("werks").alias("warehouse"),
         F.col("change").alias("line_count"),
         *((F.col(name) * F.col("change")).alias(name) for name in ("net_quantity", "net_value")),
     )
+    return _add_totals(changes)
+
+
+def _add_totals(totals: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("line_count", "net_quantity", "net_value"))
-    return stack(changes, *earlier_totals).groupBy(*POSITION).agg(*sums)
+    return totals.groupBy(*POSITION).agg(*sums)
