@@ -65,7 +65,8 @@ def test_a_range_to_the_end_of_time_is_just_a_filter(spark):
 def test_the_close_reads_only_the_open_months_and_those_once(spark, lake):
     lines = [{"matnr": "7", "werks": "1", "menge": "2", "hsdat": day} for day in DAYS]
     lake.history(schemas.MOVEMENT_LINES).append(frame(spark, "movement_lines", lines))
-    lake.balances().append(frame(spark, "stock_balances", [{"matnr": "7", "bwkey": "1", "lfgja": "2024", "lfmon": "1"}]))
+    january = {"matnr": "7", "bwkey": "1", "lfgja": "2024", "lfmon": "1"}
+    lake.balances().append(frame(spark, "stock_balances", [january]))
     with recorded_actions(spark) as actions:
         balances.roll_balances_forward(lake, date(2024, 3, 20))
     assert [months for rows in actions if (months := months_opened([rows]))] == [{"2024-02"}]

@@ -147,5 +147,6 @@ def test_each_of_fifty_hot_keys_is_spread(spark, configure):
     configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"})
     facts = spark.range(1_000_000, numPartitions=16).select((F.col("id") % 50).cast("int").alias("key"))
     joined = lookup(facts, spark.range(500_000).toDF("key"), ["key"], salted=True)
-    spread = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task"), F.count("*"))
+    placed = joined.withColumn("task", F.spark_partition_id())
+    spread = placed.groupBy("key").agg(F.count_distinct("task"), F.count("*"))
     assert [tasks >= 4 and rows == 20_000 for _, tasks, rows in spread.collect()] == [True] * 50

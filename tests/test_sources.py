@@ -119,7 +119,7 @@ def test_a_file_outside_any_delivery_is_new_each_time_it_is_written(lake, delive
 
 
 def test_attachments_of_every_size_have_one_row_and_their_pieces(spark, tmp_path):
-    wanted = {"small.TXT": b"\xef\xbb\xbfa\r\n\x00", ".txt": b"0123456789", "large ü.txt": bytes(range(25)), "_.txt": b""}
+    wanted = {"a.TXT": b"\xef\xbb\xbfa\r\n\x00", ".txt": b"0123456789", "large ü.txt": bytes(range(25)), "_.txt": b""}
     land(tmp_path / "delivery=2", {**wanted, "other.csv": b"no", "deeper/file.txt": b"no"})
     found = scan_attachments(spark, str(tmp_path), "*.txt", piece_bytes=10)
     expected = [(name, 2, len(content), hashlib.sha256(content).hexdigest()) for name, content in wanted.items()]

@@ -34,7 +34,8 @@ def till(day, quantity, amount, **changes):
 
 
 def product(item, style):
-    return {"company": "c", "item_number": item, "record_type": "product", "business_area": "10", "specification1": style}
+    record = {"record_type": "product", "business_area": "10", "specification1": style}
+    return {"company": "c", "item_number": item, **record}
 
 
 def history(columns, *rows):
@@ -75,7 +76,8 @@ def test_issues_are_costed_after_the_days_receipts(run):
 
 
 def test_postings_are_compared_only_within_their_own_dates(run):
-    postings = ["MATNR\tBWKEY\tBUDAT\tMENGE\tDMBTR", "7\t1\t1.1.2024\t1\t5", "7\t1\t1.2.2024\t1\t5", "8\t1\t1.2.2024\t2\t6"]
+    postings = ["MATNR\tBWKEY\tBUDAT\tMENGE\tDMBTR"]
+    postings += ["7\t1\t1.1.2024\t1\t5", "7\t1\t1.2.2024\t1\t5", "8\t1\t1.2.2024\t2\t6"]
     lines = [moved("1.1.2024", 1, 5), moved("1.2.2024", 1, 6), moved("1.1.2024", -3, matnr="9"), moved("2.2.2024", 1)]
     assert run("posting_reconciliation", movement_lines=lines, extract_lines=extract_lines({"bsim": postings})) == bag(
         [
@@ -135,15 +137,18 @@ def test_a_version_that_never_wins_or_changes_nothing_starts_no_interval(run):
 
 def test_elasticity_compares_each_item_only_with_itself(run):
     weeks = {"7": [(8, 80), (2, 40)], "8": [(40, 4000), (10, 2000)], "9": [(1, 5), (3, 15)]}
-    lines = [till(day, *sale, item_number=item) for item in weeks for day, sale in zip((20240303, 20240304), weeks[item])]
+    days = 20240303, 20240304
+    lines = [till(day, *sale, item_number=item) for item in weeks for day, sale in zip(days, weeks[item])]
     master = [product("7", "coat"), product("8", "coat"), product("9", "hat")]
-    assert run("price_elasticity", pos_lines=lines, item_master=master) == bag([("coat", 4, 2, -2), ("hat", 2, 1, None)])
+    fitted = run("price_elasticity", pos_lines=lines, item_master=master)
+    assert fitted == bag([("coat", 4, 2, -2), ("hat", 2, 1, None)])
 
 
 def test_each_superseded_line_gets_the_first_fate_that_applies(run):
     fates = {("2023", "1"): "other_year", ("2024", "3"): "dropped", ("2024", "1"): "same", ("2024", None): "changed"}
     lines = [moved(None, 1, mblnr="d", mjahr=year, zeile=line) for year, line in fates] + [moved(None, 1)]
-    lines += [moved(None, n, mblnr="d", mjahr="2024", zeile=line, delivery=1) for line, n in [("1", 1), ("1", 2), (None, 2)]]
+    staged = [("1", 1), ("1", 2), (None, 2)]
+    lines += [moved(None, pieces, mblnr="d", mjahr="2024", zeile=line, delivery=1) for line, pieces in staged]
     found = run("superseded_movements", "mjahr", "zeile", "fate", movement_lines=[*lines, moved(None, 1, delivery=1)])
     assert found == bag((*key, fate) for key, fate in fates.items())
 

@@ -119,7 +119,8 @@ def _line_sums(pos_lines: DataFrame) -> DataFrame:
 
 def _items(sums: DataFrame, weighted: bool) -> DataFrame:
     price = F.try_divide("local_amount", "quantity").cast("double") if weighted else F.col("unit_prices")
-    return sums.where(is_item()).select(*INVOICE, "item_number", F.col("quantity").cast(MONEY), price.alias("unit_price"))
+    quantity = F.col("quantity").cast(MONEY)
+    return sums.where(is_item()).select(*INVOICE, "item_number", quantity, price.alias("unit_price"))
 
 
 def _with_discounts(items: DataFrame, sums: DataFrame, summed: bool) -> DataFrame:

@@ -26,6 +26,7 @@ from tillhouse.sinks.publishing import NAMES, published, publishing
 from tillhouse.storage.task_files import consecutive_groups, create_file, open_file
 
 _CHUNK_SCHEMA = "book string, name string, rows long, lengths array<long>, data binary, checksum long, size long"
+_NAMES_SCHEMA = "file string, name string, rows long"
 
 # What the format writes as ``_xHHHH_``: characters that XML cannot carry, and an underscore that looks like an escape.
 _NEEDS_ESCAPE = r"[\x00-\x08\x0B-\x1F￾￿]|_(?=x[0-9A-Fa-f]{4})"
@@ -42,7 +43,8 @@ def export_workbooks(
     """
     value = (quoted(by) if by else F.lit(None)).cast("string")
     columns = [column for column in rows.columns if column != by]
-    return _export_books(rows, destination, F.concat_ws("-", F.lit(stem), stored_name(value)), value, columns, sheet_rows)
+    book = F.concat_ws("-", F.lit(stem), stored_name(value))
+    return _export_books(rows, destination, book, value, columns, sheet_rows)
 
 
 def export_workbooks_per_binding(rows: DataFrame, bindings: DataFrame, destination: str, stem: str) -> int:
@@ -61,7 +63,7 @@ def read_workbooks(spark: SparkSession, destination: str, by: str, columns: Sequ
     sheets = gather(files.mapInArrow(_list_sheets, "path string, sheet string"), "path", "sheet")
     blocks = gather(sheets.mapInArrow(_unpack_sheets, "path string, block bigint, xml string"), "path", "block")
 
-    names = spark.read.schema("file string, name string").parquet(f"{published(destination)}/{NAMES}")
+    names = spark.read.schema(_NAMES_SCHEMA).parquet(f"{published(destination)}/{NAMES}")
     named = lookup(blocks.withColumn("file", F.substring_index("path", "/", -1)), names, ["file"], "left")
     rows = named.select(F.col("name").alias("group"), F.explode(F.split("xml", xlsx.ROW_END)).alias("xml"))
     texts = F.regexp_extract_all("xml", F.lit(f"{xlsx.EMPTY_CELL}|{xlsx.CELL_START}([^<]*)"))
@@ -89,7 +91,7 @@ def _export_books(
     chunks = rendered.sortWithinPartitions("book").mapInArrow(partial(_compress_rows, sheet_rows - 1), _CHUNK_SCHEMA)
     books, written = gather(chunks, "book").sortWithinPartitions("book"), Observation()
     with publishing(rows.sparkSession, destination) as folder:
-        names = books.mapInArrow(partial(_write_books, folder, columns, sheet_rows), "file string, name string, rows long")
+        names = books.mapInArrow(partial(_write_books, folder, columns, sheet_rows), _NAMES_SCHEMA)
         names.observe(written, total("rows", "bigint").alias("rows")).write.parquet(f"{folder}/{NAMES}")
     return written.get["rows"]
 

@@ -92,7 +92,7 @@ def deal_pieces(files: DataFrame) -> DataFrame:
 
 def read_lines(files: DataFrame) -> DataFrame:
     """The lines of listed files, with a ``line_no`` that rises, with gaps. An empty file gives one null line."""
-    return deal_pieces(files).mapInArrow(_read_lines, "file_path string, delivery int, line_no bigint, line_text string")
+    return deal_pieces(files).mapInArrow(_read_lines, "file_path string, delivery int, line_no long, line_text string")
 
 
 def _in_folder(name: Column) -> Column:
