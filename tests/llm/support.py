@@ -13,9 +13,9 @@ ODD_TEXTS = [
     " ",
     "a",
     "it's  we'll 'LL\n\n  tabs\tand\r\nends  ",
-    "naïve café   wide　space\u0085  x ß. é, 3×4.",
-    "日本語のテキスト、句読点。 😀😀 emoji‍👩 ١٢٣ ½",
-    "nul\x00byte \x1c\x1f controls ﻿ mark ▁piece <unk> <|endoftext|>",
+    "naïve\xa0 café \u2003 wide\u3000space\x85 \u2028x ß. é, 3×4.",
+    "日本語のテキスト、句読点。 😀😀 emoji\u200d👩 ١٢٣ ½ \u0558's \U0003d000'll",
+    "nul\x00byte \x1c\x1f controls \ufeff mark ▁piece <unk> <|endoftext|>",
     "..., !!! '' -- 12345 6.7 x-y_z",
 ]
 

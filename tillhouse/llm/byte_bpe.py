@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex, pre_tokenizers
 
 from tillhouse.llm.arrays import offsets_of
-from tillhouse.llm.pretokens import ENCODING_SLICE, SPLIT_PATTERN, CachingEncoder
+from tillhouse.llm.pretokens import ENCODING_SLICE, LATIN_WORD, SPLIT_PATTERN, CachingEncoder
 from tillhouse.llm.tasks import map_column, share, text_or_empty
 from tillhouse.llm.texts import Texts
 
@@ -69,8 +69,8 @@ class ByteBpe:
     def count(self, documents: DataFrame) -> DataFrame:
         """Add ``n_tokens`` alone, which spares handing the ids back to Spark."""
         encoder = share(documents.sparkSession, self._encoder)
-        n_ids = map_column(lambda texts: encoder().encode(texts).value_lengths(), text_or_empty(), "int", ENCODING_SLICE)
-        return documents.withColumn("n_tokens", n_ids.cast("bigint"))
+        size = map_column(lambda texts: encoder().encode(texts).value_lengths(), text_or_empty(), "int", ENCODING_SLICE)
+        return documents.withColumn("n_tokens", size.cast("bigint"))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes that ``token_ids`` stand for. Null gives no bytes; an unknown id is an error."""
@@ -86,12 +86,17 @@ class ByteBpe:
     def _encoder(self) -> CachingEncoder:
         processor = SentencePieceProcessor(model_proto=self.model)
         unknown = processor.unk_id()
-        split = regex.compile(SPLIT_PATTERN).findall
+        # This engine has tiktoken's Unicode tables, whereas the regex module takes more characters for letters.
+        split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+
+        def pretokens(chunk: bytes) -> list[bytes]:
+            if LATIN_WORD.fullmatch(chunk):
+                return [chunk]
+            return [pretoken.encode() for pretoken, _ in split(chunk.decode(errors="replace"))]
 
         def encode_chunk(chunk: bytes) -> bytes:
             ids = array("i")
-            for pretoken in split(chunk.decode(errors="surrogateescape")):
-                letters = _as_letters(pretoken.encode(errors="surrogateescape"))
+            for letters in map(_as_letters, pretokens(chunk)):
                 # A pre-token that is in the vocabulary is taken whole, even if no order of merges leads to it.
                 whole = processor.piece_to_id(letters)
                 ids.extend(processor.encode(letters) if whole == unknown else [whole])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -13,6 +14,8 @@ from tillhouse.llm.texts import Texts
 
 # The pre-token pattern that goes with the public GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Most chunks are a word of Latin-1 letters, which is one pre-token and need not be split.
+LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
 
 ENCODING_SLICE = 2 * 2**20
 

@@ -11,7 +11,6 @@ blocks of whole documents. Each block is coded and checked by itself, and is lai
 from __future__ import annotations
 
 import json
-import re
 import struct
 import uuid
 import zlib
@@ -30,7 +29,7 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm import range_coder
 from tillhouse.llm.arrays import lists, offsets_of
-from tillhouse.llm.pretokens import ENCODING_SLICE, CachingEncoder
+from tillhouse.llm.pretokens import ENCODING_SLICE, LATIN_WORD, CachingEncoder
 from tillhouse.llm.tasks import bounded_batches, share, text_or_empty
 from tillhouse.operators.ranking import rank_all
 from tillhouse.operators.skew import shuffle_partitions
@@ -40,8 +39,6 @@ from tillhouse.storage.task_files import create_file, open_file
 _MAGIC = b"TOK1"
 _SEAL_BYTES, _HEADER_BYTES = 8, 12
 _ENTRY = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
-# A word of Latin-1 letters is one pre-token, and can go straight to the tokenizer's model at half the cost.
-_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])++")
 
 
 def write_token_files(
@@ -130,7 +127,7 @@ def _byte_level_definition(path: str) -> str:
 def _encoder(definition: str) -> CachingEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    merge, is_word = tokenizer.model.tokenize, _LATIN_WORD.fullmatch
+    merge, is_word = tokenizer.model.tokenize, LATIN_WORD.fullmatch
     # In a byte-level vocabulary, visible bytes stand for themselves and the others are numbered from U+0100 on.
     spare = map(chr, count(0x100))
     alphabet = "".join(chr(byte) if chr(byte).isprintable() and byte > 32 else next(spare) for byte in range(256))
