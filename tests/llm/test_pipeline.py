@@ -24,7 +24,7 @@ TEXTS = {number: prose(number, 80, 300) + " snarf" * 3 * (number % 5 == 0) for n
 def corpus_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     extras = {"lang": None, "score": "mine", "row": 1, "secrets": 2}
-    rows = [{"doc_id": key, "text": text, "n_chars": text and len(text) or None} | extras for key, text in TEXTS.items()]
+    rows = [{"doc_id": key, "text": text, "n_chars": len(text or "")} | extras for key, text in TEXTS.items()]
     tables = {
         "documents": [*rows, rows[3], rows[4] | {"doc_id": None, "lang": "en"}],
         "labels": [{"doc_id": number, "toxic": int(number % 5 == 0)} for number in range(150)],

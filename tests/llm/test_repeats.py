@@ -43,9 +43,11 @@ def test_ranks_are_those_of_a_plain_sort(parts, depth):
 @pytest.mark.parametrize(("length", "bucket_runs"), [(200, 2**15), (200, 3), (9, 5)])
 def test_removals_match_brute_force_with_and_without_crowded_anchors(spark, length, bucket_runs):
     rng, passage = random.Random(length), prose(0, 150) + " é😀"
-    texts = [f"{prose(seed, 9)}{passage[rng.randrange(400) :][: rng.randrange(150, 700)]}#{seed}" for seed in range(1, 60)]
+    excerpts = (passage[rng.randrange(400) :][: rng.randrange(150, 700)] for _ in range(59))
+    texts = [f"{prose(seed, 9)}{excerpt}#{seed}" for seed, excerpt in enumerate(excerpts, 1)]
     texts += [f"{mark}{prose(size, 60)[:size]}{mark}" for size in (199, 200, 201) for mark in "<>"]
-    texts += [*ODD_TEXTS, "b" * 200, "c" * 201, "de" * 3000, prose(70, 50) * 2, prose(71, 50)[:150], prose(71, 50)[150:]]
+    texts += [*ODD_TEXTS, "b" * 200, "c" * 201, "de" * 3000, prose(70, 50) * 2]
+    texts += [prose(71, 50)[:150], prose(71, 50)[150:]]
     texts += [prose(71, 50), *[prose(72, 80)] * 30, *[prose(73, 80)] * 2, prose(74, 80), prose(75, 80)]
     ids = [*range(len(texts) - 4), 7, 7, None, None]
     rows = spark.createDataFrame(list(zip(ids, texts, range(len(texts)))), f"{DOCUMENTS}, digest int")

@@ -11,7 +11,7 @@ from tillhouse.llm.secret_scans import BASE_RULES, Rule, redact, scan_secrets
 
 # Every credential in this file is made up for the test.
 HEX, ACCESS = "0123456789abcdef", "AKIA" + "EXAMPLE1" * 2
-FRAGMENTS = ["token", "API_KEY", "Secret", "'", '"', "=", ":", " ", "\n", "😀", "é", "AKIA", "x/y+z", HEX, ACCESS, "ab"]
+FRAGMENTS = ["token", "API_KEY", "Secret", *"'\"=: \n😀é", "AKIA", "x/y+z", HEX, ACCESS, "ab"]
 PLAIN_RULES = [
     ("assign", r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     ("access", "AKIA[A-Z0-9]+", 0, 18),

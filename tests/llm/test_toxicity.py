@@ -58,6 +58,7 @@ def test_each_language_gets_its_own_threshold(spark):
 
 
 def test_held_out_documents_are_classified_well(spark, largest_dir):
-    labelled = queries.toxicity_scores(spark, largest_dir).join(queries.read_table(spark, largest_dir, "labels"), "doc_id")
+    labels = queries.read_table(spark, largest_dir, "labels")
+    labelled = queries.toxicity_scores(spark, largest_dir).join(labels, "doc_id")
     predicted, toxic = np.array(labelled.where("held_out").select("predicted", "toxic").collect()).T
     assert 2 * (predicted * toxic).sum() / (predicted.sum() + toxic.sum()) > 0.9

@@ -84,20 +84,24 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
         return
     ranked = rank_all(items, ["text", "item_id"], size)
     for start in range(0, total, part_bytes):
-        yield ranked.where(F.col("running_total").between(start + 1, start + part_bytes)).select(items.columns).toArrow()
+        part = ranked.where(F.col("running_total").between(start + 1, start + part_bytes))
+        yield part.select(items.columns).toArrow()
 
 
 def _combined(first: Column, second: Column) -> Column:
     """With starts and ends sorted apart, a merged span ends wherever the next start lies beyond an end."""
     spans = F.concat(first["spans"], second["spans"])
-    edges = F.arrays_zip(*(F.sort_array(spans[name]).alias(name) for name in ("start", "end", "first_word", "end_word")))
+    names = "start", "end", "first_word", "end_word"
+    edges = F.arrays_zip(*(F.sort_array(spans[name]).alias(name) for name in names))
+
+    def extended(opening: Column, closing: Column) -> Column:
+        return opening.withField("end", closing["end"]).withField("end_word", closing["end_word"])
 
     def merged(rows: Column) -> Column:
         def apart(index: Column) -> Column:
             return F.coalesce(F.get(rows, index + 1)["first_word"] > F.get(rows, index)["end_word"], F.lit(True))
 
-        opening, closing = F.filter(rows, lambda _, at: apart(at - 1)), F.filter(rows, lambda _, at: apart(at))
-        return F.zip_with(opening, closing, lambda a, b: a.withField("end", b["end"]).withField("end_word", b["end_word"]))
+        return F.zip_with(F.filter(rows, lambda _, i: apart(i - 1)), F.filter(rows, lambda _, i: apart(i)), extended)
 
     item_ids = F.sort_array(F.array_union(first["item_ids"], second["item_ids"]))
     return first.withField("item_ids", item_ids).withField("spans", F.transform(F.array(edges), merged)[0])

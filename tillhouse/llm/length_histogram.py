@@ -35,7 +35,7 @@ def length_histogram(counted: DataFrame) -> DataFrame:
 
     bands = banded.groupBy("band").agg(documents.alias("documents"), tokens.alias("tokens"))
     higher = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
-    above = bands.withColumns({name: F.coalesce(F.sum(name).over(higher), F.lit(0)) for name in ("documents", "tokens")})
+    above = bands.withColumns({name: F.zeroifnull(F.sum(name).over(higher)) for name in ("documents", "tokens")})
     within = so_far(["band"], F.desc("n_tokens"))
     summed = lookup(banded, above, ["band"]).select(
         "n_tokens",

@@ -96,8 +96,8 @@ def _nearest(outlines: DataFrame) -> DataFrame:
     ranges = materialize(hosted.repartitionByRange("address").withColumn("range", F.spark_partition_id()), "addresses")
     page, across = F.struct("address", "lines"), Window.partitionBy("host").orderBy("range")
     ends = ranges.groupBy("host", "range").agg(F.min(page).alias("first"), F.max(page).alias("last"))
-    adjoining = ends.select("host", "range", F.array(F.lag("last").over(across), F.lead("first").over(across)).alias("a"))
-    borrowed = adjoining.select("host", "range", F.inline(F.array_compact("a")), F.lit(False).alias("own"))
+    ends = ends.withColumn("adjoining", F.array(F.lag("last").over(across), F.lead("first").over(across)))
+    borrowed = ends.select("host", "range", F.inline(F.array_compact("adjoining")), F.lit(False).alias("own"))
 
     within = Window.partitionBy("host", "range").orderBy("address")
     placed = ranges.withColumn("own", F.lit(True)).unionByName(borrowed)

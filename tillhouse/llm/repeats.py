@@ -229,12 +229,11 @@ def _sort_buckets(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             ranks = suffix_ranks(texts, starts[some], bucket[some], length)
             repeats[starts[some] + 1] = np.bincount(ranks)[ranks] > 1
         firsts, ends = np.flatnonzero(repeats[1:] != repeats[:-1]).reshape(-1, 2).T
-        owners = texts.row_at(firsts)
-        within = firsts - texts.offsets[owners]
-        owners, counts = np.append(owners, np.flatnonzero(known)), np.append(ends - firsts, batch["count"].filter(known))
-        firsts = batch["first"].to_numpy()[owners] + np.pad(within, (0, known.sum()))
-        keys = {name: batch[name].take(owners) for name in ("doc_id", "digest")}
-        yield pa.record_batch(keys | {"first": firsts.astype(np.int32), "count": counts.astype(np.int32)})
+        owners, places = texts.row_at(firsts), batch.select(["doc_id", "digest", "first", "count"])
+        doc_ids, digests, run_firsts, _ = places.take(owners).columns
+        extents = run_firsts.to_numpy() + firsts - texts.offsets[owners], ends - firsts
+        yield pa.record_batch([doc_ids, digests, *extents], places.schema)
+        yield places.filter(known)
 
 
 def _remove(length: int, texts: Texts, repeats: pa.ListArray) -> pa.StructArray:
