@@ -1,4 +1,5 @@
 import os
+import threading
 import uuid
 from pathlib import Path
 
@@ -70,6 +71,23 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """Keep telling the scheduler what it is told when an executor dies: that its shuffle output is gone."""
+    environment, finished = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose():
+        for _ in range(12):
+            if not finished.wait(0.3):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
+
+
 @pytest.fixture
 def embedded_database(spark):
     """Make in-memory databases, each set up by some statements."""

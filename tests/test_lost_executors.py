@@ -1,31 +1,10 @@
 """Queries that number, shard or sample their rows stay right when shuffle output is lost and stages run again."""
 
-import threading
-
 import pytest
 
 from tests.support import assert_matches_sql
 from tillhouse.queries import exports, exports_sql, master_data, master_data_sql, trading, trading_sql
 
-LOSSES = 12
-
-
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """Keep telling the scheduler what it is told when an executor dies: that its shuffle output is gone."""
-    environment, finished = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def lose():
-        for _ in range(LOSSES):
-            if not finished.wait(0.3):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=lose)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
 
 @pytest.mark.parametrize(
     ("query", "sql"),

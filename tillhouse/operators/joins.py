@@ -34,7 +34,8 @@ def lookup(
     if salted and is_small(entries):
         entries = F.broadcast(entries)
     elif salted and (sides := salt_hot_keys(facts, entries, keys)):
-        return lookup(*sides, [*keys, "_salt"], how, null_safe=null_safe).drop("_salt")
+        salt = sides[0].columns[-1]
+        return lookup(*sides, [*keys, salt], how, null_safe=null_safe).drop(salt)
     aliases = {key: f"_entry_{key}" for key in keys}
     matches = [
         F.equal_null(key, alias) if null_safe else F.col(key) == F.col(alias) for key, alias in aliases.items()

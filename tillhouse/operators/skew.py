@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -34,7 +35,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def salt_hot_keys(facts: DataFrame, entries: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame] | None:
-    """Both sides with a further join key ``_salt``, or None if no key needs it.
+    """Both sides with a further join key as their last column, or None if no key needs it.
 
     A hot key's facts are spread by input partition, which holds when a task reruns, and its entries are copied to
     each of its salts. The sample only chooses which keys to spread, so the join's result never depends on it. Only
@@ -52,9 +53,10 @@ def salt_hot_keys(facts: DataFrame, entries: DataFrame, keys: Sequence[str]) ->
     if not hot:
         return None
     salts = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
+    salt = f"_salt_{uuid.uuid4().hex}"
     return (
-        facts.withColumn("_salt", F.spark_partition_id() % salts),
-        entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        facts.withColumn(salt, F.spark_partition_id() % salts),
+        entries.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 
