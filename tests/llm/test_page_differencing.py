@@ -47,6 +47,7 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ("<title>t</title><script>'</p>'</script><STYLE>p{}</STYLE><!-- <p>no --><a href='>'>x</a>", ["x"]),
         ("<header>h</header><nav><ul><li>m</nav>one<div class='top ad'><p>buy</div>two<form>f</form>", ["one", "two"]),
         ("<article><header>title</header><section id=comments><article>c</article></section></article>", ["title"]),
+        ("<form>f<main><div class=has-sidebar>body<aside>side</aside></div></main></form>", ["body"]),
         ("<p class=notice>n<p>kept<span class=ad>buy</span> too<div class", ["kept", "too"]),
     ],
 )

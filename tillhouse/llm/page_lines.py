@@ -74,13 +74,16 @@ def page_lines(html: str) -> list[Line]:
 
 
 def _zone_inside(tag: str, attributes: str, zone: int) -> int:
+    if tag == "main":
+        return max(zone, MAIN)
     if zone == FURNITURE or tag in _FURNITURE_TAGS:
         return FURNITURE
     if tag in ("html", "body"):
         return zone
     names = set(re.findall("[a-z]+", " ".join(_NAMING.findall(attributes.lower())))) if attributes else set()
-    if tag != "main" and not names.isdisjoint(_FURNITURE_WORDS) and names.isdisjoint(("has", "no", "with")):
+    # A class such as "has-sidebar" describes the layout around the content, not a sidebar.
+    if not names.isdisjoint(_FURNITURE_WORDS) and names.isdisjoint(("has", "no", "with")):
         return FURNITURE
     if zone == UNMARKED and (tag == "header" or "header" in names):
         return FURNITURE
-    return max(zone, {"main": MAIN, "article": ARTICLE}.get(tag, zone))
+    return ARTICLE if tag == "article" else zone
