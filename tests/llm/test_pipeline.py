@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -37,15 +39,16 @@ def corpus_dir(tmp_path_factory):
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus_dir):
     docs = read_table(spark, corpus_dir, "documents")
-    schema, left = docs.schema, set(TEXTS)
-    for (name, stage), dropped in zip(corpus_pipeline.STAGES, [range(0, 200, 5), [200, 201, 205], [202], []]):
-        docs, left = materialize(stage(spark, docs, corpus_dir), name), left - set(dropped)
-        assert docs.schema == schema and sorted(row.doc_id for row in docs.collect()) == sorted(left)
+    schema, left = docs.schema, Counter([*TEXTS, 3, None])
+    drops = [range(0, 200, 5), [200, 201, 205, 3, None], [202], []]
+    for (name, stage), dropped in zip(corpus_pipeline.STAGES, drops):
+        docs, left = materialize(stage(spark, docs, corpus_dir), name), left - Counter(dropped)
+        assert docs.schema == schema and Counter(row.doc_id for row in docs.collect()) == left
     kept = by_id(docs)
     assert tuple(kept.pop(203)) == (203, "use <redacted> today", 20, None, "mine", 1, 2)
     assert all(row.text == TEXTS[doc_id] for doc_id, row in kept.items())
     encoded = by_id(corpus_pipeline.encode(spark, docs, corpus_dir))
-    assert set(encoded) == left and all(row.round_trips for row in encoded.values())
+    assert Counter(list(encoded)) == left and all(row.round_trips for row in encoded.values())
 
 
 def test_no_documents_pass_through_every_stage(spark, corpus_dir):
