@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, least_reachable, prose, words_of
+from tests.support import recorded_actions
 from tillhouse.llm import queries
 from tillhouse.llm.jaccard_join import JaccardJoin
 from tillhouse.llm.linking import components
@@ -60,7 +61,15 @@ def test_classes_and_links_match_brute_force_in_one_tile_or_many(spark, block_me
     ids = [*range(len(texts) - 5, 0, -1), 7, 7, None, 900, None]
     rows = spark.createDataFrame(list(zip(ids, texts, range(len(texts)))), f"{DOCUMENTS}, blob int")
     found = by_id(JaccardJoin(block_members=block_members).classify(rows.withColumn("n_links", F.lit("x"))), "blob")
-    assert [(found[place].class_id, found[place].n_links) for place in range(len(found))] == expected_classes(ids, texts)
+    assert [(row.class_id, row.n_links) for _, row in sorted(found.items())] == expected_classes(ids, texts)
+
+
+def test_a_flood_of_close_copies_is_counted_without_comparing_them(spark):
+    flood = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.lit(prose(1, 80)), "id").alias("text"))
+    with recorded_actions(spark) as actions:
+        classes = JaccardJoin().classify(flood).groupBy("class_id", "n_links").count().collect()
+    assert list(map(tuple, classes)) == [(0, 5999, 6000)]
+    assert [rows.where("NOT core").count() for rows in actions if "core" in rows.columns] == [0, 0]
 
 
 def test_one_row_of_each_class_stays(spark):

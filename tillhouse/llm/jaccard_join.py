@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, mix, offsets_of, owners_of, spread, unite
-from tillhouse.llm.linking import BLOCK_MEMBERS, components, count_links, deal_tiles, with_block_counts, with_roots
+from tillhouse.llm.linking import (
+    BLOCK_MEMBERS,
+    components,
+    count_links,
+    cut_into,
+    deal_tiles,
+    set_cores_apart,
+    with_blocks,
+    with_roots,
+)
 from tillhouse.llm.tasks import attach, content_address, map_column, text_or_empty, whole_groups
 from tillhouse.llm.texts import Texts, Words
 from tillhouse.operators.joins import lookup
@@ -100,7 +109,7 @@ class JaccardJoin:
     def _candidates(self, texts: DataFrame) -> DataFrame:
         """Links that connect all candidate pairs. The subtree under each shortest prefix is searched by itself."""
         prefix = F.substr("signature", 2 * self.depth * F.col("tree") + 1, F.lit(2 * self.shortest_prefix()))
-        signatures = texts.where(F.col("signature").isNotNull()).select("node", "signature")
+        signatures = texts.where(F.col("signature").isNotNull()).select("node", "copies", "signature")
         paths = signatures.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))))
         paths = paths.select("node", "tree", F.xxhash64("tree", prefix).alias("group"))
         shared = paths.groupBy("group").agg(F.count("*").alias("crowd")).where("crowd > 1")
@@ -109,9 +118,16 @@ class JaccardJoin:
         ranked = F.sort_array(F.collect_list(F.struct("crowd", "group", "tree")))
         wanted = F.slice(ranked, 1, F.greatest(F.count("*") - self.spare_trees, F.lit(0)).cast("int"))
         chosen = lookup(paths, shared, ["group"]).groupBy("node").agg(wanted.alias("subtrees"))
-        members = signatures.join(chosen, "node").select("node", "signature", F.inline("subtrees"))
-        tiles = deal_tiles(members.withColumn("blocks", F.ceil(F.col("crowd") / self.block_members)).drop("crowd"))
-        return tiles.mapInArrow(self._search_tries, "node bigint, root bigint")
+        members = signatures.join(chosen, "node").select(*signatures.columns, F.inline("subtrees"))
+        members = cut_into(members, F.col("crowd") / self.block_members).drop("crowd")
+        members, cores = set_cores_apart(members, "signature", self._match_the_first)
+        found = deal_tiles(members).mapInArrow(self._search_tries, "node bigint, root bigint")
+        return found.union(cores.select("node", "root"))
+
+    def _match_the_first(self, sample: pa.Array, column: pa.Array) -> np.ndarray:
+        """Signatures that match one and the same are connected through it."""
+        first, others = (Texts.of(some).data.view(np.uint16).reshape(len(some), -1) for some in (sample[:1], column))
+        return (others == first).sum(axis=1) >= self._least_agreement()
 
     def _search_tries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """In a sorted trie, the further apart two paths are, the shorter the prefix that they match."""
@@ -138,9 +154,10 @@ class JaccardJoin:
         grouped = roots.union(roots.select("root", "root").distinct()).toDF("node", "group")
         members = texts.drop("signature").join(grouped, "node")
         by_size = F.least(F.sum("n_bytes") / _BLOCK_BYTES, F.count("*"))
-        members = with_block_counts(members, F.greatest(F.count("*") / self.block_members, by_size))
+        members = with_blocks(members, F.greatest(F.count("*") / self.block_members, by_size))
         fetched = lookup(rows, members, ["blob", "doc_id"], null_safe=True).dropDuplicates(["node"])
-        return count_links(fetched, "text", self._are_similar)
+        fetched, cores = set_cores_apart(fetched.drop("doc_id", "blob"), "text", self._are_central)
+        return count_links(fetched, "text", self._are_similar).union(cores)
 
     def _signatures(self, column: pa.Array) -> pa.Array:
         """Sixteen bits of each min-hash of every text, or null for a text without words."""
@@ -157,15 +174,26 @@ class JaccardJoin:
             row[worded] = np.minimum.reduceat(np.multiply(shingles, multiplier, out=scratch), starts)
         return pa.array([row.tobytes() for row in least.T], pa.binary(), mask=counts == 0)
 
-    def _are_similar(self, column: pa.Array) -> np.ndarray:
-        """Number the distinct shingles, without hashing, and count the common ones by a matrix product."""
+    def _shingle_sets(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a shingle and a text that has it, in order. Shingles are numbered, not hashed."""
         words = Words(Texts.of(column))
         padded, firsts, counts = self._shingles(words, words.numbers())
         spelled = sliding_window_view(padded, self.shingle_words)[firsts]
         shingles = pa.Array.from_buffers(pa.binary(spelled[0].nbytes), len(spelled), [None, pa.py_buffer(spelled)])
-        size = len(counts)
-        cells = np.sort(shingles.dictionary_encode().indices.to_numpy().astype(np.int64) * size + owners_of(counts))
-        shingle, text = np.divmod(cells[np.diff(cells, prepend=-1) > 0], size)
+        numbers = shingles.dictionary_encode().indices.to_numpy().astype(np.int64)
+        pairs = np.sort(numbers * len(column) + owners_of(counts))
+        return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(column))
+
+    def _are_central(self, sample: pa.Array, column: pa.Array) -> np.ndarray:
+        """Texts so close to the sample's usual shingles that any two are similar, wherever they depart from them."""
+        shingle, text = self._shingle_sets(pa.concat_arrays([sample, column]))
+        is_usual = 2 * np.bincount(shingle, text < len(sample)) > len(sample)
+        surely_common = 2 * np.bincount(text, is_usual[shingle]) - is_usual.sum()
+        return (surely_common / (2 * np.bincount(text) - surely_common) >= self.threshold)[len(sample) :]
+
+    def _are_similar(self, column: pa.Array) -> np.ndarray:
+        """Count the common shingles of every two texts by a matrix product."""
+        (shingle, text), size = self._shingle_sets(column), len(column)
         sizes, is_shared = np.bincount(text), np.bincount(shingle) > 1
         shingle, text = offsets_of(is_shared)[shingle[is_shared[shingle]]], text[is_shared[shingle]]
         common, width = np.zeros((size, size)), min(_MATRIX_CELLS // size, len(shingle) + 1)

@@ -7,34 +7,80 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import unite
-from tillhouse.llm.tasks import whole_groups
+from tillhouse.llm.tasks import bounded_batches, whole_groups
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import top_per_key
 from tillhouse.operators.sharding import gather
-from tillhouse.storage.workspace import materialize_measuring
+from tillhouse.storage.workspace import materialize, materialize_measuring
 
 BLOCK_MEMBERS = 768
 
+_SAMPLED_MEMBERS = 3
 
-def with_block_counts(members: DataFrame, needed: Column) -> DataFrame:
-    """Add ``blocks``: the aggregate ``needed`` over the member's ``group``, rounded up."""
-    large = members.groupBy("group").agg(F.ceil(needed).alias("blocks")).where("blocks > 1")
-    return lookup(members, large, ["group"], "left").fillna(1, "blocks")
+
+def with_blocks(members: DataFrame, needed: Column) -> DataFrame:
+    """:func:`cut_into` as many blocks as the aggregate ``needed`` over each group says."""
+    large = members.groupBy("group").agg(needed.alias("blocks")).where("blocks > 1")
+    return cut_into(lookup(members, large, ["group"], "left"), F.coalesce("blocks", F.lit(1)))
+
+
+def cut_into(members: DataFrame, blocks: Column) -> DataFrame:
+    """Give each ``node`` of a ``group`` its own ``block``, and the number of ``blocks`` that it has to meet."""
+    return members.withColumns({"block": F.pmod(F.xxhash64("node"), F.ceil(blocks)), "blocks": F.ceil(blocks)})
+
+
+def set_cores_apart(
+    members: DataFrame, content: str, are_central: Callable[[pa.Array, pa.Array], np.ndarray]
+) -> tuple[DataFrame, DataFrame]:
+    """Spare large groups the comparisons within their cores: the members in new blocks, and the cores' own links.
+
+    ``are_central`` judges members by a few others of their group, and must pass only such as are surely linked with
+    each other. Those meet only the rest of the group, so a flood of close copies costs work in proportion to its size.
+    The links are in the form of :func:`count_links`.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, content):
+            for group in batch["group"].unique():
+                rows = batch.filter(pc.equal(batch["group"], group))
+                core = are_central(rows["sample"][0].values, rows[content])
+                yield rows.drop_columns("sample").append_column("core", core)
+
+    members, is_large, core = materialize(members, "members"), F.col("blocks") > 2, F.col("core")
+    sampled = top_per_key(members.where(is_large), ["group"], [F.xxhash64("node")], _SAMPLED_MEMBERS)
+    samples = sampled.groupBy("group").agg(F.sort_array(F.collect_list(content)).alias("sample"))
+    schema = members.withColumn("core", F.lit(True)).schema
+    marked = materialize(lookup(members.where(is_large), samples, ["group"]).mapInArrow(mark, schema), "cores")
+
+    outer_shares = (F.sum(size * (~core).cast("int")) / F.sum(size) for size in (F.lit(1), F.octet_length(content)))
+    groups = marked.groupBy("group").agg(
+        F.ceil(F.max("blocks") * F.greatest(*outer_shares)).alias("outer"),
+        F.min(F.when(core, F.col("node"))).alias("root"),
+        F.sum(F.when(core, F.col("copies"))).alias("in_core"),
+    )
+    placed, outer = lookup(marked, groups, ["group"]), F.col("outer")
+    block = F.when(core, outer + F.col("block")).otherwise(F.pmod(F.xxhash64("node"), outer))
+    anew = placed.withColumns({"block": block, "blocks": F.when(core, outer).otherwise(outer + F.col("blocks"))})
+    return (
+        members.where(~is_large).union(anew.where(outer > 0).select(members.columns)),
+        placed.where(core).select("node", "root", (F.col("in_core") - F.col("copies")).alias("n_links")),
+    )
 
 
 def deal_tiles(members: DataFrame) -> DataFrame:
-    """Cut each ``group`` into its ``blocks`` by ``node``, and bring every two blocks together as one ``tile``.
+    """Bring each block together with each that it has to meet, as one ``tile`` of consecutive rows.
 
-    ``side`` is 0 in a block's own tile, and -1 or 1 in one that it shares. Each tile's rows are consecutive.
+    ``side`` is 0 in a block's own tile, and -1 or 1 in one that it shares.
     """
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tile = F.xxhash64("group", F.least(block, "other"), F.greatest(block, "other"))
-    tiles = met.withColumns({"tile": tile, "side": F.signum(block - F.col("other")).cast("tinyint")})
-    return gather(tiles.drop("group", "blocks", "other"), "tile").sortWithinPartitions("tile", "node")
+    tile = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))
+    tiles = met.withColumns({"tile": tile, "side": F.signum(F.col("block") - F.col("other")).cast("tinyint")})
+    return gather(tiles.drop("group", "block", "blocks", "other"), "tile").sortWithinPartitions("tile", "node")
 
 
 def count_links(members: DataFrame, content: str, are_linked: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -55,7 +101,7 @@ def count_links(members: DataFrame, content: str, are_linked: Callable[[pa.Array
                 roots[start:end] = nodes[start + unite(np.arange(size), left, right)]
             yield pa.record_batch({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
-    tiles = deal_tiles(members.select("group", "blocks", "node", "copies", content))
+    tiles = deal_tiles(members.select("group", "block", "blocks", "node", "copies", content))
     return tiles.mapInArrow(compare, "node bigint, root bigint, n_links bigint")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, mix
-from tillhouse.llm.linking import BLOCK_MEMBERS, components, count_links, deal_tiles, with_block_counts, with_roots
+from tillhouse.llm.linking import BLOCK_MEMBERS, components, count_links, deal_tiles, with_blocks, with_roots
 from tillhouse.llm.tasks import attach, bounded_batches, share, whole_groups
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.storage.workspace import materialize, materialize_measuring
@@ -184,7 +184,7 @@ class NeighbourDescent:
         return count_links(self._blocked(members), "embedding", are_linked)
 
     def _blocked(self, members: DataFrame) -> DataFrame:
-        return with_block_counts(members, F.count("*") / self.block_members)
+        return with_blocks(members, F.count("*") / self.block_members)
 
 
 class _Sample:
