@@ -112,6 +112,16 @@ def test_vector_links_match_brute_force(spark):
     assert all(row.kept == (row.vec_id == row.component_id) and row.audited_recall == 1 for row in found)
 
 
+def test_a_flood_of_vectors_and_its_fringe_match_brute_force_without_lists_for_the_flood(spark):
+    rng = np.random.default_rng(2)
+    spread = np.repeat([0.03, 0.2, 9], [1500, 100, 200])[:, None]
+    vectors, ids, labels = 1 + spread * rng.normal(size=(1800, 32)), range(1800), [0] * 1800
+    with recorded_actions(spark) as actions:
+        found = link(spark, ids, vectors.tolist(), labels, NeighbourDescent(block_members=100))
+    assert [(row.component_id, row.n_links) for row in found] == expected_components(ids, vectors, labels)
+    assert next(rows for rows in actions if "nearest" in rows.columns).count() < 400
+
+
 def test_joining_neighbours_finds_what_poor_leaves_miss(spark):
     vectors = np.random.default_rng(1).normal(size=(1500, 4)).tolist()
     poor = {"trees_per_pass": 1, "leaf_size": 2, "most_passes": 3}

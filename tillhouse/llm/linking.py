@@ -19,8 +19,11 @@ from tillhouse.operators.sharding import gather
 from tillhouse.storage.workspace import materialize, materialize_measuring
 
 BLOCK_MEMBERS = 768
+# A group of no more blocks than this is not worth searching for a core.
+FEW_BLOCKS = 2
 
 _SAMPLED_MEMBERS = 3
+_LINKS = "node bigint, root bigint, n_links bigint"
 
 
 def with_blocks(members: DataFrame, needed: Column) -> DataFrame:
@@ -51,25 +54,28 @@ def set_cores_apart(
                 core = are_central(rows["sample"][0].values, rows[content])
                 yield rows.drop_columns("sample").append_column("core", core)
 
-    members, is_large, core = materialize(members, "members"), F.col("blocks") > 2, F.col("core")
+    is_large = F.col("blocks") > FEW_BLOCKS
+    members, in_large_groups = materialize_measuring(members, "members", F.count_if(is_large))
+    if not in_large_groups:
+        return members, members.sparkSession.createDataFrame([], _LINKS).limit(0)
     sampled = top_per_key(members.where(is_large), ["group"], [F.xxhash64("node")], _SAMPLED_MEMBERS)
     samples = sampled.groupBy("group").agg(F.sort_array(F.collect_list(content)).alias("sample"))
     schema = members.withColumn("core", F.lit(True)).schema
     marked = materialize(lookup(members.where(is_large), samples, ["group"]).mapInArrow(mark, schema), "cores")
+    cores = marked.where("core")
+    totals = cores.groupBy("group").agg(F.min("node").alias("root"), F.sum("copies").alias("n_links"))
+    links = lookup(cores, totals, ["group"]).selectExpr("node", "root", "n_links - copies AS n_links")
+    return members.where(~is_large).union(around_cores(marked)), links
 
-    outer_shares = (F.sum(size * (~core).cast("int")) / F.sum(size) for size in (F.lit(1), F.octet_length(content)))
-    groups = marked.groupBy("group").agg(
-        F.ceil(F.max("blocks") * F.greatest(*outer_shares)).alias("outer"),
-        F.min(F.when(core, F.col("node"))).alias("root"),
-        F.sum(F.when(core, F.col("copies"))).alias("in_core"),
-    )
-    placed, outer = lookup(marked, groups, ["group"]), F.col("outer")
+
+def around_cores(members: DataFrame) -> DataFrame:
+    """Deal the blocks anew, so that the members marked ``core`` meet all others of their group but not each other."""
+    core, outer = F.col("core"), F.col("outer")
+    groups = members.groupBy("group").agg(F.ceil(F.max("blocks") * F.count_if(~core) / F.count("*")).alias("outer"))
     block = F.when(core, outer + F.col("block")).otherwise(F.pmod(F.xxhash64("node"), outer))
-    anew = placed.withColumns({"block": block, "blocks": F.when(core, outer).otherwise(outer + F.col("blocks"))})
-    return (
-        members.where(~is_large).union(anew.where(outer > 0).select(members.columns)),
-        placed.where(core).select("node", "root", (F.col("in_core") - F.col("copies")).alias("n_links")),
-    )
+    blocks = F.when(core, outer).otherwise(outer + F.col("blocks"))
+    placed = lookup(members, groups.where(outer > 0), ["group"])
+    return placed.withColumns({"block": block, "blocks": blocks}).drop("core", "outer")
 
 
 def deal_tiles(members: DataFrame) -> DataFrame:
@@ -102,7 +108,7 @@ def count_links(members: DataFrame, content: str, are_linked: Callable[[pa.Array
             yield pa.record_batch({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
     tiles = deal_tiles(members.select("group", "block", "blocks", "node", "copies", content))
-    return tiles.mapInArrow(compare, "node bigint, root bigint, n_links bigint")
+    return tiles.mapInArrow(compare, _LINKS)
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ neighbours of every vector are compared with each other, and so are the members
 which seed the graph and lead out of local optima. A list that fills up with links is doubled. The passes end when
 they find next to no new links and an audit against brute force shows the wanted recall.
 
-A vector whose list is still full of links at the largest size has its links counted exactly instead, in bounded tiles.
+Where lists are still full of links at the largest size, links are counted exactly instead, in bounded tiles. The same
+goes for a flood of close copies, whose vectors keep no lists and are never compared with each other.
 """
 
 from __future__ import annotations
@@ -21,13 +22,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, mix
-from tillhouse.llm.linking import BLOCK_MEMBERS, components, count_links, deal_tiles, with_blocks, with_roots
+from tillhouse.llm.linking import (
+    BLOCK_MEMBERS,
+    FEW_BLOCKS,
+    around_cores,
+    components,
+    count_links,
+    deal_tiles,
+    set_cores_apart,
+    with_blocks,
+    with_roots,
+)
 from tillhouse.llm.tasks import attach, bounded_batches, share, whole_groups
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import join_semi, lookup, stack
 from tillhouse.storage.workspace import materialize, materialize_measuring
 
 _LOG = logging.getLogger(__name__)
-_BELOW_ANY_COSINE = -2.0
+_BELOW_ANY_COSINE, _ABOVE_ANY_COSINE = -2.0, 2.0
 
 
 @dataclass(frozen=True)
@@ -58,20 +69,24 @@ class NeighbourDescent:
         vectors = self._distinct_vectors(embeddings)
         probes = vectors.orderBy("address").limit(self.audited_vectors).toArrow()
         sample = share(embeddings.sparkSession, partial(_Sample, probes))
-        graph, recall = self._descend(vectors, sample, probes["node"].to_pylist())
-
-        is_full = F.size("links") == self.largest_list
-        full = vectors.join(graph.where(is_full), "node", "left_semi")
-        bridges = self._count_exactly(self._leaves(full, sample, 0).join(full, "node"))
-        roots = components(stack(graph.select("node", F.explode("links").alias("root")), bridges))
+        floods = self._floods(vectors, sample)
+        graph, recall = self._descend(vectors, floods, sample, probes["node"].to_pylist())
+
+        edges = graph.select("node", F.explode("links").alias("other"))
+        full = graph.where(F.size("links") == self.largest_list).select("node").union(floods)
+        fringe = join_semi(edges, full.toDF("other"), ["other"])
+        dense = materialize(join_semi(vectors, stack(full, fringe), ["node"]), "dense")
+        # Full lists may leave out the few links between two dense clusters.
+        bridges = self._count_exactly(self._leaves(dense, sample, 0).join(dense, "node"))
+        roots = components(stack(edges.toDF("node", "root"), bridges))
         rooted = with_roots(vectors.select("node", "address", "vec_id", "copies"), roots)
 
-        listed = graph.where(~is_full).select("node", F.explode("links").alias("other"))
+        listed = edges.join(dense, "node", "left_anti")
         both_ways = listed.union(listed.select("other", "node")).distinct()
         weighted = lookup(both_ways, vectors.select("node", "copies").toDF("other", "n_links"), ["other"])
-        among_full = self._count_exactly(with_roots(full, roots).withColumnRenamed("root", "group"))
+        among_dense = self._count_exactly(with_roots(dense, roots).withColumnRenamed("root", "group"))
         own = vectors.select("node", (F.col("copies") - 1).alias("n_links"))
-        counts = stack(own, weighted, among_full).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        counts = stack(own, weighted, among_dense).groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
         named = lookup(rooted, rooted.groupBy("root").agg(F.min("vec_id").alias("component_id")), ["root"])
         results = named.join(counts, "node").select("address", "n_links", "component_id")
@@ -91,9 +106,19 @@ class NeighbourDescent:
         sized = lookup(distinct, usable.groupBy(space).agg(levels), ["space"])
         return materialize(sized.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
-    def _descend(self, vectors: DataFrame, sample: Callable[[], _Sample], probes: list[int]) -> tuple[DataFrame, float]:
+    def _floods(self, vectors: DataFrame, sample: Callable[[], _Sample]) -> DataFrame:
+        """The nodes in the cores of overfull leaves."""
+        overfull = self._blocked(self._leaves(vectors, sample, 0)).where(F.col("blocks") > FEW_BLOCKS)
+        members = lookup(overfull, vectors.select("node", "copies", "embedding"), ["node"])
+        _, cores = set_cores_apart(members, "embedding", self._are_central)
+        return cores.where(F.col("n_links") >= self.largest_list).select("node").distinct()
+
+    def _descend(
+        self, vectors: DataFrame, floods: DataFrame, sample: Callable[[], _Sample], probes: list[int]
+    ) -> tuple[DataFrame, float]:
         by_block = vectors.mapInArrow(partial(self._audit, sample), "node bigint, n_links bigint")
-        true_links = by_block.groupBy("node").agg(F.least(F.sum("n_links"), F.lit(self.largest_list)).alias("n"))
+        listed = by_block.join(floods, "node", "left_anti")
+        true_links = listed.groupBy("node").agg(F.least(F.sum("n_links"), F.lit(self.largest_list)).alias("n"))
         expected = true_links.agg(F.sum("n")).first()[0]
         is_probe = F.expr(f"node IN ({', '.join(map(str, probes)) or 'NULL'})")
         progress = F.struct(*(F.zeroifnull(F.sum(F.when(rows, F.size("links")))) for rows in (F.lit(True), is_probe)))
@@ -102,7 +127,7 @@ class NeighbourDescent:
         graph = vectors.select("node", no_list.alias("nearest"), F.lit(_BELOW_ANY_COSINE).alias("floor")).limit(0)
         links_before = None
         for number in range(1, self.most_passes + 1):
-            refined = self._refine(vectors, graph, self._leaves(vectors, sample, number))
+            refined = self._refine(vectors, floods, graph, self._leaves(vectors, sample, number))
             graph, (links, audited) = materialize_measuring(refined, "neighbours", progress)
             recall = audited / expected if expected else 1.0
             if links_before is not None and links_before >= self.recall * links and recall >= self.recall:
@@ -112,12 +137,15 @@ class NeighbourDescent:
             _LOG.warning("The audited recall is only %.4f after %d passes", recall, self.most_passes)
         return graph, recall
 
-    def _refine(self, vectors: DataFrame, graph: DataFrame, leaves: DataFrame) -> DataFrame:
+    def _refine(self, vectors: DataFrame, floods: DataFrame, graph: DataFrame, leaves: DataFrame) -> DataFrame:
         """One pass. A list's ``floor`` is the cosine that a newcomer has to beat, and ``links`` are its links."""
         edges = graph.select("node", F.explode(F.slice("nearest.other", 1, self.joined_neighbours)).alias("group"))
-        met = leaves.union(edges.union(edges.select("group", "node")).distinct())
-        floors = vectors.select("node", "embedding").join(graph.select("node", "floor"), "node", "left")
-        members = lookup(self._blocked(met), floors.fillna(_BELOW_ANY_COSINE, "floor"), ["node"])
+        met = self._blocked(leaves.union(edges.union(edges.select("group", "node")).distinct()))
+        if not floods.isEmpty():
+            met = around_cores(lookup(met, floods.withColumn("core", F.lit(True)), ["node"], "left").fillna(False))
+        floors = graph.select("node", "floor").union(floods.withColumn("floor", F.lit(_ABOVE_ANY_COSINE)))
+        offers = vectors.select("node", "embedding").join(floors, "node", "left").fillna(_BELOW_ANY_COSINE, "floor")
+        members = lookup(met, offers, ["node"])
         proposed = deal_tiles(members).mapInArrow(self._local_joins, "node bigint, cosine double, other bigint")
 
         place = F.expr("dense_rank() OVER (PARTITION BY node ORDER BY cosine DESC, other DESC)")
@@ -181,7 +209,14 @@ class NeighbourDescent:
             units = _unit_vectors(column)
             return units @ units.T >= self.threshold
 
-        return count_links(self._blocked(members), "embedding", are_linked)
+        blocked = self._blocked(members.select("group", "node", "copies", "embedding"))
+        blocked, cores = set_cores_apart(blocked, "embedding", self._are_central)
+        return count_links(blocked, "embedding", are_linked).union(cores)
+
+    def _are_central(self, sample: pa.Array, column: pa.Array) -> np.ndarray:
+        """Any two vectors within half the threshold's angle of one direction are linked."""
+        direction = _unit_vectors(sample).sum(axis=0)
+        return _unit_vectors(column) @ direction > np.sqrt((1 + self.threshold) / 2) * np.linalg.norm(direction)
 
     def _blocked(self, members: DataFrame) -> DataFrame:
         return with_blocks(members, F.count("*") / self.block_members)
