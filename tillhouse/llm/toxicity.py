@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.convnet import ConvNet, hash_words
 from tillhouse.llm.tasks import bounded_batches, map_column, share, text_or_empty, unused_name
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import top_per_key
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.storage.workspace import materialize
 
 DEFAULT_THRESHOLD = 0.5
@@ -35,7 +34,8 @@ class ToxicityModel:
         known = _verdicts(labels)
         counts = dict(known.groupBy("toxic").count().collect())
         prior = (counts.get(1, 0) + 1) / (sum(counts.values()) + 3)
-        chosen = top_per_key(known, ["toxic"], [F.xxhash64("doc_id")], examples_per_label).drop("place")
+        by_label = (known.where(F.col("toxic") == label) for label in (0, 1))
+        chosen = stack(*(ids.orderBy(F.xxhash64("doc_id")).limit(examples_per_label) for ids in by_label))
         examples = documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
         examples = materialize(examples.select(F.xxhash64("text").alias("draw"), "text", "toxic").distinct(), "sample")
 
