@@ -39,9 +39,11 @@ def replaced_rows(
     That is in the months of its range, or of its keys. A movement's key has no date, so there it is in the files that
     hold document numbers like the batch's.
     """
+    if not history.written_after(NOTHING):
+        return history.read()
     if isinstance(rule, ByDateRange):
         spans = [(f"{one.first_date:%Y-%m}", f"{one.last_date:%Y-%m}") for one in rule.ranges(batch, by)]
-        months = history.partitions_written_after(NOTHING)
+        months = history.partitions()
         searched = history.read({month for month in months for first, last in spans if first <= month <= last})
     elif set(month_fields(entity)) <= set(rule.keys):
         searched = history.read(history.partitions_of(batch))

@@ -77,6 +77,9 @@ class Table:
             return version == NOTHING
         return any(piece.version > version for piece in self._pieces)
 
+    def partitions(self) -> set[str]:
+        return self.partitions_written_after(NOTHING) if self._opening is None else self.partitions_of(self._opening)
+
     def partitions_written_after(self, version: int) -> set[str]:
         return {piece.partition for piece in self._pieces if piece.version > version}
 
