@@ -28,6 +28,7 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Train on a sample of at most ``examples_per_label`` distinct texts of each label and ``sample_bytes``.
 
+        So that no text crowds out the others, none is drawn that would take more than a sixty-fourth of those bytes.
         ``labels`` has ``doc_id`` and ``toxic``. Rows with a null are ignored, and an id is toxic if any row says so.
         Unless both labels occur, every text gets the same score.
         """
@@ -37,6 +38,7 @@ class ToxicityModel:
         by_label = (known.where(F.col("toxic") == label) for label in (0, 1))
         chosen = stack(*(ids.orderBy(F.xxhash64("doc_id")).limit(examples_per_label) for ids in by_label))
         examples = documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+        examples = examples.where(F.octet_length("text") <= sample_bytes // 64)
         examples = materialize(examples.select(F.xxhash64("text").alias("draw"), "text", "toxic").distinct(), "sample")
 
         sizes = examples.select("draw", F.octet_length("text")).orderBy("draw").limit(2 * examples_per_label).toArrow()
