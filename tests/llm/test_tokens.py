@@ -49,7 +49,7 @@ def test_odd_texts_are_encoded_as_tiktoken_does_and_decoded_exactly(spark, by_ra
     for doc_id, text in enumerate(TEXTS):
         assert found[doc_id].token_ids == by_rank(text or "")
         assert (found[doc_id].decoded, found[doc_id].other) == ((text or "").encode(), 2)
-    assert bpe.decode(bpe.encode(rows.limit(0))).count() == 0
+    assert by_id(bpe.round_trip(rows)) == found and bpe.round_trip(rows.limit(0)).count() == 0
 
 
 @settings(deadline=None, max_examples=300)

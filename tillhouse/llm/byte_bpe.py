@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, pre_tokenizers
 
-from tillhouse.llm.arrays import offsets_of
+from tillhouse.llm.arrays import offsets_of, structs
 from tillhouse.llm.pretokens import ENCODING_SLICE, LATIN_WORD, SPLIT_PATTERN, CachingEncoder
-from tillhouse.llm.tasks import map_column, share, text_or_empty
+from tillhouse.llm.tasks import map_column, share, text_or_empty, with_fields
 from tillhouse.llm.texts import Texts
 
 # Each byte stands as a letter from U+0100 on: none is white space or means anything to SentencePiece.
@@ -75,13 +75,19 @@ class ByteBpe:
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes that ``token_ids`` stand for. Null gives no bytes; an unknown id is an error."""
         tokens = share(rows.sparkSession, self._tokens)
+        return rows.withColumn("decoded", map_column(lambda ids: _concatenate(tokens(), ids), "token_ids", "binary"))
 
-        def concatenate(ids: pa.ListArray) -> pa.Array:
-            parts = Texts.of(tokens().take(ids.flatten()))
-            firsts = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-            return parts.cut_at(parts.offsets[firsts]).cast(pa.binary())
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """:meth:`encode` and then :meth:`decode`, in one Python process per task rather than two."""
+        codec = share(documents.sparkSession, lambda: (self._encoder(), self._tokens()))
 
-        return rows.withColumn("decoded", map_column(concatenate, "token_ids", "binary"))
+        def both_ways(texts: pa.Array) -> pa.Array:
+            encoder, tokens = codec()
+            ids = encoder.encode(texts)
+            return structs(token_ids=ids, n_tokens=ids.value_lengths(), decoded=_concatenate(tokens, ids))
+
+        returns = "token_ids array<int>, n_tokens bigint, decoded binary"
+        return with_fields(documents, map_column(both_ways, text_or_empty(), returns, ENCODING_SLICE))
 
     def _encoder(self) -> CachingEncoder:
         processor = SentencePieceProcessor(model_proto=self.model)
@@ -110,6 +116,12 @@ class ByteBpe:
         return pa.array([piece.translate(_BYTE_OF_LETTER).encode("latin-1") for piece in pieces], pa.large_binary())
 
 
+def _concatenate(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
+    parts = Texts.of(tokens.take(ids.flatten()))
+    firsts = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    return parts.cut_at(parts.offsets[firsts]).cast(pa.binary())
+
+
 def _as_letters(token: bytes) -> str:
     return token.decode("latin-1").translate(_LETTER_OF_BYTE)
 

@@ -61,6 +61,16 @@ class ConvNet:
         self._output = np.full(2 * _FILTERS, 0.05, np.float32)
         self._output_bias = np.zeros(1, np.float32)
 
+    @classmethod
+    def from_bytes(cls, weights: bytes) -> ConvNet:
+        network, values = cls(), np.frombuffer(weights, "<f4")
+        for part in network._parameters():
+            part[:], values = values[: part.size].reshape(part.shape), values[part.size :]
+        return network
+
+    def to_bytes(self) -> bytes:
+        return b"".join(part.astype("<f4").tobytes() for part in self._parameters())
+
     def scores(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of label 1 for each result of :func:`hash_words`."""
         segments = _Segments.of(texts)
@@ -82,7 +92,7 @@ class ConvNet:
         own_evidence = self._start_from_counts(texts, labels)
         batch_labels = np.repeat([0, 1], 12)
         weights = np.where(batch_labels, prior, 1 - prior) / 12
-        dense = [_Adam(part) for part in (self._filters, self._filter_bias, self._output, self._output_bias)]
+        dense = [_Adam(part) for part in self._parameters()[1:]]
         for step in range(steps):
             batch = np.concatenate([self._random.choice(members, 12) for members in classes])
             segments = _Segments.of([texts[index] for index in batch])
@@ -93,6 +103,9 @@ class ConvNet:
                 optimiser.step(gradient, 0.03 * pace)
         return self
 
+    def _parameters(self) -> list[np.ndarray]:
+        return [self._embeddings, self._filters, self._filter_bias, self._output, self._output_bias]
+
     def _start_from_counts(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
         """Start the first channel as a cautious log ratio of a row's frequencies under the labels.
 

@@ -36,8 +36,7 @@ def multilingual_bpe(tokenizer_dir: str | None = None) -> ByteBpe:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    bpe = multilingual_bpe(tokenizer_dir)
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"))).select(
+    return multilingual_bpe(tokenizer_dir).round_trip(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_tokens",
         _digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),

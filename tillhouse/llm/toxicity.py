@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,9 @@ _THRESHOLD_STEPS = 100
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    network: ConvNet
+    """The ``weights`` of a trained network, which have one size whatever the corpus."""
+
+    weights: bytes
 
     @classmethod
     def fit(
@@ -43,13 +47,23 @@ class ToxicityModel:
 
         sizes = examples.select("draw", F.octet_length("text")).orderBy("draw").limit(2 * examples_per_label).toArrow()
         draws = sizes["draw"].to_numpy()[np.cumsum(sizes[1].to_numpy(), dtype=np.int64) <= sample_bytes]
-        sample = examples.where(F.col("draw") <= max(draws.tolist(), default=None)).toArrow().sort_by("draw")
-        texts = [text for batch in bounded_batches(sample.to_batches(), "text") for text in hash_words(batch["text"])]
-        return cls(ConvNet().fit(texts, sample["toxic"].to_numpy(), prior))
+        if len(draws) == 0:
+            return cls(ConvNet().fit([], np.zeros(0), prior).to_bytes())
+        sample = examples.where(F.col("draw") <= int(draws[-1]))
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            texts, toxic = [], []
+            for batch in bounded_batches(batches, "text"):
+                texts += hash_words(batch["text"])
+                toxic += batch["toxic"].to_pylist()
+            yield pa.record_batch({"weights": [ConvNet().fit(texts, np.array(toxic), prior).to_bytes()]})
+
+        trained = sample.coalesce(1).sortWithinPartitions("draw", "toxic").mapInArrow(train, "weights binary")
+        return cls(bytes(trained.collect()[0].weights))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, judged from the whole text and nothing else. Null and empty texts get one too."""
-        network = share(documents.sparkSession, lambda: self.network)
+        network = share(documents.sparkSession, partial(ConvNet.from_bytes, self.weights))
         score = map_column(lambda texts: pa.array(network().scores(hash_words(texts))), text_or_empty(), "double")
         return documents.withColumn("score", score)
 
