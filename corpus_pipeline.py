@@ -44,9 +44,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text again."""
-    bpe = multilingual_bpe()
+    encoded = multilingual_bpe().round_trip(docs)
     round_trips = F.col("decoded") == text_or_empty().cast("binary")
-    return bpe.decode(bpe.encode(docs)).select("doc_id", "token_ids", "n_tokens", round_trips.alias("round_trips"))
+    return encoded.select("doc_id", "token_ids", "n_tokens", round_trips.alias("round_trips"))
 
 
 STAGES = [
