@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, lists_by_row, merge_within_rows, spread, structs
-from tillhouse.llm.tasks import bounded_slices, map_column, share, text_or_empty, unused_name, with_fields
+from tillhouse.llm.tasks import map_column, share, text_or_empty, unused_name, with_fields
 from tillhouse.llm.texts import Texts, Words
 from tillhouse.operators.ranking import rank_all
 from tillhouse.storage.workspace import materialize
