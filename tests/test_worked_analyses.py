@@ -174,7 +174,8 @@ def test_replacement_chains_end_at_the_first_number_named_or_in_a_loop(run):
 
 
 def test_header_dates_conflict_only_if_they_name_different_days(run):
-    dates = [("a", "1.2.2024"), ("a", "01.02.2024"), ("b", "1.2.2024"), ("b", "1.3.2024"), ("c", "00.00.0000"), ("e", None)]
+    dates = [("a", "1.2.2024"), ("a", "01.02.2024"), ("b", "1.2.2024"), ("b", "1.3.2024")]
+    dates += [("c", "00.00.0000"), ("e", None)]
     tables = {
         "movement_headers": history("mjahr mblnr budat", *(("2024", *header) for header in dates)),
         "movement_lines": history("mjahr mblnr", *(("2024", number) for number in "abcd")),
