@@ -42,7 +42,7 @@ _ENTRY = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_ids: int = 2**21
+    documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_ids: int = 2**22
 ) -> None:
     """Encode every text with a byte-level BPE tokenizer, append ``end_id``, and write the ids to a new folder.
 
