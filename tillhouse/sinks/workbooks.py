@@ -21,6 +21,7 @@ from tillhouse.functions.columns import quoted, total
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.sharding import gather
 from tillhouse.sinks import xlsx
+from tillhouse.sinks.archives import compress
 from tillhouse.sinks.delimited import numbered_name
 from tillhouse.sinks.publishing import NAMES, published, publishing
 from tillhouse.storage.task_files import consecutive_groups, create_file, open_file
@@ -122,7 +123,7 @@ def _compress_rows(most_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterato
     for book, parts in consecutive_groups(batches, "book"):
         for rows in (part.slice(start, most_rows) for part in parts for start in range(0, len(part), most_rows)):
             lengths, xml = [pc.max(column).as_py() or 0 for column in rows.columns[3:]], rows["xml"].drop_null()
-            chunk = {"rows": len(xml), "lengths": lengths, **xlsx.compress("".join(xml.to_pylist()))}
+            chunk = {"rows": len(xml), "lengths": lengths, **compress("".join(xml.to_pylist()))}
             yield pa.RecordBatch.from_pylist([{"book": book, "name": rows["name"][0], **chunk}])
 
 

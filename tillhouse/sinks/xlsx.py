@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 from xml.sax.saxutils import escape
-from zipfile import ZIP_DEFLATED, ZipFile, ZipInfo
+
+from tillhouse.sinks.archives import compress, write_archive
 
 # The format's limits: rows in a sheet, the header included, and the width of a column in characters.
 SHEET_ROWS, _WIDEST_COLUMN = 1_048_576, 255
@@ -36,24 +36,20 @@ _STYLES = (
 )
 
 
-def compress(xml: str, *, last: bool = False) -> dict:
-    """A chunk of a sheet. Chunks that were compressed apart form one valid stream when put end to end."""
-    text, compressor = xml.encode(), zlib.compressobj(3, wbits=-zlib.MAX_WBITS)
-    data = compressor.compress(text) + compressor.flush(zlib.Z_FINISH if last else zlib.Z_SYNC_FLUSH)
-    return {"data": data, "checksum": zlib.crc32(text), "size": len(text)}
-
-
 def write_workbook(stream: BinaryIO, columns: list[str], chunks: Iterable[dict], sheet_rows: int) -> int:
     """Write chunks, which also carry their number of ``rows`` and longest ``lengths``. Returns the number of rows."""
-    written = 0
-    with ZipFile(stream, "w", ZIP_DEFLATED) as archive:
+    rows_by_sheet = []
+
+    def members() -> Iterator[tuple[str, list[dict]]]:
+        closing = compress("</sheetData></worksheet>", last=True)
         for number, body in enumerate(_sheets(chunks, sheet_rows - 1), 1):
-            closing = compress("</sheetData></worksheet>", last=True)
-            _add_compressed(archive, f"{SHEET_FOLDER}sheet{number}.xml", [_opening(columns, body), *body, closing])
-            written += sum(chunk["rows"] for chunk in body)
-        for name, text in _fixed_parts(range(1, len(archive.filelist) + 1)).items():
-            archive.writestr(name, _DECLARATION + text)
-    return written
+            rows_by_sheet.append(sum(chunk["rows"] for chunk in body))
+            yield f"{SHEET_FOLDER}sheet{number}.xml", [_opening(columns, body), *body, closing]
+        for name, text in _fixed_parts(range(1, len(rows_by_sheet) + 1)).items():
+            yield name, [compress(_DECLARATION + text, last=True)]
+
+    write_archive(stream, members())
+    return sum(rows_by_sheet)
 
 
 def blocks_of_rows(sheet: BinaryIO) -> Iterator[str]:
@@ -83,19 +79,6 @@ def _opening(columns: list[str], body: list[dict]) -> dict:
     return compress(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><cols>{layout}</cols><sheetData>{header}')
 
 
-def _add_compressed(archive: ZipFile, name: str, chunks: list[dict]) -> None:
-    entry, data = ZipInfo(name), b"".join(chunk["data"] for chunk in chunks)
-    entry.compress_type, entry.compress_size, entry.header_offset = ZIP_DEFLATED, len(data), archive.fp.tell()
-    entry.CRC, entry.file_size = 0, sum(chunk["size"] for chunk in chunks)
-    for chunk in chunks:
-        # CRC-32 is linear, so a chunk's length and own checksum are enough to extend the checksum before it.
-        zeros = bytes(chunk["size"])
-        entry.CRC = zlib.crc32(zeros, entry.CRC) ^ zlib.crc32(zeros) ^ chunk["checksum"]
-    archive.fp.write(entry.FileHeader() + data)
-    archive.filelist.append(entry)
-    archive.start_dir = archive.fp.tell()
-
-
 def _fixed_parts(numbers: range) -> dict[str, str]:
     types = {"workbook": "sheet.main", "styles": "styles", **{f"worksheets/sheet{n}": "worksheet" for n in numbers}}
     overrides = "".join(f'<Override PartName="/xl/{p}.xml" ContentType="{_TYPE}.{t}+xml"/>' for p, t in types.items())
