@@ -29,19 +29,14 @@ def lookup(
     more join key, equal on all rows, gives the join shuffles of its own and so makes it splittable.
 
     Pass ``salted`` for facts that have not been aggregated and so may be mostly copies. Unless a side is small, their
-    keys are then sampled at once, and the hot ones are salted.
+    keys are then sampled at once, and the hot ones are salted. A broadcast or salted join needs no further key.
     """
     if salted and is_small(entries):
-        entries = F.broadcast(entries)
-    elif salted and (sides := salt_hot_keys(facts, entries, keys)):
+        return _equi_join(facts, F.broadcast(entries), keys, how, null_safe)
+    if salted and (sides := salt_hot_keys(facts, entries, keys)):
         salt = sides[0].columns[-1]
-        return lookup(*sides, [*keys, salt], how, null_safe=null_safe).drop(salt)
-    aliases = {key: f"_entry_{key}" for key in keys}
-    matches = [
-        F.equal_null(key, alias) if null_safe else F.col(key) == F.col(alias) for key, alias in aliases.items()
-    ]
-    matches.append(F.equal_null(F.hash(keys[0]) % 1, F.hash(aliases[keys[0]]) % 1))
-    return facts.join(entries.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+        return _equi_join(*sides, [*keys, salt], how, null_safe).drop(salt)
+    return _equi_join(facts, entries, keys, how, null_safe, own_shuffles=True)
 
 
 def join_semi(rows: DataFrame, others: DataFrame, keys: Sequence[str], **options: bool) -> DataFrame:
@@ -85,3 +80,13 @@ def stack(*parts: DataFrame) -> DataFrame:
 def union_keys(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys that occur on either side."""
     return first.select(*keys).union(second.select(*keys)).distinct()
+
+
+def _equi_join(
+    facts: DataFrame, entries: DataFrame, keys: Sequence[str], how: str, null_safe: bool, *, own_shuffles: bool = False
+) -> DataFrame:
+    aliases = {key: f"_entry_{key}" for key in keys}
+    matches = [F.equal_null(key, alias) if null_safe else F.col(key) == F.col(alias) for key, alias in aliases.items()]
+    if own_shuffles:
+        matches.append(F.equal_null(F.hash(keys[0]) % 1, F.hash(aliases[keys[0]]) % 1))
+    return facts.join(entries.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

@@ -39,14 +39,14 @@ def salt_hot_keys(facts: DataFrame, entries: DataFrame, keys: Sequence[str]) ->
 
     A hot key's facts are spread by input partition, which holds when a task reruns, and its entries are copied to
     each of its salts. The sample only chooses which keys to spread, so the join's result never depends on it. Only
-    facts that come straight from a scan are sampled: others would have to be computed twice.
+    keys that come straight from a scan are sampled: others would have to be computed twice.
     """
     threshold = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
     if facts.isStreaming or any(_estimated_bytes(side) <= threshold for side in (facts, entries)):
         return None
     types = [facts.schema[key].dataType for key in keys]
     # Texts that a collation takes for equal hash differently.
-    if not _is_scan(facts) or any("collate" in data_type.simpleString() for data_type in types):
+    if not _is_scan(facts.select(*keys)) or any("collate" in data_type.simpleString() for data_type in types):
         return None
     key_hash = F.xxhash64(*(F.col(key).try_cast(data_type) for key, data_type in zip(keys, types)))
     hot = _hot_keys(facts, key_hash)
