@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, prose
+from tests.support import plan_of
 from tillhouse.llm import queries
 from tillhouse.llm.page_differencing import common_subsequence, extract_main_text
 from tillhouse.llm.page_lines import FURNITURE, page_lines
@@ -71,6 +72,26 @@ def test_articles_keep_shared_paragraphs_but_lose_shared_widgets(spark):
     assert [row.text for row in found] == ["first Quoted by both.", "second Quoted by both."]
 
 
+def test_different_lines_with_one_short_checksum_are_not_shared(spark):
+    # These two words have the same CRC-32.
+    words = ["plumless", "buckeroo"]
+    found = extract(spark, [(f"http://a.example/{word}", f"Home<p>{word}<p>more on {word}") for word in words])
+    assert [row.text for row in found] == [f"{word} more on {word}" for word in words]
+
+
+def test_markup_is_not_shuffled_and_a_hot_address_is_salted(spark, configure, tmp_path, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    url = F.concat(F.lit("http://a.example/"), F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(1)).alias("url")
+    pages = spark.range(60_000).select(F.col("id").alias("page_id"), url, F.expr("'Home<p>' || id AS html"))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    extracted = queries.page_main_text(spark, tmp_path)
+    extracted.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not any("html#" in columns for columns in shuffled)
+    assert "_salt_" in plan_of(extracted)
+    assert extracted.where(F.col("text") == F.col("page_id").cast("string")).count() == 60_000
+
+
 def test_odd_pages_have_defined_results(spark):
     many = [f"line {number}" for number in range(60_000)]
     cases = [

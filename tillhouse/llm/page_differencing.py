@@ -3,12 +3,15 @@
 Neighbouring paths on a host are mostly made from one template. Each page's lines are aligned with its neighbour's by
 longest common subsequence, and the shared ones are deleted. That alone would keep adverts that rotate and delete
 paragraphs that two articles quote, so explicit markup overrules it both ways.
+
+Pages are paired by their addresses and line fingerprints alone, and reduced to their visible lines before they meet
+their neighbours, so markup, scripts and styles are never shuffled.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from hashlib import blake2b
 from os.path import commonprefix
 
 import numpy as np
@@ -22,6 +25,8 @@ from tillhouse.storage.workspace import materialize
 
 # A neighbour that shows this share of a page's text is a copy of the page and tells nothing about the template.
 _COPY_SHARE = 0.95
+# What the markup says of a line, written before it in a reduced page.
+_GOES, _UNDECIDED, _STAYS = "-?+"
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -37,22 +42,26 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     parts = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#]*)/?([^?#]*)"
     address = F.concat(F.lower(F.regexp_extract(url, parts, 1)), F.lit("/"), F.regexp_extract(url, parts, 2))
-    html, theirs = F.coalesce(F.col("html").cast("string"), F.lit("")), unused_name()
+    html, own, theirs = F.coalesce(F.col("html").cast("string"), F.lit("")), unused_name(), unused_name()
 
     def outline(column: pa.Array) -> pa.Array:
-        return pa.array([_fingerprints(lines).tobytes() for lines in _read(column)], pa.binary())
+        return pa.array([_fingerprints(line.text for line in lines) for lines in _read(column)], pa.binary())
+
+    def reduce(column: pa.Array) -> pa.Array:
+        return pa.array(map(_reduced, _read(column)), pa.string())
 
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for column, outlines in batches:
             for rows in bounded_slices(column):
-                yield pa.array(map(_main_text, _read(column[rows]), outlines[rows].to_pylist()))
+                yield pa.array(map(_main_text, column[rows].to_pylist(), outlines[rows].to_pylist()))
 
     outlined = pages.select(address.alias("address"), map_column(outline, html, "binary").alias("lines"))
     usable = outlined.where((F.length("lines") > 0) & ~F.col("address").startswith("/"))
     nearest = _nearest(usable.groupBy("address").agg(F.max("lines").alias("lines")))
-    paired = attach(pages, address, nearest.withColumnRenamed("lines", theirs), "address")
-    result = F.arrow_udf(extract, "text string, n_shared_lines bigint").asNondeterministic()(html, theirs)
-    return with_fields(paired, result).withColumn("n_chars", F.length("text").cast("bigint")).drop(theirs)
+    reduced = pages.withColumn(own, map_column(reduce, html, "string"))
+    paired = attach(reduced, address, nearest.withColumnRenamed("lines", theirs), "address")
+    result = F.arrow_udf(extract, "text string, n_shared_lines bigint").asNondeterministic()(own, theirs)
+    return with_fields(paired, result).withColumn("n_chars", F.length("text").cast("bigint")).drop(own, theirs)
 
 
 def common_subsequence(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -117,15 +126,24 @@ def _read(column: pa.Array) -> Iterator[list[Line]]:
     return (page_lines(html.decode(errors="replace")) for html in column.cast(pa.large_binary()).to_pylist())
 
 
-def _fingerprints(lines: Sequence[Line]) -> np.ndarray:
-    return np.array([zlib.crc32(line.text.encode()) for line in lines], "<u4")
+def _fingerprints(texts: Iterable[str]) -> bytes:
+    """Eight bytes a line. With four, two long pages would share a line by accident."""
+    return b"".join(blake2b(text.encode(), digest_size=8).digest() for text in texts)
 
 
-def _main_text(lines: Sequence[Line], outline: bytes | None) -> dict[str, str | int]:
-    shared = common_subsequence(_fingerprints(lines), np.frombuffer(outline or b"", "<u4")).tolist()
+def _reduced(lines: Sequence[Line]) -> str:
     zone = max([UNMARKED, *(line.zone for line in lines)])
-    content = [(line, is_shared) for line, is_shared in zip(lines, shared) if line.zone == zone]
-    shared_length = sum(len(line.text) for line, is_shared in content if is_shared)
-    is_copy = shared_length >= _COPY_SHARE * sum(len(line.text) for line, _ in content)
-    kept = (line.text for line, is_shared in content if not is_shared or is_copy or (zone >= MAIN and line.is_prose))
+    prose = _STAYS if zone >= MAIN else _UNDECIDED
+    marks = (_GOES if line.zone != zone else prose if line.is_prose else _UNDECIDED for line in lines)
+    return "\n".join(mark + line.text for mark, line in zip(marks, lines))
+
+
+def _main_text(reduced: str, outline: bytes | None) -> dict[str, str | int]:
+    lines = [(line[0], line[1:]) for line in reduced.split("\n") if line]
+    own = _fingerprints(text for _, text in lines)
+    shared = common_subsequence(np.frombuffer(own, "<i8"), np.frombuffer(outline or b"", "<i8")).tolist()
+    content = [(mark, text, is_shared) for (mark, text), is_shared in zip(lines, shared) if mark != _GOES]
+    shared_length = sum(len(text) for _, text, is_shared in content if is_shared)
+    is_copy = shared_length >= _COPY_SHARE * sum(len(text) for _, text, _ in content)
+    kept = (text for mark, text, is_shared in content if not is_shared or is_copy or mark == _STAYS)
     return {"text": " ".join(kept), "n_shared_lines": sum(shared)}
