@@ -3,11 +3,13 @@ import random
 import re
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, documents
+from tests.support import plan_of, recorded_actions
 from tillhouse.llm import queries
-from tillhouse.llm.secret_scans import BASE_RULES, Rule, redact, scan_secrets
+from tillhouse.llm.secret_scans import BASE_RULES, Rule, redact, scan_secrets, update_ledger
 
 # Every credential in this file is made up for the test.
 HEX, ACCESS = "0123456789abcdef", "AKIA" + "EXAMPLE1" * 2
@@ -64,6 +66,17 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     assert scan(history, changed) == (4, [("", []), ("a", []), ("a", ["pin"]), ("b", [])])
 
 
+@pytest.mark.parametrize("broadcast_blobs", [1, 2])
+def test_few_new_texts_are_picked_out_before_the_shuffle(spark, configure, tmp_path, broadcast_blobs):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    update_ledger(documents(spark, [HEX, "plain"]), str(tmp_path))
+    grown = documents(spark, [HEX, "plain", ACCESS, ACCESS, None])
+    with recorded_actions(spark) as actions:
+        update_ledger(grown, str(tmp_path), broadcast_blobs=broadcast_blobs)
+    assert ("BroadcastHashJoin" in plan_of(actions[-1])) == (broadcast_blobs == 2)
+    assert sorted(map(len, pq.read_table(tmp_path)["findings"].to_pylist())) == [0, 0, 1, 1]
+
+
 def test_further_formats_add_spans(spark, tmp_path):
     texts = [
         "-----BEGIN RSA PRIVATE KEY-----\nTUFERSBVUA==\n-----END RSA PRIVATE KEY-----",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.tasks import attach, content_address, text_or_empty
 from tillhouse.operators.ranking import so_far
 from tillhouse.storage.files import Folder
+from tillhouse.storage.workspace import materialize_measuring
 
 _LEDGER_SCHEMA = "blob binary, rules array<bigint>, findings array<struct<rule: bigint, start: bigint, end: bigint>>"
 _PAGE_LENGTH = 1024
@@ -80,16 +81,25 @@ def scan_secrets(versions: DataFrame, ledger_dir: str, rules: Sequence[Rule] = D
     return scanned.withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
-def update_ledger(versions: DataFrame, ledger_dir: str, rules: Sequence[Rule] = DEFAULT_RULES) -> None:
+def update_ledger(
+    versions: DataFrame, ledger_dir: str, rules: Sequence[Rule] = DEFAULT_RULES, broadcast_blobs: int = 500_000
+) -> None:
     """Scan the pairs of a blob and a rule version that the ledger lacks, and append them.
 
+    An existing ledger is first consulted with the addresses alone. If no more than ``broadcast_blobs`` are due, their
+    texts are picked out where they lie and no other text is shuffled; if none is, nothing is written.
+
     Each row is complete in itself, so a run that is interrupted, or overlaps another, leaves a valid ledger.
     """
     entries = _read_ledger(versions, ledger_dir)
-    seen = entries.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
-    blobs = versions.select(content_address().alias("blob"), text_or_empty().alias("text")).dropDuplicates(["blob"])
-    due = F.array_except(_versions(rules), F.coalesce("seen", F.array()))
-    unseen = blobs.join(seen, "blob", "left").select("blob", "text", due.alias("rules")).where(F.size("rules") > 0)
+    blobs = versions.select(content_address().alias("blob"), text_or_empty().alias("text"))
+    unseen = _unseen(blobs, entries, rules)
+    if not entries.isEmpty():
+        due, n_due = materialize_measuring(_unseen(blobs.drop("text"), entries, rules), "unseen", F.count("*"))
+        if not n_due:
+            return
+        if n_due <= broadcast_blobs:
+            unseen = blobs.join(F.broadcast(due), "blob").dropDuplicates(["blob"])
     _scan(unseen, rules).write.mode("append").parquet(ledger_dir)
 
 
@@ -113,6 +123,14 @@ def redact(scanned: DataFrame, placeholder: str = "<redacted>") -> DataFrame:
     return scanned.withColumn("text", redacted.otherwise(F.col("text")))
 
 
+def _unseen(blobs: DataFrame, entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row of each blob that the ledger's entries do not cover, with the versions of the ``rules`` that it lacks."""
+    seen = entries.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
+    due = F.array_except(_versions(rules), F.coalesce("seen", F.array())).alias("rules")
+    known = blobs.dropDuplicates(["blob"]).join(seen, "blob", "left")
+    return known.select(*blobs.columns, due).where(F.size("rules") > 0)
+
+
 def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Spark does not tell where matches lie, so their positions are running sums of their lengths and the gaps."""
     matches = blobs.select("blob", "rules", F.inline_outer(F.concat(*map(_matches, dict.fromkeys(rules)))))
