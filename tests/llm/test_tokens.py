@@ -55,7 +55,11 @@ def test_odd_texts_are_encoded_as_tiktoken_does_and_decoded_exactly(spark, by_ra
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text(" \n\t\r'sStlé.,!-1ßà日\x1c\x85\xa0\u0485\u1680\u2003\u205f\u3000"), min_size=1))
 def test_cutting_into_chunks_never_changes_the_ids(by_rank, texts):
-    encoder = CachingEncoder(lambda chunk: np.array(by_rank(chunk.decode()), np.int32).tobytes(), cache_bytes=500)
+    def encode_chunks(chunks):
+        return [np.array(by_rank(chunk.decode()), np.int32).tobytes() for chunk in chunks]
+
+    encoder = CachingEncoder(encode_chunks, cache_bytes=500)
+    encoder.encode(pa.array(texts[:1], pa.string()))
     assert encoder.encode(pa.array(texts)).to_pylist() == list(map(by_rank, texts))
 
 

@@ -108,7 +108,7 @@ class ByteBpe:
                 ids.extend(processor.encode(letters) if whole == unknown else [whole])
             return ids.tobytes()
 
-        return CachingEncoder(encode_chunk)
+        return CachingEncoder(lambda chunks: list(map(encode_chunk, chunks)))
 
     def _tokens(self) -> pa.Array:
         processor = SentencePieceProcessor(model_proto=self.model)

@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillhouse.llm.arrays import lists
 from tillhouse.llm.texts import Texts
@@ -20,6 +21,7 @@ LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++"
 ENCODING_SLICE = 2 * 2**20
 
 _BLANK, _MARK = 1, 2
+_CACHE_ENTRY_BYTES = 120
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -28,25 +30,34 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 class CachingEncoder:
-    """Cuts texts into chunks where a pre-token always ends, and passes only unseen chunks to ``encode_chunk``.
+    """Cuts texts into chunks where a pre-token always ends, and passes only unseen chunks to ``encode_chunks``.
 
-    That function returns a chunk's ids as the bytes of 32-bit integers. No match of the pattern runs from other
+    That function returns each chunk's ids as the bytes of 32-bit integers. No match of the pattern runs from other
     characters into white space or from a letter into punctuation, and none looks ahead at such a place, so the ids
     of the chunks are exactly those of the whole text.
     """
 
-    def __init__(self, encode_chunk: Callable[[bytes], bytes], cache_bytes: int = 80 * 2**20):
-        self._known = _Memo(encode_chunk, cache_bytes)
+    def __init__(self, encode_chunks: Callable[[list[bytes]], list[bytes]], cache_bytes: int = 80 * 2**20):
+        self._encode_chunks, self._known, self._free = encode_chunks, {}, cache_bytes
         self._kinds, self._cut_before = _cutting_tables()
 
     def encode(self, column: pa.Array) -> pa.ListArray:
         texts = Texts.of(column)
         cuts = self._cuts(texts)
         chunks = texts.cut_at(cuts).dictionary_encode()
-        distinct = list(map(self._known.__getitem__, chunks.dictionary.to_numpy(zero_copy_only=False)))
-        ids = Texts.of(pa.array(distinct, pa.large_binary()).take(chunks.indices))
+        ids = Texts.of(self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False)).take(chunks.indices))
         return lists(ids.offsets[np.searchsorted(cuts, texts.offsets)] // 4, ids.data.view(np.int32))
 
+    def _ids_of(self, chunks: np.ndarray) -> pa.Array:
+        """Chunks are remembered until ``cache_bytes`` are used. Frequent words turn up long before that."""
+        known = pa.array(list(map(self._known.get, chunks)), pa.large_binary())
+        unseen = chunks[known.is_null().to_numpy(zero_copy_only=False)].tolist()
+        fresh = self._encode_chunks(unseen)
+        if (size := _CACHE_ENTRY_BYTES * len(unseen) + sum(map(len, unseen + fresh))) <= self._free:
+            self._known.update(zip(unseen, fresh))
+            self._free -= size
+        return pc.replace_with_mask(known, known.is_null(), pa.array(fresh, pa.large_binary()))
+
     def _cuts(self, texts: Texts) -> np.ndarray:
         places = np.flatnonzero(texts.data[2:] < ord("0"))
         pairs = texts.data.take(places).astype(np.uint16) << 8 | texts.data[1:].take(places)
@@ -56,23 +67,6 @@ class CachingEncoder:
         return np.flatnonzero(is_cut)
 
 
-class _Memo(dict):
-    """Results by argument, until ``capacity`` bytes are used. Frequent words turn up long before that."""
-
-    _ENTRY_BYTES = 120
-
-    def __init__(self, function: Callable[[bytes], bytes], capacity: int):
-        super().__init__()
-        self._function, self._free = function, capacity
-
-    def __missing__(self, argument: bytes) -> bytes:
-        result = self._function(argument)
-        if (size := self._ENTRY_BYTES + len(argument) + len(result)) <= self._free:
-            self[argument] = result
-            self._free -= size
-        return result
-
-
 def _cutting_tables() -> tuple[np.ndarray, np.ndarray]:
     """The kind of each byte, and for each pair of bytes the kinds that surely start a new pre-token after it."""
     kinds = np.zeros(256, np.uint8)

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import numpy as np
 
-from tillhouse.llm.arrays import offsets_of, spread
+from tillhouse.llm.arrays import offsets_of
 
 LARGEST_VOCABULARY = 2**19
 
-_LANE_LENGTH = 512
+# Part of the format. Lanes a power of two apart would evict each other from the processor's cache.
+_LANE_LENGTH = 503
 _WEIGHT_BITS = 8
 _FREQUENCY_BITS = 20
 _PROBABILITY_BITS = _WEIGHT_BITS + _FREQUENCY_BITS
@@ -31,23 +32,25 @@ def encode(ids: np.ndarray, vocabulary_size: int) -> bytes:
         raise ValueError(f"Ids must lie within a vocabulary of at most {LARGEST_VOCABULARY}")
     lanes, steps = _shape(len(ids))
     model = _Mixture(lanes, vocabulary_size)
-    digits = np.zeros(lanes * (steps + 2), np.int64)
-    firsts = np.arange(lanes) * (steps + 2)
-    cursor, low, width = firsts + 1, np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
-    for actual in np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.astype(np.int32, order="C"):
+    # The lanes' digits are interleaved, so that the room which they do not need is never touched.
+    digits, origins = np.zeros((steps + 2) * lanes, np.int64), np.arange(lanes) * steps
+    cursor, low, width = lanes + np.arange(lanes), np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
+    ids = np.ascontiguousarray(ids, np.int32)
+    for step in range(steps):
         model.predict()
-        start, size = model.observe(actual)
+        start, size = model.observe(ids.take(origins + step, mode="clip"))
         unit = width >> _PROBABILITY_BITS
         low += unit * start
         width = unit * size
         narrow = np.flatnonzero(width < _SMALLEST_RANGE)
-        digits[cursor[narrow]] = low[narrow]
-        cursor[narrow] += 1
+        places = cursor.take(narrow)
+        digits[places], cursor[narrow] = low.take(narrow), places + lanes
         low[narrow] = 0
         width[narrow] <<= _DIGIT_BITS
     digits[cursor] = low
-    lengths = cursor + 1 - firsts
-    return lengths.astype("<u2").tobytes() + _carry(digits[spread(firsts, lengths)]).astype("<u4").tobytes()
+    lengths = cursor // lanes + 1
+    by_lane = _carry(digits.reshape(-1, lanes)[: lengths.max()]).T
+    return lengths.astype("<u2").tobytes() + by_lane[np.arange(lengths.max()) < lengths[:, None]].tobytes()
 
 
 def decode(coded: bytes, count: int, vocabulary_size: int) -> np.ndarray:
@@ -56,22 +59,22 @@ def decode(coded: bytes, count: int, vocabulary_size: int) -> np.ndarray:
         return np.zeros(0, "<u4")
     lanes, steps = _shape(count)
     model = _Mixture(lanes, vocabulary_size)
-    digits = np.frombuffer(coded, "<u4", offset=2 * lanes).astype(np.int64)
+    digits = np.frombuffer(coded, "<u4", offset=2 * lanes)
     cursor = offsets_of(np.frombuffer(coded, "<u2", lanes))[:-1] + 2
-    point, width = digits[cursor - 2] << _DIGIT_BITS | digits[cursor - 1], np.full(lanes, _FULL_RANGE)
-    ids = np.empty((steps, lanes), "<u4")
+    point = digits[cursor - 2].astype(np.int64) << _DIGIT_BITS | digits[cursor - 1]
+    width, ids = np.full(lanes, _FULL_RANGE), np.empty((lanes, steps), "<u4")
     for step in range(steps):
         model.predict()
         unit = width >> _PROBABILITY_BITS
-        ids[step] = actual = model.id_at((point.view(np.uint64) // unit.view(np.uint64)).astype(np.int32))
+        ids[:, step] = actual = model.id_at((point.view(np.uint64) // unit.view(np.uint64)).astype(np.int32))
         start, size = model.observe(actual)
         point -= unit * start
         width = unit * size
         narrow = np.flatnonzero(width < _SMALLEST_RANGE)
-        point[narrow] = point[narrow] << _DIGIT_BITS | digits[cursor[narrow]]
-        cursor[narrow] += 1
+        places = cursor.take(narrow)
+        point[narrow], cursor[narrow] = point.take(narrow) << _DIGIT_BITS | digits[places], places + 1
         width[narrow] <<= _DIGIT_BITS
-    return ids.T.ravel()[:count]
+    return ids.ravel()[:count]
 
 
 def _shape(count: int) -> tuple[int, int]:
@@ -81,10 +84,9 @@ def _shape(count: int) -> tuple[int, int]:
 
 def _carry(digits: np.ndarray) -> np.ndarray:
     """Move what overflows each digit into the one before it. A lane's first digit never overflows."""
-    while (overflow := digits >> _DIGIT_BITS).any():
-        digits -= overflow << _DIGIT_BITS
-        digits[:-1] += overflow[1:]
-    return digits
+    for place in range(len(digits) - 1, 0, -1):
+        digits[place - 1] += digits[place] >> _DIGIT_BITS
+    return digits.astype("<u4")
 
 
 def _mask(condition: np.ndarray) -> np.ndarray:

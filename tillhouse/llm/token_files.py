@@ -3,7 +3,7 @@
 A folder holds ``shards/*.tok`` and a Parquet table ``index`` with one row for each block. A shard is a series of
 blocks of whole documents. Each block is coded and checked by itself, and is laid out little-endian as:
 
-    magic "TOK1", then as unsigned 32-bit integers the CRC-32 of the rest of the block, the CRC-32 of its ids, the
+    magic "TOK2", then as unsigned 32-bit integers the CRC-32 of the rest of the block, the CRC-32 of its ids, the
     size of the vocabulary and the number of documents; for each document its id (64 bits), whether that is null (8)
     and its number of ids (32); the output of the range coder.
 """
@@ -17,7 +17,7 @@ import zlib
 from array import array
 from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
-from itertools import chain, count, pairwise
+from itertools import batched, chain, compress, count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -36,8 +36,9 @@ from tillhouse.operators.skew import shuffle_partitions
 from tillhouse.storage.files import Folder
 from tillhouse.storage.task_files import create_file, open_file
 
-_MAGIC = b"TOK1"
+_MAGIC = b"TOK2"
 _SEAL_BYTES, _HEADER_BYTES = 8, 12
+_WORDS_AT_ONCE = 128
 _ENTRY = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 
 
@@ -125,42 +126,58 @@ def _byte_level_definition(path: str) -> str:
 
 
 def _encoder(definition: str) -> CachingEncoder:
+    """Plain words go to the tokenizer's model many at a time, kept apart by a byte that merges with nothing."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    merge, is_word = tokenizer.model.tokenize, LATIN_WORD.fullmatch
+    merge, vocabulary = Tokenizer(tokenizer.model).encode_batch_fast, tokenizer.get_vocab(with_added_tokens=False)
     # In a byte-level vocabulary, visible bytes stand for themselves and the others are numbered from U+0100 on.
     spare = map(chr, count(0x100))
     alphabet = "".join(chr(byte) if chr(byte).isprintable() and byte > 32 else next(spare) for byte in range(256))
+    unmerged = (vocabulary.keys() & set(alphabet)) - set("".join(token for token in vocabulary if len(token) > 1))
+    fence = None if tokenizer.model.ignore_merges else min(unmerged, default=None)
 
-    def encode_chunk(chunk: bytes) -> bytes:
-        if is_word(chunk):
-            return array("i", [token.id for token in merge(charmap_decode(chunk, None, alphabet)[0])]).tobytes()
-        return array("i", tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
+    def encode_words(words: Iterable[bytes]) -> Iterator[bytes]:
+        ids, between = array("i"), bytes([alphabet.index(fence)])
+        for some in batched(words, _WORDS_AT_ONCE):
+            ids.fromlist(merge([charmap_decode(between.join(some), None, alphabet)[0] + fence])[0].ids)
+        raw, fences = ids.tobytes(), 4 * np.flatnonzero(np.asarray(ids) == vocabulary[fence])
+        yield from [raw[before + 4 : after] for before, after in pairwise([-4, *fences.tolist()])]
 
-    return CachingEncoder(encode_chunk)
+    def encode_other(chunk: bytes) -> bytes:
+        [encoded] = tokenizer.encode_batch_fast([chunk.decode(errors="replace")], add_special_tokens=False)
+        return array("i", encoded.ids).tobytes()
 
+    def encode_chunks(chunks: list[bytes]) -> list[bytes]:
+        plain = [bool(fence and LATIN_WORD.fullmatch(chunk)) for chunk in chunks]
+        words = encode_words(compress(chunks, plain))
+        return [next(words) if is_plain else encode_other(chunk) for chunk, is_plain in zip(chunks, plain)]
 
-def _blocks(parts: Iterable[tuple[np.ndarray, np.ndarray]], block_ids: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    entries, ids = np.zeros(0, _ENTRY), np.zeros(0, np.int32)
-    for more_entries, more_ids in parts:
-        entries, ids = np.concatenate([entries, more_entries]), np.concatenate([ids, more_ids])
-        while len(ids) >= block_ids:
+    return CachingEncoder(encode_chunks)
+
+
+def _blocks(parts: Iterable[tuple[np.ndarray, np.ndarray]], block_ids: int) -> Iterator[tuple[np.ndarray, ...]]:
+    held, room = [], block_ids
+    for entries, ids in parts:
+        while len(ids) >= room:
             offsets = offsets_of(entries["n_tokens"])
-            taken = np.searchsorted(offsets, block_ids)
-            yield entries[:taken], ids[: offsets[taken]]
-            entries, ids = entries[taken:], ids[offsets[taken] :]
-    if len(entries):
-        yield entries, ids
+            taken = np.searchsorted(offsets, room)
+            yield tuple(map(np.concatenate, zip(*held, (entries[:taken], ids[: offsets[taken]]))))
+            held, room, entries, ids = [], block_ids, entries[taken:], ids[offsets[taken] :]
+        if len(entries):
+            held.append((entries, ids))
+            room -= len(ids)
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
 
 
 def _pack(entries: np.ndarray, ids: np.ndarray, vocabulary_size: int) -> bytes:
-    header = struct.pack("<III", zlib.crc32(ids.astype("<u4")), vocabulary_size, len(entries))
+    header = struct.pack("<III", zlib.crc32(ids.astype("<i4", copy=False)), vocabulary_size, len(entries))
     body = header + entries.tobytes() + range_coder.encode(ids, vocabulary_size)
     return _seal(body) + body
 
 
 def _unpack(block: bytes, place: str) -> tuple[np.ndarray, np.ndarray]:
-    body = block[_SEAL_BYTES:]
+    body = memoryview(block)[_SEAL_BYTES:]
     if block[:_SEAL_BYTES] != _seal(body):
         raise ValueError(f"The block in {place} is damaged")
     checksum, vocabulary_size, n_documents = struct.unpack_from("<III", body)
