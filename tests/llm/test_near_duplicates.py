@@ -122,6 +122,41 @@ def test_a_flood_of_vectors_and_its_fringe_match_brute_force_without_lists_for_t
     assert next(rows for rows in actions if "nearest" in rows.columns).count() < 400
 
 
+def tight_pairs_of_groups(pairs, size):
+    """The groups of a pair are by turns wholly linked, partly linked and just out of each other's reach."""
+    rng, groups = np.random.default_rng(3), []
+    for cosine in np.resize([0.9805, 0.98, 0.9795], pairs):
+        first, aside = np.linalg.qr(rng.normal(size=(32, 2)))[0].T
+        second = cosine * first + np.sqrt(1 - cosine**2) * aside
+        groups += [centre + 1e-4 * rng.normal(size=(size, 32)) for centre in (first, second)]
+    return np.vstack([*groups, groups[0][:5]])
+
+
+@pytest.mark.parametrize(
+    ("pairs", "size", "options"),
+    [(1, 70, {}), (1, 250, {"block_members": 100}), (9, 70, {"trees_per_pass": 1, "block_members": 50})],
+    ids=["full lists", "floods", "many groups"],
+)
+def test_links_between_dense_groups_match_brute_force(spark, pairs, size, options):
+    vectors = tight_pairs_of_groups(pairs, size)
+    ids, labels = range(len(vectors)), [0] * len(vectors)
+    found = link(spark, ids, vectors.tolist(), labels, NeighbourDescent(**options))
+    assert [(row.component_id, row.n_links) for row in found] == expected_components(ids, vectors, labels)
+    assert found[0].audited_recall == 1
+
+
+def test_the_audited_recall_is_the_share_of_all_true_links_that_were_counted(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.vstack([rng.normal(size=(500, 4)), 1 + 1e-3 * rng.normal(size=(300, 4)), np.ones((9, 4))])
+    ids, labels = range(len(vectors)), [0] * len(vectors)
+    hasty = NeighbourDescent(trees_per_pass=1, leaf_size=2, most_passes=1, block_members=100)
+    found = link(spark, ids, vectors.tolist(), labels, hasty)
+    distinct = np.unique(vectors, axis=0, return_index=True)[1]
+    expected = expected_components(ids, vectors, labels)
+    share = sum(found[row].n_links for row in distinct) / sum(expected[row][1] for row in distinct)
+    assert share < 1 and found[0].audited_recall == pytest.approx(share)
+
+
 def test_joining_neighbours_finds_what_poor_leaves_miss(spark):
     vectors = np.random.default_rng(1).normal(size=(1500, 4)).tolist()
     poor = {"trees_per_pass": 1, "leaf_size": 2, "most_passes": 3}

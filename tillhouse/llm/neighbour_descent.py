@@ -6,7 +6,8 @@ which seed the graph and lead out of local optima. A list that fills up with lin
 they find next to no new links and an audit against brute force shows the wanted recall.
 
 Where lists are still full of links at the largest size, links are counted exactly instead, in bounded tiles. The same
-goes for a flood of close copies, whose vectors keep no lists and are never compared with each other.
+goes for a flood of close copies, whose vectors keep no lists and are never compared with each other. Every
+link between two such dense vectors is counted, whether or not the lists put them into one cluster.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, mix
+from tillhouse.llm.clusters import count_links_between
 from tillhouse.llm.linking import (
     BLOCK_MEMBERS,
     FEW_BLOCKS,
@@ -63,30 +65,41 @@ class NeighbourDescent:
     def link(self, embeddings: DataFrame) -> DataFrame:
         """Add ``n_links``, ``component_id`` (the least id that links lead to), ``kept`` and ``audited_recall``.
 
-        Null ids are passed over in choosing the component id. The recall is the same in all rows; if
-        ``most_passes`` leave it short of the target, a warning is logged.
+        Null ids are passed over in choosing the component id. The recall is the same in all rows: the sum of
+        ``n_links`` over the audited vectors, as a share of what brute force counts for them. If it is short of the
+        target, a warning is logged.
         """
         vectors = self._distinct_vectors(embeddings)
         probes = vectors.orderBy("address").limit(self.audited_vectors).toArrow()
         sample = share(embeddings.sparkSession, partial(_Sample, probes))
-        floods = self._floods(vectors, sample)
-        graph, recall = self._descend(vectors, floods, sample, probes["node"].to_pylist())
+        is_probe = F.expr(f"node IN ({', '.join(map(str, probes['node'].to_pylist())) or 'NULL'})")
+        true_links = self._true_links(vectors, sample)
+        flood_links = self._floods(vectors, sample)
+        floods = flood_links.select("node").distinct()
+        graph = self._descend(vectors, floods, sample, true_links, is_probe)
 
         edges = graph.select("node", F.explode("links").alias("other"))
         full = graph.where(F.size("links") == self.largest_list).select("node").union(floods)
         fringe = join_semi(edges, full.toDF("other"), ["other"])
         dense = materialize(join_semi(vectors, stack(full, fringe), ["node"]), "dense")
-        # Full lists may leave out the few links between two dense clusters.
-        bridges = self._count_exactly(self._leaves(dense, sample, 0).join(dense, "node"))
-        roots = components(stack(edges.toDF("node", "root"), bridges))
+        clusters = components(stack(edges.toDF("node", "root"), flood_links))
+        clustered = with_roots(dense, clusters).withColumnRenamed("root", "group")
+        # Full lists may leave out any or all of the links between two dense clusters.
+        bridges, n_bridges = materialize_measuring(self._count_between(clustered), "bridges", F.count("*"))
+        roots = components(clusters.union(bridges.select("cluster", "facing"))) if n_bridges else clusters
         rooted = with_roots(vectors.select("node", "address", "vec_id", "copies"), roots)
 
         listed = edges.join(dense, "node", "left_anti")
         both_ways = listed.union(listed.select("other", "node")).distinct()
         weighted = lookup(both_ways, vectors.select("node", "copies").toDF("other", "n_links"), ["other"])
-        among_dense = self._count_exactly(with_roots(dense, roots).withColumnRenamed("root", "group"))
+        among_dense = stack(self._count_exactly(clustered), bridges)
         own = vectors.select("node", (F.col("copies") - 1).alias("n_links"))
         counts = stack(own, weighted, among_dense).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        counts, counted = materialize_measuring(counts, "counts", F.sum(F.when(is_probe, F.col("n_links"))))
+        expected = stack(own.where(is_probe), true_links).agg(F.sum("n_links")).first()[0]
+        recall = counted / expected if expected else 1.0
+        if recall < self.recall:
+            _LOG.warning("The audited recall is only %.4f", recall)
 
         named = lookup(rooted, rooted.groupBy("root").agg(F.min("vec_id").alias("component_id")), ["root"])
         results = named.join(counts, "node").select("address", "n_links", "component_id")
@@ -107,20 +120,29 @@ class NeighbourDescent:
         return materialize(sized.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
     def _floods(self, vectors: DataFrame, sample: Callable[[], _Sample]) -> DataFrame:
-        """The nodes in the cores of overfull leaves."""
+        """The nodes in the cores of overfull leaves, each with the ``root`` of every core that it is in."""
         overfull = self._blocked(self._leaves(vectors, sample, 0)).where(F.col("blocks") > FEW_BLOCKS)
         members = lookup(overfull, vectors.select("node", "copies", "embedding"), ["node"])
         _, cores = set_cores_apart(members, "embedding", self._are_central)
-        return cores.where(F.col("n_links") >= self.largest_list).select("node").distinct()
+        return cores.where(F.col("n_links") >= self.largest_list).select("node", "root")
+
+    def _true_links(self, vectors: DataFrame, sample: Callable[[], _Sample]) -> DataFrame:
+        """By brute force, each audited vector's distinct ``partners``, and their copies as ``n_links``."""
+        by_block = vectors.mapInArrow(partial(self._audit, sample), "node bigint, partners bigint, n_links bigint")
+        sums = (F.sum(name).alias(name) for name in ("partners", "n_links"))
+        return materialize(by_block.groupBy("node").agg(*sums), "audit")
 
     def _descend(
-        self, vectors: DataFrame, floods: DataFrame, sample: Callable[[], _Sample], probes: list[int]
-    ) -> tuple[DataFrame, float]:
-        by_block = vectors.mapInArrow(partial(self._audit, sample), "node bigint, n_links bigint")
-        listed = by_block.join(floods, "node", "left_anti")
-        true_links = listed.groupBy("node").agg(F.least(F.sum("n_links"), F.lit(self.largest_list)).alias("n"))
-        expected = true_links.agg(F.sum("n")).first()[0]
-        is_probe = F.expr(f"node IN ({', '.join(map(str, probes)) or 'NULL'})")
+        self,
+        vectors: DataFrame,
+        floods: DataFrame,
+        sample: Callable[[], _Sample],
+        true_links: DataFrame,
+        is_probe: Column,
+    ) -> DataFrame:
+        """The passes are judged by the links that lists can hold, so that a flood cannot hide what they miss."""
+        listed = true_links.join(floods, "node", "left_anti")
+        expected = listed.agg(F.sum(F.least("partners", F.lit(self.largest_list)))).first()[0]
         progress = F.struct(*(F.zeroifnull(F.sum(F.when(rows, F.size("links")))) for rows in (F.lit(True), is_probe)))
 
         no_list = F.array().cast("array<struct<cosine: double, other: bigint>>")
@@ -134,8 +156,8 @@ class NeighbourDescent:
                 break
             links_before = links
         if recall < self.recall:
-            _LOG.warning("The audited recall is only %.4f after %d passes", recall, self.most_passes)
-        return graph, recall
+            _LOG.warning("The recall of the audited lists is only %.4f after %d passes", recall, self.most_passes)
+        return graph
 
     def _refine(self, vectors: DataFrame, floods: DataFrame, graph: DataFrame, leaves: DataFrame) -> DataFrame:
         """One pass. A list's ``floor`` is the cosine that a newcomer has to beat, and ``links`` are its links."""
@@ -201,8 +223,19 @@ class NeighbourDescent:
                 probes, probe_units = sample().by_length[units.shape[1]]
                 comparable = np.equal.outer(probes["space"], batch["space"])
                 others = np.not_equal.outer(probes["node"], batch["node"])
-                n_links = ((probe_units @ units.T >= self.threshold) & comparable & others).sum(axis=1)
-                yield pa.record_batch({"node": probes["node"], "n_links": n_links}).filter(n_links > 0)
+                linked = (probe_units @ units.T >= self.threshold) & comparable & others
+                n_links = np.einsum("ij,j->i", linked, batch["copies"].to_numpy())
+                counts = {"node": probes["node"], "partners": linked.sum(axis=1), "n_links": n_links}
+                yield pa.record_batch(counts).filter(n_links > 0)
+
+    def _count_between(self, members: DataFrame) -> DataFrame:
+        def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, units in _by_length(bounded_batches(batches, "embedding", 2**18)):
+                yield batch.drop_columns("embedding").append_column("unit", pa.array(list(units)))
+
+        members = members.selectExpr("space", "group AS cluster", "node", "copies", "embedding")
+        schema = "space bigint, cluster bigint, node bigint, copies bigint, unit array<double>"
+        return count_links_between(members.mapInArrow(normalise, schema), self.threshold, self.block_members)
 
     def _count_exactly(self, members: DataFrame) -> DataFrame:
         def are_linked(column: pa.Array) -> np.ndarray:
