@@ -66,6 +66,30 @@ def test_a_template_without_telling_markup_goes_by_its_nearest_page(spark, confi
         assert len(commonprefix([path, row.neighbour.removeprefix("a.example/")])) == longest
 
 
+def test_any_number_of_mirrors_is_passed_over(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    story, other = prose("story", 60), prose("other", 60)
+    pages, expected = [], []
+    for host, path in [("a.example", "first"), ("b.example", "very-last")]:
+        pages += [(f"http://{host}/story/{n}", unmarked("news", f"{story}<p>v{n // 2}")) for n in range(40)]
+        expected += [(f"{story} v{n // 2}", f"{host}/{path}") for n in range(40)]
+    others = [(url, unmarked("news", other)) for url in ("http://a.example/first", "http://b.example/very-last")]
+    found = extract(spark, pages + others)
+    assert [(row.text, row.neighbour) for row in found[:-2]] == expected
+    assert [row.text for row in found[-2:]] == [other, other]
+
+
+def test_short_articles_lose_their_template_and_lone_mirrors_keep_their_article(spark):
+    menu, terms = "".join(f"<li>Section {number}</li>" for number in range(300)), f"<p>{prose('terms', 400)}</p>"
+    short, long = [prose(seed, 12) for seed in range(3)], [prose(seed, 300) for seed in range(3, 5)]
+    cases = [
+        *[(f"http://a.example/{n}", f"{menu}<p>{text}", text) for n, text in enumerate(short)],
+        *[(f"http://b.example/{n}", f"{terms}<p>{text}", text) for n, text in enumerate([*short, *long])],
+        *[(f"http://c.example/{n}", f"{long[0]}<p>v{n}", f"{long[0]} v{n}") for n in range(3)],
+    ]
+    assert [row.text for row in extract(spark, [case[:2] for case in cases])] == [text for _, _, text in cases]
+
+
 def test_articles_keep_shared_paragraphs_but_lose_shared_widgets(spark):
     article = "<div>{0} out</div><article><h1>{0}</h1><div>Print this</div><p>Quoted by both.</p></article>"
     found = extract(spark, [(f"http://a.example/{name}", article.format(name)) for name in ("first", "second")])

@@ -2,10 +2,11 @@
 
 Neighbouring paths on a host are mostly made from one template. Each page's lines are aligned with its neighbour's by
 longest common subsequence, and the shared ones are deleted. That alone would keep adverts that rotate and delete
-paragraphs that two articles quote, so explicit markup overrules it both ways.
+paragraphs that two articles quote, so explicit markup overrules it both ways. A copy of a page tells nothing about the
+template, so copies are passed over, however many there are.
 
-Pages are paired by their addresses and line fingerprints alone, and reduced to their visible lines before they meet
-their neighbours, so markup, scripts and styles are never shuffled.
+Pages are paired by their addresses and their lines' fingerprints and lengths alone, and reduced to their visible lines
+before they meet their neighbours, so markup, scripts and styles are never shuffled.
 """
 
 from __future__ import annotations
@@ -21,10 +22,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.page_lines import MAIN, UNMARKED, Line, page_lines
 from tillhouse.llm.tasks import attach, bounded_slices, map_column, unused_name, with_fields
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import so_far
 from tillhouse.storage.workspace import materialize
 
 # A neighbour that shows this share of a page's text is a copy of the page and tells nothing about the template.
 _COPY_SHARE = 0.95
+# Unless it lacks a line this many times as long as any that it shows: that is a short article among many menu lines.
+_ARTICLE_FACTOR = 2
 # What the markup says of a line, written before it in a reduced page.
 _GOES, _UNDECIDED, _STAYS = "-?+"
 
@@ -38,6 +43,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Pages with one host and path have the same neighbour, which has another path. A page whose ``url`` is null, has no
     host or is alone on its host has none, and is judged by its markup alone.
+
+    A page is a copy of another if it shows 95% of the text that the markup leaves there, and lacks no line over twice
+    as long as all that it shows. On either side in the order of paths, pages are passed over as long as each is a copy
+    of the last; the neighbour is the nearer of the first two that are not. If the host has only copies, the nearest is
+    the neighbour and the shared lines stay, since nothing tells the template from the article. They also stay if the
+    page reached is a copy after all, unless both have text of their own: then two unlike pages show those lines.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     parts = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#]*)/?([^?#]*)"
@@ -45,21 +56,21 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     html, own, theirs = F.coalesce(F.col("html").cast("string"), F.lit("")), unused_name(), unused_name()
 
     def outline(column: pa.Array) -> pa.Array:
-        return pa.array([_fingerprints(line.text for line in lines) for lines in _read(column)], pa.binary())
+        return pa.array(map(_outline, _read(column)), pa.binary())
 
     def reduce(column: pa.Array) -> pa.Array:
         return pa.array(map(_reduced, _read(column)), pa.string())
 
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for column, outlines in batches:
+        for column, neighbours in batches:
             for rows in bounded_slices(column):
-                yield pa.array(map(_main_text, column[rows].to_pylist(), outlines[rows].to_pylist()))
+                yield pa.array(map(_main_text, column[rows].to_pylist(), neighbours[rows].to_pylist()))
 
     outlined = pages.select(address.alias("address"), map_column(outline, html, "binary").alias("lines"))
     usable = outlined.where((F.length("lines") > 0) & ~F.col("address").startswith("/"))
     nearest = _nearest(usable.groupBy("address").agg(F.max("lines").alias("lines")))
     reduced = pages.withColumn(own, map_column(reduce, html, "string"))
-    paired = attach(reduced, address, nearest.withColumnRenamed("lines", theirs), "address")
+    paired = attach(reduced, address, nearest.withColumnRenamed("found", theirs), "address")
     result = F.arrow_udf(extract, "text string, n_shared_lines bigint").asNondeterministic()(own, theirs)
     return with_fields(paired, result).withColumn("n_chars", F.length("text").cast("bigint")).drop(own, theirs)
 
@@ -95,14 +106,38 @@ def _lengths(own: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _nearest(outlines: DataFrame) -> DataFrame:
-    """For each ``address``, the ``neighbour`` on its host with the longest common prefix, and that one's ``lines``.
+    """For each ``address``, its ``neighbour``, and in ``found`` that one's ``lines`` and whether it is ``past_copies``.
 
-    It is the one before or after in sorted order, on a tie the one before. A host may span any number of sorted
-    ranges, each of which borrows the adjoining address of the ranges beside it.
+    Of the first pages past the copies before and after it in sorted order, it is the one with the longer common
+    prefix, on a tie the one before. Without either, it is chosen likewise from the adjoining pages.
     """
     hosted = outlines.withColumn("host", F.substring_index("address", "/", 1))
     # Range bounds are sampled, so the cut is stored to be the same for both of its readers.
     ranges = materialize(hosted.repartitionByRange("address").withColumn("range", F.spark_partition_id()), "addresses")
+    sides = _past_copies(materialize(_adjoining(ranges), "adjoining"))
+    neighbour = F.coalesce(_nearer("earlier", "later"), _nearer("before", "after")).alias("neighbour")
+    past_copies = F.coalesce("earlier", "later").isNotNull().alias("past_copies")
+    # Stored, so that its size is known when it comes to be joined.
+    chosen = materialize(sides.select("address", neighbour, past_copies), "neighbours")
+    paired = lookup(chosen, ranges.select(F.col("address").alias("neighbour"), "lines"), ["neighbour"])
+    return paired.select("address", "neighbour", F.struct("lines", "past_copies").alias("found"))
+
+
+def _adjoining(ranges: DataFrame) -> DataFrame:
+    """The addresses ``before`` and ``after`` each, and the same as ``earlier`` and ``later`` unless they are copies.
+
+    A host may span any number of sorted ranges, each of which borrows the adjoining address of the ranges beside it.
+    """
+
+    def are_copies(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for own, others in batches:
+            for rows in bounded_slices(own):
+                yield pa.array(map(_is_copied_by, own[rows].to_pylist(), others[rows].to_pylist()), pa.bool_())
+
+    def unless_copy(side: str) -> Column:
+        is_copy = F.arrow_udf(are_copies, "boolean")("lines", f"{side}.lines")
+        return F.when(~is_copy, F.col(f"{side}.address"))
+
     page, across = F.struct("address", "lines"), Window.partitionBy("host").orderBy("range")
     ends = ranges.groupBy("host", "range").agg(F.min(page).alias("first"), F.max(page).alias("last"))
     ends = ends.withColumn("adjoining", F.array(F.lag("last").over(across), F.lead("first").over(across)))
@@ -111,14 +146,31 @@ def _nearest(outlines: DataFrame) -> DataFrame:
     within = Window.partitionBy("host", "range").orderBy("address")
     placed = ranges.withColumn("own", F.lit(True)).unionByName(borrowed)
     placed = placed.withColumns({"before": F.lag(page).over(within), "after": F.lead(page).over(within)}).where("own")
-    nearer = F.when(_closeness("after") > _closeness("before"), F.col("after")).otherwise(F.col("before"))
-    chosen = placed.select("address", nearer.alias("nearer"))
-    return chosen.select("address", F.col("nearer.address").alias("neighbour"), "nearer.lines")
+    placed = placed.withColumns({"earlier": unless_copy("before"), "later": unless_copy("after")})
+    return placed.withColumns({side: F.col(side)["address"] for side in ("before", "after")}).drop("lines", "own")
+
+
+def _past_copies(adjoining: DataFrame) -> DataFrame:
+    """Hand ``earlier`` and ``later`` on through each run of copies, within the ranges and across them."""
+    ends = adjoining.groupBy("host", "range").agg(F.max("earlier").alias("earlier"), F.min("later").alias("later"))
+    upwards, downwards = (
+        Window.partitionBy("host").orderBy(order("range")).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc, F.desc)
+    )
+    beyond = F.max("earlier").over(upwards).alias("below"), F.min("later").over(downwards).alias("above")
+    keys = ["host", "range"]
+    earlier = F.coalesce(F.max("earlier").over(so_far(keys, "address")), "below")
+    later = F.coalesce(F.min("later").over(so_far(keys, F.desc("address"))), "above")
+    return lookup(adjoining, ends.select(*keys, *beyond), keys).withColumns({"earlier": earlier, "later": later})
+
+
+def _nearer(before: str, after: str) -> Column:
+    return F.when(_closeness(after) > _closeness(before), F.col(after)).otherwise(F.col(before))
 
 
 def _closeness(side: str) -> Column:
     """Where an address first differs from the one on that side, or 0 if there is none."""
-    alike = F.zip_with(F.split("address", ""), F.split(f"{side}.address", ""), F.equal_null)
+    alike = F.zip_with(F.split("address", ""), F.split(side, ""), F.equal_null)
     return F.zeroifnull(F.array_position(alike, False))
 
 
@@ -131,19 +183,52 @@ def _fingerprints(texts: Iterable[str]) -> bytes:
     return b"".join(blake2b(text.encode(), digest_size=8).digest() for text in texts)
 
 
-def _reduced(lines: Sequence[Line]) -> str:
+def _marks(lines: Sequence[Line]) -> list[str]:
     zone = max([UNMARKED, *(line.zone for line in lines)])
     prose = _STAYS if zone >= MAIN else _UNDECIDED
-    marks = (_GOES if line.zone != zone else prose if line.is_prose else _UNDECIDED for line in lines)
-    return "\n".join(mark + line.text for mark, line in zip(marks, lines))
+    return [_GOES if line.zone != zone else prose if line.is_prose else _UNDECIDED for line in lines]
+
+
+def _reduced(lines: Sequence[Line]) -> str:
+    return "\n".join(mark + line.text for mark, line in zip(_marks(lines), lines))
+
+
+def _outline(lines: Sequence[Line]) -> bytes:
+    """The lines' fingerprints, then their sizes. A line that goes by its markup has size 0."""
+    sizes = [0 if mark == _GOES else len(line.text) for mark, line in zip(_marks(lines), lines)]
+    return _fingerprints(line.text for line in lines) + np.array(sizes, "<u4").tobytes()
+
+
+def _unpack(outline: bytes) -> tuple[np.ndarray, np.ndarray]:
+    count = len(outline) // (8 + 4)
+    return np.frombuffer(outline[: 8 * count], "<i8"), np.frombuffer(outline[8 * count :], "<u4")
+
+
+def _is_copied_by(outline: bytes, other: bytes | None) -> bool:
+    if other is None:
+        return False
+    (own, sizes), (theirs, _) = _unpack(outline), _unpack(other)
+    # Most pages share too little, in any order, to need aligning.
+    shown = set(theirs.tolist())
+    if sizes[[line in shown for line in own.tolist()]].sum() < _COPY_SHARE * sizes.sum():
+        return False
+    return _is_copy(sizes, common_subsequence(own, theirs))
+
+
+def _is_copy(sizes: np.ndarray, shared: np.ndarray) -> bool:
+    has_article = sizes[~shared].max(initial=0) > _ARTICLE_FACTOR * sizes[shared].max(initial=0)
+    return not has_article and bool(sizes[shared].sum() >= _COPY_SHARE * sizes.sum())
 
 
-def _main_text(reduced: str, outline: bytes | None) -> dict[str, str | int]:
+def _main_text(reduced: str, neighbour: dict[str, bytes | bool] | None) -> dict[str, str | int]:
     lines = [(line[0], line[1:]) for line in reduced.split("\n") if line]
-    own = _fingerprints(text for _, text in lines)
-    shared = common_subsequence(np.frombuffer(own, "<i8"), np.frombuffer(outline or b"", "<i8")).tolist()
-    content = [(mark, text, is_shared) for (mark, text), is_shared in zip(lines, shared) if mark != _GOES]
-    shared_length = sum(len(text) for _, text, is_shared in content if is_shared)
-    is_copy = shared_length >= _COPY_SHARE * sum(len(text) for _, text, _ in content)
-    kept = (text for mark, text, is_shared in content if not is_shared or is_copy or mark == _STAYS)
-    return {"text": " ".join(kept), "n_shared_lines": sum(shared)}
+    own = np.frombuffer(_fingerprints(text for _, text in lines), "<i8")
+    sizes = np.array([0 if mark == _GOES else len(text) for mark, text in lines], np.int64)
+    theirs, their_sizes = _unpack(neighbour["lines"] if neighbour else b"")
+    shared = common_subsequence(own, theirs)
+    is_copy = _is_copy(sizes, shared)
+    if is_copy and sizes[~shared].any() and neighbour["past_copies"]:
+        is_copy = _is_copy(their_sizes, common_subsequence(theirs, own))
+    goes = (shared & (not is_copy)).tolist()
+    kept = (text for (mark, text), is_gone in zip(lines, goes) if mark == _STAYS or (mark != _GOES and not is_gone))
+    return {"text": " ".join(kept), "n_shared_lines": int(shared.sum())}
