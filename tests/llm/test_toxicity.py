@@ -1,4 +1,5 @@
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,29 @@ def test_whole_and_odd_texts_are_scored(spark):
     assert all(0 <= found[doc_id].score < 0.5 for doc_id in range(3, len(texts)))
 
 
+def test_the_weights_arrive_unchanged_in_small_task_results(spark):
+    # The texts and the insult are made up for the test.
+    training = documents(spark, [with_words(seed, *["snarf"] * (seed % 2)) for seed in range(20)])
+    training = training.withColumn("toxic", F.col("doc_id") % 2)
+    frame_class = type(training)
+    with (
+        mock.patch.object(frame_class, "collect", autospec=True, side_effect=frame_class.collect) as collect,
+        mock.patch.object(frame_class, "toArrow", autospec=True, side_effect=frame_class.toArrow) as to_arrow,
+    ):
+        model = ToxicityModel.fit(training, training)
+
+    result_bytes = []
+    for (fetched,), _ in collect.call_args_list + to_arrow.call_args_list:
+        for name in (name for name, kind in fetched.dtypes if kind == "binary"):
+            by_task = fetched.groupBy(F.spark_partition_id()).agg(F.sum(F.length(name)).alias("n_bytes"))
+            result_bytes += [row.n_bytes for row in by_task.collect()]
+    assert sum(result_bytes) == len(model.weights) and max(result_bytes) <= 2**18
+
+    drawn = training.orderBy(F.xxhash64("text")).toArrow()
+    network = ConvNet().fit(hash_words(drawn["text"].combine_chunks()), drawn["toxic"].to_numpy(), prior=11 / 23)
+    assert np.array_equal(np.frombuffer(model.weights, "<f4"), np.frombuffer(network.to_bytes(), "<f4"))
+
+
 @pytest.mark.parametrize("given", [[], [(0, 0), (1, 0)]])
 def test_nothing_is_rejected_without_toxic_examples(spark, given):
     rows = documents(spark, ODD_TEXTS).withColumns({"lang": F.lit(None).cast("string"), "rejected": F.lit(True)})
