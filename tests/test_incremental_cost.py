@@ -7,11 +7,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, bag, frame, plan_of, recorded_actions, table_of
+from tests.support import arrow_table, bag, frame, plan_of, recorded_actions, table_of, write_tables
 from tillhouse import schemas
 from tillhouse.jobs import balances, loads
 from tillhouse.operators.merge import ByDateRange
+from tillhouse.plans.balances import Restatement
 from tillhouse.queries import streams
+from tillhouse.sources.tables import SourceTables
+from tillhouse.storage.lake import Lake
 
 DAYS = ["5.1.2024", "5.2.2024", "5.3.2024"]
 
@@ -53,6 +56,61 @@ def test_a_movement_batchs_document_numbers_reach_the_scans_of_lines_and_headers
     assert lake.history(schemas.MOVEMENT_LINES).read().count() == 4
 
 
+def history_write(actions):
+    """The one write of whole rows into monthly folders."""
+    (write,) = (rows for rows in actions if "part" in rows.columns)
+    return write
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_load_of_few_months_is_not_shuffled_for_writing_and_keeps_odd_rows(spark, lake, tmp_path, stored):
+    def line(number, day, delivery):
+        return {"mblnr": number, "matnr": "7", "werks": "1", "hsdat": day, "delivery": delivery}
+
+    kept = [line("1", DAYS[0], 0), line("1", DAYS[0], 0), line(None, DAYS[1], 0), line("3", None, 0)]
+    staged = [line("2", DAYS[2], 1), line("2", DAYS[2], 1), line(None, "no date", 1)]
+    data = write_tables(tmp_path / "data", movement_lines=[*kept, line("2", DAYS[1], 0), *staged])
+    started = Lake(spark, lake.root, SourceTables(spark, data))
+    if stored:
+        started.history(schemas.MOVEMENT_LINES).ensure()
+    with recorded_actions(spark) as actions:
+        loads.drain_staging(started, schemas.MOVEMENT_LINES)
+    assert "REBALANCE" not in plan_of(history_write(actions))
+    history = started.history(schemas.MOVEMENT_LINES)
+    assert {month: bag(history.read([month]), "mblnr", "hsdat") for month in history.partitions()} == {
+        "2024-01": bag([("1", DAYS[0])] * 2),
+        "2024-02": bag([(None, DAYS[1])]),
+        "2024-03": bag([("2", DAYS[2])]),
+        "none": bag([("3", None), (None, "no date")]),
+    }
+
+
+@pytest.mark.parametrize("months", [12, 13])
+def test_a_task_fills_a_bounded_number_of_files_at_once_and_the_session_is_left_alone(spark, lake, months):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    days = [(f"1.{month % 12 + 1}.{2020 + month // 12}",) for month in range(months)] * 2
+    lake.staging(schemas.BILLING_LINES).append(table_of(spark, "prsdt string", days).coalesce(1))
+    with recorded_actions(spark) as actions:
+        loads.drain_staging(lake, schemas.BILLING_LINES)
+    write = history_write(actions)
+    open_files = int(write._jdf.sparkSession().conf().get(setting))
+    assert ("Exchange" in plan_of(write), open_files > months) == ((False, True) if months == 12 else (True, False))
+    assert spark.conf.get(setting) == "0"
+    history = lake.history(schemas.BILLING_LINES).read()
+    assert bag(history, "prsdt") == bag(days) and len(history.inputFiles()) == months
+
+
+@pytest.mark.parametrize(("dedupe", "pieces"), [(False, "6"), (True, "4")])
+def test_restating_reads_whole_lines_only_to_find_repeats(spark, lake, configure, dedupe, pieces):
+    configure({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "100"})
+    line = {"mblnr": "1", "matnr": "7", "werks": "1", "menge": "2", "hsdat": DAYS[1]}
+    lake.staging(schemas.MOVEMENT_LINES).append(frame(spark, "movement_lines", [line, line, {**line, "charg": "b"}]))
+    with recorded_actions(spark) as actions:
+        balances.restate_balances(lake, date(2024, 3, 20), Restatement(dedupe=dedupe))
+    assert any("charg:string" in plan_of(rows) for rows in actions) == dedupe
+    assert bag(lake.balances().read(), "lbkum") == bag([(pieces,)])
+
+
 def test_a_range_to_the_end_of_time_is_just_a_filter(spark):
     target = table_of(spark, "day string, delivery int", [(day, 0) for day in DAYS])
     batch = table_of(spark, "day string, delivery int", [("1.2.2024", 1), ("31.12.9999", 1)])

@@ -22,7 +22,7 @@ def restate_balances(lake: Lake, as_of: date, rules: Restatement = Restatement()
     batch = pending_rows(staging, balances)
     if batch is None:
         return
-    dated = date_staged_lines(lake, batch)
+    dated = date_staged_lines(lake, batch).select(*rules.line_fields())
     lines = materialize(plans.filter_closed_period(dated, as_of, include_month_end=True), "back-dated")
     lake.save("exceptions/restatement", plans.unreadable_in_restatement(lines, as_of, rules))
     balances.overwrite(plans.restate_balances(balances.read(), lines, as_of, rules), {STAGING: staging.version})

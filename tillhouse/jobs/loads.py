@@ -63,7 +63,7 @@ def merge_staging(
         return
     incoming = (prepare(batch) if prepare else batch).withColumn("delivery", F.lit(HISTORY_DELIVERY))
     merge, replaced = partial(rule.merge, batch=incoming), partial(replaced_rows, history, entity, rule, batch)
-    history.rewrite(merge, replaced, {STAGING: staging.version})
+    history.rewrite(merge, replaced, {STAGING: staging.version}, adding=incoming)
 
 
 def drain_staging(lake: Lake, entity: Entity) -> None:

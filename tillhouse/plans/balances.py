@@ -46,6 +46,12 @@ class Restatement:
     include_month_end: bool = False
     dedupe: bool = False
 
+    def line_fields(self) -> list[str]:
+        """The fields of a dated line that restating reads. Telling equal lines apart takes all of them."""
+        if self.dedupe:
+            return MOVEMENT_LINES.columns
+        return ["matnr", "werks", "mblnr", "mjahr", "zeile", "hsdat", "xauto", "shkzg", "menge", "dmbtr"]
+
 
 ACCUMULATING = Restatement(accumulate=True, include_month_end=True, dedupe=True)
 

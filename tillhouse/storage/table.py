@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.projections import conform_by_name
 from tillhouse.operators.skew import shuffle_partitions
+from tillhouse.session import with_settings
 from tillhouse.storage.files import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -27,6 +28,8 @@ NOTHING = -1
 
 _PARTITION = "part"
 _VERSIONS = "versions"
+# Each open Parquet file has buffers of its own, so a task fills no more than this many at once.
+_MOST_OPEN_FILES = 12
 
 
 class _Piece(NamedTuple):
@@ -120,18 +123,24 @@ class Table:
         self._commit(older + self._write(rows, self.version + 1), marks)
 
     def rewrite(
-        self, change: Transform, touching: Callable[[], DataFrame], marks: Mapping[str, int] | None = None
+        self,
+        change: Transform,
+        touching: Callable[[], DataFrame],
+        marks: Mapping[str, int] | None = None,
+        adding: DataFrame | None = None,
     ) -> None:
         """Replace some partitions by ``change`` of their rows; rows that it gives for others are added to those.
 
-        The partitions are those of the rows that ``touching`` returns.
+        The partitions are those of the rows that ``touching`` returns. Pass the rows that ``change`` brings in as
+        ``adding``: a change that is known to span few partitions is written without a shuffle or a sort.
         """
-        if self._partition is None or not self._pieces:
+        if self._partition is None:
             self.overwrite(change(self.read()), marks)
             return
-        touched = self.partitions_of(touching())
+        touched = self.partitions_of(touching()) if self._pieces else None
         untouched = [piece for piece in self._pieces if piece.partition not in touched]
-        self._commit(untouched + self._write(change(self.read(touched)), self.version + 1), marks)
+        direct = adding is not None and self._spans_few(touched, adding)
+        self._commit(untouched + self._write(change(self.read(touched)), self.version + 1, direct=direct), marks)
 
     def compact(self, combine: Transform) -> None:
         """Replace the latest writes by ``combine`` of their rows, from the first that the later ones outweigh.
@@ -156,17 +165,24 @@ class Table:
         used = {piece.folder.partition("/")[0] for piece in self._pieces}
         return [self.folder / name for name in self.folder.names() if name.startswith("rows-") and name not in used]
 
-    def _write(self, rows: DataFrame, version: int) -> list[_Piece]:
+    def _spans_few(self, touched: set[str] | None, adding: DataFrame) -> bool:
+        rewritten = self.partitions() if touched is None else touched
+        return len(rewritten) <= _MOST_OPEN_FILES and len(rewritten | self.partitions_of(adding)) <= _MOST_OPEN_FILES
+
+    def _write(self, rows: DataFrame, version: int, *, direct: bool = False) -> list[_Piece]:
         name = f"rows-{version:08d}-{uuid.uuid4().hex[:8]}"
         rows = conform_by_name(rows, self.schema)
         if self._partition is None:
             rows.write.parquet(self.folder / name)
             return [_Piece(name, None, version)]
-        # Rebalancing gives each partition few files, yet spreads a large one over many tasks. It goes by compressed
-        # size, so the salt is there for a partition full of copies.
-        salt = F.spark_partition_id() % shuffle_partitions(rows)
-        salted = rows.withColumns({_PARTITION: self._partition, "_salt": salt})
-        divided = salted.hint("rebalance", _PARTITION, "_salt").drop("_salt")
+        labelled = rows.withColumn(_PARTITION, self._partition)
+        if direct:
+            divided = _unsorted(labelled)
+        else:
+            # Rebalancing gives each partition few files, yet spreads a large one over many tasks. It goes by
+            # compressed size, so the salt is there for a partition full of copies.
+            salted = labelled.withColumn("_salt", F.spark_partition_id() % shuffle_partitions(rows))
+            divided = salted.hint("rebalance", _PARTITION, "_salt").drop("_salt")
         divided.write.parquet(self.folder / name, partitionBy=_PARTITION)
         return [_Piece(f"{name}/{part}", part.partition("=")[2], version) for part in self.folder.names(name)]
 
@@ -175,3 +191,16 @@ class Table:
         state = {"version": version, "marks": marks, "pieces": pieces, "schema": self.schema.jsonValue()}
         self.folder.write_text(f"{_VERSIONS}/{version:08d}.json", json.dumps(state))
         self.version, self._pieces, self._marks, self._opening = version, pieces, marks, None
+
+
+def _unsorted(rows: DataFrame) -> DataFrame:
+    """The rows, set up to stream through their tasks into one open file per partition."""
+    task_bytes = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    settings = {
+        # Spark starts to sort on reaching this number, not on passing it.
+        "spark.sql.maxConcurrentOutputFileWriters": str(_MOST_OPEN_FILES + 1),
+        # A join now shares its task with those files. It hashes one side if each part of that is measured to be this
+        # small, and sorts both otherwise.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": task_bytes,
+    }
+    return with_settings(rows, settings)
