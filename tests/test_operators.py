@@ -56,6 +56,17 @@ def test_the_as_of_join_takes_the_best_version_that_has_started(spark, chance):
     assert bag(found, "key", "at", "rank", "since") == bag(expected)
 
 
+def test_the_as_of_join_settles_ties_nulls_and_repeats(spark):
+    versions = [("a", 1, 5, "y"), ("a", 1, 5, "x"), ("a", 1, 5, "x"), ("a", 3, None, None), (None, None, 7, "z")]
+    requests = [("a", None), ("a", 0), ("a", 2), ("a", 2), ("a", 3), (None, None), (None, 1), ("b", 9)]
+    asked = table_of(spark, "key string, at int", requests)
+    known = table_of(spark, "key string, since int, rank int, note string", versions)
+    unanswered = [(*request, None, None, None) for request in [("a", None), ("a", 0), ("b", 9)]]
+    answered = [("a", 2, 1, 5, "x"), ("a", 3, 3, None, None), (None, None, None, 7, "z"), (None, 1, None, 7, "z")]
+    assert bag(best_as_of(asked, known, ["key"], "at", "since", ["rank"])) == bag(unanswered + answered)
+    assert best_as_of(asked, known.limit(0), ["key"], "at", "since", ["rank"]).where("rank IS NULL").count() == 7
+
+
 def test_ranking_a_whole_table_across_many_ranges(spark, configure, chance):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(name, chance.choice([5, 5, 5, chance.randrange(100)])) for name in range(500)]

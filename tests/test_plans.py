@@ -9,7 +9,7 @@ from tests.support import bag, plan_of, recorded_actions
 from tillhouse import schemas
 from tillhouse.jobs.reports import REPORTS
 from tillhouse.operators.joins import lookup
-from tillhouse.queries import DEFAULT_AS_OF, audits, exports, inventory, master_data, trading
+from tillhouse.queries import DEFAULT_AS_OF, audits, exports, inventory, master_data, reports, trading
 from tillhouse.sources.tables import SourceTables
 from tillhouse.storage.lake import Lake
 
@@ -47,6 +47,26 @@ def test_the_sales_report_scans_the_till_lines_once(plans):
     assert "".join(plans("weekly_sales")).count("pos_lines.parquet") == 1
 
 
+def shuffles_of(rows):
+    """Each planned shuffle's description and the types of the columns that cross it."""
+    nodes, found = [rows._jdf.queryExecution().executedPlan().initialPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            found.append((node.simpleString(100), node.schema().catalogString()))
+    return found
+
+
+def test_the_backfill_shuffles_ranked_costs_once_and_no_packed_prices_or_constants(spark, sample_dir, lake, configure):
+    configure(HUGE_TABLES)
+    with recorded_actions(spark) as actions:
+        reports.sales_report_backfill(spark, sample_dir, lake_dir=lake.root)
+    shuffles = shuffles_of(next(rows for rows in actions if "staff_code" in rows.columns))
+    assert len([keys for keys, columns in shuffles if "invoice_ref" in keys and "unit_cost" in columns]) == 1
+    assert not any(":struct<" in columns or "Vietnam" in keys for keys, columns in shuffles)
+
+
 def test_the_stock_report_runs_no_join_while_it_is_built_and_totals_movements_once(plans, report):
     assert "Join" not in "".join(plans("stock_on_hand")[:-1])
     stock = report("stock_on_hand")

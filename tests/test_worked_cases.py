@@ -1,5 +1,6 @@
 """Small cases worked out by hand, above all for the established quirks and the options that remove them."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -11,7 +12,8 @@ from tillhouse.plans import balances, discounts, movements
 from tillhouse.plans.balances import Restatement
 from tillhouse.plans.discounts import Allocation
 from tillhouse.plans.loads import LOAD_RULES, REPLAY_SAFE_MOVEMENTS
-from tillhouse.plans.sales import SalesInputs, SalesSettings, sales_report
+from tillhouse.plans.prices import STOCKED_ITEM
+from tillhouse.plans.sales import SalesInputs, SalesSettings, sales_report, sales_report_backfill
 from tillhouse.plans.stock import StockInputs, StockSettings, stock_on_hand_report
 from tillhouse.schemas import MOVEMENT_LINES
 
@@ -102,6 +104,21 @@ def test_sales_show_the_whole_lines_cost_and_returns_a_negative_quantity(spark):
     assert bag(report) == bag([(*article, 2, 800, 909, 1000, "", 5, ""), (*article, -1, None, 909, 500, "", 6, "")])
 
 
+def test_the_backfill_keeps_sales_without_a_cost_and_lists_equal_rows_once(spark):
+    inputs = sales_inputs(spark, [price("1021", 1000), price("1021", 1000), price(None, 5)])
+    nameless = [sold("7", 1, 9, **{"invoice_number": 7, key: None}) for key in ("invoice_number", *STOCKED_ITEM)]
+    till_lines = [sold("7", 1, 1100), sold("7", 1, 1100, create_date=20210303), *nameless]
+    inputs = replace(
+        inputs,
+        pos_lines=frame(spark, "pos_lines", till_lines),
+        stores=frame(spark, "stores", STORES * 2),
+        billing_lines=inputs.billing_lines.union(inputs.billing_lines),
+    )
+    assert bag(sales_report_backfill(inputs, AS_OF), "week_start", "date", "unit_cost", "tran_no") == bag(
+        [(date(2021, 3, 1), "2021/03/03", None, 5), (date(2021, 3, 8), "2021/03/10", 800, 5)]
+    )
+
+
 def test_an_old_campaign_beats_a_new_normal_price_and_settings_apply(spark):
     inputs = sales_inputs(spark, [price("1021", 1000), price("1021", 700, "C", 20200101)])
     report = sales_report(inputs, AS_OF, SalesSettings(country="Laos", vat=Decimal("1.25")))

@@ -68,10 +68,11 @@ def join_normalised_keys(till_rows: DataFrame, costs: DataFrame) -> DataFrame:
     """Till rows with the cost billed in their own ``week_start``, if there is one.
 
     The till's invoice number is turned into text and never the reverse, since a bill may name any text as its invoice.
+    The till rows are totals per invoice and item, so no key has many, and the costs stay where they were ranked.
     """
     week = week_start(parse_date_key("create_date"))
     keyed = till_rows.withColumns({"invoice_ref": clean_code("invoice_number"), "week_start": week})
-    return lookup(keyed, costs, [*INVOICED_ITEM, "week_start"], "left").drop("invoice_ref")
+    return lookup(keyed, costs, ["week_start", *INVOICED_ITEM], "left", splittable=False).drop("invoice_ref")
 
 
 def style_margins(headers: DataFrame, lines: DataFrame, item_master: DataFrame) -> DataFrame:

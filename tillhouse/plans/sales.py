@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import default_if_null
-from tillhouse.functions.dates import SLASHED, format_date, parse_date_key, to_date_key, week_end
+from tillhouse.functions.dates import SLASHED, format_date, parse_date_key, to_date_key, week_end, week_start
 from tillhouse.functions.money import VAT_FACTOR, gross_price
 from tillhouse.operators.filters import filter_date_key, filter_present
 from tillhouse.operators.joins import lookup
@@ -78,17 +78,22 @@ def _report(priced: DataFrame, inputs: SalesInputs, weeks: Period, settings: Sal
     """Descriptions are joined last, so only what was sold is described and the earlier shuffles stay narrow."""
     costed = join_normalised_keys(priced, billing_costs(inputs.billing_headers, inputs.billing_lines, weeks))
     articles = as_store_articles(costed, inputs.item_master, inputs.stores, settings.business_area)
-    layout = {
-        "week_start": "week_start",
-        "country": F.lit(settings.country),
-        "date": format_date("day", SLASHED),
+    values = {
         **{column: column for column in ("location", *ARTICLE)},
         "invoice_quantity": default_if_null(less_returns("quantity")).cast(_REPORTED),
         "unit_cost": "unit_cost",
         "gross_price": gross_price("sales_price", "sales_campaign", 0, settings.vat),
         "net_price": default_if_null("unit_net_price").cast(_REPORTED),
+    }
+    # Constants and what follows from the day tell no rows apart, so they are added after the last shuffle.
+    rows = project_layout(articles, {"day": "day", "tran_no": "invoice_number", **values}).distinct()
+    layout = {
+        "week_start": week_start("day"),
+        "country": F.lit(settings.country),
+        "date": format_date("day", SLASHED),
+        **{column: column for column in values},
         "net_sgd": F.lit(""),
-        "tran_no": "invoice_number",
+        "tran_no": "tran_no",
         "staff_code": F.lit(""),
     }
-    return project_layout(articles, layout).distinct()
+    return project_layout(rows, layout)
