@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import arrow_table, bag, frame, plan_of, recorded_actions, table_of, write_tables
 from tillhouse import schemas
-from tillhouse.jobs import balances, loads
+from tillhouse.jobs import balances, loads, nightly
 from tillhouse.operators.merge import ByDateRange
 from tillhouse.plans.balances import Restatement
 from tillhouse.queries import streams
@@ -100,6 +100,25 @@ def test_a_task_fills_a_bounded_number_of_files_at_once_and_the_session_is_left_
     assert bag(history, "prsdt") == bag(days) and len(history.inputFiles()) == months
 
 
+def test_the_sales_chain_neither_shuffles_nor_sorts_bills_and_keeps_odd_ones(spark, lake, tmp_path):
+    kept = [("1", DAYS[0], 0), ("1", DAYS[0], 0), (None, DAYS[1], 0), ("3", None, 0)]
+    staged = [("2", DAYS[2], 1), ("2", DAYS[2], 1), (None, "no date", 1)]
+    given = [*kept, ("4", DAYS[2], 0), *staged]
+    bills = {
+        table: [{"vbeln": number, field: day, "delivery": delivery} for number, day, delivery in given]
+        for table, field in (("billing_headers", "fkdat"), ("billing_lines", "prsdt"))
+    }
+    tables = SourceTables(spark, write_tables(tmp_path / "data", **bills))
+    started = Lake(spark, lake.root, tables)
+    with recorded_actions(spark) as actions:
+        assert nightly.nightly_sales(started, tables, date(2024, 3, 20)).isEmpty()
+    for entity in (schemas.BILLING_HEADERS, schemas.BILLING_LINES):
+        write = history_write(rows for rows in actions if entity.dated_by in rows.columns)
+        assert not re.search("Exchange|Sort", plan_of(write))
+        history = started.history(entity).read()
+        assert bag(history, "vbeln", entity.dated_by) == bag(bill[:2] for bill in kept + staged)
+
+
 @pytest.mark.parametrize(("dedupe", "pieces"), [(False, "6"), (True, "4")])
 def test_restating_reads_whole_lines_only_to_find_repeats(spark, lake, configure, dedupe, pieces):
     configure({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "100"})
